@@ -1,0 +1,51 @@
+"""Size checks that choose between physical strategies. They run no Spark job."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+MIB = 1024 * 1024
+
+# Input that one task gets through in a few seconds.
+TASK_BYTES = 16 * MIB
+# Input that takes less time to process than to shuffle.
+TINY_BYTES = MIB // 2
+SIDE_TABLE_BYTES = 16 * MIB
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The total size of the files and local rows behind a frame.
+
+    It bounds the frame as long as the frame only filters, aggregates or joins on keys. Spark's own
+    estimate multiplies the sides of a join, which makes every joined dimension look enormous.
+    A source of unknown size counts as the largest possible one.
+    """
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
+
+
+def fits_broadcast(frame: DataFrame, side_table: bool = False) -> bool:
+    """Whether a frame's input is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    A *side table*, such as rates, zones or masks, does not grow with the facts. It is allowed
+    ``SIDE_TABLE_BYTES`` under any threshold, because shuffling all facts by a handful of keys is
+    never the better plan.
+    """
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return input_bytes(frame) <= (max(limit, SIDE_TABLE_BYTES) if side_table else limit)
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal rows over all cores ahead of costly per-row work, if their input has too few splits.
+
+    Input that is large enough to keep the cores busy is not shuffled.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if not frame.isStreaming and TINY_BYTES < input_bytes(frame) <= TASK_BYTES:
+        return frame.repartition(cores)
+    return frame
+
+
+def gather_if_tiny(frame: DataFrame) -> DataFrame:
+    """Keep a tiny table in one partition, where grouping and ordering it need no shuffle."""
+    return frame.coalesce(1) if input_bytes(frame) <= TINY_BYTES else frame

@@ -1,0 +1,54 @@
+"""Folder listings and marker files on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def join(root: str, *names: str) -> str:
+    """A path below ``root``, which may be a local path or a URI."""
+    return "/".join([str(root).rstrip("/"), *names])
+
+
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as a Hadoop object."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, as Spark reports the files that it reads."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
+    system, location = resolve(spark, path)
+    return system.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    system, location = resolve(spark, path)
+    system.mkdirs(location)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file. Having no content, it can never be half written."""
+    system, location = resolve(spark, path)
+    system.create(location, True).close()
+
+
+def find(spark: SparkSession, root: str, pattern: str) -> list[str]:
+    """The paths below ``root`` that match a glob pattern, sorted and relative to ``root``."""
+    system, location = resolve(spark, join(root, pattern))
+    depth = pattern.count("/") + 1
+    found = (status.getPath().toString() for status in system.globStatus(location) or [])
+    return sorted("/".join(path.split("/")[-depth:]) for path in found)
+
+
+def source_path() -> Column:
+    """The path of the file that a row was read from, without URL escapes."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))

@@ -1,0 +1,81 @@
+"""Intermediate results, kept in the folder that the cluster shares.
+
+Nothing that a later stage needs lives only on an executor, so jobs survive the loss of any of them.
+Each Spark application makes one folder of its own below ``spark.checkpoint.dir``. That folder, and
+nothing else, is removed when the application ends.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from martflow.sources import files
+
+# The most rows that ``settle`` keeps in the query plan instead of a table.
+SETTLED_ROWS = 100_000
+
+_application_folders: dict[tuple[str, str], str] = {}
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may go without naming one."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="martflow-"))
+    return context.getCheckpointDir()
+
+
+def new_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the application's folder."""
+    owner = (spark.sparkContext.applicationId, shared_root(spark))
+    if owner not in _application_folders:
+        folder = files.join(owner[1], f"martflow-{uuid.uuid4().hex}")
+        system, location = files.resolve(spark, folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        _application_folders[owner] = folder
+    return files.join(_application_folders[owner], f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+class ScratchTable:
+    """A frame computed once and stored, for loops that should free each step after the next."""
+
+    def __init__(self, frame: DataFrame, label: str) -> None:
+        self._spark = frame.sparkSession
+        self._path = new_path(self._spark, label)
+        frame.write.parquet(self._path)
+        self.rows = self._spark.read.schema(frame.schema).parquet(self._path)
+
+    def drop(self) -> None:
+        """Remove the files that this object wrote; ``rows`` cannot be read afterwards."""
+        system, location = files.resolve(self._spark, self._path)
+        system.delete(location, True)
+
+
+def materialize(frame: DataFrame, label: str) -> DataFrame:
+    """Compute a frame once and store it. The result has no lineage and a known size."""
+    return ScratchTable(frame, label).rows
+
+
+def settle(frame: DataFrame, label: str) -> DataFrame:
+    """Like ``materialize``, for aggregates that are usually tiny and then need no files."""
+    head = frame.limit(SETTLED_ROWS + 1).toArrow()
+    if head.num_rows > SETTLED_ROWS:
+        return materialize(frame, label)
+    return frame.sparkSession.createDataFrame(head, frame.schema)
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but keeping the partitions and the order of rows within them."""
+    spark = frame.sparkSession
+    root = shared_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return frame.checkpoint()
