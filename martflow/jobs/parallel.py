@@ -1,0 +1,20 @@
+"""Running independent Spark actions side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run the actions at once and wait for all of them; then raise the first failure, if any.
+
+    Small writes then fill the cores that a large one leaves idle. They keep the caller's job group.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        results = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for result in results:
+        result.result()
