@@ -53,3 +53,9 @@ OWN_ACCOUNT_RULES = MartRules(section_party="own", individual_party="own", indiv
 
 # Comments are searched for plain words, and ``fl_amt`` is what an individual pays.
 FRAGMENT_RULES = MartRules(individual_party="own", as_fragments=True, cars_need_comment=True)
+
+RULE_SETS = {
+    "counterparty": COUNTERPARTY_RULES,
+    "own-account": OWN_ACCOUNT_RULES,
+    "fragment": FRAGMENT_RULES,
+}
