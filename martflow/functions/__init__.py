@@ -1 +1,5 @@
-"""Column expressions. All of them run in the JVM; none calls back into Python."""
+"""Column expressions. All of them run in the JVM; none calls back into Python.
+
+Helpers that one plan uses many times take and return SQL text. Spark parses that in one call, where
+every ``Column`` operator is a dozen calls from Python to the JVM.
+"""

@@ -7,12 +7,13 @@ anywhere.
 Testing a list mask by mask reads the text once per mask. Here a list becomes one regular
 expression in which masks share their common beginnings, behind a look-ahead that rejects most
 positions at once. It runs over UTF-8 bytes, because Java has fast character classes only for the
-first 256 code points. On Cyrillic text that is about five times faster than chained ``contains``.
+first 256 code points. On Cyrillic text that is several times faster than chained ``contains``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter, or_
@@ -25,8 +26,13 @@ from pyspark.sql import functions as F
 LATIN_LOOKALIKES = "aceopxy"
 CYRILLIC_LOOKALIKES = "асеорху"
 
+# A regular expression for a company or product name within a payment purpose.
+QUOTED_NAME = '«[^»]*»|"[^"]*"'
+
 _ONE_CHARACTER = r"[^\x80-\xbf][\x80-\xbf]*+"
 _LOOKAHEAD_BYTES = 5
+# Entries that the look-ahead cannot cover are cheaper one by one, up to this many.
+_TESTED_ALONE = 8
 
 # A regular expression cut into pieces, so that equal beginnings can be found.
 _Steps = tuple[str, ...]
@@ -34,17 +40,22 @@ _Steps = tuple[str, ...]
 
 def matches_any_mask(text: Column, masks: Iterable[str]) -> Column:
     """Whether the whole text matches at least one mask; false for null text or no masks."""
-    return _search(text, {_mask_steps(mask) for mask in masks})
+
+    def matches(mask: str) -> Column:
+        longest_literal = max(re.split("[%_]", mask), key=len)
+        return text.contains(longest_literal) & text.like(mask.replace("\\", "\\\\"))
+
+    return _search(text, {mask: _mask_steps(mask) for mask in masks}, matches)
 
 
 def contains_any_fragment(text: Column, fragments: Iterable[str]) -> Column:
     """Whether the text holds at least one fragment; false for null text or no fragments."""
-    return _search(text, {_literal_steps(fragment) for fragment in fragments})
+    return _search(text, {part: _literal_steps(part) for part in fragments}, text.contains)
 
 
-def like_pattern(mask: Column) -> Column:
-    """A mask as a pattern for ``LIKE``, which would take a lone backslash for an escape."""
-    return F.replace(mask, F.lit("\\"), F.lit("\\\\"))
+def like_pattern(mask: str) -> str:
+    """SQL for a mask as a ``LIKE`` pattern, in which a lone backslash would be an escape."""
+    return rf"replace({mask}, '\\', '\\\\')"
 
 
 def mask_fragment(mask: Column) -> Column:
@@ -59,7 +70,10 @@ def regex_literal(text: Column) -> Column:
 
 def fold_spelling(text: Column) -> Column:
     """The text in lower case, with look-alike Latin letters turned into Cyrillic ones."""
-    return F.translate(F.lower(text), LATIN_LOOKALIKES, CYRILLIC_LOOKALIKES)
+    lower = F.lower(text)
+    # ``translate`` is slow, and few texts need it.
+    mixed = F.translate(lower, LATIN_LOOKALIKES, CYRILLIC_LOOKALIKES)
+    return F.when(text.rlike(f"(?i)[{LATIN_LOOKALIKES}]"), mixed).otherwise(lower)
 
 
 def _literal_steps(text: str) -> _Steps:
@@ -108,14 +122,17 @@ def _lookahead(choices: list[_Steps]) -> str:
     return f"(?=[{']['.join(classes)}])"
 
 
-def _search(text: Column, choices: set[_Steps]) -> Column:
-    screened = [steps for steps in choices if _opens_with_literal(steps)]
-    others = [steps for steps in choices if not _opens_with_literal(steps)]
-    patterns = []
-    if screened:
-        patterns.append(_lookahead(screened) + _alternation(screened))
-    if others:
-        patterns.append(_alternation(others))
+def _search(
+    text: Column, entries: Mapping[str, _Steps], test_alone: Callable[[str], Column]
+) -> Column:
+    screened = sorted({steps for steps in entries.values() if _opens_with_literal(steps)})
+    others = sorted(entry for entry, steps in entries.items() if not _opens_with_literal(steps))
     octets = F.decode(text.cast("binary"), "ISO-8859-1")
-    found = reduce(or_, (octets.rlike(f"(?s){pattern}") for pattern in patterns), F.lit(False))
-    return F.coalesce(found, F.lit(False))
+    tests = []
+    if screened:
+        tests.append(octets.rlike(f"(?s){_lookahead(screened)}{_alternation(screened)}"))
+    if len(others) <= _TESTED_ALONE:
+        tests.extend(map(test_alone, others))
+    else:
+        tests.append(octets.rlike(f"(?s){_alternation([entries[entry] for entry in others])}"))
+    return reduce(or_, tests).eqNullSafe(True) if tests else F.lit(False)

@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 MONEY = "decimal(18,2)"
 # For totals over many accounts or days.
 WIDE_MONEY = "decimal(28,2)"
 
 
-def cents(amount: Column | str, money_type: str = MONEY) -> Column:
-    """Round to cents, halves away from zero; a missing amount is 0.
+def cents(amount: str, money_type: str = MONEY) -> str:
+    """SQL that rounds an amount to cents, halves away from zero; a missing amount is 0.
 
     The null is replaced before the cast, so an overflow can never pass for a zero.
     """
-    return F.coalesce(amount, F.lit(0)).cast(money_type)
+    return f"CAST(coalesce({amount}, 0) AS {money_type})"
 
 
-def sum_where(condition: Column, amount: str) -> Column:
-    """The unrounded sum of a column over the rows that meet a condition."""
-    return F.sum(F.when(condition, F.col(amount)))
+def sum_where(condition: str, amount: str = "amount_rub") -> str:
+    """SQL for the unrounded sum of an amount over the rows that meet a condition."""
+    return f"sum({amount}) FILTER (WHERE {condition})"

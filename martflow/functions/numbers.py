@@ -2,17 +2,12 @@
 
 from __future__ import annotations
 
-import math
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+def finite(value: str) -> str:
+    """SQL for the value itself, with null in place of NaN and the infinities."""
+    return f"if(abs({value}) < double('infinity'), {value}, NULL)"
 
 
-def finite(value: Column) -> Column:
-    """The value itself, or null in place of NaN and the infinities."""
-    return F.when(F.abs(value) < math.inf, value)
-
-
-def finite_sum(column: str) -> Column:
-    """The sum of a column's finite values, or 0 if it has none."""
-    return F.coalesce(F.sum(finite(F.col(column))), F.lit(0.0))
+def finite_sum(value: str) -> str:
+    """SQL for the sum of the finite values, or 0 if there are none."""
+    return f"coalesce(sum({finite(value)}), 0)"

@@ -1,47 +1,29 @@
-"""Measures of a single trip. None of them depends on the session's time zone."""
+"""Measures of a single trip, as SQL. None of them depends on the session's time zone."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from martflow.functions.numbers import finite
 
 KM_PER_MILE = 1.6093
 
+TRIP_KM = f"(trip_distance * {KM_PER_MILE}D)"
 
-def trip_km() -> Column:
-    """The metered distance in kilometres."""
-    return F.col("trip_distance") * KM_PER_MILE
-
-
-def amount_per_km() -> Column:
-    """The total paid per kilometre; null if the distance is zero or the result not finite."""
-    return finite(F.try_divide("total_amount", trip_km()))
-
-
-def trip_minutes() -> Column:
-    """Wall-clock minutes from pickup to drop-off, with fractions."""
-    elapsed = F.col("tpep_dropoff_datetime") - F.col("tpep_pickup_datetime")
-    return elapsed.cast("decimal(20,6)").cast("double") / 60
-
-
-def picked_up_before(day: date) -> Column:
-    """Whether the pickup was before a day began. A scan can skip row groups with it."""
-    return F.col("tpep_pickup_datetime") < F.lit(day).cast("timestamp_ntz")
+# Null if the distance is zero or the result is not finite.
+AMOUNT_PER_KM = finite(f"try_divide(total_amount, {TRIP_KM})")
 
+# Wall-clock minutes from pickup to drop-off, with fractions.
+TRIP_MINUTES = "double(CAST(tpep_dropoff_datetime - tpep_pickup_datetime AS decimal(20,6))) / 60"
 
-def pickup_month() -> Column:
-    """The first day of the month of the pickup."""
-    return F.trunc(F.col("tpep_pickup_datetime").cast("date"), "month")
+PICKUP_MONTH = "trunc(date(tpep_pickup_datetime), 'month')"
 
+# ``date_trunc`` would pass through the session's zone and move times in a daylight-saving gap.
+PICKUP_HOUR = (
+    "timestampadd(HOUR, hour(tpep_pickup_datetime), date(tpep_pickup_datetime)::timestamp_ntz)"
+)
 
-def pickup_hour() -> Column:
-    """The pickup time cut to the hour.
 
-    ``date_trunc`` would pass through the session's zone and move times in a daylight-saving gap.
-    """
-    pickup = F.col("tpep_pickup_datetime")
-    return F.timestamp_add("HOUR", F.hour(pickup), pickup.cast("date").cast("timestamp_ntz"))
+def picked_up_before(day: date) -> str:
+    """SQL for whether the pickup was before a day began."""
+    return f"(tpep_pickup_datetime < TIMESTAMP_NTZ '{day.isoformat()}')"

@@ -26,7 +26,15 @@ from martflow.sources.delimited import (
     RATE_CSV,
     CsvLayout,
 )
-from martflow.sources.tables import ACCOUNTS, CLIENTS, PARAMS, POSTING_COLUMNS, POSTINGS, RATES, Table
+from martflow.sources.tables import (
+    ACCOUNTS,
+    CLIENTS,
+    PARAMS,
+    POSTING_COLUMNS,
+    POSTINGS,
+    RATES,
+    Table,
+)
 from martflow.sources.workspace import ScratchTable
 
 # Each dataset with the table that it fills and that table's key, if it has one.
@@ -110,10 +118,12 @@ def validate_postings(lines: DataFrame, output_root: str) -> DataFrame:
     checked = ScratchTable(
         verdicts.withColumn("line_text", F.when(rejected, F.col("line_text"))), "checked"
     )
+    sound = checked.rows.where(~rejected).select(*POSTING_COLUMNS)
+    faulty = checked.rows.where(rejected).select(*QUARANTINE.columns)
     run_together(
         spark,
-        partial(POSTINGS.write, checked.rows.where(~rejected).select(*POSTING_COLUMNS), output_root),
-        partial(QUARANTINE.write, checked.rows.where(rejected).select(*QUARANTINE.columns), output_root),
+        partial(POSTINGS.write, sound, output_root),
+        partial(QUARANTINE.write, faulty, output_root),
     )
     checked.drop()
     return QUARANTINE.read(spark, output_root)

@@ -30,7 +30,7 @@ def convert_csv(
 
 
 def convert_accounts(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """``convert_csv`` for account files. Account numbers stay text, even if all of them are short."""
+    """``convert_csv`` for account files. Account numbers stay text, however short they are."""
     return convert_csv(spark, input_path, output_path, ACCOUNT_CSV.separator, ["account_num"])
 
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.functions.expressions import named
 from martflow.functions.money import MONEY, cents
 from martflow.plans import marts
 from martflow.plans.ledger import Ledger
@@ -45,15 +46,15 @@ class IncrementalTable:
         written = files.find(spark, history, f"{key}=*/{DELIVERY}={delivery}")
         touched = [files.join(history, folder.partition("/")[0]) for folder in written]
         if touched:
-            all_changes = spark.read.schema(numbered.schema).load(touched, "parquet", basePath=history)
-            rows = self.combine(all_changes).select(*self.table.columns)
+            all_changes = spark.read.load(touched, "parquet", numbered.schema, basePath=history)
+            rows = self.combine(all_changes).selectExpr(*self.table.columns)
             parquet.overwrite_partitions(rows, self.table.path(root), key)
 
 
-def add_up(changes: DataFrame, measures: Sequence[str], *others: Column) -> DataFrame:
+def add_up(changes: DataFrame, measures: Sequence[str], **others: str) -> DataFrame:
     """Account days from the unrounded sums of several deliveries, rounded once at the end."""
-    totals = (cents(F.sum(name)).alias(name) for name in measures)
-    return changes.groupBy(*marts.ACCOUNT_DAY).agg(*totals, *others)
+    totals = {name: cents(f"sum({name})") for name in measures}
+    return changes.groupBy(*marts.ACCOUNT_DAY).agg(*named(**totals, **others))
 
 
 def newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,8 +65,8 @@ def newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _totals_with_deliveries(changes: DataFrame) -> DataFrame:
-    span = (F.min(DELIVERY).alias("first_delivery"), F.max(DELIVERY).alias("last_delivery"))
-    return add_up(changes, marts.TURNOVER_MEASURES, *span)
+    span = {"first_delivery": f"min({DELIVERY})", "last_delivery": f"max({DELIVERY})"}
+    return add_up(changes, marts.TURNOVER_MEASURES, **span)
 
 
 ACCOUNT_DAY_TOTALS = Table(

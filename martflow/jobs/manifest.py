@@ -4,46 +4,46 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from martflow.functions.expressions import named
 from martflow.functions.money import WIDE_MONEY, cents
-from martflow.plans.marts import turnover
+from martflow.plans.marts import TURNOVER
 from martflow.sources.tables import MARTS, Table
 
 
 def per_mart(spark: SparkSession, root: str) -> DataFrame:
     """For each mart, even an empty one: its data files, rows, days and turnover."""
-    summaries = []
-    for mart in MARTS:
+
+    def summary(mart: Table) -> DataFrame:
         rows = mart.read(spark, root)
-        summaries.append(
-            rows.select(
-                F.lit(mart.name).alias("mart"),
-                F.lit(len(rows.inputFiles())).cast("bigint").alias("file_count"),
-                F.count("*").alias("row_count"),
-                F.count_distinct("cutoff_dt").alias("day_count"),
-                _total_turnover(mart),
-            )
+        totals = named(
+            mart=f"'{mart.name}'",
+            file_count=f"{len(rows.inputFiles())}L",
+            row_count="count(*)",
+            day_count="count(DISTINCT cutoff_dt)",
+            turnover=_total_turnover(mart),
         )
-    return reduce(DataFrame.unionByName, summaries)
+        return rows.select(*totals)
+
+    return reduce(DataFrame.unionByName, map(summary, MARTS))
 
 
 def per_day(spark: SparkSession, root: str) -> DataFrame:
     """For each mart and day with rows: its data files, rows and turnover."""
-    summaries = (
-        mart.read(spark, root)
-        .groupBy(F.lit(mart.name).alias("mart"), "cutoff_dt")
-        .agg(
-            F.count_distinct("_metadata.file_path").alias("file_count"),
-            F.count("*").alias("row_count"),
-            _total_turnover(mart),
+
+    def summary(mart: Table) -> DataFrame:
+        totals = named(
+            file_count="count(DISTINCT _metadata.file_path)",
+            row_count="count(*)",
+            turnover=_total_turnover(mart),
         )
-        for mart in MARTS
-    )
-    return reduce(DataFrame.unionByName, summaries)
+        days = mart.read(spark, root).groupBy(*named(mart=f"'{mart.name}'"), "cutoff_dt")
+        return days.agg(*totals)
+
+    return reduce(DataFrame.unionByName, map(summary, MARTS))
 
 
-def _total_turnover(mart: Table) -> Column:
-    amount = F.col("total_amt") if "total_amt" in mart.columns else turnover()
-    return cents(F.sum(amount), WIDE_MONEY).alias("turnover")
+def _total_turnover(mart: Table) -> str:
+    amount = "total_amt" if "total_amt" in mart.columns else TURNOVER
+    return cents(f"sum({amount})", WIDE_MONEY)

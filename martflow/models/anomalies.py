@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.masks import fold_spelling
+from martflow.functions.expressions import named
+from martflow.functions.masks import QUOTED_NAME, fold_spelling
 from martflow.operators.lookup import HotKeys, lookup
 from martflow.operators.sizing import spread
 from martflow.plans.ledger import Ledger
@@ -14,11 +15,36 @@ from martflow.sources.tables import POSTING_COLUMNS
 from martflow.sources.workspace import materialize, settle
 
 # An account's profile starts from that of its peers, which weighs as much as this many postings.
-_PRIOR_POSTINGS = 3.0
+_PRIOR_POSTINGS = 3
 # Log amounts are never taken to vary less than this, or a standing order could never change.
 _MIN_VARIANCE = 0.01
 _DEGREES_OF_FREEDOM = 8
 
+# Each step may use the earlier ones. A posting is taken out of the sums that it is judged by.
+_SURPRISES = {
+    "weight": f"postings - 1 + {_PRIOR_POSTINGS}",
+    "mean": f"(sizes - size + {_PRIOR_POSTINGS} * peer_size) / weight",
+    "mean_square": f"(squares - size * size + {_PRIOR_POSTINGS} * peer_square) / weight",
+    "deviation": f"pow(size - mean, 2) / greatest(mean_square - mean * mean, {_MIN_VARIANCE})",
+    "tail": f"log1p(deviation / {_DEGREES_OF_FREEDOM})",
+    "usual_amount_rub": "round(expm1(mean), 2)",
+    "amount_surprise": f"round(tail * {_DEGREES_OF_FREEDOM + 1} / 2, 4)",
+    "payee_surprise": "round(ln(postings / same_payee), 4)",
+    "purpose_surprise": "round(ln(postings / same_purpose), 4)",
+    "score": "round(amount_surprise + payee_surprise + purpose_surprise, 4)",
+    "reason": """CASE greatest(amount_surprise, payee_surprise, purpose_surprise)
+        WHEN amount_surprise THEN 'amount' WHEN payee_surprise THEN 'payee' ELSE 'purpose'
+    END""",
+}
+_SHOWN = (
+    "usual_amount_rub",
+    "amount_surprise",
+    "payee_surprise",
+    "purpose_surprise",
+    "score",
+    "reason",
+)
+
 
 def anomaly_scores(ledger: Ledger) -> DataFrame:
     """Score every priced posting whose payer is known, against the payer's *other* postings.
@@ -33,10 +59,9 @@ def anomaly_scores(ledger: Ledger) -> DataFrame:
     ``score`` is their sum, and ``reason`` names the largest. ``usual_amount_rub`` is the size that
     the account's postings typically have.
     """
+    is_individual = F.col("client_type").isin(*INDIVIDUAL_TYPES).eqNullSafe(True)
     payers = ledger.owners.select(
-        F.col("account_id").alias("account_db"),
-        "client_id",
-        F.coalesce(F.col("client_type").isin(*INDIVIDUAL_TYPES), F.lit(False)).alias("peer_group"),
+        F.col("account_id").alias("account_db"), "client_id", is_individual.alias("peer_group")
     )
     hot_payers = HotKeys(ledger.postings, ["account_db"])
     priced = ledger.with_postings(spread(ledger.postings)).priced()
@@ -45,51 +70,29 @@ def anomaly_scores(ledger: Ledger) -> DataFrame:
         "client_id",
         "amount_rub",
         "peer_group",
-        F.log1p(F.abs("amount_rub").cast("double")).alias("size"),
+        F.expr("log1p(abs(double(coalesce(amount, 0)) * double(rate))) AS size"),
         F.xxhash64(_purpose()).alias("purpose"),
     )
-    postings = materialize(described, "postings")
+    scored = _with_profiles(materialize(described, "postings")).select("*", *named(**_SURPRISES))
+    return scored.select(*POSTING_COLUMNS, "client_id", "amount_rub", *_SHOWN)
+
 
-    size = F.col("size")
+def _with_profiles(postings: DataFrame) -> DataFrame:
+    """Give each posting the statistics of its payer's peers, of its payer, and of its habits."""
     peers = postings.groupBy("peer_group").agg(
-        F.avg(size).alias("peer_mean"), F.var_pop(size).alias("peer_variance")
+        *named(peer_size="avg(size)", peer_square="avg(size * size)")
     )
     profiles = {
-        ("account_db",): [
-            (F.count("*") - 1).alias("others"),
-            F.sum(size).alias("size_sum"),
-            F.sum(size * size).alias("square_sum"),
-        ],
-        ("account_db", "account_cr"): [(F.count("*") - 1).alias("same_payee")],
-        ("account_db", "purpose"): [(F.count("*") - 1).alias("same_purpose")],
+        ("account_db",): named(postings="count(*)", sizes="sum(size)", squares="sum(size * size)"),
+        ("account_db", "account_cr"): named(same_payee="count(*)"),
+        ("account_db", "purpose"): named(same_purpose="count(*)"),
     }
     known = lookup(postings, settle(peers, "peers"), "peer_group", side_table=True)
     for keys, measures in profiles.items():
         profile = postings.groupBy(*keys).agg(*measures)
         known = lookup(known, profile, keys, null_is_key=True, hot_keys=HotKeys(postings, keys))
-
-    weight = F.col("others") + _PRIOR_POSTINGS
-    peer_square = F.col("peer_variance") + F.col("peer_mean") ** 2
-    mean = (F.col("size_sum") - size + _PRIOR_POSTINGS * F.col("peer_mean")) / weight
-    mean_square = (F.col("square_sum") - size * size + _PRIOR_POSTINGS * peer_square) / weight
-    deviation = (size - mean) ** 2 / F.greatest(mean_square - mean**2, F.lit(_MIN_VARIANCE))
-    surprises = {
-        "amount": (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(deviation / _DEGREES_OF_FREEDOM),
-        "payee": F.log((F.col("others") + 1) / (F.col("same_payee") + 1)),
-        "purpose": F.log((F.col("others") + 1) / (F.col("same_purpose") + 1)),
-    }
-    scored = known.select(
-        *POSTING_COLUMNS,
-        "client_id",
-        "amount_rub",
-        F.round(F.expm1(mean), 2).alias("usual_amount_rub"),
-        *(F.round(value, 4).alias(f"{name}_surprise") for name, value in surprises.items()),
-    )
-    parts = {name: F.col(f"{name}_surprise") for name in surprises}
-    largest = F.greatest(*parts.values())
-    reason = F.coalesce(*(F.when(part == largest, name) for name, part in parts.items()))
-    return scored.withColumns({"score": F.round(sum(parts.values()), 4), "reason": reason})
+    return known
 
 
 def _purpose() -> Column:
-    return F.regexp_replace(fold_spelling(F.col("op_comment")), r'«[^»]*»|"[^"]*"|\P{L}', "")
+    return F.regexp_replace(fold_spelling(F.col("op_comment")), rf"{QUOTED_NAME}|\PL", "")

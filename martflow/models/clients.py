@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martflow.functions.expressions import named
 from martflow.operators.lookup import join_unskewed
 from martflow.plans.conversion import convert_asof
 from martflow.plans.ledger import Ledger, sides
@@ -19,10 +20,9 @@ ACTIVITY_COLUMNS = ("log_debit_count", "log_credit_count", "log_debit_amt", "log
 
 def segments(ledger: Ledger, count: int = 5, seed: int = 1) -> DataFrame:
     """Group clients with k-means by how often and how much they pay and receive, on a log scale."""
-    size = F.abs("amount_rub").cast("double")
-    totals = _client_totals(ledger.priced(), ledger.owners, {"count": F.lit(1), "amt": size})
-    logs = (F.log1p(name.removeprefix("log_")).alias(name) for name in ACTIVITY_COLUMNS)
-    activity = materialize(totals.select("client_id", *logs), "activity")
+    totals = _client_totals(ledger.priced(), ledger.owners, count="1", amt="abs(amount_rub)")
+    logs = (f"log1p({name.removeprefix('log_')}) AS {name}" for name in ACTIVITY_COLUMNS)
+    activity = materialize(totals.selectExpr("client_id", *logs), "activity")
     if activity.isEmpty():
         return activity.withColumn("segment", F.lit(0))
     points = activity.withColumn("features", array_to_vector(F.array(*ACTIVITY_COLUMNS)))
@@ -60,41 +60,37 @@ def individual_scores(ledger: Ledger, may_learn_from: Column) -> DataFrame:
 
 def _behaviour(ledger: Ledger) -> DataFrame:
     """Per active client and side: how many postings, and the level and spread of their sizes."""
-    size = F.log1p(F.abs("amount_rub").cast("double"))
-    summands = {
-        "count": F.lit(1),
-        "priced": size.isNotNull().cast("int"),
-        "size": size,
-        "square": size * size,
-        "even": (F.col("amount") % 100 == 0).cast("int"),
-    }
     converted = convert_asof(ledger.postings, ledger.rates, "left")
+    totals = _client_totals(
+        converted.selectExpr("*", "log1p(abs(double(amount) * double(rate))) AS size"),
+        ledger.owners,
+        count="1",
+        priced="int(size IS NOT NULL)",
+        size="size",
+        square="size * size",
+        even="int(double(amount) % 100 = 0)",
+    )
     values = []
     for side in ("debit", "credit"):
-        count, priced = F.col(f"{side}_count"), F.col(f"{side}_priced")
-        mean = F.try_divide(f"{side}_size", priced)
+        mean = f"try_divide({side}_size, {side}_priced)"
         values += [
-            F.log1p(count),
-            (priced == 0).cast("double"),
+            f"log1p({side}_count)",
+            f"double({side}_priced = 0)",
             mean,
-            F.sqrt(F.abs(F.try_divide(f"{side}_square", priced) - mean * mean)),
-            F.try_divide(f"{side}_even", count),
+            f"sqrt(abs(try_divide({side}_square, {side}_priced) - {mean} * {mean}))",
+            f"try_divide({side}_even, {side}_count)",
         ]
-    behaviour = F.array(*(F.coalesce(value, F.lit(0.0)) for value in values)).alias("behaviour")
-    return _client_totals(converted, ledger.owners, summands).select("client_id", behaviour)
+    behaviour = ", ".join(f"coalesce({value}, 0)" for value in values)
+    return totals.selectExpr("client_id", f"array({behaviour}) AS behaviour")
 
 
-def _client_totals(postings: DataFrame, owners: DataFrame, summands: dict[str, Column]) -> DataFrame:
+def _client_totals(postings: DataFrame, owners: DataFrame, **summands: str) -> DataFrame:
     """Each client's sums as ``debit_<name>`` and ``credit_<name>``, added up per account first."""
     sums = {
-        f"{side}_{name}": F.coalesce(F.sum(F.when(on_side, F.col(name))), F.lit(0))
-        for side, on_side in (("debit", F.col("is_debit")), ("credit", ~F.col("is_debit")))
-        for name in summands
+        f"{side}_{name}": f"coalesce(sum({value}) FILTER (WHERE {on_side}), 0)"
+        for side, on_side in (("debit", "is_debit"), ("credit", "NOT is_debit"))
+        for name, value in summands.items()
     }
-    per_account = (
-        sides(postings, *(value.alias(name) for name, value in summands.items()))
-        .groupBy("account_id")
-        .agg(*(total.alias(name) for name, total in sums.items()))
-    )
+    per_account = sides(postings).groupBy("account_id").agg(*named(**sums))
     owned = join_unskewed(per_account, owners, "account_id")
-    return owned.groupBy("client_id").agg(*(F.sum(name).alias(name) for name in sums))
+    return owned.groupBy("client_id").agg(*named(**{name: f"sum({name})" for name in sums}))

@@ -9,17 +9,20 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martflow.functions.expressions import named
+from martflow.functions.masks import QUOTED_NAME
 from martflow.operators.lookup import lookup
 from martflow.operators.matching import distinct_masks, with_matched_lists
 from martflow.operators.sizing import spread
 from martflow.plans.mask_reports import MART_LISTS, with_missed_lists
 from martflow.plans.rules import FOOD_LIST, VEHICLE_LIST
-from martflow.sources.workspace import materialize
+from martflow.sources.workspace import materialize, settle
 
 CATEGORIES = ("other", "vehicle", "food")
 
 _HASHED_FEATURES = 1 << 15
-_MIN_WORD_LETTERS = 4
+# Names in quotes say nothing about the goods, and short words would catch too much.
+_WORDS = rf"regexp_extract_all(regexp_replace(op_comment, '{QUOTED_NAME}', ' '), r'\pL{{4,}}', 0)"
 
 
 def labelled_comments(postings: DataFrame, params: DataFrame) -> DataFrame:
@@ -52,9 +55,7 @@ def classify_comments(examples: DataFrame, comments: DataFrame) -> DataFrame:
 
     category_size = F.lit([sizes.get(n, 1) for n in range(len(CATEGORIES))])[F.col("label")]
     weighted = spread(wordings).withColumn("weight", F.col("count") / category_size)
-    learner = LogisticRegression(
-        weightCol="weight", maxIter=15, regParam=1e-4, family="multinomial"
-    )
+    learner = LogisticRegression(weightCol="weight", maxIter=8, regParam=1e-4, family="multinomial")
     model = learner.fit(_text_features(weighted))
     scored = model.transform(_text_features(spread(comments).select("*", _wording())))
     predicted = F.lit(list(CATEGORIES))[F.col("prediction").cast("int")]
@@ -66,69 +67,53 @@ def suggested_masks(
 ) -> DataFrame:
     """Words from comments that no list catches, proposed as masks, with the ``evidence`` for each.
 
-    ``spelling``: nearly all uncaught postings with the word escape the list only through letter case
-    or look-alike letters (``near_miss_share``).
+    ``spelling``: nearly all uncaught postings with the word escape the list only through letter
+    case or look-alike letters (``near_miss_share``).
 
     ``payees``: the word is written to payees who live off the list's goods. ``payee_share`` is the
-    mean share of those payees' postings that the list catches. It must be at least twice the share
-    among all postings, and three standard errors above it. Each payee counts once.
+    mean share of those payees' postings that the list catches. It must be at least twice that of
+    the average payee, and four standard errors above it. Each payee counts once.
 
     ``posting_count`` is the number of uncaught postings that hold the word.
     """
-    paid = postings.select(F.col("account_cr").alias("payee"), "op_comment").dropna()
-    texts = spread(paid).groupBy("payee", "op_comment").agg(F.count("*").alias("postings"))
+    paid = postings.selectExpr("account_cr AS payee", "op_comment").dropna()
+    texts = spread(paid, *paid.columns).groupBy(*paid.columns).agg(*named(postings="count(*)"))
     texts = materialize(with_missed_lists(texts, distinct_masks(params, *lists)), "comments")
+    per_list = texts.withColumn("param_name", F.explode(F.lit(list(lists))))
 
-    def per_list(measure) -> Column:
-        return F.array(*(measure(n, name) for n, name in enumerate(lists)))
-
-    def postings_in(column: str, name: str) -> Column:
-        return F.sum(F.col("postings") * F.array_contains(column, name).cast("int"))
+    def postings_in(column: str) -> str:
+        return f"sum(if(array_contains({column}, param_name), postings, 0))"
 
-    shares = per_list(lambda _, name: postings_in("lists", name) / F.sum("postings")).alias("shares")
-    words = F.regexp_extract_all("op_comment", F.lit(rf"\p{{L}}{{{_MIN_WORD_LETTERS},}}"), 0)
+    payees = per_list.groupBy("param_name", "payee").agg(
+        *named(share=f"{postings_in('lists')} / sum(postings)")
+    )
     uses = (
-        texts.where(F.size("lists") == 0)
-        .withColumn("word", F.explode(F.array_distinct(words)))
-        .groupBy("word", "payee")
-        .agg(
-            F.sum("postings").alias("uses"),
-            per_list(lambda _, name: postings_in("missed_lists", name)).alias("near_misses"),
-        )
+        per_list.where("size(lists) = 0")
+        .selectExpr("*", f"explode(array_distinct({_WORDS})) AS word")
+        .groupBy("param_name", "payee", "word")
+        .agg(*named(uses="sum(postings)", near_misses=postings_in("missed_lists")))
     )
-    evidence_per_list = per_list(
-        lambda n, name: F.struct(
-            F.lit(name).alias("param_name"),
-            F.lit(n).alias("list_no"),
-            F.avg(F.col("shares")[n]).alias("payee_share"),
-            (F.sum(F.col("near_misses")[n]) / F.sum("uses")).alias("near_miss_share"),
-        )
+    measures = named(
+        posting_count="sum(uses)",
+        payee_count="count(*)",
+        payee_share="round(avg(share), 4)",
+        near_miss_share="round(sum(near_misses) / sum(uses), 4)",
     )
-    candidates = (
-        lookup(uses, texts.groupBy("payee").agg(shares), "payee", "inner")
-        .groupBy("word")
-        .agg(
-            F.sum("uses").alias("posting_count"),
-            F.count("*").alias("payee_count"),
-            evidence_per_list.alias("per_list"),
+    words = lookup(uses, payees, ["param_name", "payee"]).groupBy("param_name", "word")
+    usual = payees.groupBy("param_name").agg(*named(usual="avg(share)", spread="stddev_pop(share)"))
+    evidence = """CASE
+        WHEN near_miss_share >= 0.9 THEN 'spelling'
+        WHEN payee_share > usual + greatest(usual, 4 * spread / sqrt(payee_count)) THEN 'payees'
+    END"""
+    return (
+        lookup(words.agg(*measures), settle(usual, "usual"), "param_name", side_table=True)
+        .selectExpr(
+            "param_name",
+            "'%' || word || '%' AS param_value",
+            f"{evidence} AS evidence",
+            "* EXCEPT (param_name, word, usual, spread)",
         )
-        .where(F.col("payee_count") >= min_payees)
-        .select("*", F.inline("per_list"))
-    )
-
-    usual = F.lit([share or 0.0 for share in texts.agg(shares).first()[0]])[F.col("list_no")]
-    margin = F.greatest(usual, 3 * F.sqrt(usual * (1 - usual) / F.col("payee_count")))
-    evidence = F.when(F.col("near_miss_share") >= 0.9, "spelling").when(
-        F.col("payee_share") > usual + margin, "payees"
-    )
-    return candidates.where(evidence.isNotNull()).select(
-        "param_name",
-        F.concat(F.lit("%"), "word", F.lit("%")).alias("param_value"),
-        evidence.alias("evidence"),
-        "posting_count",
-        "payee_count",
-        F.round("payee_share", 4).alias("payee_share"),
-        F.round("near_miss_share", 4).alias("near_miss_share"),
+        .where(f"evidence IS NOT NULL AND payee_count >= {min_payees}")
     )
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.functions.expressions import named
 from martflow.functions.numbers import finite
-from martflow.functions.trips import trip_km, trip_minutes
+from martflow.functions.trips import TRIP_KM, TRIP_MINUTES
 from martflow.periods import Period
 from martflow.plans.trip_reports import in_months
 
@@ -19,18 +20,18 @@ METERED_RATE = 1
 # Distance and time count as collinear if 1 - r**2 is below what rounding errors can explain.
 _COLLINEAR = 1e-12
 # Log distances at which the pace may change, from short hops to highway runs.
-_DISTANCE_KNOTS = (-1.0, 0.0, 1.0, 2.0, 3.0)
-_TIME_SLOTS = 48
-_MIN_MINUTES = 1 / 60
+_DISTANCE_KNOTS = (-1, 0, 1, 2, 3)
 # City pace, for when there is no trip to learn from.
-_DEFAULT_MINUTES_PER_KM = 2.0
+_DEFAULT_MINUTES_PER_KM = 2
 
 
 def usable(trips: DataFrame) -> DataFrame:
     """The trips with a believable distance and duration, the latter as ``minutes``."""
-    miles, minutes = F.col("trip_distance"), F.col("minutes")
-    believable = (miles > 0) & (miles <= MAX_MILES) & (minutes > 0) & (minutes <= MAX_MINUTES)
-    return trips.withColumn("minutes", trip_minutes()).where(believable)
+    return (
+        trips.withColumn("minutes", F.expr(TRIP_MINUTES))
+        .where(f"trip_distance > 0 AND trip_distance <= {MAX_MILES}")
+        .where(f"minutes > 0 AND minutes <= {MAX_MINUTES}")
+    )
 
 
 def monthly_tariffs(trips: DataFrame, months: Period) -> DataFrame:
@@ -39,53 +40,55 @@ def monthly_tariffs(trips: DataFrame, months: Period) -> DataFrame:
     One aggregate gathers the centred moments of all months, and the normal equations are solved in
     closed form. The coefficients are null where distance and time cannot be told apart.
     """
-    metered = (F.col("ratecode_id") == METERED_RATE) & (finite(F.col("fare_amount")) > 0)
-    rides = in_months(usable(trips.where(metered)), months).withColumn("km", trip_km())
-
-    def slope(of: str, besides: str) -> Column:
-        own = F.covar_pop(of, "fare_amount") * F.var_pop(besides)
-        shared = F.covar_pop(besides, "fare_amount") * F.covar_pop("km", "minutes")
-        spread = F.var_pop("km") * F.var_pop("minutes")
-        determinant = spread - F.covar_pop("km", "minutes") ** 2
-        return F.when(determinant > _COLLINEAR * spread, (own - shared) / determinant)
-
-    per_km, per_minute = slope("km", "minutes"), slope("minutes", "km")
-    base_fare = F.avg("fare_amount") - per_km * F.avg("km") - per_minute * F.avg("minutes")
-    unexplained = (
-        F.var_pop("fare_amount")
-        - per_km * F.covar_pop("km", "fare_amount")
-        - per_minute * F.covar_pop("minutes", "fare_amount")
+    metered = trips.where(f"ratecode_id = {METERED_RATE} AND {finite('fare_amount')} > 0")
+    rides = in_months(usable(metered), months).selectExpr("*", f"{TRIP_KM} AS km")
+    moments = named(
+        trip_count="count(*)",
+        mean_km="avg(km)",
+        mean_minutes="avg(minutes)",
+        mean_fare="avg(fare_amount)",
+        var_km="var_pop(km)",
+        var_minutes="var_pop(minutes)",
+        var_fare="var_pop(fare_amount)",
+        km_minutes="covar_pop(km, minutes)",
+        km_fare="covar_pop(km, fare_amount)",
+        minutes_fare="covar_pop(minutes, fare_amount)",
     )
-    return rides.groupBy("pickup_date").agg(
-        F.count("*").alias("trip_count"),
-        base_fare.alias("base_fare"),
-        per_km.alias("per_km"),
-        per_minute.alias("per_minute"),
-        F.when(unexplained < 0, 0.0).otherwise(F.sqrt(unexplained)).alias("rmse"),
+    solution = named(
+        determinant="var_km * var_minutes - km_minutes * km_minutes",
+        divisor=f"if(determinant > {_COLLINEAR} * var_km * var_minutes, determinant, NULL)",
+        per_km="(km_fare * var_minutes - minutes_fare * km_minutes) / divisor",
+        per_minute="(minutes_fare * var_km - km_fare * km_minutes) / divisor",
+        base_fare="mean_fare - per_km * mean_km - per_minute * mean_minutes",
+        unexplained="var_fare - per_km * km_fare - per_minute * minutes_fare",
+        rmse="sqrt(if(unexplained < 0, 0, unexplained))",
     )
+    fitted = rides.groupBy("pickup_date").agg(*moments).select("*", *solution)
+    return fitted.select("pickup_date", "trip_count", "base_fare", "per_km", "per_minute", "rmse")
 
 
 def predict_durations(history: DataFrame, trips: DataFrame) -> DataFrame:
-    """Add ``predicted_minutes`` to trips, learned from the usable trips of ``history``.
+    """Add ``predicted_minutes`` to trips that have a pickup time and a positive distance.
 
-    The log of the duration is fitted to a piecewise linear function of the log distance, plus an
-    effect for each hour of weekdays and of weekends. On that scale jams and meter faults pull
-    little, the prediction is close to a median, and fitting takes a single pass.
+    Over the usable trips of ``history``, the log of the duration is fitted to a piecewise linear
+    function of the log distance, plus an effect for each hour of weekdays and of weekends. On that
+    scale jams and meter faults pull little, the prediction is close to a median, and fitting takes
+    a single pass.
     """
     training = _duration_features(usable(history)).withColumn("label", F.log("minutes"))
     if training.isEmpty():
-        scored = trips.withColumn("prediction", F.log(trip_km() * _DEFAULT_MINUTES_PER_KM))
+        scored = trips.selectExpr("*", f"ln({TRIP_KM} * {_DEFAULT_MINUTES_PER_KM}) AS prediction")
     else:
         model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
         scored = model.transform(_duration_features(trips))
-    minutes = F.greatest(F.least(F.exp("prediction"), F.lit(MAX_MINUTES)), F.lit(_MIN_MINUTES))
-    return scored.select(*trips.columns, minutes.alias("predicted_minutes"))
+    minutes = f"greatest(least(exp(prediction), {MAX_MINUTES}), 1 / 60) AS predicted_minutes"
+    return scored.selectExpr(*trips.columns, minutes)
 
 
 def _duration_features(trips: DataFrame) -> DataFrame:
-    pickup, log_km = F.col("tpep_pickup_datetime"), F.log(trip_km())
-    slot = F.hour(pickup) + F.when(F.weekday(pickup) >= 5, 24).otherwise(0)
-    bends = (F.greatest(log_km - knot, F.lit(0.0)) for knot in _DISTANCE_KNOTS)
-    zeros = F.array_repeat(F.lit(0.0), _TIME_SLOTS - 1)
-    values = F.concat(F.array(log_km, *bends), F.array_insert(zeros, slot + 1, 1.0))
+    log_km = f"ln({TRIP_KM})"
+    bends = ", ".join(f"greatest({log_km} - ({knot}), 0)" for knot in _DISTANCE_KNOTS)
+    slot = "hour(tpep_pickup_datetime) + if(weekday(tpep_pickup_datetime) >= 5, 24, 0)"
+    one_of_48_slots = f"array_insert(array_repeat(0D, 47), {slot} + 1, 1D)"
+    values = F.expr(f"array({log_km}, {bends}) || {one_of_48_slots}")
     return trips.withColumn("features", array_to_vector(values))

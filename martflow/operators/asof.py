@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from martflow.operators.lookup import lookup
 
@@ -23,8 +22,7 @@ def join_asof(
         since: The date or time from which an entry holds.
         how: ``inner`` drops the facts that have no entry, ``left`` keeps them.
     """
-    following = F.lead(since).over(Window.partitionBy(by).orderBy(since))
-    intervals = series.withColumn("_until", following)
-    until = F.col("_until")
-    in_force = (F.col(at) >= F.col(since)) & (until.isNull() | (F.col(at) < until))
+    following = f"lead({since}) OVER (PARTITION BY {by} ORDER BY {since})"
+    intervals = series.selectExpr("*", f"{following} AS _until")
+    in_force = f"{at} >= {since} AND (_until IS NULL OR {at} < _until)"
     return lookup(facts, intervals, by, how, where=in_force, side_table=True).drop("_until")

@@ -8,15 +8,17 @@ shared workspace, so plans stay short and a lost executor costs one step at most
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.functions.expressions import named
 from martflow.operators.lookup import SALT, HotKeys, lookup, lookup_roles
 from martflow.operators.sizing import fits_broadcast
-from martflow.sources import files
-from martflow.sources.workspace import ScratchTable, materialize, new_path
+from martflow.sources.workspace import ScratchTable, StepTable, materialize
 
 _ENDS = {"tail": "src", "head": "dst"}
 
@@ -25,9 +27,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the lowest id in its ``component`` and that component's ``size``.
 
     Direction is ignored. The graph is contracted until no edge is left: every node merges into the
-    neighbour with the lowest hash. A fresh hash at each step shrinks even a long chain by a constant
-    factor, so the number of steps is logarithmic and the work falls from step to step. See Bögeholz,
-    Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+    neighbour with the lowest hash. A fresh hash at each step shrinks even a long chain by a fixed
+    factor, so the number of steps is logarithmic and the work falls from step to step. See
+    Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
     """
     merges = []
     links = ScratchTable(_undirected(edges, "src", "dst"), "links")
@@ -44,9 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while merges:
         labels = _follow(merges.pop(), labels)
     labels = materialize(labels, "labels")
-    groups = labels.groupBy("leader").agg(
-        F.min("node").alias("component"), F.count("*").alias("size")
-    )
+    groups = labels.groupBy("leader").agg(*named(component="min(node)", size="count(*)"))
     return lookup(labels, groups, "leader", "inner").drop("leader")
 
 
@@ -54,81 +54,64 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """Each ``node`` with its PageRank ``score`` after a fixed number of iterations.
 
     A node passes its score on in proportion to ``weight``, or to all nodes if it has no edge out.
-    The edges are laid out for the join once; an iteration then moves only one row per node.
+
+    Whatever an iteration does not pass along an edge is shared equally by all nodes. So the loop
+    only follows one equal share along the edges, step by step, and needs no global sum on the way.
+    The final score adds up those steps, each scaled by the share that was handed out that many
+    iterations before the end.
     """
+    spark = edges.sparkSession
     edges = materialize(edges, "edges")
-    ends = F.array(
-        F.struct(F.col("src").alias("node"), F.col("weight")),
-        F.struct(F.col("dst").alias("node"), F.lit(0).cast("bigint").alias("weight")),
-    )
-    totals = edges.select(F.inline(ends)).groupBy("node").agg(F.sum("weight").alias("outflow"))
-    state = ScratchTable(totals.withColumn("received", F.lit(0.0)), "scores")
-    node_count = max(state.rows.count(), 1)
-
-    def score(rows: DataFrame) -> Column:
-        # Scores add up to 1, so whatever did not arrive along an edge is shared equally.
-        arrived = rows.agg(F.sum("received")).first()[0] or 0.0
-        return damping * F.col("received") + (1 - damping * arrived) / node_count
-
-    with _EdgesBySource(edges, small_nodes=fits_broadcast(state.rows)) as by_source:
+    outflows = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
+    passed_on = (F.col("weight") / F.col("outflow") * damping).alias("passed_on")
+    links = materialize(lookup(edges, outflows, "src").select("src", "dst", passed_on), "links")
+
+    steps = StepTable(spark, "walk")
+    nodes = edges.selectExpr("explode(array(src, dst)) AS node").distinct()
+    mass = steps.add(nodes.selectExpr("node", "1D AS mass"))
+    with _joined_by_source(links, small_nodes=fits_broadcast(outflows)) as leaving:
         for _ in range(iterations):
-            unit = (score(state.rows) / F.col("outflow")).alias("unit")
-            payers = state.rows.where("outflow > 0").select(F.col("node").alias("src"), unit)
-            flows = by_source.join(payers).select(
-                F.col("dst").alias("node"), (F.col("unit") * F.col("weight")).alias("received")
-            )
-            following = ScratchTable(
-                state.rows.withColumn("received", F.lit(0.0))
-                .unionByName(flows, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("outflow").alias("outflow"), F.sum("received").alias("received")),
-                "scores",
-            )
-            state.drop()
-            state = following
-    return state.rows.select("node", score(state.rows).alias("score"))
+            flows = leaving(mass.withColumnRenamed("node", "src")).groupBy(*named(node="dst"))
+            mass = steps.add(flows.agg(*named(mass="sum(mass * passed_on)")))
+
+    totals = dict(steps.rows.groupBy("step").agg(F.sum("mass")).collect())
+    shares: list[float] = []
+    for _ in range(iterations + 1):
+        # Scores add up to 1, so the next equal share is what the earlier ones have lost by now.
+        under_way = sum(share * totals.get(age, 0) for age, share in enumerate(shares, start=1))
+        shares.insert(0, (1 - under_way) / totals.get(0, 1))
+    score = F.sum(F.col("mass") * F.lit(shares)[F.col("step")])
+    return steps.rows.groupBy("node").agg(score.alias("score"))
 
 
 def earliest_arrivals(edges: DataFrame, source: int) -> DataFrame:
-    """The nodes that ``source`` reaches along edges whose ``time`` never decreases.
+    """The nodes that ``source`` reaches along edges whose ``moment`` never decreases.
 
     Each has its ``earliest`` arrival and the fewest ``hops``, which may come from different paths.
     The search is breadth-first. A node is visited again only when a longer path arrives earlier,
     and each step stores just those improvements.
     """
-    spark = edges.sparkSession
     edges = materialize(edges.where(F.col("dst") != source), "edges")
     hot_sources = HotKeys(edges, ["src"])
-    visits_path = new_path(spark, "visits")
-
-    def first_arrivals(steps: DataFrame) -> DataFrame:
-        return steps.groupBy(F.col("dst").alias("node")).agg(F.min("time").alias("arrival"))
-
-    improved = first_arrivals(edges.where(F.col("src") == source))
-    schema = improved.schema
-    for hop in count(1):
-        hop_path = files.join(visits_path, f"hop={hop}")
-        improved.write.parquet(hop_path)
-        frontier = spark.read.schema(schema).parquet(hop_path)
-        visits = spark.read.schema(schema).parquet(visits_path)
-        if frontier.isEmpty():
-            break
+    visits = StepTable(edges.sparkSession, "visits")
+
+    def first_arrivals(taken: DataFrame) -> DataFrame:
+        return taken.groupBy(*named(node="dst")).agg(*named(arrival="min(moment)"))
+
+    frontier = visits.add(first_arrivals(edges.where(F.col("src") == source)))
+    while not frontier.isEmpty():
+        reached = frontier.withColumnRenamed("node", "src")
         onward = lookup(
-            edges,
-            frontier.withColumnRenamed("node", "src"),
-            "src",
-            "left_semi",
-            where=F.col("time") >= F.col("arrival"),
-            hot_keys=hot_sources,
+            edges, reached, "src", "left_semi", where="moment >= arrival", hot_keys=hot_sources
         )
-        known = visits.select(F.col("node").alias("known"), F.col("arrival").alias("known_since"))
-        no_gain = (F.col("node") == F.col("known")) & (F.col("arrival") >= F.col("known_since"))
-        improved = first_arrivals(onward).join(known, no_gain, "left_anti")
-    return visits.groupBy("node").agg(F.min("arrival").alias("earliest"), F.min("hop").alias("hops"))
+        known = visits.rows.selectExpr("node AS known", "arrival AS known_since")
+        no_gain = F.expr("node = known AND arrival >= known_since")
+        frontier = visits.add(first_arrivals(onward).join(known, no_gain, "left_anti"))
+    return visits.rows.groupBy("node").agg(*named(earliest="min(arrival)", hops="min(step) + 1"))
 
 
 def directed_triangles(edges: DataFrame) -> DataFrame:
-    """Every cycle of three nodes, once: ``a``, ``b``, ``c`` and the weights ``ab``, ``bc``, ``ca``.
+    """Every cycle of three nodes ``a``, ``b``, ``c``, once, with weights ``ab``, ``bc``, ``ca``.
 
     ``a`` is the lowest id. Nodes are ordered by degree, and each lists only its neighbours that
     come later. Such a list has at most the square root of twice the number of edges, and a hub's is
@@ -137,81 +120,68 @@ def directed_triangles(edges: DataFrame) -> DataFrame:
     triangles in large graphs" (WEA 2005).
     """
     edges = materialize(edges, "edges")
-    degrees = edges.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").count()
-    ascends = F.array("tail.count", "src") < F.array("head.count", "dst")
+    degrees = edges.selectExpr("explode(array(src, dst)) AS node").groupBy("node").count()
     ranked = lookup_roles(edges, materialize(degrees, "degrees"), "node", _ENDS, "inner")
-
-    def weights_by(neighbour: str, wanted: Column) -> Column:
-        return F.map_from_entries(F.collect_list(F.when(wanted, F.struct(neighbour, "weight"))))
-
+    weights = named(
+        outgoing="map_from_entries(collect_list((dst, weight)) FILTER (WHERE ascends))",
+        incoming="map_from_entries(collect_list((src, weight)) FILTER (WHERE NOT ascends))",
+    )
     later = materialize(
-        ranked.groupBy(F.when(ascends, F.col("src")).otherwise(F.col("dst")).alias("node")).agg(
-            weights_by("dst", ascends).alias("outgoing"),
-            weights_by("src", ~ascends).alias("incoming"),
-        ),
+        ranked.selectExpr("*", "array(tail.count, src) < array(head.count, dst) AS ascends")
+        .groupBy(*named(node="if(ascends, src, dst)"))
+        .agg(*weights),
         "neighbours",
     )
+
     closing = edges
     for end, side in (("dst", "outgoing"), ("src", "incoming")):
-        lists = later.where(F.size(side) > 0).select(F.col("node").alias(end), side)
+        lists = later.where(f"size({side}) > 0").selectExpr(f"node AS {end}", side)
         closing = lookup(closing, lists, end, "inner", hot_keys=HotKeys(edges, [end]))
-
-    third = F.col("third")
-    cycles = closing.withColumn(
-        "third", F.explode(F.array_intersect(F.map_keys("outgoing"), F.map_keys("incoming")))
-    ).select(
-        F.array("src", "dst", third).alias("nodes"),
-        F.array("weight", F.col("outgoing")[third], F.col("incoming")[third]).alias("weights"),
+    third = "explode(array_intersect(map_keys(outgoing), map_keys(incoming))) AS third"
+    cycles = closing.selectExpr("*", third).selectExpr(
+        "array(src, dst, third) AS nodes",
+        "array(weight, outgoing[third], incoming[third]) AS weights",
+        "int(array_position(nodes, array_min(nodes))) - 1 AS lowest",
     )
-    start = F.array_position("nodes", F.array_min("nodes")) - 1
-    return cycles.select(
-        *(F.col("nodes")[(start + n) % 3].alias(name) for n, name in enumerate(["a", "b", "c"])),
-        *(F.col("weights")[(start + n) % 3].alias(name) for n, name in enumerate(["ab", "bc", "ca"])),
+    return cycles.selectExpr(
+        *(f"nodes[(lowest + {n}) % 3] AS {name}" for n, name in enumerate(["a", "b", "c"])),
+        *(f"weights[(lowest + {n}) % 3] AS {name}" for n, name in enumerate(["ab", "bc", "ca"])),
     )
 
 
-class _EdgesBySource:
-    """Edges that many node tables are joined to in turn, without moving the edges each time."""
-
-    def __init__(self, edges: DataFrame, small_nodes: bool) -> None:
-        self._edges = edges
-        self._hot = None if small_nodes else HotKeys(edges, ["src"])
-
-    def __enter__(self) -> _EdgesBySource:
-        if self._hot:
-            partitions = int(self._edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            laid_out = self._hot.scatter(self._edges).repartition(partitions, "src", SALT)
-            self._edges = laid_out.sortWithinPartitions("src", SALT).persist()
-        return self
+@contextmanager
+def _joined_by_source(
+    edges: DataFrame, small_nodes: bool
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A join of the edges to any table keyed by ``src``, which moves the edges at most once."""
+    if small_nodes:
+        yield lambda nodes: lookup(edges, nodes, "src", "inner")
+        return
+    hot = HotKeys(edges, ["src"])
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = hot.scatter(edges).repartition(partitions, "src", SALT)
+    laid_out = laid_out.sortWithinPartitions("src", SALT).persist()
+    try:
+        yield lambda nodes: laid_out.join(hot.replicate(nodes), ["src", SALT])
+    finally:
+        laid_out.unpersist()
 
-    def __exit__(self, *error: object) -> None:
-        self._edges.unpersist()
 
-    def join(self, nodes: DataFrame) -> DataFrame:
-        """The edges whose ``src`` is among the nodes, with that node's columns."""
-        if self._hot:
-            return self._edges.join(self._hot.replicate(nodes), ["src", SALT])
-        return self._edges.join(F.broadcast(nodes), "src")
-
-
-def _undirected(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    ends = (F.least(one_end, other_end).alias("src"), F.greatest(one_end, other_end).alias("dst"))
-    return edges.where(F.col(one_end) != F.col(other_end)).select(*ends).distinct()
+def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
+    ends = named(src=f"least({one}, {other})", dst=f"greatest({one}, {other})")
+    return edges.where(f"{one} != {other}").select(*ends).distinct()
 
 
 def _leaders(links: DataFrame, step: int) -> DataFrame:
     """For each node, the one with the lowest hash among itself and its neighbours."""
-
-    def priority(node: str) -> Column:
-        return F.xxhash64(F.lit(step), node)
-
-    better_end = F.when(priority("src") < priority("dst"), F.col("src")).otherwise(F.col("dst"))
-    offers = links.select(better_end.alias("offer"), F.explode(F.array("src", "dst")).alias("node"))
-    return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("leader"))
+    offers = links.selectExpr(
+        f"if(xxhash64({step}, src) < xxhash64({step}, dst), src, dst) AS offer",
+        "explode(array(src, dst)) AS node",
+    )
+    return offers.groupBy("node").agg(*named(leader=f"min_by(offer, xxhash64({step}, offer))"))
 
 
 def _follow(merge: DataFrame, later: DataFrame) -> DataFrame:
     """Replace each leader by the one that it went on to merge into, if any."""
-    onward = later.select(F.col("node").alias("leader"), F.col("leader").alias("final"))
-    followed = lookup(merge, onward, "leader")
-    return followed.select("node", F.coalesce("final", "leader").alias("leader"))
+    onward = later.selectExpr("node AS leader", "leader AS final")
+    return lookup(merge, onward, "leader").selectExpr("node", "coalesce(final, leader) AS leader")

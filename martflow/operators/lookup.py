@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from functools import cached_property, reduce
-from operator import and_
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.operators.sizing import MIB, fits_broadcast, input_bytes
@@ -29,7 +28,8 @@ class HotKeys:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self._keys = rows.select(*keys)
+        self._rows = rows
+        self._keys = list(keys)
 
     def scatter(self, facts: DataFrame) -> DataFrame:
         """Add ``SALT`` to the facts.
@@ -37,32 +37,35 @@ class HotKeys:
         The salt comes from the input partition. That splits identical rows too, and a task that is
         run again sends every row where it went before, which a random salt would not.
         """
-        return facts.withColumn(SALT, F.spark_partition_id() % self._salt_count())
+        return facts.selectExpr("*", f"spark_partition_id() % {self._salt_count()} AS {SALT}")
 
     def replicate(self, dimension: DataFrame) -> DataFrame:
         """Repeat each dimension row once for every value of ``SALT`` that its key can have."""
-        return dimension.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
+        return dimension.selectExpr("*", f"explode(sequence(0, {self._salt_count()} - 1)) {SALT}")
 
-    def _fingerprint(self) -> Column:
-        return F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in self._keys.schema))
-
-    def _salt_count(self) -> Column:
-        if self._keys.isStreaming:
-            return F.lit(_STREAM_SALTS)
-        count = F.lit(1)
+    @cached_property
+    def _fingerprint(self) -> str:
+        types = dict(self._rows.dtypes)
+        return f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in self._keys)})"
+
+    def _salt_count(self) -> str:
+        if self._rows.isStreaming:
+            return str(_STREAM_SALTS)
+        count = "1"
         for tier in sorted(set(self.salt_counts.values())):
-            members = [key for key, salts in self.salt_counts.items() if salts == tier]
-            count = F.when(self._fingerprint().isin(members), tier).otherwise(count)
+            members = (f"{key}L" for key, salts in self.salt_counts.items() if salts == tier)
+            count = f"if({self._fingerprint} IN ({', '.join(members)}), {tier}, {count})"
         return count
 
     @cached_property
     def salt_counts(self) -> dict[int, int]:
         """For the ``xxhash64`` of each hot key, how many ways it is split: a power of four."""
-        slots = 2 * int(self._keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        fraction = _SAMPLE_BYTES / max(input_bytes(self._keys), _SAMPLE_BYTES)
+        slots = 2 * int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        fraction = _SAMPLE_BYTES / max(input_bytes(self._rows), _SAMPLE_BYTES)
         counts = (
-            self._keys.sample(max(fraction, _MIN_SAMPLE_FRACTION), seed=1)
-            .select(self._fingerprint().alias("fingerprint"))
+            self._rows.select(*self._keys)
+            .sample(max(fraction, _MIN_SAMPLE_FRACTION), seed=1)
+            .selectExpr(f"{self._fingerprint} AS fingerprint")
             .rollup("fingerprint")
             .count()
             .orderBy(F.desc("count"))
@@ -80,7 +83,7 @@ def lookup(
     keys: str | Sequence[str],
     how: str = "left",
     *,
-    where: Column | None = None,
+    where: str | None = None,
     null_is_key: bool = False,
     side_table: bool = False,
     hot_keys: HotKeys | None = None,
@@ -92,7 +95,7 @@ def lookup(
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-        where: A further join condition on columns of both sides.
+        where: SQL for a further join condition on columns of both sides.
         null_is_key: Let null keys match each other, as they do in a grouping.
         side_table: The dimension does not grow with the facts; see ``fits_broadcast``.
         hot_keys: Hot keys found elsewhere, if ``facts`` is costly to compute or joined repeatedly.
@@ -108,13 +111,10 @@ def lookup(
         keys.append(SALT)
 
     renamed = {key: f"_dimension_{key}" for key in keys}
-    conditions = [
-        F.col(key).eqNullSafe(F.col(other)) if null_is_key else F.col(key) == F.col(other)
-        for key, other in renamed.items()
-    ]
-    if where is not None:
-        conditions.append(where)
-    joined = facts.join(dimension.withColumnsRenamed(renamed), reduce(and_, conditions), how)
+    equals = "<=>" if null_is_key else "="
+    conditions = [f"{key} {equals} {other}" for key, other in renamed.items()]
+    condition = F.expr(" AND ".join([*conditions, f"({where or 'true'})"]))
+    joined = facts.join(dimension.withColumnsRenamed(renamed), condition, how)
     return joined.drop(SALT, *renamed.values())
 
 
@@ -130,10 +130,10 @@ def lookup_roles(
 
     Each role becomes a struct of the dimension's other columns, which is null without a match.
     """
-    details = F.struct(*(name for name in dimension.columns if name != key))
+    details = ", ".join(name for name in dimension.columns if name != key)
     joined = facts
     for role, column in roles.items():
-        in_role = dimension.select(F.col(key).alias(column), details.alias(role))
+        in_role = dimension.selectExpr(f"{key} AS {column}", f"struct({details}) AS {role}")
         hot_keys = HotKeys(facts, [column])
         joined = lookup(joined, in_role, column, how, side_table=side_table, hot_keys=hot_keys)
     return joined

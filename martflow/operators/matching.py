@@ -46,7 +46,7 @@ def with_matched_lists(
         masks: The result of ``distinct_masks``, or of ``distinct_fragments``.
         as_fragments: Whether it is the latter.
     """
-    no_list = F.array().cast("array<string>")
+    no_list = F.expr("CAST(array() AS array<string>)")
     entries = masks.limit(COMPILED_MASKS + 1).collect()
     if len(entries) > COMPILED_MASKS:
         if rows.isStreaming:
@@ -81,7 +81,8 @@ def join_masks(
     lengths = [row[0] for row in anchored.select(F.length("_anchor")).distinct().collect()]
     substrings = (_substrings(F.col(text), length) for length in sorted(lengths or [0]))
     probes = rows.withColumn("_anchor", F.explode(F.array_distinct(F.concat(*substrings))))
-    fits = F.contains(text, mask) if as_fragments else F.like(text, like_pattern(mask))
+    like = f"{text} LIKE {like_pattern('param_value')}"
+    fits = f"contains({text}, param_value)" if as_fragments else like
     return lookup(probes, anchored, "_anchor", "inner", where=fits, side_table=True).drop("_anchor")
 
 

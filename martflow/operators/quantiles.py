@@ -5,9 +5,9 @@ Nulls, NaN and infinite values are ignored.
 
 Spark's exact percentile holds a whole group in one task's memory. ``exact_quantiles`` instead
 counts values into ordered buckets, finds the bucket that holds the wanted position, and repeats
-within that bucket until the value is known. Every pass is a scan with a map-side aggregate, no row
-is shuffled, and a group never has more than a fixed number of buckets, however large it is and
-however many of its values tie. Two or three passes are usual.
+within that *bracket* until the value is known. Every pass is a scan with a map-side aggregate, and
+a group never has more than a fixed number of buckets, however large it is and however many of its
+values tie. Two passes are usual up to millions of rows per group, and three far beyond.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.functions.expressions import named
 from martflow.functions.numbers import finite
 from martflow.operators.lookup import lookup
 from martflow.operators.sizing import gather_if_tiny
@@ -25,10 +26,11 @@ from martflow.sources.workspace import settle
 
 OUTER_DECILES = {"low_bound": Fraction(1, 10), "high_bound": Fraction(9, 10)}
 
-# The first pass knows no range, so its buckets are logarithmic: this many for each factor of e.
-_LOG_BUCKETS = 256
-# Later passes cut a bracket into this many equal parts.
-LINEAR_BUCKETS = 65_536
+# A bracket is cut into this many equal parts, or into single values once it holds no more.
+BRACKET_PARTS = 65_536
+
+# The first pass knows no range, so its buckets are logarithmic.
+_MAGNITUDE = "floor(signum(value) * log1p(abs(value)) * 64)"
 # Sketches are asked for a rank error of 0.1%, well within the 1% that the reports promise.
 _SKETCH_ACCURACY = 1_000
 
@@ -40,53 +42,50 @@ def approx_quantiles(
 
     It takes one pass. Every estimate is a value of the group, within 1% of the wanted position.
     """
-    value = finite(F.col(column).cast("double"))
-    sketch = F.percentile_approx(value, [float(p) for p in fractions.values()], _SKETCH_ACCURACY)
-    summary = rows.groupBy(*keys).agg(F.count(value).alias("value_count"), sketch.alias("found"))
-    estimates = (F.col("found")[n].alias(name) for n, name in enumerate(fractions))
-    return summary.select(*keys, "value_count", *estimates)
+    sketch = F.percentile_approx("value", [float(p) for p in fractions.values()], _SKETCH_ACCURACY)
+    estimates = {name: f"found[{n}]" for n, name in enumerate(fractions)}
+    return (
+        _values(rows, column, keys)
+        .groupBy(*keys)
+        .agg(F.count("*").alias("value_count"), sketch.alias("found"))
+        .select(*keys, "value_count", *named(**estimates))
+    )
 
 
 def exact_quantiles(
     rows: DataFrame, column: str, fractions: Mapping[str, Fraction], keys: Sequence[str] = ()
 ) -> DataFrame:
     """Per group with values, the exact quantile for each named fraction. A null key is a group."""
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    values = rows.select(*keys, finite(F.col(column).cast("double")).alias("value"))
-    values = values.where(value.isNotNull())
-
-    magnitude = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _LOG_BUCKETS)
-    buckets = _histogram(values, keys, magnitude)
-    buckets = buckets.withColumn("total", F.sum("size").over(Window.partitionBy(*_group(keys))))
-    wanted = [
-        F.struct(F.lit(name).alias("quantile"), _position(fraction).alias("position"))
-        for name, fraction in fractions.items()
-    ]
-    brackets = _brackets(buckets.select("*", F.inline(F.array(*wanted))), keys)
+    values = _values(rows, column, keys)
+    search = [*keys, "quantile"]
+    wanted = [f"('{name}', {p.numerator}, {p.denominator})" for name, p in fractions.items()]
+    total = f"sum(size) OVER (PARTITION BY {', '.join(search)})"
+    buckets = (
+        _histogram(values, keys, _MAGNITUDE)
+        .selectExpr("*", f"inline(array({', '.join(wanted)})) AS (quantile, share, whole)")
+        .selectExpr("*", f"greatest(({total} * share + whole - 1) div whole, 1) AS position")
+    )
+    brackets = _brackets(buckets, search)
 
-    while not brackets.where(low < high).isEmpty():
-        candidates = attach_bounds(values, brackets, keys).where(value.between(low, high))
-        part = F.floor(F.try_divide(value - low, high - low) * LINEAR_BUCKETS)
-        brackets = _brackets(_histogram(candidates, [*keys, "quantile", "position"], part), keys)
+    part = f"floor(try_divide(value - low, high - low) * {BRACKET_PARTS})"
+    while not brackets.where("low < high").isEmpty():
+        candidates = attach_bounds(values, brackets, keys).where("value BETWEEN low AND high")
+        bucket = f"if(size <= {BRACKET_PARTS}, value, {part})"
+        brackets = _brackets(_histogram(candidates, [*search, "position"], bucket), search)
 
-    found = (F.max(F.when(F.col("quantile") == name, low)).alias(name) for name in fractions)
-    return gather_if_tiny(brackets).groupBy(*keys).agg(*found)
+    found = {name: f"max(low) FILTER (WHERE quantile = '{name}')" for name in fractions}
+    return gather_if_tiny(brackets).groupBy(*keys).agg(*named(**found))
 
 
 def attach_bounds(rows: DataFrame, bounds: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Pair each row with the bounds of its group, dropping rows whose group has none.
 
-    Without keys there is one row of bounds per quantile at most, and these become constants.
+    Without keys there is at most one row of bounds per quantile, and a subquery supplies them.
     """
     if keys:
         return lookup(rows, bounds, keys, "inner", null_is_key=True, side_table=True)
-    constants = [
-        [F.lit(row[field.name]).cast(field.dataType).alias(field.name) for field in bounds.schema]
-        for row in bounds.collect()
-    ]
-    if len(constants) == 1:
-        return rows.select("*", *constants[0])
-    return rows.select("*", F.inline(F.array(*(F.struct(*fields) for fields in constants))))
+    constant = gather_if_tiny(bounds).selectExpr("collect_list(struct(*))").scalar()
+    return rows.withColumn("_bounds", constant).selectExpr("* EXCEPT (_bounds)", "inline(_bounds)")
 
 
 def with_outer_deciles(
@@ -99,9 +98,9 @@ def with_outer_deciles(
     return attach_bounds(rows, settle(estimates, "deciles"), keys)
 
 
-def within_bounds(column: str) -> Column:
-    """Whether a value lies strictly between ``low_bound`` and ``high_bound``."""
-    return (F.col(column) > F.col("low_bound")) & (F.col(column) < F.col("high_bound"))
+def within_bounds(column: str) -> str:
+    """SQL for whether a value lies strictly between ``low_bound`` and ``high_bound``."""
+    return f"({column} > low_bound AND {column} < high_bound)"
 
 
 def trim(rows: DataFrame, column: str, keys: Sequence[str] = (), exact: bool = True) -> DataFrame:
@@ -109,33 +108,31 @@ def trim(rows: DataFrame, column: str, keys: Sequence[str] = (), exact: bool = T
     return with_outer_deciles(rows, column, keys, exact).where(within_bounds(column))
 
 
-def _group(keys: Sequence[str]) -> list[Column]:
-    return [F.col(key) for key in keys] or [F.lit(0)]
+def _values(rows: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
+    value = finite(f"double({column})")
+    return rows.selectExpr(*keys, f"{value} AS value").where("value IS NOT NULL")
 
 
-def _position(fraction: Fraction) -> Column:
-    rounded_up = f"(total * {fraction.numerator} + {fraction.denominator - 1})"
-    return F.greatest(F.expr(f"{rounded_up} div {fraction.denominator}"), F.lit(1))
+def _histogram(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
+    measures = named(size="count(*)", low="min(value)", high="max(value)")
+    return values.groupBy(*keys, *named(bucket=bucket)).agg(*measures)
 
 
-def _histogram(values: DataFrame, keys: Sequence[str], bucket: Column) -> DataFrame:
-    """Per bucket: its ``size``, its extreme values and how many values lie ``below`` it."""
-    buckets = values.groupBy(*keys, bucket.alias("bucket")).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
-    )
-    so_far = Window.partitionBy(*_group(keys)).orderBy("bucket")
-    return buckets.withColumn("below", F.sum("size").over(so_far) - F.col("size"))
-
-
-def _brackets(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The range that holds each wanted value, and the value's position within that range."""
-    position, size = F.col("position") - F.col("below"), F.col("size")
-    known = F.when(position == 1, F.col("low")).when(position == size, F.col("high"))
-    brackets = buckets.where(position.between(1, size)).select(
-        *keys,
-        "quantile",
-        F.when(known.isNull(), position).otherwise(1).alias("position"),
-        F.coalesce(known, "low").alias("low"),
-        F.coalesce(known, "high").alias("high"),
+def _brackets(buckets: DataFrame, search: Sequence[str]) -> DataFrame:
+    """The bucket that holds each wanted value, with the value's position in it.
+
+    The first and the last value of a bucket are known, so there the bracket closes at once.
+    """
+    up_to_here = f"sum(size) OVER (PARTITION BY {', '.join(search)} ORDER BY bucket)"
+    brackets = (
+        buckets.withColumn("position", F.expr(f"position - ({up_to_here} - size)"))
+        .where("position BETWEEN 1 AND size")
+        .selectExpr(
+            *search,
+            "if(position = size, 1, position) AS position",
+            "size",
+            "if(position = size, high, low) AS low",
+            "if(position = 1, low, high) AS high",
+        )
     )
     return settle(brackets, "brackets")

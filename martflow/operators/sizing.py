@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 
 MIB = 1024 * 1024
 
@@ -35,14 +37,21 @@ def fits_broadcast(frame: DataFrame, side_table: bool = False) -> bool:
     return input_bytes(frame) <= (max(limit, SIDE_TABLE_BYTES) if side_table else limit)
 
 
-def spread(frame: DataFrame) -> DataFrame:
+def task_count(spark: SparkSession, size: int) -> int:
+    """How many tasks suit an input of ``size`` bytes: all cores if each gets enough, or more."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / TINY_BYTES))
+    return max(1, busy_cores, math.ceil(size / TASK_BYTES))
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal rows over all cores ahead of costly per-row work, if their input has too few splits.
 
-    Input that is large enough to keep the cores busy is not shuffled.
+    Input that is large enough to keep the cores busy is not shuffled. With keys, a following
+    grouping by them reuses the shuffle.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     if not frame.isStreaming and TINY_BYTES < input_bytes(frame) <= TASK_BYTES:
-        return frame.repartition(cores)
+        return frame.repartition(cores, *keys)
     return frame
 
 

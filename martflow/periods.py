@@ -5,9 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 @dataclass(frozen=True)
 class Period:
@@ -20,9 +17,9 @@ class Period:
         if self.first > self.last:
             raise ValueError(f"the period ends on {self.last}, before it starts on {self.first}")
 
-    def holds(self, column: str) -> Column:
-        """Whether a date column lies in the period. Scans can prune partitions with it."""
-        return F.col(column).between(self.first, self.last)
+    def holds(self, column: str) -> str:
+        """SQL for whether a date column lies in the period. Scans can prune partitions with it."""
+        return f"{column} BETWEEN DATE '{self.first}' AND DATE '{self.last}'"
 
     def days(self) -> list[date]:
         """Every day of the period, in order."""

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from martflow.functions.expressions import named
 from martflow.functions.fields import looks_like
 from martflow.functions.money import WIDE_MONEY, cents
 from martflow.operators.lookup import join_unskewed, lookup
@@ -23,78 +22,66 @@ ELEVEN_DIGIT_LIMIT = 10**9
 # What makes two postings the same payment.
 PAYMENT_COLUMNS = ("account_db", "account_cr", "amount", "currency", "op_comment")
 
+_ACCOUNT_NUMBER = r"\d{20}"
+_AMOUNT = r"-?\d{1,16}(?:[.,]\d{1,2})?"
+_CURRENCY_CODE = "[A-Z]{3}"
+
 
 def reconcile(ledger: Ledger, account_mart: DataFrame, client_mart: DataFrame) -> DataFrame:
     """Per day: what the ledger holds, what the marts hold, and what was lost in between.
 
     Up to rounding, each mart's total is twice ``ledger_amt`` less the two lost amounts.
     """
-    dated = ledger.postings.where(F.col("date_op").isNotNull())
-    posted = (
-        convert_asof(dated, ledger.rates, "left")
-        .groupBy(F.col("date_op").alias("cutoff_dt"))
-        .agg(
-            F.count("*").alias("posting_count"),
-            F.count_if(F.col("rate").isNull()).alias("unpriced_count"),
-            F.sum("amount_rub").alias("ledger_amt"),
-        )
-    )
+    postings = convert_asof(ledger.postings.where("date_op IS NOT NULL"), ledger.rates, "left")
     ownerless = join_unskewed(side_sums(ledger), ledger.owners, "account_id", "left_anti")
     parts = [
-        posted,
-        ownerless.select(
-            "cutoff_dt",
-            F.col("payment_amt").alias("lost_debit_amt"),
-            F.col("enrollement_amt").alias("lost_credit_amt"),
-        ),
-        account_mart.select("cutoff_dt", F.col("total_amt").alias("account_mart_amt")),
-        client_mart.select("cutoff_dt", F.col("total_amt").alias("client_mart_amt")),
+        postings.selectExpr("date_op AS cutoff_dt", "rate IS NULL AS unpriced", "amount_rub"),
+        ownerless.select("cutoff_dt", "payment_amt", "enrollement_amt"),
+        account_mart.selectExpr("cutoff_dt", "total_amt AS account_total"),
+        client_mart.selectExpr("cutoff_dt", "total_amt AS client_total"),
     ]
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    totals = (
-        (F.coalesce(F.sum(name), F.lit(0)) if "count" in name else cents(F.sum(name), WIDE_MONEY))
-        .alias(name)
-        for name in stacked.columns[1:]
+    totals = named(
+        posting_count="count(unpriced)",
+        unpriced_count="count_if(unpriced)",
+        ledger_amt=cents("sum(amount_rub)", WIDE_MONEY),
+        lost_debit_amt=cents("sum(payment_amt)", WIDE_MONEY),
+        lost_credit_amt=cents("sum(enrollement_amt)", WIDE_MONEY),
+        account_mart_amt=cents("sum(account_total)", WIDE_MONEY),
+        client_mart_amt=cents("sum(client_total)", WIDE_MONEY),
     )
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return stacked.groupBy("cutoff_dt").agg(*totals)
 
 
 def integrity(postings: DataFrame, accounts: DataFrame, clients: DataFrame) -> DataFrame:
     """For each documented but unenforced rule, the rows checked and the rows that breach it."""
-    known_clients = clients.select("client_id", F.lit(True).alias("has_owner"))
     account_checks = _breach_counts(
-        lookup(accounts, known_clients, "client_id"),
-        {
-            "owner_missing": F.col("has_owner").isNull(),
-            "bad_account_num": ~looks_like(F.coalesce("account_num", F.lit("")), r"\d{20}"),
-        },
+        lookup(accounts, clients.selectExpr("client_id", "true AS has_owner"), "client_id"),
+        owner_missing="has_owner IS NULL",
+        bad_account_num=f"{looks_like('account_num', _ACCOUNT_NUMBER)} IS NOT TRUE",
     )
     posting_checks = _breach_counts(
         with_parties(postings, accounts.select("account_id", "date_open")),
-        {
-            "debit_account_missing": F.col("payer").isNull(),
-            "credit_account_missing": F.col("payee").isNull(),
-            "date_missing": F.col("date_op").isNull(),
-            "amount_missing": F.col("amount").isNull(),
-            "before_opening": F.col("date_op") < F.greatest("payer.date_open", "payee.date_open"),
-        },
+        debit_account_missing="payer IS NULL",
+        credit_account_missing="payee IS NULL",
+        date_missing="date_op IS NULL",
+        amount_missing="amount IS NULL",
+        before_opening="date_op < greatest(payer.date_open, payee.date_open)",
     )
     return account_checks.unionByName(posting_checks)
 
 
 def quote_coverage(postings: DataFrame, rates: DataFrame) -> DataFrame:
     """Per currency and posting day: the quote that applies, its age, and how disputed it is."""
-    days = (
-        postings.where(F.col("date_op").isNotNull())
-        .groupBy("currency", "date_op")
-        .agg(F.count("*").alias("posting_count"))
-    )
-    quotes = daily_quotes(rates, F.count("*").alias("quotes"), F.min("rate").alias("lowest_rate"))
-    return with_quote(days, quotes, "left").select(
-        *days.columns,
+    days = postings.where("date_op IS NOT NULL").groupBy("currency", "date_op").count()
+    quotes = daily_quotes(rates, quotes="count(*)", lowest_rate="min(rate)")
+    return with_quote(days, quotes, "left").selectExpr(
+        "currency",
+        "date_op",
+        "count AS posting_count",
         "rate_date",
-        F.datediff("date_op", "rate_date").alias("age_days"),
-        F.coalesce("quotes", F.lit(0)).alias("quote_count"),
+        "datediff(date_op, rate_date) AS age_days",
+        "coalesce(quotes, 0) AS quote_count",
         "rate",
         "lowest_rate",
     )
@@ -102,53 +89,46 @@ def quote_coverage(postings: DataFrame, rates: DataFrame) -> DataFrame:
 
 def repeats(postings: DataFrame) -> DataFrame:
     """Payments posted more than once: on how many days, and how often again on the same day."""
-    per_day = postings.where(F.col("date_op").isNotNull()).groupBy(*PAYMENT_COLUMNS, "date_op")
+    measures = named(
+        posting_count="count(*)",
+        day_count="count(DISTINCT date_op)",
+        first_date="min(date_op)",
+        last_date="max(date_op)",
+    )
     return (
-        per_day.count()
+        postings.where("date_op IS NOT NULL")
         .groupBy(*PAYMENT_COLUMNS)
-        .agg(
-            F.sum("count").alias("posting_count"),
-            F.count("*").alias("day_count"),
-            F.min("date_op").alias("first_date"),
-            F.max("date_op").alias("last_date"),
-        )
-        .where(F.col("posting_count") > 1)
-        .withColumn("duplicate_count", F.col("posting_count") - F.col("day_count"))
+        .agg(*measures)
+        .where("posting_count > 1")
+        .selectExpr("*", "posting_count - day_count AS duplicate_count")
     )
 
 
 def oversized_totals(days: DataFrame) -> DataFrame:
     """The sides of account days that a decimal(9,2) column downstream could not hold."""
-    size = F.abs("amount_rub")
     return (
         days.withColumnsRenamed({"payment_amt": "debit", "enrollement_amt": "credit"})
         .unpivot(["account_id", "cutoff_dt"], ["debit", "credit"], "side", "amount_rub")
-        .where(size >= NINE_DIGIT_LIMIT)
-        .withColumn("fits_eleven_digits", size < ELEVEN_DIGIT_LIMIT)
+        .where(f"abs(amount_rub) >= {NINE_DIGIT_LIMIT}")
+        .selectExpr("*", f"abs(amount_rub) < {ELEVEN_DIGIT_LIMIT} AS fits_eleven_digits")
     )
 
 
 def check_posting_lines(lines: DataFrame) -> DataFrame:
-    """The posting lines of a line table, typed, with the first ``reason`` to reject each, if any."""
-    layout = POSTING_CSV
-
-    def lacks_shape(name: str, shape: str) -> Column:
-        return ~looks_like(layout.field(name), shape)
-
-    reason = (
-        F.when(F.size("fields") != len(layout.columns), "field_count")
-        .when(F.col("account_db").isNull() | F.col("account_cr").isNull(), "account")
-        .when(F.col("date_op").isNull(), "date")
-        .when(lacks_shape("amount", r"-?\d{1,16}(?:[.,]\d{1,2})?"), "amount")
-        .when(lacks_shape("currency", "[A-Z]{3}"), "currency")
-    )
-    typed = layout.split_lines(lines).select("*", *map(layout.value, layout.columns))
-    return typed.withColumn("reason", reason).drop("dataset", "fields")
-
-
-def _breach_counts(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    failures = (F.count_if(breach).alias(name) for name, breach in rules.items())
-    counts = rows.agg(F.count("*").alias("checked_count"), *failures)
-    return counts.unpivot("checked_count", list(rules), "rule_name", "failed_count").select(
-        "rule_name", "checked_count", "failed_count"
-    )
+    """A line table's posting lines, typed, with the first ``reason`` to reject each, if any."""
+    reason = f"""CASE
+        WHEN size(fields) != {len(POSTING_CSV.columns)} THEN 'field_count'
+        WHEN account_db IS NULL OR account_cr IS NULL THEN 'account'
+        WHEN date_op IS NULL THEN 'date'
+        WHEN NOT {looks_like(POSTING_CSV.field("amount"), _AMOUNT)} THEN 'amount'
+        WHEN NOT {looks_like(POSTING_CSV.field("currency"), _CURRENCY_CODE)} THEN 'currency'
+    END"""
+    typed = POSTING_CSV.split_lines(lines).select("*", *POSTING_CSV.values())
+    return typed.select("*", *named(reason=reason)).drop("dataset", "fields")
+
+
+def _breach_counts(rows: DataFrame, **rules: str) -> DataFrame:
+    failures = {name: f"count_if({breach})" for name, breach in rules.items()}
+    counts = rows.agg(*named(checked_count="count(*)", **failures))
+    per_rule = counts.unpivot("checked_count", list(rules), "rule_name", "failed_count")
+    return per_rule.select("rule_name", "checked_count", "failed_count")

@@ -7,9 +7,10 @@ rouble needs a quote like any other currency.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martflow.functions.expressions import named
 from martflow.operators.asof import join_asof
 from martflow.operators.lookup import lookup
 from martflow.operators.sizing import gather_if_tiny
@@ -20,10 +21,10 @@ def complete_quotes(rates: DataFrame) -> DataFrame:
     return gather_if_tiny(rates.select("currency", "rate", "rate_date").dropna())
 
 
-def daily_quotes(rates: DataFrame, *measures: Column) -> DataFrame:
+def daily_quotes(rates: DataFrame, **measures: str) -> DataFrame:
     """One row per currency and quote date: the ``rate`` that holds, and any further aggregates."""
     per_day = complete_quotes(rates).groupBy("currency", "rate_date")
-    return per_day.agg(F.max("rate").alias("rate"), *measures)
+    return per_day.agg(*named(rate="max(rate)", **measures))
 
 
 def with_quote(postings: DataFrame, quotes: DataFrame, how: str = "inner") -> DataFrame:
@@ -36,25 +37,22 @@ def convert_asof(postings: DataFrame, rates: DataFrame, how: str = "inner") -> D
 
     Postings without a quote are dropped, unless ``how`` is ``left``.
     """
-    return _converted(with_quote(postings, daily_quotes(rates), how), postings.columns)
+    return _converted(with_quote(postings, daily_quotes(rates), how))
 
 
 def convert_latest(postings: DataFrame, rates: DataFrame) -> DataFrame:
     """As ``convert_asof``, but at each currency's newest rate, even one later than the posting."""
-    newest = (
-        daily_quotes(rates)
-        .groupBy("currency")
-        .agg(F.max_by("rate", "rate_date").alias("rate"), F.max("rate_date").alias("rate_date"))
-    )
+    last_quote = named(rate="max_by(rate, rate_date)", rate_date="max(rate_date)")
+    newest = daily_quotes(rates).groupBy("currency").agg(*last_quote)
     quoted = lookup(postings, newest, "currency", "inner", side_table=True)
-    return _converted(quoted, postings.columns)
+    return _converted(quoted)
 
 
 def priced_postings(postings: DataFrame, rates: DataFrame, latest_rate: bool = False) -> DataFrame:
     """The postings that enter rouble totals: dated and quoted, with a missing amount as 0."""
     convert = convert_latest if latest_rate else convert_asof
-    converted = convert(postings.where(F.col("date_op").isNotNull()), rates)
-    return converted.withColumn("amount_rub", F.coalesce("amount_rub", F.lit(0)))
+    converted = convert(postings.where("date_op IS NOT NULL"), rates)
+    return converted.withColumn("amount_rub", F.expr("coalesce(amount_rub, 0)"))
 
 
 def quote_candidates(postings: DataFrame, rates: DataFrame) -> DataFrame:
@@ -69,12 +67,11 @@ def quote_candidates(postings: DataFrame, rates: DataFrame) -> DataFrame:
         "currency", "rate_date", F.col("quotes_so_far").alias("candidate_count")
     ).distinct()
     counted = with_quote(postings, totals).drop("rate_date")
-    in_time = F.col("rate_date") <= F.col("date_op")
+    in_time = "rate_date <= date_op"
     pairs = lookup(counted, quotes, "currency", "inner", where=in_time, side_table=True)
-    rank = (F.col("candidate_count") - F.col("quotes_so_far") + 1).cast("int")
-    return pairs.select(*postings.columns, "rate", "rate_date", rank.alias("quote_rank"))
+    rank = "int(candidate_count - quotes_so_far + 1) AS quote_rank"
+    return pairs.selectExpr(*postings.columns, "rate", "rate_date", rank)
 
 
-def _converted(quoted: DataFrame, columns: list[str]) -> DataFrame:
-    amount_rub = (F.col("amount") * F.col("rate")).alias("amount_rub")
-    return quoted.select(*columns, "rate", "rate_date", amount_rub)
+def _converted(quoted: DataFrame) -> DataFrame:
+    return quoted.selectExpr("* EXCEPT (rate_date)", "rate_date", "amount * rate AS amount_rub")

@@ -5,11 +5,11 @@ from __future__ import annotations
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from martflow.functions.expressions import named
 from martflow.operators.quantiles import approx_quantiles
 from martflow.plans.conversion import convert_asof
-from martflow.plans.ledger import side_name, sides
+from martflow.plans.ledger import SIDE_NAME, sides
 
 _SIZE_FRACTIONS = {"p10": Fraction(1, 10), "p50": Fraction(1, 2), "p90": Fraction(9, 10)}
 # 2**14 registers give a standard error of 0.8%.
@@ -20,7 +20,7 @@ _MERGE_GROUPS = 256
 
 def posting_sizes(postings: DataFrame, rates: DataFrame) -> DataFrame:
     """Small, typical and large postings in roubles, per day and currency, within 1% of rank."""
-    converted = convert_asof(postings.where(F.col("amount").isNotNull()), rates)
+    converted = convert_asof(postings, rates)
     sizes = approx_quantiles(converted, "amount_rub", _SIZE_FRACTIONS, ["date_op", "currency"])
     return sizes.withColumnRenamed("value_count", "posting_count")
 
@@ -30,22 +30,19 @@ def active_accounts(postings: DataFrame) -> DataFrame:
 
     A week is the union of its days' HyperLogLog sketches, so no posting is read twice.
     """
-    payers, payees = (F.hll_sketch_agg(end, _REGISTER_BITS) for end in ("account_db", "account_cr"))
-    days = (
-        postings.where(F.col("date_op").isNotNull())
-        .groupBy("date_op")
-        .agg(F.count("*").alias("postings"), F.hll_union(payers, payees).alias("accounts"))
+    ends = (f"hll_sketch_agg({end}, {_REGISTER_BITS})" for end in ("account_db", "account_cr"))
+    day_measures = named(postings="count(*)", accounts=f"hll_union({', '.join(ends)})")
+    days = postings.where("date_op IS NOT NULL").groupBy("date_op").agg(*day_measures)
+    week_measures = named(
+        posting_count="max(postings) FILTER (WHERE age = 0)",
+        day_accounts="max(hll_sketch_estimate(accounts)) FILTER (WHERE age = 0)",
+        week_accounts="hll_sketch_estimate(hll_union_agg(accounts))",
     )
-    own_day = F.col("age") == 0
     return (
-        days.withColumn("age", F.explode(F.lit(list(range(7)))))
-        .groupBy(F.date_add("date_op", "age").alias("date_op"))
-        .agg(
-            F.max(F.when(own_day, F.col("postings"))).alias("posting_count"),
-            F.max(F.when(own_day, F.hll_sketch_estimate("accounts"))).alias("day_accounts"),
-            F.hll_sketch_estimate(F.hll_union_agg("accounts")).alias("week_accounts"),
-        )
-        .where(F.col("posting_count").isNotNull())
+        days.selectExpr("*", "explode(sequence(0, 6)) AS age")
+        .groupBy(*named(date_op="date_add(date_op, age)"))
+        .agg(*week_measures)
+        .where("posting_count IS NOT NULL")
     )
 
 
@@ -53,20 +50,18 @@ def heavy_accounts(postings: DataFrame, one_in: int = 1_000) -> DataFrame:
     """Per side, every account in more than one of ``one_in`` postings, with an estimated count.
 
     The frequent-items sketch never counts too few, and at this size it counts too many by less
-    than a quarter of the threshold. So no heavy account is missed and no light one is reported.
+    than a third of the threshold. So no heavy account is missed and no light one is reported.
     """
-    tracked = F.lit(10 * one_in)
-    partial = F.call_function("approx_top_k_accumulate", "account_id", tracked)
-    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
-    leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))
+    tracked = 10 * one_in
+    leaders = f"approx_top_k_estimate(sketch, {2 * one_in})"
     return (
         sides(postings)
-        .where(F.col("account_id").isNotNull())
-        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .where("account_id IS NOT NULL")
+        .selectExpr("*", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group")
         .groupBy("is_debit", "merge_group")
-        .agg(F.count("*").alias("sides"), partial.alias("sketch"))
+        .agg(*named(sides="count(*)", sketch=f"approx_top_k_accumulate(account_id, {tracked})"))
         .groupBy("is_debit")
-        .agg(F.sum("sides").alias("side_total"), merged.alias("sketch"))
-        .select(side_name(), F.inline(leaders).alias("account_id", "posting_estimate"), "side_total")
-        .where(F.col("posting_estimate") * one_in > F.col("side_total"))
+        .agg(*named(side_total="sum(sides)", sketch=f"approx_top_k_combine(sketch, {tracked})"))
+        .selectExpr(SIDE_NAME, f"inline({leaders}) AS (account_id, posting_estimate)", "side_total")
+        .where(f"posting_estimate * {one_in} > side_total")
     )

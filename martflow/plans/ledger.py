@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martflow.operators.lookup import lookup, lookup_roles
 from martflow.periods import Period
@@ -18,6 +17,8 @@ from martflow.plans.conversion import priced_postings
 from martflow.sources.tables import ACCOUNTS, CLIENTS, POSTINGS, RATES
 from martflow.sources.workspace import materialize, settle
 
+SIDE_NAME = "if(is_debit, 'debit', 'credit') AS side"
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -52,7 +53,7 @@ class Ledger:
         """The same rates and owners, for other postings."""
         return replace(self, postings=postings)
 
-    def where(self, condition: Column) -> Ledger:
+    def where(self, condition: Column | str) -> Ledger:
         """Only the postings that meet a condition."""
         return self.with_postings(self.postings.where(condition))
 
@@ -83,56 +84,39 @@ def with_parties(postings: DataFrame, accounts: DataFrame, how: str = "left") ->
     return lookup_roles(postings, accounts, "account_id", roles, how)
 
 
-def sides(postings: DataFrame, *columns: str | Column) -> DataFrame:
-    """Two rows per posting, from one scan: the given columns, ``is_debit`` and ``account_id``."""
-    both = F.array(
-        F.struct(F.lit(True).alias("is_debit"), F.col("account_db").alias("account_id")),
-        F.struct(F.lit(False).alias("is_debit"), F.col("account_cr").alias("account_id")),
-    )
-    return postings.select(*columns, F.inline(both))
+def sides(postings: DataFrame) -> DataFrame:
+    """Each posting twice, from one scan, with ``is_debit`` and that side's ``account_id``."""
+    both = postings.selectExpr("*", "explode(array(true, false)) AS is_debit")
+    return both.selectExpr("*", "if(is_debit, account_db, account_cr) AS account_id")
 
 
-def legs(postings: DataFrame, owners: DataFrame, *columns: str | Column) -> DataFrame:
+def legs(postings: DataFrame, owners: DataFrame) -> DataFrame:
     """One row per side that counts, knowing both its own account and the opposite one.
 
-    Besides the given columns it has ``is_debit``, ``account_id``, ``other_account_id``, and the
-    structs ``own`` and ``other`` with the columns of ``owners``. ``other`` is null unless the
-    opposite side counts too. Accounts are joined before a posting is split, on half as many rows.
+    To the columns of ``sides`` it adds ``other_account_id``, and the structs ``own`` and ``other``
+    with the columns of ``owners``. ``other`` is null unless the opposite side counts too. Accounts
+    are joined before a posting is split, on half as many rows.
     """
-
-    def leg(is_debit: bool, account: str, own: str, other_account: str, other: str) -> Column:
-        return F.struct(
-            F.lit(is_debit).alias("is_debit"),
-            F.col(account).alias("account_id"),
-            F.col(own).alias("own"),
-            F.col(other_account).alias("other_account_id"),
-            F.col(other).alias("other"),
-        )
-
-    both = F.array(
-        leg(True, "account_db", "payer", "account_cr", "payee"),
-        leg(False, "account_cr", "payee", "account_db", "payer"),
+    split = sides(with_parties(postings, owners)).selectExpr(
+        "* EXCEPT (payer, payee)",
+        "if(is_debit, account_cr, account_db) AS other_account_id",
+        "if(is_debit, payer, payee) AS own",
+        "if(is_debit, payee, payer) AS other",
     )
-    split = with_parties(postings, owners).select(*columns, F.inline(both))
-    return split.where(F.col("own").isNotNull())
-
-
-def side_name() -> Column:
-    """``is_debit`` as the column ``side``, in words."""
-    return F.when(F.col("is_debit"), "debit").otherwise("credit").alias("side")
+    return split.where("own IS NOT NULL")
 
 
 def statement_lines(ledger: Ledger) -> DataFrame:
     """Account statements: every side that counts, in roubles, with its owner and counterparty."""
     owners = ledger.owners.select("account_id", "account_num", "client_id", "client_type")
-    return legs(ledger.priced(), owners, "date_op", "amount_rub", "op_comment").select(
-        side_name(),
+    return legs(ledger.priced(), owners).selectExpr(
+        SIDE_NAME,
         "account_id",
         "own.client_id",
         "date_op",
         "amount_rub",
         "op_comment",
         "other_account_id",
-        F.col("other.account_num").alias("other_account_num"),
-        F.col("other.client_type").alias("other_client_type"),
+        "other.account_num AS other_account_num",
+        "other.client_type AS other_client_type",
     )

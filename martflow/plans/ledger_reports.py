@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.functions.expressions import named
 from martflow.functions.money import WIDE_MONEY, cents, sum_where
 from martflow.operators.lookup import join_unskewed
 from martflow.operators.ranking import top_per_group
@@ -13,117 +14,98 @@ from martflow.plans.conversion import daily_quotes, priced_postings, with_quote
 from martflow.plans.ledger import Ledger, legs, sides, with_parties
 from martflow.plans.marts import client_days
 
-UNKNOWN_SECTION = "unknown"
-
 
 def currency_day_totals(postings: DataFrame) -> DataFrame:
     """The number of postings and their unconverted sum, per day and currency."""
-    return postings.groupBy("date_op", "currency").agg(
-        F.count("*").alias("posting_count"), cents(F.sum("amount"), WIDE_MONEY).alias("amount_sum")
-    )
+    totals = named(posting_count="count(*)", amount_sum=cents("sum(amount)", WIDE_MONEY))
+    return postings.groupBy("date_op", "currency").agg(*totals)
 
 
 def turnover_sheet(postings: DataFrame) -> DataFrame:
     """Debit and credit totals side by side, per account, day and original currency.
 
-    It equals a full outer join of debit totals to credit totals, but takes one scan and one shuffle.
+    It equals a full outer join of debit to credit totals, but takes one scan and one shuffle.
     """
-    measures = []
-    for side, on_side in (("debit", F.col("is_debit")), ("credit", ~F.col("is_debit"))):
-        measures.append(F.count_if(on_side).alias(f"{side}_count"))
-        measures.append(cents(sum_where(on_side, "amount"), WIDE_MONEY).alias(f"{side}_amt"))
-    return (
-        sides(postings.where(F.col("date_op").isNotNull()), "date_op", "currency", "amount")
-        .where(F.col("account_id").isNotNull())
-        .groupBy("account_id", "date_op", "currency")
-        .agg(*measures)
+    totals = named(
+        debit_count="count_if(is_debit)",
+        debit_amt=cents(sum_where("is_debit", "amount"), WIDE_MONEY),
+        credit_count="count_if(NOT is_debit)",
+        credit_amt=cents(sum_where("NOT is_debit", "amount"), WIDE_MONEY),
     )
+    known = sides(postings).where("date_op IS NOT NULL AND account_id IS NOT NULL")
+    return known.groupBy("account_id", "date_op", "currency").agg(*totals)
 
 
 def top_clients(days: DataFrame, clients: DataFrame, count: int = 10) -> DataFrame:
     """Each day's clients with the highest turnover, from account days; ties go to the lower id."""
     order = [F.desc("total_amt"), F.asc("client_id")]
     leaders = top_per_group(client_days(days), ["cutoff_dt"], order, count)
-    named = join_unskewed(leaders, clients, "client_id")
-    return named.select("cutoff_dt", "place", "client_id", "client_name", "total_amt")
+    described = join_unskewed(leaders, clients, "client_id")
+    return described.select("cutoff_dt", "place", "client_id", "client_name", "total_amt")
 
 
 def running_balances(days: DataFrame) -> DataFrame:
     """Each account day's net movement, and its running total. A window holds one row per day."""
-    so_far = Window.partitionBy("account_id").orderBy("cutoff_dt")
-    net = cents(F.col("enrollement_amt") - F.col("payment_amt")).alias("net_amt")
-    return days.select("account_id", "cutoff_dt", net).withColumn(
-        "running_amt", cents(F.sum("net_amt").over(so_far), WIDE_MONEY)
-    )
+    net = cents("enrollement_amt - payment_amt")
+    running = cents(f"sum({net}) OVER (PARTITION BY account_id ORDER BY cutoff_dt)", WIDE_MONEY)
+    return days.select("account_id", "cutoff_dt", *named(net_amt=net, running_amt=running))
 
 
 def external_turnover(ledger: Ledger) -> DataFrame:
     """Each client's daily flows: paid to others, received from others, and moved internally."""
-    debit = F.col("is_debit")
-    internal = F.col("own.client_id").eqNullSafe(F.col("other.client_id"))
-    flows = {
-        "paid_amt": debit & ~internal,
-        "received_amt": ~debit & ~internal,
-        "internal_amt": debit & internal,
-    }
-    owners = ledger.owners.select("account_id", "client_id")
-    return (
-        legs(ledger.priced(), owners, F.col("date_op").alias("cutoff_dt"), "amount_rub")
-        .groupBy("own.client_id", "cutoff_dt")
-        .agg(*(cents(sum_where(test, "amount_rub")).alias(name) for name, test in flows.items()))
+    internal = "own.client_id <=> other.client_id"
+    flows = named(
+        paid_amt=cents(sum_where(f"is_debit AND NOT {internal}")),
+        received_amt=cents(sum_where(f"NOT is_debit AND NOT {internal}")),
+        internal_amt=cents(sum_where(f"is_debit AND {internal}")),
     )
+    client_legs = legs(ledger.priced(), ledger.owners.select("account_id", "client_id"))
+    return client_legs.groupBy("own.client_id", *named(cutoff_dt="date_op")).agg(*flows)
 
 
 def revaluation(ledger: Ledger) -> DataFrame:
     """Each client's payments per currency, valued at their days' rates and at the newest rate."""
-    newest = F.max_by("rate", "rate_date").over(Window.partitionBy("currency"))
-    quotes = daily_quotes(ledger.rates).withColumn("latest_rate", newest)
+    newest = "max_by(rate, rate_date) OVER (PARTITION BY currency) AS latest_rate"
+    account_sums = named(
+        postings="count(*)", at_day_rate="sum(amount * rate)", at_latest="sum(amount * latest_rate)"
+    )
     per_account = (
-        with_quote(ledger.postings, quotes)
-        .groupBy(F.col("account_db").alias("account_id"), "currency")
-        .agg(
-            F.count("*").alias("postings"),
-            F.sum(F.col("amount") * F.col("rate")).alias("asof"),
-            F.sum(F.col("amount") * F.col("latest_rate")).alias("latest"),
-        )
+        with_quote(ledger.postings, daily_quotes(ledger.rates).selectExpr("*", newest))
+        .groupBy(*named(account_id="account_db"), "currency")
+        .agg(*account_sums)
+    )
+    client_sums = named(
+        posting_count="sum(postings)",
+        asof_amt=cents("sum(at_day_rate)"),
+        latest_amt=cents("sum(at_latest)"),
     )
     return (
         join_unskewed(per_account, ledger.owners, "account_id")
         .groupBy("client_id", "currency")
-        .agg(
-            F.sum("postings").alias("posting_count"),
-            cents(F.sum("asof")).alias("asof_amt"),
-            cents(F.sum("latest")).alias("latest_amt"),
-        )
-        .withColumn("difference_amt", cents(F.col("latest_amt") - F.col("asof_amt")))
+        .agg(*client_sums)
+        .select("*", *named(difference_amt=cents("latest_amt - asof_amt")))
     )
 
 
 def section_flows(postings: DataFrame, rates: DataFrame, accounts: DataFrame) -> DataFrame:
     """Daily rouble flows between ledger sections, which are the first five digits of an account."""
-    section = F.regexp_substr("account_num", F.lit(r"\A\d{5}")).alias("section")
-    unknown = F.lit(UNKNOWN_SECTION)
-    return (
-        with_parties(priced_postings(postings, rates), accounts.select("account_id", section))
-        .groupBy(
-            "date_op",
-            F.coalesce("payer.section", unknown).alias("debit_section"),
-            F.coalesce("payee.section", unknown).alias("credit_section"),
-        )
-        .agg(
-            F.count("*").alias("posting_count"),
-            cents(F.sum("amount_rub"), WIDE_MONEY).alias("amount_rub"),
-        )
+    sections = accounts.selectExpr("account_id", r"regexp_substr(account_num, r'\A\d{5}') AS code")
+    ends = named(
+        debit_section="coalesce(payer.code, 'unknown')",
+        credit_section="coalesce(payee.code, 'unknown')",
     )
+    totals = named(posting_count="count(*)", amount_rub=cents("sum(amount_rub)", WIDE_MONEY))
+    flows = with_parties(priced_postings(postings, rates), sections)
+    return flows.groupBy("date_op", *ends).agg(*totals)
 
 
 def top_payees(ledger: Ledger, count: int = 3) -> DataFrame:
     """The other clients to whom each client paid the most; ties go to the lower id."""
     pairs = (
         with_parties(ledger.priced(), ledger.owners.select("account_id", "client_id"), "inner")
-        .where(F.col("payer.client_id") != F.col("payee.client_id"))
-        .groupBy("payer.client_id", F.col("payee.client_id").alias("payee_client_id"))
-        .agg(F.count("*").alias("posting_count"), cents(F.sum("amount_rub")).alias("paid_amt"))
+        .where("payer.client_id != payee.client_id")
+        .groupBy(*named(client_id="payer.client_id", payee_client_id="payee.client_id"))
+        .agg(*named(posting_count="count(*)", paid_amt=cents("sum(amount_rub)")))
     )
     order = [F.desc("paid_amt"), F.asc("payee_client_id")]
     return top_per_group(pairs, ["client_id"], order, count).select(
@@ -134,7 +116,7 @@ def top_payees(ledger: Ledger, count: int = 3) -> DataFrame:
 def dormant(postings: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
     """The accounts that no posting touched in a period, with their last activity before it."""
     activity = (
-        sides(postings.where(F.col("date_op") <= period.last), "date_op")
+        sides(postings.where(F.col("date_op") <= period.last))
         .groupBy("account_id")
         .agg(F.max("date_op").alias("last_date_op"))
     )

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from martflow.functions.expressions import named, text_literal
 from martflow.functions.money import cents, sum_where
 from martflow.operators.lookup import join_unskewed
 from martflow.operators.matching import distinct_fragments, distinct_masks, with_matched_lists
@@ -26,6 +26,9 @@ ACCOUNT_DAY = ("account_id", "client_id", "cutoff_dt")
 TURNOVER_MEASURES = ("payment_amt", "enrollement_amt")
 PAYMENT_MEASURES = tuple(name for name in PAYMENTS_MART.columns if name not in ACCOUNT_DAY)
 
+# What an account paid plus what it received on a day, each already rounded.
+TURNOVER = "payment_amt + enrollement_amt"
+
 
 def payment_sums(
     ledger: Ledger, params: DataFrame, rules: MartRules = COUNTERPARTY_RULES
@@ -39,24 +42,22 @@ def payment_sums(
     masks = entries(params, rules.vehicle_list, rules.food_list)
     priced = ledger.with_postings(spread(ledger.postings)).priced()
     matched = with_matched_lists(priced, "op_comment", masks, "lists", rules.as_fragments)
-    not_vehicle = ~F.array_contains("lists", rules.vehicle_list)
-    if rules.cars_need_comment:
-        not_vehicle &= F.col("op_comment").isNotNull()
-    flagged = matched.withColumns(
-        {"not_vehicle": not_vehicle, "is_food": F.array_contains("lists", rules.food_list)}
+    may_count = "op_comment IS NOT NULL" if rules.cars_need_comment else "true"
+    vehicles, food = text_literal(rules.vehicle_list), text_literal(rules.food_list)
+    flags = named(
+        not_vehicle=f"{may_count} AND NOT array_contains(lists, {vehicles})",
+        is_food=f"array_contains(lists, {food})",
     )
-    traits = ledger.owners.select(
-        "account_id",
-        "client_id",
-        F.col("account_num").startswith(rules.tax_section).alias("is_tax"),
-        F.col("account_num").startswith(rules.clearing_section).alias("is_clearing"),
-        F.col("client_type").isin(*rules.individual_types).alias("is_individual"),
+    traits = named(
+        is_tax=f"startswith(account_num, {text_literal(rules.tax_section)})",
+        is_clearing=f"startswith(account_num, {text_literal(rules.clearing_section)})",
+        is_individual=f"client_type IN ({', '.join(map(text_literal, rules.individual_types))})",
     )
-    sums = (sum_where(test, "amount_rub").alias(name) for name, test in _measures(rules).items())
+    sums = {name: sum_where(condition) for name, condition in _measures(rules).items()}
     return (
-        legs(flagged, traits, "date_op", "amount_rub", "not_vehicle", "is_food")
-        .groupBy("account_id", "own.client_id", F.col("date_op").alias("cutoff_dt"))
-        .agg(*sums)
+        legs(matched.select("*", *flags), ledger.owners.select("account_id", "client_id", *traits))
+        .groupBy("account_id", "own.client_id", *named(cutoff_dt="date_op"))
+        .agg(*named(**sums))
     )
 
 
@@ -71,21 +72,14 @@ def turnover_sums(ledger: Ledger) -> DataFrame:
 
 def side_sums(ledger: Ledger) -> DataFrame:
     """As ``turnover_sums``, for every account id that was posted to, null and unknown ones too."""
-    debit = F.col("is_debit")
-    return (
-        sides(ledger.priced(), F.col("date_op").alias("cutoff_dt"), "amount_rub")
-        .groupBy("account_id", "cutoff_dt")
-        .agg(
-            sum_where(debit, "amount_rub").alias("payment_amt"),
-            sum_where(~debit, "amount_rub").alias("enrollement_amt"),
-        )
-    )
+    sums = named(payment_amt=sum_where("is_debit"), enrollement_amt=sum_where("NOT is_debit"))
+    return sides(ledger.priced()).groupBy("account_id", *named(cutoff_dt="date_op")).agg(*sums)
 
 
 def rounded(sums: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Account days from unrounded sums, in the column order of the payments mart."""
-    amounts = (cents(name).alias(name) for name in measures)
-    return sums.select("account_id", "client_id", *amounts, "cutoff_dt")
+    amounts = (f"{cents(name)} AS {name}" for name in measures)
+    return sums.selectExpr("account_id", "client_id", *amounts, "cutoff_dt")
 
 
 def account_days(ledger: Ledger) -> DataFrame:
@@ -102,35 +96,29 @@ def payments_mart(
 
 def account_mart(days: DataFrame, owners: DataFrame) -> DataFrame:
     """``corporate_account``: each account day's turnover, with the account's details."""
-    totals = days.select("account_id", cents(turnover()).alias("total_amt"), "cutoff_dt")
-    return join_unskewed(totals, owners, "account_id").select(*ACCOUNT_MART.columns)
+    totals = days.selectExpr("account_id", f"{cents(TURNOVER)} AS total_amt", "cutoff_dt")
+    return join_unskewed(totals, owners, "account_id").selectExpr(*ACCOUNT_MART.columns)
 
 
 def client_days(days: DataFrame) -> DataFrame:
     """Each client's ``total_amt`` per day. A transfer between own accounts counts on both sides."""
-    return days.groupBy("client_id", "cutoff_dt").agg(cents(F.sum(turnover())).alias("total_amt"))
+    return days.groupBy("client_id", "cutoff_dt").agg(*named(total_amt=cents(f"sum({TURNOVER})")))
 
 
 def client_mart(days: DataFrame, clients: DataFrame) -> DataFrame:
     """``corporate_info``: each client day's turnover, with the client's details."""
-    return join_unskewed(client_days(days), clients, "client_id").select(*CLIENT_MART.columns)
-
-
-def turnover() -> Column:
-    """An account day's turnover: what was paid plus what was received, each already rounded."""
-    return F.col("payment_amt") + F.col("enrollement_amt")
+    return join_unskewed(client_days(days), clients, "client_id").selectExpr(*CLIENT_MART.columns)
 
 
-def _measures(rules: MartRules) -> dict[str, Column]:
-    debit = F.col("is_debit")
-    credit = ~debit
-    section, client = F.col(rules.section_party), F.col(rules.individual_party)
+def _measures(rules: MartRules) -> dict[str, str]:
+    """For each measure, the legs that it sums."""
+    individual_side = "is_debit" if rules.individual_side == "debit" else "NOT is_debit"
     return {
-        "payment_amt": debit,
-        "enrollement_amt": credit,
-        "tax_amt": debit & section["is_tax"],
-        "clear_amt": credit & section["is_clearing"],
-        "cars_amt": debit & F.col("not_vehicle"),
-        "food_amt": credit & F.col("is_food"),
-        "fl_amt": (debit if rules.individual_side == "debit" else credit) & client["is_individual"],
+        "payment_amt": "is_debit",
+        "enrollement_amt": "NOT is_debit",
+        "tax_amt": f"is_debit AND {rules.section_party}.is_tax",
+        "clear_amt": f"NOT is_debit AND {rules.section_party}.is_clearing",
+        "cars_amt": "is_debit AND not_vehicle",
+        "food_amt": "NOT is_debit AND is_food",
+        "fl_amt": f"{individual_side} AND {rules.individual_party}.is_individual",
     }

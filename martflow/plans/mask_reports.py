@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martflow.functions.expressions import named
 from martflow.functions.masks import fold_spelling, regex_literal
 from martflow.functions.money import cents
 from martflow.operators.matching import (
@@ -31,8 +32,8 @@ def select_by_masks(
     nothing.
     """
     masks = distinct_masks(params, list_name)
-    matched = with_matched_lists(spread(postings), "op_comment", masks, "lists")
-    return matched.where(F.array_contains("lists", list_name) == matching).drop("lists")
+    matched = with_matched_lists(postings, "op_comment", masks, "lists")
+    return matched.where(F.size("lists") == int(matching)).drop("lists")
 
 
 def list_patterns(params: DataFrame) -> DataFrame:
@@ -74,8 +75,9 @@ def hit_counts(postings: DataFrame, params: DataFrame) -> DataFrame:
     """
     masks = distinct_masks(params)
     one_list = masks.withColumn("param_name", F.lit("any"))
-    caught = with_matched_lists(_comments(postings), "op_comment", one_list, "lists")
-    comments = caught.where(F.size("lists") > 0).groupBy("op_comment").count()
+    matched = with_matched_lists(postings, "op_comment", one_list, "lists")
+    caught = matched.where("size(lists) > 0").select("op_comment")
+    comments = spread(caught, "op_comment").groupBy("op_comment").count()
     hits = (
         join_masks(comments, "op_comment", masks)
         .groupBy("op_comment", "count", "param_name")
@@ -148,7 +150,7 @@ def change_impact(
     return (
         matched.withColumn("param_name", _each_in_just_one("old", "new"))
         .groupBy("param_name", "date_op", shift.alias("shift"))
-        .agg(F.count("*").alias("posting_count"), cents(F.sum("amount_rub")).alias("amount_rub"))
+        .agg(*named(posting_count="count(*)", amount_rub=cents("sum(amount_rub)")))
     )
 
 

@@ -29,7 +29,7 @@ def trail(postings: DataFrame, source_id: int | None = None) -> DataFrame:
     Args:
         source_id: Where the money starts; by default the account that pays most often.
     """
-    dated = _transfers(postings).where(F.col("time").isNotNull())
+    dated = _transfers(postings).where("moment IS NOT NULL")
     if source_id is None:
         busiest = dated.groupBy("src").count().orderBy(F.desc("count"), "src").first()
         # Without a single transfer, any source gives the same empty result.
@@ -50,8 +50,8 @@ def rings(postings: DataFrame) -> DataFrame:
 
 
 def _transfers(postings: DataFrame) -> DataFrame:
-    between_two = postings.where(F.col("account_db") != F.col("account_cr"))
-    return between_two.select("account_db", "account_cr", "date_op").toDF("src", "dst", "time")
+    between_two = postings.where("account_db != account_cr")
+    return between_two.select("account_db", "account_cr", "date_op").toDF("src", "dst", "moment")
 
 
 def _counted_edges(postings: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martflow.functions.expressions import named
 from martflow.functions.numbers import finite_sum
-from martflow.functions.trips import amount_per_km, pickup_month
+from martflow.functions.trips import AMOUNT_PER_KM, PICKUP_MONTH
 from martflow.operators.lookup import lookup_roles
 from martflow.operators.quantiles import (
     OUTER_DECILES,
@@ -29,15 +30,20 @@ from martflow.periods import Period
 PRICE = "amount_per_km"
 DESTINATION = "do_location_id"
 
+_MEAN_PRICE = f"round(avg({PRICE}), 2)"
+_DESTINATION_MEASURES = {"trip_count": f"count({DESTINATION})", "avg_amount_per_km": _MEAN_PRICE}
+_BOUNDS_USED = {name: f"max({name})" for name in OUTER_DECILES}
+_VERDICT = f"CASE WHEN {PRICE} <= low_bound THEN 'cheap' WHEN {PRICE} >= high_bound THEN 'dear' END"
+
 
 def priced(trips: DataFrame) -> DataFrame:
     """The trips that have a price, with it."""
-    return trips.withColumn(PRICE, amount_per_km()).where(F.col(PRICE).isNotNull())
+    return trips.withColumn(PRICE, F.expr(AMOUNT_PER_KM)).where(f"{PRICE} IS NOT NULL")
 
 
 def in_months(trips: DataFrame, months: Period) -> DataFrame:
     """The trips whose pickup month starts within the period, with that day as ``pickup_date``."""
-    return trips.withColumn("pickup_date", pickup_month()).where(months.holds("pickup_date"))
+    return trips.withColumn("pickup_date", F.expr(PICKUP_MONTH)).where(months.holds("pickup_date"))
 
 
 def trimmed(trips: DataFrame, per: Sequence[str] = (), exact: bool = True) -> DataFrame:
@@ -57,18 +63,16 @@ def busiest_destinations(
         exact: Use exact deciles. Sketched ones save a pass or two over the trips.
     """
     kept = trimmed(trips, [DESTINATION] if own_deciles else [], exact)
-    bounds = (F.max(name).alias(name) for name in OUTER_DECILES)
-    summary = kept.groupBy(DESTINATION).agg(*_destination_measures(), *bounds)
+    summary = kept.groupBy(DESTINATION).agg(*named(**_DESTINATION_MEASURES, **_BOUNDS_USED))
     return summary.orderBy(*_busiest_first()).limit(count)
 
 
 def busiest_by_month(trips: DataFrame, months: Period, count: int = 10) -> DataFrame:
     """Each month's busiest destinations, after trimming the month at its own deciles."""
     kept = trimmed(in_months(trips, months), ["pickup_date"])
-    summary = kept.groupBy("pickup_date", DESTINATION).agg(*_destination_measures())
-    return top_per_group(summary, ["pickup_date"], _busiest_first(), count).select(
-        "pickup_date", "place", DESTINATION, "trip_count", "avg_amount_per_km"
-    )
+    summary = kept.groupBy("pickup_date", DESTINATION).agg(*named(**_DESTINATION_MEASURES))
+    leaders = top_per_group(summary, ["pickup_date"], _busiest_first(), count)
+    return leaders.select("pickup_date", "place", DESTINATION, *_DESTINATION_MEASURES)
 
 
 def sketched_deciles(trips: DataFrame) -> DataFrame:
@@ -78,49 +82,40 @@ def sketched_deciles(trips: DataFrame) -> DataFrame:
 
 def sketched_destination_prices(trips: DataFrame) -> DataFrame:
     """Every known destination's sketched deciles, and the count and mean of the prices between."""
-    known = priced(trips).where(F.col(DESTINATION).isNotNull())
-    kept_price = F.when(within_bounds(PRICE), F.col(PRICE))
-    return (
-        with_outer_deciles(known, PRICE, [DESTINATION], exact=False)
-        .groupBy(DESTINATION)
-        .agg(
-            F.count("*").alias("priced_count"),
-            *(F.max(name).alias(name) for name in OUTER_DECILES),
-            F.count(kept_price).alias("trip_count"),
-            _mean_price(kept_price),
-        )
+    known = priced(trips).where(f"{DESTINATION} IS NOT NULL")
+    measures = named(
+        priced_count="count(*)",
+        **_BOUNDS_USED,
+        trip_count=f"count_if({within_bounds(PRICE)})",
+        avg_amount_per_km=f"round(avg({PRICE}) FILTER (WHERE {within_bounds(PRICE)}), 2)",
     )
+    bounded = with_outer_deciles(known, PRICE, [DESTINATION], exact=False)
+    return bounded.groupBy(DESTINATION).agg(*measures)
 
 
 def borough_routes(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trimmed trip counts and mean prices between boroughs. Unlisted zones have a null borough."""
-    located = lookup_roles(
-        trimmed(trips),
-        zones.select("location_id", "borough"),
-        "location_id",
-        {"origin": "pu_location_id", "target": DESTINATION},
-        side_table=True,
+    ends = {"origin": "pu_location_id", "target": DESTINATION}
+    boroughs = zones.select("location_id", "borough")
+    return (
+        lookup_roles(trimmed(trips), boroughs, "location_id", ends, side_table=True)
+        .groupBy(*named(pu_borough="origin.borough", do_borough="target.borough"))
+        .agg(*named(trip_count="count(*)", avg_amount_per_km=_MEAN_PRICE))
     )
-    return located.groupBy(
-        F.col("origin.borough").alias("pu_borough"), F.col("target.borough").alias("do_borough")
-    ).agg(F.count("*").alias("trip_count"), _mean_price(F.col(PRICE)))
 
 
 def exclusions(trips: DataFrame) -> DataFrame:
     """Per destination, how many trips the global trim keeps and why it drops each of the others."""
-    no_distance = F.col("trip_distance").eqNullSafe(0)
-    return (
-        with_outer_deciles(trips.withColumn(PRICE, amount_per_km()), PRICE)
-        .groupBy(DESTINATION)
-        .agg(
-            F.count("*").alias("trip_count"),
-            F.count_if(no_distance).alias("zero_distance_count"),
-            F.count_if(~no_distance & F.col(PRICE).isNull()).alias("no_price_count"),
-            F.count_if(_verdict() == "cheap").alias("cheap_count"),
-            F.count_if(_verdict() == "dear").alias("dear_count"),
-            F.count_if(within_bounds(PRICE)).alias("kept_count"),
-        )
+    counts = named(
+        trip_count="count(*)",
+        zero_distance_count="count_if(trip_distance = 0)",
+        no_price_count=f"count_if(NOT trip_distance <=> 0 AND {PRICE} IS NULL)",
+        cheap_count=f"count_if({_VERDICT} = 'cheap')",
+        dear_count=f"count_if({_VERDICT} = 'dear')",
+        kept_count=f"count_if({within_bounds(PRICE)})",
     )
+    bounded = with_outer_deciles(trips.withColumn(PRICE, F.expr(AMOUNT_PER_KM)), PRICE)
+    return bounded.groupBy(DESTINATION).agg(*counts)
 
 
 def price_outliers(trips: DataFrame, history: DataFrame) -> DataFrame:
@@ -128,42 +123,31 @@ def price_outliers(trips: DataFrame, history: DataFrame) -> DataFrame:
 
     Destinations without history are not judged. The trips may be a stream.
     """
-    known = priced(history).where(F.col(DESTINATION).isNotNull())
+    known = priced(history).where(f"{DESTINATION} IS NOT NULL")
     bounds = exact_quantiles(known, PRICE, OUTER_DECILES, [DESTINATION])
     shown = trips.select("tpep_pickup_datetime", DESTINATION, "trip_distance", "total_amount")
-    judged = attach_bounds(priced(shown), bounds, [DESTINATION]).withColumn("verdict", _verdict())
-    return judged.where(F.col("verdict").isNotNull())
+    judged = attach_bounds(priced(shown), bounds, [DESTINATION])
+    return judged.selectExpr("*", f"{_VERDICT} AS verdict").where("verdict IS NOT NULL")
 
 
 def month_totals(stored: DataFrame) -> DataFrame:
     """Per month of the stored table: its trips, different destinations and takings."""
-    return stored.groupBy("pickup_date").agg(
-        F.count("*").alias("trip_count"),
-        F.count_distinct(DESTINATION).alias("destination_count"),
-        finite_sum("total_amount").alias("total_sum"),
+    totals = named(
+        trip_count="count(*)",
+        destination_count=f"count(DISTINCT {DESTINATION})",
+        total_sum=finite_sum("total_amount"),
     )
+    return stored.groupBy("pickup_date").agg(*totals)
 
 
 def destination_month_totals(stored: DataFrame) -> DataFrame:
     """Per month and destination of the stored table: its trips, takings and latest pickup."""
-    return stored.groupBy("pickup_date", DESTINATION).agg(
-        F.count("*").alias("trip_count"),
-        finite_sum("total_amount").alias("total_sum"),
-        F.max("tpep_pickup_datetime").alias("last_pickup"),
+    totals = named(
+        trip_count="count(*)",
+        total_sum=finite_sum("total_amount"),
+        last_pickup="max(tpep_pickup_datetime)",
     )
-
-
-def _verdict() -> Column:
-    price = F.col(PRICE)
-    return F.when(price <= F.col("low_bound"), "cheap").when(price >= F.col("high_bound"), "dear")
-
-
-def _mean_price(price: Column) -> Column:
-    return F.round(F.avg(price), 2).alias("avg_amount_per_km")
-
-
-def _destination_measures() -> list[Column]:
-    return [F.count(DESTINATION).alias("trip_count"), _mean_price(F.col(PRICE))]
+    return stored.groupBy("pickup_date", DESTINATION).agg(*totals)
 
 
 def _busiest_first() -> list[Column]:

@@ -1,7 +1,7 @@
 """Ready-made queries: functions of a session and a data folder that return a DataFrame.
 
 The folder holds the tables of ``martflow.sources.tables`` and is only read. A query that runs a job
-lets it write to the shared workspace and returns what it stored, which lasts as long as the session.
+lets it write to the shared workspace and returns what it stored. That lasts for the session.
 
 A query with an exact answer has a ``*_SQL`` constant beside it: the same result, stated for DuckDB
 in the plainest way, over views named like the tables. The tests compare the two.

@@ -36,7 +36,7 @@ FROM posted LEFT JOIN valued USING (cutoff_dt) LEFT JOIN turnovers USING (cutoff
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day of ``MART_PERIOD``: the ledger's total, the marts' totals, and what they leave out."""
+    """Per day of ``MART_PERIOD``: the totals of ledger and marts, and what those leave out."""
     ledger = Ledger.read(spark, data_dir).within(MART_PERIOD)
     days = materialize(marts.account_days(ledger), "account-days")
     built = marts.account_mart(days, ledger.owners), marts.client_mart(days, ledger.clients)
@@ -71,7 +71,8 @@ INTEGRITY_BREACHES_SQL = "\nUNION ALL\n".join(
 
 def bank_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows breach each of the bank tables' documented links and formats."""
-    return audits.integrity(*(table.read(spark, data_dir) for table in (POSTINGS, ACCOUNTS, CLIENTS)))
+    tables = (POSTINGS, ACCOUNTS, CLIENTS)
+    return audits.integrity(*(table.read(spark, data_dir) for table in tables))
 
 
 QUOTE_COVERAGE_SQL = f"""

@@ -74,8 +74,8 @@ def latest_postings_per_account(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 ACCOUNT_OWNERS_SQL = """
-SELECT account_id, account_num, date_open, c.* FROM bank_account JOIN bank_client c USING (client_id)
-"""
+SELECT account_id, account_num, date_open, c.*
+FROM bank_account JOIN bank_client c USING (client_id)"""
 
 
 def account_owners(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,8 @@ def debit_credit_day_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_CLIENTS_SQL = f"""
 WITH {_WHOLE_LEDGER}
 SELECT cutoff_dt,
-       (row_number() OVER (PARTITION BY cutoff_dt ORDER BY total_amt DESC, client_id))::INT AS place,
+       (row_number() OVER (PARTITION BY cutoff_dt ORDER BY total_amt DESC, client_id))::INT
+           AS place,
        client_id, client_name, total_amt
 FROM client_days JOIN bank_client USING (client_id)
 QUALIFY place <= 10"""

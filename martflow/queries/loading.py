@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from itertools import chain, repeat
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from martflow.functions.expressions import named
 from martflow.functions.fields import parse_field
 from martflow.jobs import bank_ingest, convert, trips
 from martflow.periods import MART_PERIOD
@@ -66,13 +67,9 @@ def _converted(
     if not declared.inputFiles():
         return declared
     table = job(spark, folder, new_path(spark, layout.dataset))
-    fields = F.array(*(F.col(name).cast("string") for name in table.columns))
-    return table.select(
-        *(
-            parse_field(F.get(fields, number), sql_type).alias(name)
-            for number, (name, sql_type) in enumerate(layout.columns.items())
-        )
-    )
+    found = chain((f"string(`{name}`)" for name in table.columns), repeat("string(NULL)"))
+    values = {name: parse_field(next(found), kind) for name, kind in layout.columns.items()}
+    return table.select(*named(**values))
 
 
 BANK_LOAD_SUMMARY_SQL = "\nUNION ALL".join(
@@ -234,7 +231,7 @@ GROUP BY pickup_date"""
 
 
 def reload_trip_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the trips by month, replace ``RELOADED_MONTH`` by the delivered trips, and total all."""
+    """Store the trips by month, replace ``RELOADED_MONTH`` by delivered ones, and total each."""
     root = new_path(spark, "trips")
     trips.store_trips(TRIPS.read(spark, data_dir), root)
     trips.reload_month(TRIP_CSV.parse_lines(TRIP_LINES.read(spark, data_dir)), root, RELOADED_MONTH)

@@ -18,7 +18,6 @@ from martflow.sources.delimited import ACCOUNT_CSV, CLIENT_CSV, PARAMS_CSV, POST
 from martflow.sources.tables import (
     ACCOUNT_MART,
     CLIENT_MART,
-    MARTS,
     MASK_ARCHIVE,
     PARAMS,
     PAYMENTS_MART,
@@ -120,7 +119,8 @@ def build_marts_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FRAGMENT_PAYMENTS_SQL = _payments_sql(
     f"{_PERIOD_LEDGER}, {sql.FILE_MASKS}",
-    cars_amt="side = 'debit' AND op_comment NOTNULL AND NOT " + sql.contains("'list1'", "file_masks"),
+    cars_amt="side = 'debit' AND op_comment IS NOT NULL AND NOT "
+    + sql.contains("'list1'", "file_masks"),
     food_amt="side = 'credit' AND " + sql.contains("'list2'", "file_masks"),
     fl_amt="side = 'debit' AND client_type IN ('Ф', 'ФЛ')",
 )
@@ -143,7 +143,7 @@ fx_rate AS ({sql.records(RATE_CSV, "lookup_csv_lines")}),
 
 
 def bank_csv_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the archived CSV delivery through stored tables to the marts; return the account mart."""
+    """Take the archived delivery through stored tables to the marts; return the account mart."""
     delivery = archive.unpack_datasets(
         spark, data_dir, CLIENT_CSV, ACCOUNT_CSV, POSTING_CSV, RATE_CSV, PARAMS_CSV
     )

@@ -23,7 +23,8 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return POSTINGS.read(spark, data_dir).select(*POSTING_COLUMNS), PARAMS.read(spark, data_dir)
 
 
-FOOD_POSTINGS_SQL = f"SELECT {sql.POSTING_FIELDS} FROM bank_operation WHERE " + sql.matches("'list2'")
+FOOD_POSTINGS_SQL = f"""
+SELECT {sql.POSTING_FIELDS} FROM bank_operation WHERE {sql.matches("'list2'")}"""
 
 
 def postings_matching_food_masks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +115,8 @@ def mask_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 MASK_CHANGE_IMPACT_SQL = f"""
 WITH {sql.ledger(sql.DATED)}, {sql.FILE_MASKS},
 compared AS (
-    SELECT *, {sql.matches("list_name")} AS by_old, {sql.matches("list_name", "file_masks")} AS by_new
+    SELECT *, {sql.matches("list_name")} AS by_old,
+           {sql.matches("list_name", "file_masks")} AS by_new
     FROM (SELECT unnest(['list1', 'list2']) AS list_name, * FROM priced)
 )
 SELECT list_name AS param_name, date_op, if(by_new, 'gained', 'lost') AS shift,

@@ -26,7 +26,7 @@ def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict how long trips take from the last of ``TRIP_MONTHS`` on, from the earlier trips."""
     all_trips, is_history = TRIPS.read(spark, data_dir), picked_up_before(TRIP_MONTHS.last)
-    later = trips.usable(all_trips.where(~is_history)).select(
+    later = trips.usable(all_trips.where(f"NOT {is_history}")).select(
         "tpep_pickup_datetime", "pu_location_id", "do_location_id", "trip_distance", "minutes"
     )
     return trips.predict_durations(all_trips.where(is_history), later)

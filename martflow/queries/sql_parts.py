@@ -27,7 +27,7 @@ file_texts AS (
     SELECT file_name, param_name,
            CASE WHEN file_charset = 'windows-1251' THEN array_to_string([
                if(code < 128, chr(code), '{_CYRILLIC_UPPER_HALF}'[code - 127])
-               FOR code IN [('0x' || pair)::INT FOR pair IN regexp_extract_all(hex(file_bytes), '..')]
+               FOR code IN [('0x' || xx)::INT FOR xx IN regexp_extract_all(hex(file_bytes), '..')]
            ], '') ELSE decode(file_bytes) END AS content
     FROM mask_files
 ),
@@ -125,7 +125,7 @@ def last_records(layout: CsvLayout, lines: str, key: str) -> str:
 
 
 def prices(trips: str = "trips", group: str = "NULL") -> str:
-    """Trips with their price (``all_prices``), their group's deciles (``bounded``), and ``kept``."""
+    """``all_prices``, then ``bounded`` with the group's deciles, then the trimmed ``kept``."""
     return f"""
 all_prices AS (
     SELECT *, CASE WHEN trip_distance <> 0 AND isfinite(total_amount / (trip_distance * 1.6093))

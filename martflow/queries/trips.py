@@ -61,7 +61,8 @@ def trips_csv_to_top_destinations(spark: SparkSession, data_dir: str) -> DataFra
     return report.drop(*OUTER_DECILES)
 
 
-_MONTHLY_TRIPS = f"(SELECT *, {sql.PICKUP_MONTH} AS pickup_date FROM trips WHERE {sql.IN_TRIP_MONTHS})"
+_MONTHLY_TRIPS = f"""
+(SELECT *, {sql.PICKUP_MONTH} AS pickup_date FROM trips WHERE {sql.IN_TRIP_MONTHS})"""
 
 MONTHLY_TOP_DESTINATIONS_SQL = f"""
 WITH {sql.prices(_MONTHLY_TRIPS, "pickup_date")}

@@ -9,33 +9,35 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.functions.expressions import named, text_literal
 from martflow.functions.fields import looks_like, parse_field, split_fields, unquote
 from martflow.sources.delimited import csv_options
 
 _INTEGER = r"-?\d{1,18}"
+_DECIMAL = _INTEGER + r"(?:[.,]\d+)?"
 _MAX_SCALE = 20
 
 
-def inferred_type(field: Column, share: float = 1.0) -> Column:
-    """Aggregate: the first of bigint, decimal and date that fits ``share`` of the non-empty fields.
+def inferred_type(field: str, share: float = 1.0) -> str:
+    """SQL for the first of bigint, decimal and date that fits ``share`` of a group's values.
 
     Failing that, and for a column without values, it is string. A bigint is never chosen where it
     would lose a value that a decimal keeps.
     """
-    filled = F.count_if(field != "")
-    integers = F.count_if(looks_like(field, _INTEGER))
-    decimals = F.count_if(looks_like(field, _INTEGER + r"(?:[.,]\d+)?"))
-    dates = F.count(parse_field(field, "date"))
-    return (
-        F.when(filled == 0, "string")
-        .when((integers >= filled * share) & (integers == decimals), "bigint")
-        .when(decimals >= filled * share, "decimal")
-        .when(dates >= filled * share, "date")
-        .otherwise("string")
-    )
+    filled = f"count_if({field} != '')"
+    integers = f"count_if({looks_like(field, _INTEGER)})"
+    decimals = f"count_if({looks_like(field, _DECIMAL)})"
+    dates = f"count({parse_field(field, 'date')})"
+    return f"""CASE
+        WHEN {filled} = 0 THEN 'string'
+        WHEN {integers} >= {filled} * {share} AND {integers} = {decimals} THEN 'bigint'
+        WHEN {decimals} >= {filled} * {share} THEN 'decimal'
+        WHEN {dates} >= {filled} * {share} THEN 'date'
+        ELSE 'string'
+    END"""
 
 
 def infer_schemas(
@@ -48,32 +50,24 @@ def infer_schemas(
     Args:
         other_separators: The datasets that do not use ``separator``, with the one they use.
     """
-    fields = split_fields(F.col("line_text"), separator)
+    fields = split_fields("line_text", separator)
     for dataset, other in other_separators.items():
-        own_fields = split_fields(F.col("line_text"), other)
-        fields = F.when(F.col("dataset") == dataset, own_fields).otherwise(fields)
+        own_fields = split_fields("line_text", other)
+        fields = f"if(dataset = {text_literal(dataset)}, {own_fields}, {fields})"
 
     def cells(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("dataset", F.posexplode(fields)).select(
-            "dataset", (F.col("pos") + 1).alias("column_no"), unquote(F.col("col")).alias(name)
-        )
+        exploded = rows.selectExpr("dataset", f"posexplode({fields})")
+        return exploded.selectExpr("dataset", "pos + 1 AS column_no", f"{unquote('col')} AS {name}")
 
-    is_header = F.col("line_no") == 1
     first_header = F.min_by("line_text", "file_name").alias("line_text")
-    names = cells(lines.where(is_header).groupBy("dataset").agg(first_header), "column_name")
-    field = F.col("field")
+    names = cells(lines.where("line_no = 1").groupBy("dataset").agg(first_header), "column_name")
     types = (
-        cells(lines.where(~is_header), "field")
+        cells(lines.where("line_no != 1"), "field")
         .groupBy("dataset", "column_no")
-        .agg(inferred_type(field).alias("inferred_type"), F.count_if(field != "").alias("filled"))
-    )
-    return names.join(types, ["dataset", "column_no"], "left").select(
-        "dataset",
-        "column_no",
-        "column_name",
-        F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
-        F.coalesce("filled", F.lit(0)).alias("filled_count"),
+        .agg(*named(inferred_type=inferred_type("field"), filled_count="count_if(field != '')"))
     )
+    found = names.join(types, ["dataset", "column_no"], "left")
+    return found.fillna({"inferred_type": "string", "filled_count": 0})
 
 
 def read_inferred(
@@ -88,9 +82,10 @@ def read_inferred(
     """
     text = spark.read.options(**csv_options(separator)).csv(path)
     text = text.toDF(*map(snake_case, text.columns))
-    found = text.agg(*(_sql_type(F.col(name)).alias(name) for name in text.columns)).first()
+    found = text.agg(*named(**{name: _sql_type(f"`{name}`") for name in text.columns})).first()
     types = found.asDict() | {name: "string" for name in text_columns}
-    return text.select(*(parse_field(F.col(name), types[name]).alias(name) for name in text.columns))
+    values = {name: parse_field(f"`{name}`", types[name]) for name in text.columns}
+    return text.select(*named(**values))
 
 
 def snake_case(name: str) -> str:
@@ -99,7 +94,6 @@ def snake_case(name: str) -> str:
     return re.sub(r"\W+", "_", spaced.strip()).lower()
 
 
-def _sql_type(field: Column) -> Column:
-    family = inferred_type(field, share=0.5)
-    scale = F.least(F.max(F.length(F.regexp_extract(field, r"[.,](\d+)\z", 1))), F.lit(_MAX_SCALE))
-    return F.when(family == "decimal", F.format_string("decimal(38,%d)", scale)).otherwise(family)
+def _sql_type(field: str) -> str:
+    scale = rf"least(max(length(regexp_extract({field}, r'[.,](\d+)\z'))), {_MAX_SCALE})"
+    return f"replace({inferred_type(field, share=0.5)}, 'decimal', 'decimal(38,' || {scale} || ')')"

@@ -59,6 +59,27 @@ class ScratchTable:
         system.delete(location, True)
 
 
+class StepTable:
+    """The stored results of a loop's steps, which all have the same columns."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._path = new_path(spark, label)
+        self._reader = spark.read
+        self._steps = 0
+
+    def add(self, frame: DataFrame) -> DataFrame:
+        """Store the next step's rows, and return them without their lineage."""
+        step_path = files.join(self._path, f"step={self._steps}")
+        frame.write.parquet(step_path)
+        self._steps += 1
+        return self._reader.schema(frame.schema).parquet(step_path)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The rows of all steps so far, each with the number of its ``step``, from 0."""
+        return self._reader.parquet(self._path)
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once and store it. The result has no lineage and a known size."""
     return ScratchTable(frame, label).rows
