@@ -19,7 +19,7 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]):
-    """Assert equal rows in any order. Floats may differ by rounding errors, and nothing else may."""
+    """Assert equal rows in any order. Only floats may differ, and only by rounding errors."""
     actual, expected = (
         sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key)
         for rows in (actual, expected)
