@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests import odd_tables
+from tests import odd_tables, small_bank
 from tests.support import settings
 
 
@@ -50,6 +50,16 @@ def empty_dir(tmp_path_factory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def bank(tmp_path) -> str:
+    return small_bank.write(tmp_path / "bank")
+
+
+@pytest.fixture
+def out(tmp_path) -> str:
+    return str(tmp_path / "out")
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Make every join to a growing table take the path that it takes at scale."""

@@ -3,16 +3,27 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
+def frame_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A local frame, whose size Spark knows, from tuples and a DDL schema."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, fields), schema)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A frame's rows as plain tuples."""
     return [tuple(row) for row in frame.collect()]
@@ -64,6 +75,25 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for whatever may stop a job."""
+
+
+@contextmanager
+def stopping(owner: object, name: str, when: Callable[..., bool]) -> Iterator[None]:
+    """Make a function fail for some arguments, and expect that to stop the block."""
+    original = getattr(owner, name)
+
+    def failing(*args, **kwargs):
+        if when(*args, **kwargs):
+            raise Stopped("stopped on purpose")
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
+        patch.setattr(owner, name, failing)
+        yield
+
+
 def data_files(folder: str | Path) -> set[str]:
     """The Parquet files below a folder, relative to it."""
     found = Path(folder).rglob("*.parquet")
