@@ -58,6 +58,16 @@ def like_pattern(mask: str) -> str:
     return rf"replace({mask}, '\\', '\\\\')"
 
 
+def character_runs(text: str, length: int, only: Iterable[str] | None = None) -> str:
+    """SQL for the array of a text's substrings of one length, or of ``only`` certain ones."""
+    if length == 0:
+        return "array('')"
+    run = f".{{{length}}}"
+    if only is not None:
+        run = _alternation([tuple(rf"\x{{{ord(letter):x}}}" for letter in one) for one in only])
+    return f"regexp_extract_all({text}, r'(?s)(?=({run})).', 1)"
+
+
 def mask_fragment(mask: Column) -> Column:
     """The text that is left of a mask without its ``%`` signs."""
     return F.replace(mask, F.lit("%"), F.lit(""))

@@ -9,9 +9,9 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.expressions import named
-from martflow.functions.masks import QUOTED_NAME
-from martflow.operators.lookup import lookup
+from martflow.functions.expressions import named, text_literal
+from martflow.functions.masks import QUOTED_NAME, character_runs
+from martflow.operators.lookup import HotKeys, lookup
 from martflow.operators.matching import distinct_masks, with_matched_lists
 from martflow.operators.sizing import spread
 from martflow.plans.mask_reports import MART_LISTS, with_missed_lists
@@ -76,31 +76,34 @@ def suggested_masks(
 
     ``posting_count`` is the number of uncaught postings that hold the word.
     """
-    paid = postings.selectExpr("account_cr AS payee", "op_comment").dropna()
-    texts = spread(paid, *paid.columns).groupBy(*paid.columns).agg(*named(postings="count(*)"))
-    texts = materialize(with_missed_lists(texts, distinct_masks(params, *lists)), "comments")
-    per_list = texts.withColumn("param_name", F.explode(F.lit(list(lists))))
-
-    def postings_in(column: str) -> str:
-        return f"sum(if(array_contains({column}, param_name), postings, 0))"
-
-    payees = per_list.groupBy("param_name", "payee").agg(
-        *named(share=f"{postings_in('lists')} / sum(postings)")
-    )
+    paid = spread(postings.selectExpr("account_cr AS payee", "op_comment").dropna())
+    matched = with_missed_lists(paid, distinct_masks(params, *lists))
+    uncaught_words = f"if(size(lists) = 0, array_distinct({_WORDS}), NULL) AS words"
+    texts = materialize(matched.selectExpr("* EXCEPT (op_comment)", uncaught_words), "words")
+
+    def per_list(aggregate: str, column: str) -> str:
+        names = map(text_literal, lists)
+        entries = (f"{name}, {aggregate}(int(array_contains({column}, {name})))" for name in names)
+        return f"map({', '.join(entries)})"
+
+    shares = named(shares=per_list("avg", "lists"))
+    payees = materialize(texts.groupBy("payee").agg(*shares), "payees")
     uses = (
-        per_list.where("size(lists) = 0")
-        .selectExpr("*", f"explode(array_distinct({_WORDS})) AS word")
-        .groupBy("param_name", "payee", "word")
-        .agg(*named(uses="sum(postings)", near_misses=postings_in("missed_lists")))
+        texts.selectExpr("*", "explode(words) AS word")
+        .groupBy("payee", "word")
+        .agg(*named(uses="count(*)", near_misses=per_list("sum", "missed_lists")))
     )
     measures = named(
         posting_count="sum(uses)",
         payee_count="count(*)",
         payee_share="round(avg(share), 4)",
-        near_miss_share="round(sum(near_misses) / sum(uses), 4)",
+        near_miss_share="round(sum(near_misses[param_name]) / sum(uses), 4)",
     )
-    words = lookup(uses, payees, ["param_name", "payee"]).groupBy("param_name", "word")
-    usual = payees.groupBy("param_name").agg(*named(usual="avg(share)", spread="stddev_pop(share)"))
+    joined = lookup(uses, payees, "payee", hot_keys=HotKeys(texts, ["payee"]))
+    each_list = "explode(shares) AS (param_name, share)"
+    words = joined.selectExpr("*", each_list).groupBy("param_name", "word")
+    usual = payees.selectExpr(each_list).groupBy("param_name")
+    usual = usual.agg(*named(usual="avg(share)", spread="stddev_pop(share)"))
     evidence = """CASE
         WHEN near_miss_share >= 0.9 THEN 'spelling'
         WHEN payee_share > usual + greatest(usual, 4 * spread / sqrt(payee_count)) THEN 'payees'
@@ -122,8 +125,7 @@ def _wording() -> Column:
 
 
 def _text_features(rows: DataFrame) -> DataFrame:
-    padded = F.concat(F.lit("^ "), "wording", F.lit(" $"))
-    runs = rows.withColumn("runs", F.regexp_extract_all(padded, F.lit("(?s)(?=(.{4}))."), 1))
+    runs = rows.select("*", *named(runs=character_runs("'^ ' || wording || ' $'", 4)))
     hashing = HashingTF(
         inputCol="runs", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
     )

@@ -12,6 +12,7 @@ from martflow.functions.numbers import finite
 from martflow.functions.trips import TRIP_KM, TRIP_MINUTES
 from martflow.periods import Period
 from martflow.plans.trip_reports import in_months
+from martflow.sources.workspace import materialize
 
 MAX_MILES = 100
 MAX_MINUTES = 180
@@ -21,6 +22,8 @@ METERED_RATE = 1
 _COLLINEAR = 1e-12
 # Log distances at which the pace may change, from short hops to highway runs.
 _DISTANCE_KNOTS = (-1, 0, 1, 2, 3)
+# The hours of weekdays, then those of weekends.
+_TIME_SLOT = "hour(tpep_pickup_datetime) + if(weekday(tpep_pickup_datetime) >= 5, 24, 0)"
 # City pace, for when there is no trip to learn from.
 _DEFAULT_MINUTES_PER_KM = 2
 
@@ -72,15 +75,17 @@ def predict_durations(history: DataFrame, trips: DataFrame) -> DataFrame:
 
     Over the usable trips of ``history``, the log of the duration is fitted to a piecewise linear
     function of the log distance, plus an effect for each hour of weekdays and of weekends. On that
-    scale jams and meter faults pull little, the prediction is close to a median, and fitting takes
-    a single pass.
+    scale jams and meter faults pull little, and the prediction is close to a median. Trips with
+    equal inputs are merged first, which leaves the fit as it is.
     """
-    training = _duration_features(usable(history)).withColumn("label", F.log("minutes"))
+    alike = usable(history).groupBy("trip_distance", *named(slot=_TIME_SLOT))
+    training = materialize(alike.agg(*named(label="avg(ln(minutes))", trips="count(*)")), "paces")
     if training.isEmpty():
         scored = trips.selectExpr("*", f"ln({TRIP_KM} * {_DEFAULT_MINUTES_PER_KM}) AS prediction")
     else:
-        model = LinearRegression(solver="normal", regParam=1e-3).fit(training)
-        scored = model.transform(_duration_features(trips))
+        learner = LinearRegression(solver="normal", regParam=1e-3, weightCol="trips")
+        model = learner.fit(_duration_features(training))
+        scored = model.transform(_duration_features(trips.select("*", *named(slot=_TIME_SLOT))))
     minutes = f"greatest(least(exp(prediction), {MAX_MINUTES}), 1 / 60) AS predicted_minutes"
     return scored.selectExpr(*trips.columns, minutes)
 
@@ -88,7 +93,6 @@ def predict_durations(history: DataFrame, trips: DataFrame) -> DataFrame:
 def _duration_features(trips: DataFrame) -> DataFrame:
     log_km = f"ln({TRIP_KM})"
     bends = ", ".join(f"greatest({log_km} - ({knot}), 0)" for knot in _DISTANCE_KNOTS)
-    slot = "hour(tpep_pickup_datetime) + if(weekday(tpep_pickup_datetime) >= 5, 24, 0)"
-    one_of_48_slots = f"array_insert(array_repeat(0D, 47), {slot} + 1, 1D)"
+    one_of_48_slots = "array_insert(array_repeat(0D, 47), slot + 1, 1D)"
     values = F.expr(f"array({log_km}, {bends}) || {one_of_48_slots}")
     return trips.withColumn("features", array_to_vector(values))

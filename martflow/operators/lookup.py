@@ -9,11 +9,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.sizing import MIB, fits_broadcast, input_bytes
+from martflow.operators.sizing import MIB, TINY_BYTES, fits_broadcast, input_bytes
 
 SALT = "_salt"
 
-_SAMPLE_BYTES = 16 * MIB
+# Below this size even all facts together are no burden for one task.
+MIN_SALTED_BYTES = TINY_BYTES
+
+_SAMPLE_BYTES = 2 * MIB
 _MIN_SAMPLE_FRACTION = 1e-4
 # A stream cannot be sampled ahead, so all its keys are split this many ways.
 _STREAM_SALTS = 16
@@ -60,8 +63,11 @@ class HotKeys:
     @cached_property
     def salt_counts(self) -> dict[int, int]:
         """For the ``xxhash64`` of each hot key, how many ways it is split: a power of four."""
+        size = input_bytes(self._rows)
+        if size < MIN_SALTED_BYTES:
+            return {}
         slots = 2 * int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        fraction = _SAMPLE_BYTES / max(input_bytes(self._rows), _SAMPLE_BYTES)
+        fraction = _SAMPLE_BYTES / max(size, _SAMPLE_BYTES)
         counts = (
             self._rows.select(*self._keys)
             .sample(max(fraction, _MIN_SAMPLE_FRACTION), seed=1)

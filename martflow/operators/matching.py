@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.masks import (
+    character_runs,
     contains_any_fragment,
     like_pattern,
     mask_fragment,
@@ -75,23 +76,27 @@ def join_masks(
     run. Texts and masks therefore meet in an equi-join on short substrings, and only those pairs
     are tested in full.
     """
-    mask = F.col("param_value")
-    literal = mask if as_fragments else _longest_literal(mask)
-    anchored = masks.withColumn("_anchor", F.left(literal, F.lit(_ANCHOR_LENGTH)))
-    lengths = [row[0] for row in anchored.select(F.length("_anchor")).distinct().collect()]
-    substrings = (_substrings(F.col(text), length) for length in sorted(lengths or [0]))
-    probes = rows.withColumn("_anchor", F.explode(F.array_distinct(F.concat(*substrings))))
-    like = f"{text} LIKE {like_pattern('param_value')}"
-    fits = f"contains({text}, param_value)" if as_fragments else like
-    return lookup(probes, anchored, "_anchor", "inner", where=fits, side_table=True).drop("_anchor")
-
-
-def _longest_literal(mask: Column) -> Column:
-    runs = F.transform(F.split(mask, "[%_]"), lambda run: F.struct(F.length(run), run.alias("run")))
-    return F.array_max(runs)["run"]
-
-
-def _substrings(text: Column, length: int) -> Column:
-    if length == 0:
-        return F.array(F.lit(""))
-    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))."), 1)
+    runs = "transform(split(param_value, '[%_]'), run -> struct(length(run), run AS literal))"
+    anchored = masks.selectExpr(
+        "*",
+        f"if({as_fragments}, param_value, array_max({runs}).literal) AS _literal",
+        f"{as_fragments} OR param_value = '%' || _literal || '%' AS _literal_suffices",
+        f"left(_literal, {_ANCHOR_LENGTH}) AS _anchor",
+    )
+    probes = rows.selectExpr("*", f"explode({_possible_anchors(text, anchored)}) AS _anchor")
+    in_full = f"_literal_suffices OR {text} LIKE {like_pattern('param_value')}"
+    fits = f"if(contains({text}, _literal), {in_full}, false)"
+    pairs = lookup(probes, anchored, "_anchor", "inner", where=fits, side_table=True)
+    return pairs.select(*rows.columns, *masks.columns)
+
+
+def _possible_anchors(text: str, anchored: DataFrame) -> str:
+    """SQL for the different substrings of a text that are, or might be, the anchor of a mask."""
+    known = anchored.select("_anchor").distinct().limit(COMPILED_MASKS + 1).collect()
+    by_length: dict[int, list[str] | None] = defaultdict(list)
+    for (anchor,) in known:
+        by_length[len(anchor)].append(anchor)
+    if not 0 < len(known) <= COMPILED_MASKS:
+        by_length = dict.fromkeys(range(_ANCHOR_LENGTH + 1))
+    runs = (character_runs(text, length, anchors) for length, anchors in by_length.items())
+    return f"array_distinct({' || '.join(runs)})"

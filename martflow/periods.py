@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -26,6 +27,12 @@ class Period:
         return [self.first + timedelta(n) for n in range((self.last - self.first).days + 1)]
 
 
+def is_any_of(column: str, days: Iterable[date]) -> str:
+    """SQL for whether a date column is one of the days. Scans can prune partitions with it."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return f"{column} IN ({listed})" if listed else "false"
+
+
 MART_PERIOD = Period(date(2020, 11, 1), date(2020, 11, 5))
 
 # Trips are selected by the first day of their pickup month, so this takes in all of July.

@@ -1,15 +1,6 @@
 -- Seven rouble measures for each account and day from :first_day through :last_day.
-WITH quotes AS (
-    SELECT currency,
-           max(rate) AS rate,
-           rate_date AS valid_from,
-           lead(rate_date) OVER (PARTITION BY currency ORDER BY rate_date) AS valid_until
-    FROM fx_rate
-    WHERE rate IS NOT NULL AND rate_date IS NOT NULL
-    GROUP BY currency, rate_date
-),
 -- regexp_instr compiles a pattern that comes from a subquery once; RLIKE would for every row.
-priced AS (
+WITH priced AS (
     SELECT o.account_db,
            o.account_cr,
            o.date_op,
@@ -22,7 +13,7 @@ priced AS (
            )) > 0 AS is_food,
            spark_partition_id() AS split
     FROM bank_operation o
-    JOIN quotes q
+    JOIN rate_period q
         ON q.currency = o.currency
         AND o.date_op >= q.valid_from
         AND (q.valid_until IS NULL OR o.date_op < q.valid_until)

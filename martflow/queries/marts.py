@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martflow.jobs import bank_ingest, build, export, incremental, manifest
-from martflow.periods import MART_PERIOD
+from martflow.periods import MART_PERIOD, is_any_of
 from martflow.plans import marts
 from martflow.plans.ledger import Ledger
 from martflow.plans.rules import OWN_ACCOUNT_RULES
@@ -111,6 +111,24 @@ def payments_own_account_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.payments_mart(_period_ledger(spark, data_dir), params, OWN_ACCOUNT_RULES)
 
 
+LATEST_RATE_PAYMENTS_SQL = _payments_sql(
+    f"""
+fx_rate AS (
+    SELECT currency, rate, DATE '0001-01-01' AS rate_date
+    FROM main.fx_rate quoted
+    WHERE rate IS NOT NULL
+    QUALIFY quoted.rate_date = max(quoted.rate_date) OVER (PARTITION BY currency)
+),
+{_PERIOD_LEDGER}"""
+)
+
+
+def payments_latest_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments mart at each currency's newest rate, so that days compare without rate moves."""
+    ledger = replace(_period_ledger(spark, data_dir), latest_rate=True)
+    return marts.payments_mart(ledger, PARAMS.read(spark, data_dir))
+
+
 def build_marts_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all three marts through the SQL statements, and return the payments mart."""
     report = build.build_marts_sql(spark, data_dir, new_path(spark, "marts"))
@@ -204,9 +222,9 @@ def marts_refresh_late_postings(spark: SparkSession, data_dir: str) -> DataFrame
     earlier = Ledger.read(spark, data_dir).where(~build.loaded_since(LAST_MART_BUILD))
     build.write_marts(earlier, PARAMS.read(spark, data_dir), root)
     days = build.refresh_marts(spark, data_dir, root, LAST_MART_BUILD)
-    refreshed = F.col("cutoff_dt").isin(days).alias("refreshed")
+    refreshed = f"{is_any_of('cutoff_dt', days)} AS refreshed"
     mart = ACCOUNT_MART.read(spark, root)
-    return mart.select("account_id", "cutoff_dt", "client_id", "total_amt", refreshed)
+    return mart.selectExpr("account_id", "cutoff_dt", "client_id", "total_amt", refreshed)
 
 
 MERGED_ACCOUNT_DAYS_SQL = f"""

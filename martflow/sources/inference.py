@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.expressions import named, text_literal
 from martflow.functions.fields import looks_like, parse_field, split_fields, unquote
+from martflow.operators.sizing import spread
 from martflow.sources.delimited import csv_options
 
 _INTEGER = r"-?\d{1,18}"
@@ -62,7 +63,7 @@ def infer_schemas(
     first_header = F.min_by("line_text", "file_name").alias("line_text")
     names = cells(lines.where("line_no = 1").groupBy("dataset").agg(first_header), "column_name")
     types = (
-        cells(lines.where("line_no != 1"), "field")
+        cells(spread(lines.where("line_no != 1")), "field")
         .groupBy("dataset", "column_no")
         .agg(*named(inferred_type=inferred_type("field"), filled_count="count_if(field != '')"))
     )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from martflow.operators.sizing import TASK_BYTES, input_bytes
+from martflow.periods import is_any_of
 from martflow.sources import files
 
 
@@ -43,20 +44,19 @@ def overwrite_partitions(rows: DataFrame, path: str, *keys: str) -> None:
     _overwrite(_cluster(rows, *keys), "dynamic").partitionBy(*keys).parquet(path)
 
 
-def replace_dates(rows: DataFrame, path: str, key: str, dates: Iterable[date]) -> None:
+def replace_dates(rows: DataFrame, path: str, key: str, dates: Sequence[date]) -> None:
     """Make the partitions of the given dates hold exactly their share of ``rows``.
 
     Unlike a plain dynamic overwrite, this also empties a date for which there are no rows.
     """
     spark = rows.sparkSession
-    dates = list(dates)
-    folders = [files.join(path, f"{key}={day.isoformat()}") for day in dates]
-    before = {folder: files.find(spark, folder, "*.parquet") for folder in folders}
-    overwrite_partitions(rows.where(rows[key].isin(dates)), path, key)
-    for folder, names in before.items():
-        # File names are unique to a write, so an old name shows that the folder got no rows.
-        if names and files.exists(spark, files.join(folder, names[0])):
-            write_plain(rows.drop(key).limit(0), folder)
+    their_files = f"{key}={{{','.join(map(str, dates))}}}/*.parquet"
+    before = set(files.find(spark, path, their_files))
+    overwrite_partitions(rows.where(is_any_of(key, dates)), path, key)
+    # File names are unique to a write, so an old name shows that its folder got no rows.
+    stale = before.intersection(files.find(spark, path, their_files)) if before else ()
+    for folder in {name.partition("/")[0] for name in stale}:
+        write_plain(rows.drop(key).limit(0), files.join(path, folder))
 
 
 def _overwrite(rows: DataFrame, partition_mode: str = "static") -> DataFrameWriter:

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from martflow.operators import lookup
 from tests import odd_tables, small_bank
 from tests.support import settings
 
@@ -61,7 +62,8 @@ def out(tmp_path) -> str:
 
 
 @pytest.fixture
-def no_broadcast(spark):
+def no_broadcast(spark, monkeypatch):
     """Make every join to a growing table take the path that it takes at scale."""
+    monkeypatch.setattr(lookup, "MIN_SALTED_BYTES", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield

@@ -212,8 +212,8 @@ def _trips(rng: random.Random) -> list[tuple]:
         if rng.random() < 0.2:
             miles, total = 1.0, 3.3
         ends = [rng.choice([1, 1, 1, 2, 3, None, *range(4, 15)]) for _ in range(2)]
-        extras = (total, 0.5, 0.5, 0.0, 0.0, 0.3, total, None)
-        rows.append((1, pickup, dropoff, None, miles, rng.choice([1, 1, 2]), "N", *ends, 1, *extras))
+        bill = (total, 0.5, 0.5, 0.0, 0.0, 0.3, total, None)
+        rows.append((1, pickup, dropoff, None, miles, rng.choice([1, 1, 2]), "N", *ends, 1, *bill))
     return rows + rows[:10]
 
 
@@ -239,6 +239,7 @@ def _zone_lines(rng: random.Random, zones: Sequence[tuple]) -> list[str]:
 def _bank_lines(rng: random.Random) -> list[tuple]:
     broken = [
         "",
+        "  ",
         "101;102",
         "101;102;2020-11-02;5;RUB;a;surplus",
         "#ССЫЛКА;102;2020-11-02;5;RUB;",
@@ -251,7 +252,8 @@ def _bank_lines(rng: random.Random) -> list[tuple]:
         '"101";"102";"2020-11-02";"5,5";"RUB";"в кавычках; ""всё"""',
     ]
     postings = _lines(rng, [row[:6] for row in _postings(rng)], ";") + broken
-    rows = _file("op.csv", "operation", "AccountDB;AccountCR;DateOp;Amount;Currency;Comment", postings)
+    header = "AccountDB;AccountCR;DateOp;Amount;Currency;Comment"
+    rows = _file("op.csv", "operation", header, postings)
     # The later name wins, although its folder would sort first if the names were taken as paths.
     for name in ("a.csv.1", "a.csv"):
         clients = _lines(rng, _clients(rng, [*range(1, 9), 20, 3, None]), ";")
@@ -264,7 +266,8 @@ def _bank_lines(rng: random.Random) -> list[tuple]:
 
 def _trip_lines(rng: random.Random) -> list[tuple]:
     lines = _lines(rng, _trips(rng), ",")
-    broken = ["", "1,2021-03-05 10:00:00,unknown,two,3.1 mi,1,N,1,Z17", f"{lines[0]},9", "1,2021-3-5"]
+    unreadable = "1,2021-03-05 10:00:00,unknown,two,3.1 mi,1,N,1,Z17"
+    broken = ["", unreadable, f"{lines[0]},9", "1,2021-3-5"]
     header = ",".join(tables.TRIPS.columns)
     parts = [lines[:150], lines[150:300], lines[300:] + broken]
     return [row for n, part in enumerate(parts) for row in _file(f"t{n}.csv", "trip", header, part)]

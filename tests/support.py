@@ -42,7 +42,7 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
 
 def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str):
     """Assert that DuckDB gives the same columns, types and rows over the tables in a folder."""
-    result = connect(data_dir).sql(statement)
+    result = _connect(data_dir).sql(statement)
     types = (str(kind).lower() for kind in result.types)
     assert frame.dtypes == [
         (name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(result.columns, types)
@@ -50,8 +50,12 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str):
     assert_same_rows(frame, result.fetchall())
 
 
-def connect(data_dir: str):
-    """A DuckDB connection with a view for each table in a folder."""
+def fetch(data_dir: str, statement: str) -> list[tuple]:
+    """The rows that DuckDB gives for a statement over the tables in a folder."""
+    return _connect(data_dir).sql(statement).fetchall()
+
+
+def _connect(data_dir: str):
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
         source = path / "*.parquet" if path.is_dir() else path

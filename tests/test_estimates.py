@@ -11,7 +11,7 @@ import pytest
 from martflow.plans import estimates
 from martflow.queries import ledger, trips
 from martflow.queries import sql_parts as sql
-from tests.support import connect
+from tests.support import fetch
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -22,7 +22,7 @@ def data_dir(request) -> str:
 @pytest.fixture
 def prices(data_dir) -> dict[int | None, list[float]]:
     statement = f"WITH {sql.prices()} SELECT do_location_id, list(amount_per_km) FROM placed"
-    return dict(connect(data_dir).sql(f"{statement} GROUP BY ALL").fetchall())
+    return dict(fetch(data_dir, f"{statement} GROUP BY ALL"))
 
 
 def assert_near_rank(estimate: float, values: list[float], fraction: float) -> None:
@@ -73,7 +73,7 @@ def test_posting_sizes(spark, data_dir):
     statement = f"""
         WITH {sql.ledger("amount IS NOT NULL")}
         SELECT date_op, currency, list(roubles) FROM priced GROUP BY ALL"""
-    sizes = {row[:2]: list(map(float, row[2])) for row in connect(data_dir).sql(statement).fetchall()}
+    sizes = {row[:2]: list(map(float, row[2])) for row in fetch(data_dir, statement)}
     rows = ledger.posting_size_quantiles_approx(spark, data_dir).collect()
     assert {row[:2]: row.posting_count for row in rows} == {k: len(v) for k, v in sizes.items()}
     for row in rows:
@@ -116,7 +116,7 @@ def assert_heavy_accounts(result, postings: list[tuple]) -> None:
 
 
 def test_account_sketches(spark, data_dir):
-    postings = connect(data_dir).sql("FROM bank_operation").fetchall()
+    postings = fetch(data_dir, "FROM bank_operation")
     assert_active_accounts(ledger.active_accounts_approx(spark, data_dir), postings)
     assert_heavy_accounts(ledger.heavy_accounts_approx(spark, data_dir), postings)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martflow.operators import matching
 from martflow.plans.mask_reports import pattern_coverage
 from martflow.sources.tables import PARAMS, POSTINGS
-from tests.support import frame_of, physical_plan
+from tests.support import assert_same_rows, frame_of, physical_plan
 
 # Made-up text, from characters of one to four bytes and those that patterns treat specially.
 CHARACTERS = "аааббя a\n\\.$(€🐝%_"
@@ -40,8 +40,8 @@ def random_case(seed: int) -> tuple[list[str | None], list[tuple[str, str]]]:
     sizes = {"single": 1, "few": 6, "several": 20, "many": 80}
     long_texts = [text for text in texts if len(text) > 4]
     masks = [(name, mask_from(t)) for name, n in sizes.items() for t in rng.sample(long_texts, n)]
-    edge_cases = [(f"only {mask}", mask) for mask in ["", "%", "%%", "_", "%_", "_%_", "%\\", "а%а"]]
-    return [*texts, *texts[:20], None], masks + edge_cases
+    edge_cases = ["", "%", "%%", "_", "%_", "_%_", "%\\", "а%а"]
+    return [*texts, *texts[:20], None], masks + [(f"only {mask}", mask) for mask in edge_cases]
 
 
 def matched_lists(spark, texts, masks, as_fragments=False):
@@ -65,6 +65,15 @@ def test_random_lists_match_like_regular_expressions(spark, monkeypatch, seed, a
         assert sorted(lists) == sorted(expected), text
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_each_text_is_joined_to_exactly_its_masks(spark, seed):
+    texts, masks = random_case(seed)
+    rows = frame_of(spark, [(text,) for text in texts], "text string")
+    pairs = matching.join_masks(rows, "text", frame_of(spark, masks, PARAMS.schema))
+    expected = [(text, *mask) for text in texts for mask in masks if matches(text, mask[1], False)]
+    assert_same_rows(pairs, expected)
+
+
 def test_the_largest_compiled_list_needs_no_join(spark):
     words = ["".join(letters) for letters in product("абвгдежзи", repeat=4)]
     masks = [("big", f"%слово {word}%") for word in words[: matching.COMPILED_MASKS]]
@@ -74,9 +83,10 @@ def test_the_largest_compiled_list_needs_no_join(spark):
 
 
 def test_the_end_of_a_long_text_is_searched(spark):
-    texts = ["транспорт " * 20_000 + ending for ending in ("средство",)] + ["я" * 200_000 + "сыр"]
+    texts = ["транспорт " * 20_000 + "средство", "я" * 200_000 + "сыр"]
     masks = [("cars", "%трансп%средс%"), ("food", "%сыр")]
-    assert [row.lists for row in matched_lists(spark, texts, masks).collect()] == [["cars"], ["food"]]
+    found = matched_lists(spark, texts, masks).collect()
+    assert [row.lists for row in found] == [["cars"], ["food"]]
 
 
 def test_published_patterns_accept_what_the_report_counts(spark, odd_dir):

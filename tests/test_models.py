@@ -17,7 +17,7 @@ from martflow.queries import sql_parts as sql
 from martflow.sources.tables import PARAMS
 from tests import small_bank
 from tests.small_bank import posting
-from tests.support import assert_same_rows, connect, frame_of
+from tests.support import assert_same_rows, fetch, frame_of
 
 USABLE_TRIPS = """
 SELECT *, date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 6e7 AS minutes
@@ -30,10 +30,6 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def fetch(data_dir: str, statement: str) -> list[tuple]:
-    return connect(data_dir).sql(statement).fetchall()
-
-
 def test_tariffs_are_the_least_squares_solution(spark, data_dir):
     statement = f"""
         SELECT {sql.PICKUP_MONTH}, list([1, trip_distance * 1.6093, minutes, fare_amount])
@@ -85,7 +81,8 @@ def test_durations_beat_the_median(spark, medium_dir):
 
 def test_new_comments_are_classified_without_the_masks(spark, medium_dir):
     result = models.comment_category_model(spark, medium_dir)
-    label = f"""if({sql.matches("'list1'")}, 'vehicle', if({sql.matches("'list2'")}, 'food', 'other'))"""
+    vehicle, food = sql.matches("'list1'"), sql.matches("'list2'")
+    label = f"if({vehicle}, 'vehicle', if({food}, 'food', 'other'))"
     texts = "SELECT op_comment FROM bank_operation GROUP BY ALL HAVING min(date_op) > '2020-11-05'"
     labelled = f"SELECT op_comment, {label} FROM ({texts}) WHERE op_comment IS NOT NULL"
     assert_same_rows(result.drop("predicted_label"), fetch(medium_dir, labelled))
@@ -95,7 +92,8 @@ def test_new_comments_are_classified_without_the_masks(spark, medium_dir):
 
 @pytest.mark.parametrize("labels", [["food"], ["food", "vehicle"]])
 def test_comments_get_only_labels_that_were_taught(spark, labels):
-    examples = frame_of(spark, zip(["сыр", "фургон"], labels), "op_comment string, mask_label string")
+    taught = zip(["сыр", "фургон"], labels)
+    examples = frame_of(spark, taught, "op_comment string, mask_label string")
     unseen = frame_of(spark, [("за сыр",), ("",), ("🐝\n" * 5_000,)], "op_comment string")
     predicted = dict(comments.classify_comments(examples, unseen).collect())
     assert len(predicted) == 3 and set(predicted.values()) <= set(labels)
@@ -174,6 +172,7 @@ def test_planted_anomalies_score_highest(spark, tmp_path):
 
 def test_every_counting_debit_gets_a_finite_score(spark, odd_dir, no_broadcast):
     scored = models.posting_anomaly_scores(spark, odd_dir).collect()
-    debits = f"WITH {sql.ledger(sql.DATED)} SELECT {sql.POSTING_FIELDS} FROM legs WHERE side = 'debit'"
+    debits = f"""
+        WITH {sql.ledger(sql.DATED)} SELECT {sql.POSTING_FIELDS} FROM legs WHERE side = 'debit'"""
     assert_same_rows([row[:6] for row in scored], fetch(odd_dir, debits))
     assert all(0 <= row.score < math.inf for row in scored)

@@ -95,7 +95,7 @@ def test_the_trail_visits_every_reachable_account_and_date(postings):
         arrivals[account][when] = count
     del arrivals[source]
 
-    expected = [(account, source, min(ways), min(ways.values())) for account, ways in arrivals.items()]
+    expected = [(end, source, min(ways), min(ways.values())) for end, ways in arrivals.items()]
     assert_same_rows(network.trail(postings), expected)
 
 

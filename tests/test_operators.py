@@ -29,7 +29,8 @@ def nothing_is_small(monkeypatch, no_broadcast):
 
 def skewed_facts(spark, hot_key: str):
     """A third of the rows are exact copies of one another."""
-    return spark.range(0, 30_000, 1, 32).selectExpr(f"int(if(id % 3 = 0, {hot_key}, id % 5000)) key")
+    key = f"int(if(id % 3 = 0, {hot_key}, id % 5000)) AS key"
+    return spark.range(0, 30_000, 1, 32).selectExpr(key)
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -58,7 +59,8 @@ def test_a_dimension_is_broadcast_only_within_the_threshold(spark):
 
 
 def test_the_asof_join_needs_no_broadcast(spark, nothing_is_small):
-    series = frame_of(spark, [("a", 10, "old"), ("a", 20, "new")], "name string, since int, v string")
+    entries = [("a", 10, "old"), ("a", 20, "new")]
+    series = frame_of(spark, entries, "name string, since int, entry string")
     expected = [
         ("a", 9, None),
         ("a", 10, "old"),

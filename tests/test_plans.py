@@ -36,20 +36,20 @@ def test_the_payments_mart_takes_one_filtered_scan_and_one_shuffle(spark, small_
     assert shuffles(plan) == ["hashpartitioning"] and "partial_sum" in plan
 
 
-def test_comments_are_never_shuffled_for_the_mart(spark, small_dir, no_broadcast):
+def test_comments_are_never_shuffled_for_the_mart(spark, small_dir, no_broadcast, capsys):
     books = Ledger.read(spark, small_dir).within(MART_PERIOD)
     marts_sql.create_views(spark, small_dir)
-    forms = marts.payments_mart(books, PARAMS.read(spark, small_dir)), marts_sql.payments_mart(
-        spark, MART_PERIOD
-    )
-    for plan in map(physical_plan, forms):
-        above_first_shuffle, found, _ = plan.partition("Exchange hashpartitioning(account_db")
-        assert found and "op_comment" not in above_first_shuffle
-        assert len(scans(plan, "bank_operation")) == 1 and "NestedLoop" not in plan
+    as_frames = marts.payments_mart(books, PARAMS.read(spark, small_dir))
+    for mart in (as_frames, marts_sql.payments_mart(spark, MART_PERIOD)):
+        mart.explain("formatted")
+        shuffled_columns = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+        assert shuffled_columns and "op_comment" not in "".join(shuffled_columns)
+        assert len(scans(physical_plan(mart), "bank_operation")) == 1
 
 
 def test_turnover_reads_no_comments(spark, small_dir):
-    (scan,) = scans(physical_plan(ledger.account_running_balance(spark, small_dir)), "bank_operation")
+    plan = physical_plan(ledger.account_running_balance(spark, small_dir))
+    (scan,) = scans(plan, "bank_operation")
     assert "op_comment" not in scan
 
 

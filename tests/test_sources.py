@@ -30,7 +30,7 @@ SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openC
 FIELDS = {
     "bigint": {"-7": -7, "007": 7, " 7": None, "7.0": None, "7\n": None, "9" * 19: None},
     "decimal(18,2)": {"12,5": Decimal("12.5"), "-0.005": Decimal("-0.01"), "1e3": None, "1,": None},
-    "double": {"1.5": 1.5, "1e3": 1000.0, "1d": None, "NaN": None, "$1": None},
+    "double": {"1.5": 1.5, "1e3": 1000.0, "1d": None, "NaN": None, "$1": None, "\t1": None},
     "date": {"2020-02-29": date(2020, 2, 29), "2021-02-29": None, "2020": None, "2020-1-1": None},
     "timestamp_ntz": {"2021-03-14 02:30:00": datetime(2021, 3, 14, 2, 30), "2021-03-14": None},
     "string": {" a ": " a ", "": None},
@@ -52,7 +52,7 @@ def test_any_text_survives_as_a_sql_literal(spark):
 def test_files_and_line_tables_are_read_alike(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(archive, "LINES_PER_PIECE", 100)
     lines = BANK_LINES.read(spark, odd_dir)
-    from_files = POSTING_CSV.read(spark, POSTING_CSV.folder(archive.unpack_lines(lines, POSTING_CSV)))
+    from_files = POSTING_CSV.read(spark, archive.unpack_lines(lines, POSTING_CSV))
     assert len(from_files.inputFiles()) > 5
     assert_same_rows(from_files, POSTING_CSV.parse_lines(lines).drop(POSITION))
 
@@ -72,8 +72,9 @@ def test_lines_keep_their_numbers_and_order_across_splits(spark, tmp_path):
     ]
     with settings(spark, SMALL_SPLITS):
         assert_same_rows(read_line_table(spark, str(root), ["account"]), expected)
-        last = last_per_key(ACCOUNT_CSV.read_with_position(spark, str(root)), "account_id", POSITION)
-        assert {row.account_num for row in last.collect()} == {f"2.csv {n}" for n in (197, 198, 199)}
+        records = ACCOUNT_CSV.read_with_position(spark, str(root))
+        last = last_per_key(records, "account_id", POSITION).collect()
+        assert {row.account_num for row in last} == {f"2.csv {n}" for n in (197, 198, 199)}
 
 
 def test_types_are_inferred_from_most_values(spark, tmp_path, out):
