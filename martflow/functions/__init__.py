@@ -1,5 +1,6 @@
 """Column expressions. All of them run in the JVM; none calls back into Python.
 
-Helpers that one plan uses many times take and return SQL text. Spark parses that in one call, where
-every ``Column`` operator is a dozen calls from Python to the JVM.
+They take and return SQL text, for use in ``selectExpr``, ``where`` or ``expressions.named``. Spark
+parses such text in one call, where every ``Column`` operator is a dozen calls from Python to the
+JVM, and a mart's plan is built again for every day of a backfill and every batch of a stream.
 """

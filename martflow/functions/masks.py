@@ -1,4 +1,4 @@
-"""Matching text against masks and fragments.
+"""SQL for matching text against masks and fragments.
 
 A *mask* describes a whole text: ``%`` stands for any run of characters, ``_`` for exactly one, and
 everything else, the backslash included, for itself. A *fragment* is literal text that may occur
@@ -14,13 +14,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
 from itertools import groupby
-from operator import itemgetter, or_
+from operator import itemgetter
 from os.path import commonprefix
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from martflow.functions.expressions import text_literal
 
 # Lower-case Latin letters, and the Cyrillic letters that look the same.
 LATIN_LOOKALIKES = "aceopxy"
@@ -38,28 +36,33 @@ _TESTED_ALONE = 8
 _Steps = tuple[str, ...]
 
 
-def matches_any_mask(text: Column, masks: Iterable[str]) -> Column:
+def matches_any_mask(text: str, masks: Iterable[str]) -> str:
     """Whether the whole text matches at least one mask; false for null text or no masks."""
 
-    def matches(mask: str) -> Column:
-        longest_literal = max(re.split("[%_]", mask), key=len)
-        return text.contains(longest_literal) & text.like(mask.replace("\\", "\\\\"))
+    def matches(mask: str) -> str:
+        longest_literal = text_literal(max(re.split("[%_]", mask), key=len))
+        pattern = like_pattern(text_literal(mask))
+        return f"contains({text}, {longest_literal}) AND {text} LIKE {pattern}"
 
     return _search(text, {mask: _mask_steps(mask) for mask in masks}, matches)
 
 
-def contains_any_fragment(text: Column, fragments: Iterable[str]) -> Column:
+def contains_any_fragment(text: str, fragments: Iterable[str]) -> str:
     """Whether the text holds at least one fragment; false for null text or no fragments."""
-    return _search(text, {part: _literal_steps(part) for part in fragments}, text.contains)
+
+    def contains(fragment: str) -> str:
+        return f"contains({text}, {text_literal(fragment)})"
+
+    return _search(text, {fragment: _literal_steps(fragment) for fragment in fragments}, contains)
 
 
 def like_pattern(mask: str) -> str:
-    """SQL for a mask as a ``LIKE`` pattern, in which a lone backslash would be an escape."""
+    """A mask as a ``LIKE`` pattern, in which a lone backslash would be an escape."""
     return rf"replace({mask}, '\\', '\\\\')"
 
 
 def character_runs(text: str, length: int, only: Iterable[str] | None = None) -> str:
-    """SQL for the array of a text's substrings of one length, or of ``only`` certain ones."""
+    """The array of a text's substrings of one length, or of ``only`` certain ones."""
     if length == 0:
         return "array('')"
     run = f".{{{length}}}"
@@ -68,22 +71,21 @@ def character_runs(text: str, length: int, only: Iterable[str] | None = None) ->
     return f"regexp_extract_all({text}, r'(?s)(?=({run})).', 1)"
 
 
-def mask_fragment(mask: Column) -> Column:
+def mask_fragment(mask: str) -> str:
     """The text that is left of a mask without its ``%`` signs."""
-    return F.replace(mask, F.lit("%"), F.lit(""))
+    return f"replace({mask}, '%', '')"
 
 
-def regex_literal(text: Column) -> Column:
+def regex_literal(text: str) -> str:
     """The text with a backslash before every character that is special in a regular expression."""
-    return F.regexp_replace(text, r"[\\.^$|?*+()\[\]{}]", r"\\$0")
+    return rf"regexp_replace({text}, r'[\\.^$|?*+()\[\]{{}}]', r'\\$0')"
 
 
-def fold_spelling(text: Column) -> Column:
+def fold_spelling(text: str) -> str:
     """The text in lower case, with look-alike Latin letters turned into Cyrillic ones."""
-    lower = F.lower(text)
     # ``translate`` is slow, and few texts need it.
-    mixed = F.translate(lower, LATIN_LOOKALIKES, CYRILLIC_LOOKALIKES)
-    return F.when(text.rlike(f"(?i)[{LATIN_LOOKALIKES}]"), mixed).otherwise(lower)
+    translated = f"translate(lower({text}), '{LATIN_LOOKALIKES}', '{CYRILLIC_LOOKALIKES}')"
+    return f"if({text} RLIKE '(?i)[{LATIN_LOOKALIKES}]', {translated}, lower({text}))"
 
 
 def _literal_steps(text: str) -> _Steps:
@@ -132,17 +134,15 @@ def _lookahead(choices: list[_Steps]) -> str:
     return f"(?=[{']['.join(classes)}])"
 
 
-def _search(
-    text: Column, entries: Mapping[str, _Steps], test_alone: Callable[[str], Column]
-) -> Column:
-    screened = sorted({steps for steps in entries.values() if _opens_with_literal(steps)})
+def _search(text: str, entries: Mapping[str, _Steps], test_alone: Callable[[str], str]) -> str:
+    screened = [steps for steps in entries.values() if _opens_with_literal(steps)]
     others = sorted(entry for entry, steps in entries.items() if not _opens_with_literal(steps))
-    octets = F.decode(text.cast("binary"), "ISO-8859-1")
+    octets = f"decode(binary({text}), 'ISO-8859-1')"
     tests = []
     if screened:
-        tests.append(octets.rlike(f"(?s){_lookahead(screened)}{_alternation(screened)}"))
+        tests.append(f"{octets} RLIKE r'(?s){_lookahead(screened)}{_alternation(screened)}'")
     if len(others) <= _TESTED_ALONE:
         tests.extend(map(test_alone, others))
     else:
-        tests.append(octets.rlike(f"(?s){_alternation([entries[entry] for entry in others])}"))
-    return reduce(or_, tests).eqNullSafe(True) if tests else F.lit(False)
+        tests.append(f"{octets} RLIKE r'(?s){_alternation([entries[one] for one in others])}'")
+    return f"coalesce({' OR '.join(tests)}, false)" if tests else "false"

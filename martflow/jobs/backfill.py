@@ -16,7 +16,7 @@ from martflow.jobs.build import rebuild_days
 from martflow.periods import Period
 from martflow.plans.ledger import Ledger
 from martflow.plans.rules import COUNTERPARTY_RULES, MartRules
-from martflow.sources import files
+from martflow.runtime import files
 from martflow.sources.tables import PARAMS
 
 log = logging.getLogger(__name__)

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.jobs.build import BuildReport, build_marts
-from martflow.jobs.parallel import run_together
 from martflow.operators.ranking import last_per_key
 from martflow.periods import MART_PERIOD, Period
 from martflow.plans.audits import check_posting_lines
-from martflow.sources import files, parquet
+from martflow.runtime import files
+from martflow.runtime.parallel import run_together
+from martflow.runtime.workspace import ScratchTable
+from martflow.sources import parquet
 from martflow.sources.delimited import (
     ACCOUNT_CSV,
     CLIENT_CSV,
@@ -35,7 +37,6 @@ from martflow.sources.tables import (
     RATES,
     Table,
 )
-from martflow.sources.workspace import ScratchTable
 
 # Each dataset with the table that it fills and that table's key, if it has one.
 BANK_DATASETS = (

@@ -18,7 +18,8 @@ from martflow.functions.expressions import named
 from martflow.functions.money import MONEY, cents
 from martflow.plans import marts
 from martflow.plans.ledger import Ledger
-from martflow.sources import files, parquet
+from martflow.runtime import files
+from martflow.sources import parquet
 from martflow.sources.tables import Table
 
 DELIVERY = "delivery"

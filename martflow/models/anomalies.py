@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.expressions import named
 from martflow.functions.masks import QUOTED_NAME, fold_spelling
 from martflow.operators.lookup import HotKeys, lookup
-from martflow.operators.sizing import spread
 from martflow.plans.ledger import Ledger
 from martflow.plans.rules import INDIVIDUAL_TYPES
+from martflow.runtime.sizing import spread
+from martflow.runtime.workspace import materialize, settle
 from martflow.sources.tables import POSTING_COLUMNS
-from martflow.sources.workspace import materialize, settle
 
 # An account's profile starts from that of its peers, which weighs as much as this many postings.
 _PRIOR_POSTINGS = 3
@@ -20,6 +20,8 @@ _PRIOR_POSTINGS = 3
 _MIN_VARIANCE = 0.01
 _DEGREES_OF_FREEDOM = 8
 
+_PURPOSE = rf"regexp_replace({fold_spelling('op_comment')}, r'{QUOTED_NAME}|\PL', '')"
+
 # Each step may use the earlier ones. A posting is taken out of the sums that it is judged by.
 _SURPRISES = {
     "weight": f"postings - 1 + {_PRIOR_POSTINGS}",
@@ -71,7 +73,7 @@ def anomaly_scores(ledger: Ledger) -> DataFrame:
         "amount_rub",
         "peer_group",
         F.expr("log1p(abs(double(coalesce(amount, 0)) * double(rate))) AS size"),
-        F.xxhash64(_purpose()).alias("purpose"),
+        F.expr(f"xxhash64({_PURPOSE}) AS purpose"),
     )
     scored = _with_profiles(materialize(described, "postings")).select("*", *named(**_SURPRISES))
     return scored.select(*POSTING_COLUMNS, "client_id", "amount_rub", *_SHOWN)
@@ -92,7 +94,3 @@ def _with_profiles(postings: DataFrame) -> DataFrame:
         profile = postings.groupBy(*keys).agg(*measures)
         known = lookup(known, profile, keys, null_is_key=True, hot_keys=HotKeys(postings, keys))
     return known
-
-
-def _purpose() -> Column:
-    return F.regexp_replace(fold_spelling(F.col("op_comment")), rf"{QUOTED_NAME}|\PL", "")

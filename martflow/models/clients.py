@@ -13,7 +13,7 @@ from martflow.operators.lookup import join_unskewed
 from martflow.plans.conversion import convert_asof
 from martflow.plans.ledger import Ledger, sides
 from martflow.plans.rules import BUSINESS_TYPES, INDIVIDUAL_TYPES
-from martflow.sources.workspace import materialize
+from martflow.runtime.workspace import materialize
 
 ACTIVITY_COLUMNS = ("log_debit_count", "log_credit_count", "log_debit_amt", "log_credit_amt")
 

@@ -13,14 +13,14 @@ from martflow.functions.expressions import named, text_literal
 from martflow.functions.masks import QUOTED_NAME, character_runs
 from martflow.operators.lookup import HotKeys, lookup
 from martflow.operators.matching import distinct_masks, with_matched_lists
-from martflow.operators.sizing import spread
 from martflow.plans.mask_reports import MART_LISTS, with_missed_lists
 from martflow.plans.rules import FOOD_LIST, VEHICLE_LIST
-from martflow.sources.workspace import materialize, settle
+from martflow.runtime.sizing import spread
+from martflow.runtime.workspace import materialize, settle
 
 CATEGORIES = ("other", "vehicle", "food")
 
-_HASHED_FEATURES = 1 << 15
+_HASHED_FEATURES = 1 << 13
 # Names in quotes say nothing about the goods, and short words would catch too much.
 _WORDS = rf"regexp_extract_all(regexp_replace(op_comment, '{QUOTED_NAME}', ' '), r'\pL{{4,}}', 0)"
 

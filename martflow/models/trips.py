@@ -12,7 +12,7 @@ from martflow.functions.numbers import finite
 from martflow.functions.trips import TRIP_KM, TRIP_MINUTES
 from martflow.periods import Period
 from martflow.plans.trip_reports import in_months
-from martflow.sources.workspace import materialize
+from martflow.runtime.workspace import materialize
 
 MAX_MILES = 100
 MAX_MINUTES = 180

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from martflow.functions.expressions import named
 from martflow.operators.lookup import SALT, HotKeys, lookup, lookup_roles
-from martflow.operators.sizing import fits_broadcast
-from martflow.sources.workspace import ScratchTable, StepTable, materialize
+from martflow.runtime.sizing import fits_broadcast
+from martflow.runtime.workspace import ScratchTable, StepTable, materialize
 
 _ENDS = {"tail": "src", "head": "dst"}
 

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.operators.sizing import MIB, TINY_BYTES, fits_broadcast, input_bytes
+from martflow.runtime.sizing import MIB, TINY_BYTES, fits_broadcast, input_bytes
 
 SALT = "_salt"
 

@@ -7,6 +7,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.functions.expressions import text_literal
 from martflow.functions.masks import (
     character_runs,
     contains_any_fragment,
@@ -15,24 +16,27 @@ from martflow.functions.masks import (
     matches_any_mask,
 )
 from martflow.operators.lookup import lookup
-from martflow.operators.sizing import gather_if_tiny
+from martflow.runtime.sizing import gather_if_tiny
 
 # The most masks that are collected and compiled into the plan. More are matched by a join.
 COMPILED_MASKS = 5_000
 
 _ANCHOR_LENGTH = 3
+_NO_LIST = "CAST(array() AS array<string>)"
 
 
 def distinct_masks(params: DataFrame, *lists: str) -> DataFrame:
     """The different non-null masks of the named lists, or of all lists."""
     masks = gather_if_tiny(params).select("param_name", "param_value").dropna()
-    return (masks.where(F.col("param_name").isin(*lists)) if lists else masks).distinct()
+    if lists:
+        masks = masks.where(f"param_name IN ({', '.join(map(text_literal, lists))})")
+    return masks.distinct()
 
 
 def distinct_fragments(params: DataFrame, *lists: str) -> DataFrame:
     """The different non-empty fragments that the masks of the named lists, or of all, leave."""
-    fragments = params.withColumn("param_value", mask_fragment(F.col("param_value")))
-    return distinct_masks(fragments.where(F.col("param_value") != ""), *lists)
+    fragments = params.selectExpr("param_name", f"{mask_fragment('param_value')} AS param_value")
+    return distinct_masks(fragments.where("param_value != ''"), *lists)
 
 
 def with_matched_lists(
@@ -47,24 +51,23 @@ def with_matched_lists(
         masks: The result of ``distinct_masks``, or of ``distinct_fragments``.
         as_fragments: Whether it is the latter.
     """
-    no_list = F.expr("CAST(array() AS array<string>)")
     entries = masks.limit(COMPILED_MASKS + 1).collect()
     if len(entries) > COMPILED_MASKS:
         if rows.isStreaming:
             raise ValueError(f"match more than {COMPILED_MASKS} masks batch by batch")
         pairs = join_masks(rows.select(text).distinct(), text, masks, as_fragments)
         matched = pairs.groupBy(text).agg(F.collect_set("param_name").alias(name))
-        return lookup(rows, matched, text).withColumn(name, F.coalesce(name, no_list))
+        return lookup(rows, matched, text).withColumn(name, F.coalesce(name, F.expr(_NO_LIST)))
 
     lists = defaultdict(list)
     for list_name, mask in entries:
         lists[list_name].append(mask)
     matches = contains_any_fragment if as_fragments else matches_any_mask
     hits = (
-        F.when(matches(F.col(text), values), F.array(F.lit(list_name))).otherwise(no_list)
+        f"if({matches(text, values)}, array({text_literal(list_name)}), {_NO_LIST})"
         for list_name, values in sorted(lists.items())
     )
-    return rows.withColumn(name, F.concat(no_list, *hits))
+    return rows.withColumn(name, F.expr(" || ".join(hits) or _NO_LIST))
 
 
 def join_masks(

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from martflow.functions.expressions import named
 from martflow.functions.numbers import finite
 from martflow.operators.lookup import lookup
-from martflow.operators.sizing import gather_if_tiny
-from martflow.sources.workspace import settle
+from martflow.runtime.sizing import gather_if_tiny
+from martflow.runtime.workspace import settle
 
 OUTER_DECILES = {"low_bound": Fraction(1, 10), "high_bound": Fraction(9, 10)}
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martflow.operators.lookup import lookup
-from martflow.sources.workspace import checkpoint
+from martflow.runtime.workspace import checkpoint
 
 # ``monotonically_increasing_id`` counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION = (1 << 33) - 1

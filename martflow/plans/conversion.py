@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martflow.functions.expressions import named
 from martflow.operators.asof import join_asof
 from martflow.operators.lookup import lookup
-from martflow.operators.sizing import gather_if_tiny
+from martflow.runtime.sizing import gather_if_tiny
 
 
 def complete_quotes(rates: DataFrame) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from martflow.operators.lookup import lookup, lookup_roles
 from martflow.periods import Period
 from martflow.plans.conversion import priced_postings
+from martflow.runtime.workspace import materialize, settle
 from martflow.sources.tables import ACCOUNTS, CLIENTS, POSTINGS, RATES
-from martflow.sources.workspace import materialize, settle
 
 SIDE_NAME = "if(is_debit, 'debit', 'credit') AS side"
 

@@ -17,9 +17,9 @@ from martflow.functions.expressions import named, text_literal
 from martflow.functions.money import cents, sum_where
 from martflow.operators.lookup import join_unskewed
 from martflow.operators.matching import distinct_fragments, distinct_masks, with_matched_lists
-from martflow.operators.sizing import spread
 from martflow.plans.ledger import Ledger, legs, sides
 from martflow.plans.rules import COUNTERPARTY_RULES, MartRules
+from martflow.runtime.sizing import spread
 from martflow.sources.tables import ACCOUNT_MART, CLIENT_MART, PAYMENTS_MART
 
 ACCOUNT_DAY = ("account_id", "client_id", "cutoff_dt")

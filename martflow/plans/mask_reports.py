@@ -16,9 +16,9 @@ from martflow.operators.matching import (
     join_masks,
     with_matched_lists,
 )
-from martflow.operators.sizing import gather_if_tiny, spread
 from martflow.plans.conversion import priced_postings
 from martflow.plans.rules import FOOD_LIST, VEHICLE_LIST
+from martflow.runtime.sizing import gather_if_tiny, spread
 
 MART_LISTS = (VEHICLE_LIST, FOOD_LIST)
 
@@ -38,12 +38,9 @@ def select_by_masks(
 
 def list_patterns(params: DataFrame) -> DataFrame:
     """Each list's fragments as one regular expression ``pattern``; null if it has none."""
-    fragments = F.transform(F.array_sort(F.collect_list("param_value")), regex_literal)
-    patterns = (
-        distinct_fragments(params)
-        .groupBy("param_name")
-        .agg(F.array_join(fragments, "|").alias("pattern"))
-    )
+    choices = f"transform(sort_array(collect_list(param_value)), one -> {regex_literal('one')})"
+    pattern = named(pattern=f"array_join({choices}, '|')")
+    patterns = distinct_fragments(params).groupBy("param_name").agg(*pattern)
     names = gather_if_tiny(params).select("param_name").dropna().distinct()
     return names.join(patterns, "param_name", "left")
 
@@ -114,9 +111,9 @@ def with_missed_lists(rows: DataFrame, masks: DataFrame) -> DataFrame:
 
     A near miss matches once letter case and look-alike letters are folded on both sides.
     """
-    folded_masks = masks.withColumn("param_value", fold_spelling(F.col("param_value")))
+    folded_masks = masks.withColumn("param_value", F.expr(fold_spelling("param_value")))
     matched = with_matched_lists(rows, "op_comment", masks, "lists")
-    folded = matched.withColumn("folded", fold_spelling(F.col("op_comment")))
+    folded = matched.withColumn("folded", F.expr(fold_spelling("op_comment")))
     nearly = with_matched_lists(folded, "folded", folded_masks, "missed_lists").drop("folded")
     return nearly.withColumn("missed_lists", F.array_except("missed_lists", "lists"))
 

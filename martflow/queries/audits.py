@@ -8,8 +8,8 @@ from martflow.periods import MART_PERIOD
 from martflow.plans import audits, marts
 from martflow.plans.ledger import Ledger
 from martflow.queries import sql_parts as sql
+from martflow.runtime.workspace import materialize
 from martflow.sources.tables import ACCOUNTS, CLIENTS, POSTINGS, RATES
-from martflow.sources.workspace import materialize
 
 _PERIOD_LEDGER = sql.ledger(sql.IN_MART_PERIOD)
 

@@ -15,6 +15,7 @@ from martflow.periods import MART_PERIOD
 from martflow.plans.ledger_reports import currency_day_totals
 from martflow.plans.trip_reports import month_totals
 from martflow.queries import sql_parts as sql
+from martflow.runtime.workspace import new_path
 from martflow.sources.archive import unpack_datasets, unpack_mask_files
 from martflow.sources.delimited import (
     ACCOUNT_CSV,
@@ -37,7 +38,6 @@ from martflow.sources.tables import (
     TRIP_LINES,
     TRIPS,
 )
-from martflow.sources.workspace import new_path
 
 RELOADED_MONTH = date(2021, 3, 1)
 

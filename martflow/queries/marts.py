@@ -13,6 +13,7 @@ from martflow.plans import marts
 from martflow.plans.ledger import Ledger
 from martflow.plans.rules import OWN_ACCOUNT_RULES
 from martflow.queries import sql_parts as sql
+from martflow.runtime.workspace import new_path
 from martflow.sources import archive
 from martflow.sources.delimited import ACCOUNT_CSV, CLIENT_CSV, PARAMS_CSV, POSTING_CSV, RATE_CSV
 from martflow.sources.tables import (
@@ -23,7 +24,6 @@ from martflow.sources.tables import (
     PAYMENTS_MART,
     Table,
 )
-from martflow.sources.workspace import new_path
 
 # When the marts were last built, and when the account-day totals last took a delivery.
 LAST_MART_BUILD = datetime(2020, 11, 10)

@@ -11,8 +11,8 @@ from martflow.functions.trips import picked_up_before
 from martflow.models import anomalies, clients, comments, trips
 from martflow.periods import MART_PERIOD, TRIP_MONTHS
 from martflow.plans.ledger import Ledger
+from martflow.runtime.workspace import materialize
 from martflow.sources.tables import PARAMS, POSTINGS, TRIPS
-from martflow.sources.workspace import materialize
 
 # Clients who registered from this day on are scored, and never learned from.
 NEW_CLIENTS_FROM = date(2020, 7, 1)

@@ -9,10 +9,10 @@ from martflow.operators.quantiles import OUTER_DECILES
 from martflow.plans import trip_reports
 from martflow.queries import sql_parts as sql
 from martflow.queries.loading import DELIVERED_TRIPS_SQL
+from martflow.runtime.workspace import new_path
 from martflow.sources.archive import unpack_datasets
 from martflow.sources.delimited import TRIP_CSV
 from martflow.sources.tables import TRIPS, ZONES
-from martflow.sources.workspace import new_path
 
 _TRIP_COLUMNS = (
     "tpep_pickup_datetime",

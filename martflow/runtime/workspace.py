@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.sources import files
+from martflow.runtime import files
 
 # The most rows that ``settle`` keeps in the query plan instead of a table.
 SETTLED_ROWS = 100_000

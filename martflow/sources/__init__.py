@@ -1 +1 @@
-"""Readers and writers: Parquet tables, CSV and mask files, JDBC and the shared workspace."""
+"""Readers and writers: Parquet tables, CSV and mask files, and JDBC."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.expressions import named, text_literal
 from martflow.functions.fields import looks_like, parse_field, split_fields, unquote
-from martflow.operators.sizing import spread
+from martflow.runtime.sizing import spread
 from martflow.sources.delimited import csv_options
 
 _INTEGER = r"-?\d{1,18}"

@@ -7,9 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from martflow.operators.sizing import TASK_BYTES, input_bytes
 from martflow.periods import is_any_of
-from martflow.sources import files
+from martflow.runtime import files
+from martflow.runtime.sizing import TASK_BYTES, input_bytes
 
 
 def write_plain(rows: DataFrame, path: str) -> None:
@@ -52,7 +52,10 @@ def replace_dates(rows: DataFrame, path: str, key: str, dates: Sequence[date]) -
     spark = rows.sparkSession
     their_files = f"{key}={{{','.join(map(str, dates))}}}/*.parquet"
     before = set(files.find(spark, path, their_files))
-    overwrite_partitions(rows.where(is_any_of(key, dates)), path, key)
+    wanted = rows.where(is_any_of(key, dates))
+    # The rows of a single date go to one folder anyway, so they need no shuffle.
+    clustered = _cluster(wanted, key) if len(dates) > 1 else wanted
+    _overwrite(clustered, "dynamic").partitionBy(key).parquet(path)
     # File names are unique to a write, so an old name shows that its folder got no rows.
     stale = before.intersection(files.find(spark, path, their_files)) if before else ()
     for folder in {name.partition("/")[0] for name in stale}:

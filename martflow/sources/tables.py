@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.functions.money import MONEY
-from martflow.sources import files, parquet
+from martflow.runtime import files
+from martflow.sources import parquet
 
 
 @dataclass(frozen=True)

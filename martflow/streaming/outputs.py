@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martflow.jobs.incremental import IncrementalTable
-from martflow.sources import files
+from martflow.runtime import files
 from martflow.sources.tables import Table
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"

@@ -15,8 +15,8 @@ from martflow.plans import marts
 from martflow.plans.conversion import convert_asof
 from martflow.plans.ledger import Ledger
 from martflow.plans.rules import COUNTERPARTY_RULES, FOOD_LIST, VEHICLE_LIST, MartRules
+from martflow.runtime.workspace import settle
 from martflow.sources.tables import PAYMENTS_MART, POSTING_COLUMNS, Table
-from martflow.sources.workspace import settle
 from martflow.streaming.outputs import append_to, merge_into
 
 CLIENT_TURNOVER = Table(

@@ -9,11 +9,11 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from martflow.operators import quantiles, ranking, sizing
+from martflow.operators import quantiles, ranking
 from martflow.operators.asof import join_asof
 from martflow.operators.lookup import lookup
 from martflow.plans import trip_reports
-from martflow.sources import workspace
+from martflow.runtime import sizing, workspace
 from tests.support import assert_same_rows, frame_of, physical_plan, rows_of, settings
 
 UNCOALESCED = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": 16}

@@ -17,7 +17,8 @@ from martflow.functions.expressions import text_literal
 from martflow.functions.fields import parse_field
 from martflow.jobs import build, convert, export
 from martflow.operators.ranking import last_per_key
-from martflow.sources import archive, workspace
+from martflow.runtime import workspace
+from martflow.sources import archive
 from martflow.sources.delimited import ACCOUNT_CSV, POSITION, POSTING_CSV, read_line_table
 from martflow.sources.jdbc import Database
 from martflow.sources.mask_files import read_mask_files
@@ -142,11 +143,13 @@ def test_publishing_twice_leaves_exactly_the_marts(spark, odd_dir, out, database
 
 def test_a_table_with_doubled_rows_is_written_again(spark, monkeypatch, database_settings):
     database = Database(*database_settings.values())
-    counts = iter([6, 3])
-    monkeypatch.setattr(Database, "count_rows", lambda *_: next(counts, 6))
-    assert database.replace_table(spark.range(3), "numbers") == 3
-    with pytest.raises(RuntimeError, match="3 rows"):
-        database.replace_table(spark.range(3), "numbers")
+    counts = [6, 3]
+    monkeypatch.setattr(Database, "count_rows", lambda *_: counts.pop(0) if counts else 6)
+    database.replace_tables(spark, {"numbers": spark.range(3)})
+    assert counts == []
+    assert_same_rows(database.read_table(spark, "numbers", "id", 0, 2), spark.range(3))
+    with pytest.raises(RuntimeError, match="doubled in numbers"):
+        database.replace_tables(spark, {"numbers": spark.range(3)})
 
 
 @pytest.mark.parametrize("missing", ["address", "user", "password"])
