@@ -1,8 +1,8 @@
 """Building the marts one day at a time, so that a long build can stop and resume.
 
-Progress is kept next to the marts as empty files, ``_backfill/run=<number>/<date>``. A day gets its
-file only after all three marts hold it. A day without one is built again from scratch, which
-replaces whatever a stopped run left of it.
+Progress is kept as empty files, ``_backfill/run=<number>/<date>``. A day gets its file only after
+all three marts hold it. A day without one is built again from scratch, which replaces whatever a
+stopped run left of it. The files lie inside the payments mart, so a full build resets them too.
 """
 
 from __future__ import annotations
@@ -17,12 +17,10 @@ from martflow.periods import Period
 from martflow.plans.ledger import Ledger
 from martflow.plans.rules import COUNTERPARTY_RULES, MartRules
 from martflow.runtime import files
-from martflow.sources.tables import PARAMS
+from martflow.sources.tables import PARAMS, PAYMENTS_MART
 
 log = logging.getLogger(__name__)
 
-_PROGRESS_FOLDER = "_backfill"
-
 
 def backfill_marts(
     spark: SparkSession,
@@ -37,7 +35,7 @@ def backfill_marts(
     if not pending:
         return []
 
-    progress = files.join(output_root, _PROGRESS_FOLDER)
+    progress = _progress_folder(output_root)
     run_folder = files.join(progress, f"run={len(files.find(spark, progress, 'run=*')) + 1}")
     files.make_folder(spark, run_folder)
     ledger = Ledger.read(spark, input_root).prepared()
@@ -51,6 +49,10 @@ def backfill_marts(
 
 def finished_days(spark: SparkSession, output_root: str) -> dict[date, int]:
     """Each finished day, with the number of the run that finished it."""
-    markers = files.find(spark, files.join(output_root, _PROGRESS_FOLDER), "run=*/????-??-??")
+    markers = files.find(spark, _progress_folder(output_root), "run=*/????-??-??")
     parts = (marker.removeprefix("run=").split("/") for marker in markers)
     return {date.fromisoformat(day): int(run) for run, day in parts}
+
+
+def _progress_folder(output_root: str) -> str:
+    return files.join(PAYMENTS_MART.path(output_root), "_backfill")

@@ -6,11 +6,12 @@ A delivery is a folder with one subfolder per dataset: ``client``, ``account``,
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.functions.expressions import named, text_literal
 from martflow.jobs.build import BuildReport, build_marts
 from martflow.operators.ranking import last_per_key
 from martflow.periods import MART_PERIOD, Period
@@ -82,21 +83,22 @@ def ingest_params(spark: SparkSession, path: str, output_root: str) -> None:
 
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Control totals of the stored bank tables: rows, nulls and amounts per dataset and date."""
-    stacked = None
-    for layout, table, _ in BANK_DATASETS:
-        amounts = [name for name, kind in layout.columns.items() if kind.startswith("decimal")]
-        rows = table.read(spark, root).select(
-            F.lit(layout.dataset).alias("dataset"),
-            F.col(table.partition_key).alias("partition_date"),
-            sum(F.col(name).isNull().cast("int") for name in layout.columns).alias("nulls"),
-            F.coalesce(*amounts, F.lit(0)).cast("decimal(28,6)").alias("value"),
+
+    def row_facts(layout: CsvLayout, table: Table) -> DataFrame:
+        amounts = (name for name, kind in layout.columns.items() if kind.startswith("decimal"))
+        facts = named(
+            dataset=text_literal(layout.dataset),
+            partition_date=table.partition_key,
+            nulls=" + ".join(f"int({name} IS NULL)" for name in layout.columns),
+            value=f"coalesce({next(amounts, 'NULL')}, 0)",
         )
-        stacked = rows if stacked is None else stacked.unionByName(rows)
-    return stacked.groupBy("dataset", "partition_date").agg(
-        F.count("*").alias("row_count"),
-        F.sum("nulls").alias("null_fields"),
-        F.sum("value").cast("decimal(28,6)").alias("value_sum"),
+        return table.read(spark, root).select(*facts)
+
+    totals = named(
+        row_count="count(*)", null_fields="sum(nulls)", value_sum="sum(value)::decimal(28,6)"
     )
+    parts = (row_facts(layout, table) for layout, table, _ in BANK_DATASETS)
+    return reduce(DataFrame.unionByName, parts).groupBy("dataset", "partition_date").agg(*totals)
 
 
 def csv_to_marts(
@@ -164,7 +166,9 @@ def merge_clients(extract: DataFrame, input_root: str, output_root: str | None =
 
 
 def _finish_client_merge(spark: SparkSession, root: str) -> None:
-    complete, applied = (files.join(CLIENT_MERGE.path(root), m) for m in ("_COMPLETE", "_APPLIED"))
+    """Replace the client table by a merge result that is complete but was not yet applied."""
+    complete = files.join(CLIENT_MERGE.path(root), "_COMPLETE")
+    applied = files.join(CLIENT_MERGE.path(root), "_APPLIED")
     if files.exists(spark, complete) and not files.exists(spark, applied):
         CLIENTS.write(CLIENT_MERGE.read(spark, root).drop("outcome"), root)
         files.touch(spark, applied)

@@ -22,17 +22,17 @@ _DEGREES_OF_FREEDOM = 8
 
 _PURPOSE = rf"regexp_replace({fold_spelling('op_comment')}, r'{QUOTED_NAME}|\PL', '')"
 
-# Each step may use the earlier ones. A posting is taken out of the sums that it is judged by.
+# Each step may use the earlier ones. An amount is taken out of the sums that it is judged by.
 _SURPRISES = {
-    "weight": f"postings - 1 + {_PRIOR_POSTINGS}",
+    "weight": f"amounts - 1 + {_PRIOR_POSTINGS}",
     "mean": f"(sizes - size + {_PRIOR_POSTINGS} * peer_size) / weight",
     "mean_square": f"(squares - size * size + {_PRIOR_POSTINGS} * peer_square) / weight",
     "deviation": f"pow(size - mean, 2) / greatest(mean_square - mean * mean, {_MIN_VARIANCE})",
-    "tail": f"log1p(deviation / {_DEGREES_OF_FREEDOM})",
+    "tail": f"coalesce(log1p(deviation / {_DEGREES_OF_FREEDOM}), 0)",
     "usual_amount_rub": "round(expm1(mean), 2)",
     "amount_surprise": f"round(tail * {_DEGREES_OF_FREEDOM + 1} / 2, 4)",
-    "payee_surprise": "round(ln(postings / same_payee), 4)",
-    "purpose_surprise": "round(ln(postings / same_purpose), 4)",
+    "payee_surprise": "round(greatest(ln(postings / payees / same_payee), 0), 4)",
+    "purpose_surprise": "round(greatest(ln(postings / purposes / same_purpose), 0), 4)",
     "score": "round(amount_surprise + payee_surprise + purpose_surprise, 4)",
     "reason": """CASE greatest(amount_surprise, payee_surprise, purpose_surprise)
         WHEN amount_surprise THEN 'amount' WHEN payee_surprise THEN 'payee' ELSE 'purpose'
@@ -49,13 +49,15 @@ _SHOWN = (
 
 
 def anomaly_scores(ledger: Ledger) -> DataFrame:
-    """Score every priced posting whose payer is known, against the payer's *other* postings.
+    """Score every priced posting whose payer is known, against that payer's habits.
 
-    Each of three surprises is a negative log likelihood, 0 for the entirely expected:
+    Each of three surprises is a log likelihood ratio, and 0 for the entirely expected:
 
-    * ``amount_surprise``: of the log amount, under a Student distribution fitted to the account.
-      An account with little history leans on its peers: all individuals, or all other clients.
-    * ``payee_surprise``: of the payee, by how often the account paid it before or since.
+    * ``amount_surprise``: of the log amount, under a Student distribution fitted to the account's
+      other postings. With little history it leans on the peers: individuals, or all other clients.
+      A missing amount is a fault for the audits to report, and scores 0 here.
+    * ``payee_surprise``: how much rarer this payee is than the account's average payee. So a new
+      payee is no surprise from an account that pays someone new every time.
     * ``purpose_surprise``: likewise of the comment, apart from numbers, quoted names and spelling.
 
     ``score`` is their sum, and ``reason`` names the largest. ``usual_amount_rub`` is the size that
@@ -72,7 +74,7 @@ def anomaly_scores(ledger: Ledger) -> DataFrame:
         "client_id",
         "amount_rub",
         "peer_group",
-        F.expr("log1p(abs(double(coalesce(amount, 0)) * double(rate))) AS size"),
+        F.expr("log1p(abs(double(amount) * double(rate))) AS size"),
         F.expr(f"xxhash64({_PURPOSE}) AS purpose"),
     )
     scored = _with_profiles(materialize(described, "postings")).select("*", *named(**_SURPRISES))
@@ -84,13 +86,24 @@ def _with_profiles(postings: DataFrame) -> DataFrame:
     peers = postings.groupBy("peer_group").agg(
         *named(peer_size="avg(size)", peer_square="avg(size * size)")
     )
+    sums = named(size_count="count(size)", size_sum="sum(size)", square_sum="sum(size * size)")
+    payees = postings.groupBy("account_db", "account_cr").agg(*named(same_payee="count(*)"), *sums)
+    purposes = postings.groupBy("account_db", "purpose").agg(*named(same_purpose="count(*)"))
+    account_measures = named(
+        postings="sum(same_payee)",
+        payees="count(same_payee)",
+        purposes="count(same_purpose)",
+        amounts="sum(size_count)",
+        sizes="sum(size_sum)",
+        squares="sum(square_sum)",
+    )
+    habits = payees.unionByName(purposes, allowMissingColumns=True)
     profiles = {
-        ("account_db",): named(postings="count(*)", sizes="sum(size)", squares="sum(size * size)"),
-        ("account_db", "account_cr"): named(same_payee="count(*)"),
-        ("account_db", "purpose"): named(same_purpose="count(*)"),
+        ("account_db", "account_cr"): payees,
+        ("account_db", "purpose"): purposes,
+        ("account_db",): habits.groupBy("account_db").agg(*account_measures),
     }
-    known = lookup(postings, settle(peers, "peers"), "peer_group", side_table=True)
-    for keys, measures in profiles.items():
-        profile = postings.groupBy(*keys).agg(*measures)
+    known = postings
+    for keys, profile in profiles.items():
         known = lookup(known, profile, keys, null_is_key=True, hot_keys=HotKeys(postings, keys))
-    return known
+    return lookup(known, settle(peers, "peers"), "peer_group", side_table=True)

@@ -1,28 +1,22 @@
-"""Learning the categories of payment purposes from the mask lists, and proposing new masks."""
+"""Learning the categories of payment purposes from the mask lists."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.functions.expressions import named, text_literal
-from martflow.functions.masks import QUOTED_NAME, character_runs
-from martflow.operators.lookup import HotKeys, lookup
+from martflow.functions.expressions import named
+from martflow.functions.masks import character_runs
 from martflow.operators.matching import distinct_masks, with_matched_lists
-from martflow.plans.mask_reports import MART_LISTS, with_missed_lists
 from martflow.plans.rules import FOOD_LIST, VEHICLE_LIST
 from martflow.runtime.sizing import spread
-from martflow.runtime.workspace import materialize, settle
+from martflow.runtime.workspace import materialize
 
 CATEGORIES = ("other", "vehicle", "food")
 
 _HASHED_FEATURES = 1 << 13
-# Names in quotes say nothing about the goods, and short words would catch too much.
-_WORDS = rf"regexp_extract_all(regexp_replace(op_comment, '{QUOTED_NAME}', ' '), r'\pL{{4,}}', 0)"
 
 
 def labelled_comments(postings: DataFrame, params: DataFrame) -> DataFrame:
@@ -62,64 +56,6 @@ def classify_comments(examples: DataFrame, comments: DataFrame) -> DataFrame:
     return scored.select(*comments.columns, predicted.alias("predicted_label"))
 
 
-def suggested_masks(
-    postings: DataFrame, params: DataFrame, lists: Sequence[str] = MART_LISTS, min_payees: int = 3
-) -> DataFrame:
-    """Words from comments that no list catches, proposed as masks, with the ``evidence`` for each.
-
-    ``spelling``: nearly all uncaught postings with the word escape the list only through letter
-    case or look-alike letters (``near_miss_share``).
-
-    ``payees``: the word is written to payees who live off the list's goods. ``payee_share`` is the
-    mean share of those payees' postings that the list catches. It must be at least twice that of
-    the average payee, and four standard errors above it. Each payee counts once.
-
-    ``posting_count`` is the number of uncaught postings that hold the word.
-    """
-    paid = spread(postings.selectExpr("account_cr AS payee", "op_comment").dropna())
-    matched = with_missed_lists(paid, distinct_masks(params, *lists))
-    uncaught_words = f"if(size(lists) = 0, array_distinct({_WORDS}), NULL) AS words"
-    texts = materialize(matched.selectExpr("* EXCEPT (op_comment)", uncaught_words), "words")
-
-    def per_list(aggregate: str, column: str) -> str:
-        names = map(text_literal, lists)
-        entries = (f"{name}, {aggregate}(int(array_contains({column}, {name})))" for name in names)
-        return f"map({', '.join(entries)})"
-
-    shares = named(shares=per_list("avg", "lists"))
-    payees = materialize(texts.groupBy("payee").agg(*shares), "payees")
-    uses = (
-        texts.selectExpr("*", "explode(words) AS word")
-        .groupBy("payee", "word")
-        .agg(*named(uses="count(*)", near_misses=per_list("sum", "missed_lists")))
-    )
-    measures = named(
-        posting_count="sum(uses)",
-        payee_count="count(*)",
-        payee_share="round(avg(share), 4)",
-        near_miss_share="round(sum(near_misses[param_name]) / sum(uses), 4)",
-    )
-    joined = lookup(uses, payees, "payee", hot_keys=HotKeys(texts, ["payee"]))
-    each_list = "explode(shares) AS (param_name, share)"
-    words = joined.selectExpr("*", each_list).groupBy("param_name", "word")
-    usual = payees.selectExpr(each_list).groupBy("param_name")
-    usual = usual.agg(*named(usual="avg(share)", spread="stddev_pop(share)"))
-    evidence = """CASE
-        WHEN near_miss_share >= 0.9 THEN 'spelling'
-        WHEN payee_share > usual + greatest(usual, 4 * spread / sqrt(payee_count)) THEN 'payees'
-    END"""
-    return (
-        lookup(words.agg(*measures), settle(usual, "usual"), "param_name", side_table=True)
-        .selectExpr(
-            "param_name",
-            "'%' || word || '%' AS param_value",
-            f"{evidence} AS evidence",
-            "* EXCEPT (param_name, word, usual, spread)",
-        )
-        .where(f"evidence IS NOT NULL AND payee_count >= {min_payees}")
-    )
-
-
 def _wording() -> Column:
     return F.regexp_replace("op_comment", r"\d+", "0").alias("wording")
 

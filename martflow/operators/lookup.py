@@ -34,6 +34,10 @@ class HotKeys:
         self._rows = rows
         self._keys = list(keys)
 
+    def exist(self) -> bool:
+        """Whether any key needs to be split."""
+        return self._rows.isStreaming or bool(self.salt_counts)
+
     def scatter(self, facts: DataFrame) -> DataFrame:
         """Add ``SALT`` to the facts.
 
@@ -49,7 +53,9 @@ class HotKeys:
     @cached_property
     def _fingerprint(self) -> str:
         types = dict(self._rows.dtypes)
-        return f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in self._keys)})"
+        # Equal numbers of different widths hash differently, so both sides use the facts' types.
+        keys = (f"try_cast({key} AS {types[key]})" for key in self._keys)
+        return f"xxhash64({', '.join(keys)})"
 
     def _salt_count(self) -> str:
         if self._rows.isStreaming:
@@ -109,10 +115,10 @@ def lookup(
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = [keys] if isinstance(keys, str) else list(keys)
+    hot_keys = hot_keys or HotKeys(facts, keys)
     if fits_broadcast(dimension, side_table):
         dimension = F.broadcast(dimension)
-    else:
-        hot_keys = hot_keys or HotKeys(facts, keys)
+    elif hot_keys.exist():
         facts, dimension = hot_keys.scatter(facts), hot_keys.replicate(dimension)
         keys.append(SALT)
 

@@ -80,12 +80,12 @@ def exact_quantiles(
 def attach_bounds(rows: DataFrame, bounds: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Pair each row with the bounds of its group, dropping rows whose group has none.
 
-    Without keys there is at most one row of bounds per quantile, and a subquery supplies them.
+    Without keys the bounds are one row, or one per quantile, and a subquery supplies them.
     """
     if keys:
         return lookup(rows, bounds, keys, "inner", null_is_key=True, side_table=True)
     constant = gather_if_tiny(bounds).selectExpr("collect_list(struct(*))").scalar()
-    return rows.withColumn("_bounds", constant).selectExpr("* EXCEPT (_bounds)", "inline(_bounds)")
+    return rows.withColumn("_all", constant).selectExpr("* EXCEPT (_all)", "inline_outer(_all)")
 
 
 def with_outer_deciles(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.trips import picked_up_before
-from martflow.models import anomalies, clients, comments, trips
+from martflow.models import anomalies, clients, comments, suggestions, trips
 from martflow.periods import MART_PERIOD, TRIP_MONTHS
 from martflow.plans.ledger import Ledger
 from martflow.runtime.workspace import materialize
@@ -42,7 +42,7 @@ def comment_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose vehicle and food masks from the purposes that no list catches."""
-    return comments.suggested_masks(POSTINGS.read(spark, data_dir), PARAMS.read(spark, data_dir))
+    return suggestions.new_masks(POSTINGS.read(spark, data_dir), PARAMS.read(spark, data_dir))
 
 
 def client_type_model(spark: SparkSession, data_dir: str) -> DataFrame:

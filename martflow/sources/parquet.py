@@ -50,6 +50,8 @@ def replace_dates(rows: DataFrame, path: str, key: str, dates: Sequence[date]) -
     Unlike a plain dynamic overwrite, this also empties a date for which there are no rows.
     """
     spark = rows.sparkSession
+    if files.find(spark, path, "{*.parquet,_spark_metadata}"):
+        raise ValueError(f"{path} is unpartitioned or belongs to a stream; replace all of it")
     their_files = f"{key}={{{','.join(map(str, dates))}}}/*.parquet"
     before = set(files.find(spark, path, their_files))
     wanted = rows.where(is_any_of(key, dates))

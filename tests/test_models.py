@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pytest
 
-from martflow.models import anomalies, comments, trips
+from martflow.models import anomalies, comments, suggestions, trips
 from martflow.periods import TRIP_MONTHS
 from martflow.plans.ledger import Ledger
 from martflow.queries import models
@@ -108,7 +108,7 @@ def test_masks_are_suggested_by_payee_and_by_spelling(spark):
     postings = frame_of(spark, [*paid, (None, "x"), (1, None)], "account_cr int, op_comment string")
     params = frame_of(spark, [("list1", "%фургон%"), ("list2", "%молок%")], PARAMS.schema)
     assert_same_rows(
-        comments.suggested_masks(postings, params).drop("payee_share", "near_miss_share"),
+        suggestions.new_masks(postings, params).drop("payee_share", "near_miss_share"),
         [("list2", "%ряженку%", "payees", 12, 12), ("list2", "%мoлoкo%", "spelling", 48, 48)],
     )
 
@@ -160,8 +160,9 @@ def test_planted_anomalies_score_highest(spark, tmp_path):
 
     planted = {"amount": rent(5_000_000), "payee": rent(payee=30), "purpose": rent(comment="Яхта")}
     usual_elsewhere = [posting(30, 11, 1, 5_000_000, "RUB", "Яхта")] * 50
+    always_new_payees = [posting(20, payee, 1, 500, "RUB", "Возврат") for payee in range(100, 400)]
     unscored = [posting(99, 20, 1, 1), posting(10, 20, 1, 1, "CNY")]
-    rows = [*(rent() for _ in range(100)), *planted.values(), *usual_elsewhere]
+    rows = [*(rent() for _ in range(100)), *planted.values(), *usual_elsewhere, *always_new_payees]
     ledger = Ledger.read(spark, small_bank.write(tmp_path, rows + unscored))
 
     scored = sorted(anomalies.anomaly_scores(ledger).collect(), key=lambda row: -row.score)

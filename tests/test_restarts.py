@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from martflow.jobs import backfill, bank_ingest, build, incremental, trips
-from martflow.periods import MART_PERIOD
+from martflow.periods import MART_PERIOD, Period
 from martflow.plans.ledger import Ledger
 from martflow.sources import parquet
 from martflow.sources.delimited import CLIENT_CSV, TRIP_CSV
@@ -58,6 +58,16 @@ def test_backfill_resumes_at_a_half_written_day(spark, bank, out):
     assert backfill.backfill_marts(spark, bank, out, MART_PERIOD) == []
 
 
+def test_a_full_build_resets_the_backfill_and_single_files_take_no_days(spark, bank, out):
+    first_day = Period(november(1), november(1))
+    backfill.backfill_marts(spark, bank, out, first_day)
+    build.build_marts(spark, bank, out, layout=build.Layout.SINGLE_FILE)
+    assert backfill.finished_days(spark, out) == {}
+    with pytest.raises(ValueError, match="unpartitioned"):
+        backfill.backfill_marts(spark, bank, out, first_day)
+    small_bank.assert_marts(spark, out)
+
+
 @pytest.mark.parametrize("stopped_at", [POSTINGS, CLIENT_MART], ids=lambda table: table.name)
 def test_the_bank_application_can_be_rerun_after_a_stop(spark, tmp_path, out, stopped_at):
     delivery = small_bank.write_delivery(tmp_path / "csv")

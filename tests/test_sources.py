@@ -152,6 +152,13 @@ def test_a_table_with_doubled_rows_is_written_again(spark, monkeypatch, database
         database.replace_tables(spark, {"numbers": spark.range(3)})
 
 
+def test_text_columns_take_the_configured_type(spark, database_settings):
+    database = Database(*database_settings.values(), text_type="VARCHAR(2000)")
+    database.replace_tables(spark, {"names": spark.range(1).selectExpr("id", "'имя' AS name")})
+    published = database.read_table(spark, "names", "id", 0, 1)
+    assert "varchar(2000)" in published.schema["name"].metadata.values()
+
+
 @pytest.mark.parametrize("missing", ["address", "user", "password"])
 def test_a_missing_setting_is_named(spark, tmp_path, database_settings, missing):
     del database_settings[missing]
