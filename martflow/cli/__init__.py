@@ -22,7 +22,10 @@ def parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one subcommand. The session takes its master and settings from ``spark-submit``."""
-    options = parser().parse_args(arguments)
+    command_line = parser()
+    options = command_line.parse_args(arguments)
+    if "first" in options and options.first > options.last:
+        command_line.error(f"--first {options.first} is after --last {options.last}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("martflow").setLevel(logging.INFO)
     options.run(SparkSession.builder.appName("martflow").getOrCreate(), options)

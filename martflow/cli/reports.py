@@ -53,7 +53,7 @@ def reconcile_marts(spark: SparkSession, options: Namespace) -> None:
     marts = (mart.read(spark, options.mart_root) for mart in (ACCOUNT_MART, CLIENT_MART))
     in_period = (mart.where(period.holds("cutoff_dt")) for mart in marts)
     ledger = Ledger.read(spark, options.input_root).within(period)
-    present(audits.reconcile(ledger, *in_period), options)
+    present(audits.reconcile(ledger, *in_period).orderBy("cutoff_dt"), options)
 
 
 @commands.taking(

@@ -47,6 +47,7 @@ def monthly_tariffs(trips: DataFrame, months: Period) -> DataFrame:
     rides = in_months(usable(metered), months).selectExpr("*", f"{TRIP_KM} AS km")
     moments = named(
         trip_count="count(*)",
+        both_vary="min(km) < max(km) AND min(minutes) < max(minutes)",
         mean_km="avg(km)",
         mean_minutes="avg(minutes)",
         mean_fare="avg(fare_amount)",
@@ -59,7 +60,8 @@ def monthly_tariffs(trips: DataFrame, months: Period) -> DataFrame:
     )
     solution = named(
         determinant="var_km * var_minutes - km_minutes * km_minutes",
-        divisor=f"if(determinant > {_COLLINEAR} * var_km * var_minutes, determinant, NULL)",
+        is_unique=f"both_vary AND determinant > {_COLLINEAR} * var_km * var_minutes",
+        divisor="if(is_unique, determinant, NULL)",
         per_km="(km_fare * var_minutes - minutes_fare * km_minutes) / divisor",
         per_minute="(minutes_fare * var_km - km_fare * km_minutes) / divisor",
         base_fare="mean_fare - per_km * mean_km - per_minute * mean_minutes",

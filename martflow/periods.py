@@ -27,6 +27,11 @@ class Period:
         return [self.first + timedelta(n) for n in range((self.last - self.first).days + 1)]
 
 
+def next_month(day: date) -> date:
+    """The first day of the month after that of ``day``."""
+    return (day.replace(day=1) + timedelta(31)).replace(day=1)
+
+
 def is_any_of(column: str, days: Iterable[date]) -> str:
     """SQL for whether a date column is one of the days. Scans can prune partitions with it."""
     listed = ", ".join(f"DATE '{day}'" for day in days)

@@ -19,22 +19,13 @@ WITH priced AS (
         AND (q.valid_until IS NULL OR o.date_op < q.valid_until)
     WHERE o.date_op BETWEEN :first_day AND :last_day
 ),
--- A busy account's postings take a salt from their split, and its row is repeated for each salt.
+-- A busy account's postings take a salt from their split. :salts says how many there are.
 salted AS (
     SELECT *,
            split % nvl(try_element_at(:salts, xxhash64(account_db)), 1) AS payer_salt,
            split % nvl(try_element_at(:salts, xxhash64(account_cr)), 1) AS payee_salt
     FROM priced
 ),
-parties AS (
-    SELECT account_id,
-           client_id,
-           startswith(account_num, :tax_section) AS is_tax,
-           startswith(account_num, :clearing_section) AS is_clearing,
-           array_contains(:individual_types, client_type) AS is_individual,
-           explode(sequence(0, nvl(try_element_at(:salts, xxhash64(account_id)), 1) - 1)) AS salt
-    FROM account_owner
-),
 legs AS (
     SELECT p.date_op,
            p.roubles,
@@ -48,8 +39,8 @@ legs AS (
                struct(false AS is_debit, payee.account_id, payee.client_id)
            ))
     FROM salted p
-    LEFT JOIN parties payer ON payer.account_id = p.account_db AND payer.salt = p.payer_salt
-    LEFT JOIN parties payee ON payee.account_id = p.account_cr AND payee.salt = p.payee_salt
+    LEFT JOIN account_party payer ON payer.account_id = p.account_db AND payer.salt = p.payer_salt
+    LEFT JOIN account_party payee ON payee.account_id = p.account_cr AND payee.salt = p.payee_salt
 ),
 sums AS (
     SELECT account_id,

@@ -7,13 +7,14 @@ repeated trips count. *Trimming* keeps the prices strictly between the first and
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.expressions import named
 from martflow.functions.numbers import finite_sum
-from martflow.functions.trips import AMOUNT_PER_KM, PICKUP_MONTH
+from martflow.functions.trips import AMOUNT_PER_KM, PICKUP_MONTH, picked_up_before
 from martflow.operators.lookup import lookup_roles
 from martflow.operators.quantiles import (
     OUTER_DECILES,
@@ -25,7 +26,7 @@ from martflow.operators.quantiles import (
     within_bounds,
 )
 from martflow.operators.ranking import top_per_group
-from martflow.periods import Period
+from martflow.periods import Period, next_month
 
 PRICE = "amount_per_km"
 DESTINATION = "do_location_id"
@@ -43,7 +44,10 @@ def priced(trips: DataFrame) -> DataFrame:
 
 def in_months(trips: DataFrame, months: Period) -> DataFrame:
     """The trips whose pickup month starts within the period, with that day as ``pickup_date``."""
-    return trips.withColumn("pickup_date", F.expr(PICKUP_MONTH)).where(months.holds("pickup_date"))
+    # As a range of pickup times, the filter reaches the scan.
+    start, end = next_month(months.first - timedelta(1)), next_month(months.last)
+    picked = trips.where(f"NOT {picked_up_before(start)} AND {picked_up_before(end)}")
+    return picked.withColumn("pickup_date", F.expr(PICKUP_MONTH))
 
 
 def trimmed(trips: DataFrame, per: Sequence[str] = (), exact: bool = True) -> DataFrame:

@@ -67,7 +67,12 @@ def _converted(
     if not declared.inputFiles():
         return declared
     table = job(spark, folder, new_path(spark, layout.dataset))
-    found = chain((f"string(`{name}`)" for name in table.columns), repeat("string(NULL)"))
+    # One stray fraction makes a whole id column decimal; its whole numbers must still be read.
+    texts = (
+        rf"regexp_replace(string(`{name}`), r'\.0+\z', '')" if kind != "string" else f"`{name}`"
+        for name, kind in table.dtypes
+    )
+    found = chain(texts, repeat("string(NULL)"))
     values = {name: parse_field(next(found), kind) for name, kind in layout.columns.items()}
     return table.select(*named(**values))
 

@@ -257,7 +257,7 @@ def _bank_lines(rng: random.Random) -> list[tuple]:
     # The later name wins, although its folder would sort first if the names were taken as paths.
     for name in ("a.csv.1", "a.csv"):
         clients = _lines(rng, _clients(rng, [*range(1, 9), 20, 3, None]), ";")
-        accounts = _lines(rng, _accounts(rng, [*range(101, 125), 105]), ";") + ["?;1;2", "126"]
+        accounts = _lines(rng, _accounts(rng, [*range(101, 125), 105]), ";") + ["?;1;2.5", "126"]
         rows += _file(f"c/{name}", "client", "ClientId;ClientName;Type;Form;RegisterDate", clients)
         rows += _file(f"a/{name}", "account", "AccountId;AccountNum;ClientId;DateOpen", accounts)
     rng.shuffle(rows)

@@ -5,12 +5,15 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from martflow.periods import MART_PERIOD
+from martflow.jobs import build
+from martflow.periods import MART_PERIOD, TRIP_MONTHS
 from martflow.plans import marts, marts_sql
 from martflow.plans.ledger import Ledger
+from martflow.plans.trip_reports import in_months
 from martflow.queries import ledger, loading, masks, trips
-from martflow.sources.tables import PARAMS
+from martflow.sources.tables import PARAMS, POSTINGS, TRIPS
 from tests.support import physical_plan, settings
 
 
@@ -36,6 +39,12 @@ def test_the_payments_mart_takes_one_filtered_scan_and_one_shuffle(spark, small_
     assert shuffles(plan) == ["hashpartitioning"] and "partial_sum" in plan
 
 
+def test_the_sql_form_broadcasts_small_dimensions_too(spark, small_dir):
+    marts_sql.create_views(spark, small_dir)
+    plan = physical_plan(marts_sql.payments_mart(spark, MART_PERIOD))
+    assert shuffles(plan).count("hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
 def test_comments_are_never_shuffled_for_the_mart(spark, small_dir, no_broadcast, capsys):
     books = Ledger.read(spark, small_dir).within(MART_PERIOD)
     marts_sql.create_views(spark, small_dir)
@@ -73,6 +82,30 @@ def test_only_the_wanted_days_are_read(spark, small_dir):
     assert re.search(r"PartitionFilters: \[[^\]]*>= 2020-11-01[^\]]*<= 2020-11-05", scan)
 
 
+def test_rebuilding_a_day_reads_only_that_day(spark, bank, out, no_broadcast, monkeypatch):
+    POSTINGS.write(POSTINGS.read(spark, bank), out)
+    build.build_marts(spark, bank, out)
+    plans = []
+    write = DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    books = Ledger.read(spark, bank, POSTINGS.read(spark, out))
+    build.rebuild_days(books, PARAMS.read(spark, bank), out, [MART_PERIOD.first])
+    assert len(plans) == 3
+    for plan in plans:
+        (scan,) = scans(plan, "bank_operation") + scans(plan, "corporate_payments")
+        assert re.search(r"PartitionFilters: \[[^\]]*= 2020-11-01", scan)
+
+
+def test_the_month_filter_reaches_the_trip_scan(spark, small_dir):
+    plan = physical_plan(in_months(TRIPS.read(spark, small_dir), TRIP_MONTHS))
+    assert "LessThan(tpep_pickup_datetime,2021-08-01T00:00)" in plan
+
+
 def test_top_lists_are_cut_before_their_shuffle(spark, small_dir, no_broadcast):
     for query in (ledger.top_clients_per_day, ledger.top_counterparties):
         assert re.search("WindowGroupLimit.*Partial", physical_plan(query(spark, small_dir)))
