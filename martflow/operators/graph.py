@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.expressions import named
 from martflow.operators.lookup import SALT, HotKeys, lookup, lookup_roles
-from martflow.runtime.sizing import fits_broadcast
+from martflow.runtime.sizing import fits_broadcast, shuffle_partitions
 from martflow.runtime.workspace import ScratchTable, StepTable, materialize
 
 _ENDS = {"tail": "src", "head": "dst"}
@@ -158,8 +158,7 @@ def _joined_by_source(
         yield lambda nodes: lookup(edges, nodes, "src", "inner")
         return
     hot = HotKeys(edges, ["src"])
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = hot.scatter(edges).repartition(partitions, "src", SALT)
+    laid_out = hot.scatter(edges).repartition(shuffle_partitions(edges.sparkSession), "src", SALT)
     laid_out = laid_out.sortWithinPartitions("src", SALT).persist()
     try:
         yield lambda nodes: laid_out.join(hot.replicate(nodes), ["src", SALT])

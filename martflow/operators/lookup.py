@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martflow.runtime.sizing import MIB, TINY_BYTES, fits_broadcast, input_bytes
+from martflow.runtime.sizing import MIB, TINY_BYTES, fits_broadcast, input_bytes, shuffle_partitions
 
 SALT = "_salt"
 
@@ -72,7 +72,7 @@ class HotKeys:
         size = input_bytes(self._rows)
         if size < MIN_SALTED_BYTES:
             return {}
-        slots = 2 * int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        slots = 2 * shuffle_partitions(self._rows.sparkSession)
         fraction = _SAMPLE_BYTES / max(size, _SAMPLE_BYTES)
         counts = (
             self._rows.select(*self._keys)

@@ -37,6 +37,11 @@ def fits_broadcast(frame: DataFrame, side_table: bool = False) -> bool:
     return input_bytes(frame) <= (max(limit, SIDE_TABLE_BYTES) if side_table else limit)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session's shuffles start with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, size: int) -> int:
     """How many tasks suit an input of ``size`` bytes: all cores if each gets enough, or more."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(size / TINY_BYTES))

@@ -37,12 +37,15 @@ def merge_into(
     root: str,
     interval: str | None = None,
     summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Merge each batch into a table, as the delivery that has the batch's number.
 
     Args:
         rows: Any stream. Of a streaming aggregate, each batch holds the groups that changed.
         summarize: Turns a batch into the changes that ``target`` expects.
+        state_partitions: How many ways an aggregate's state is split; by default the session's
+            shuffle partitions. The checkpoint fixes this at the first start.
     """
     spark = rows.sparkSession
 
@@ -50,7 +53,7 @@ def merge_into(
         target.apply(spark, root, summarize(batch), number)
 
     files.make_folder(spark, target.table.path(root))
-    with _state_on_disk(spark):
+    with _state_settings(spark, state_partitions):
         writer = rows.writeStream.outputMode("update").foreachBatch(merge)
         return _start(writer, target.table, root, interval)
 
@@ -64,15 +67,23 @@ def _start(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start queries with RocksDB state, unless the session chose a store itself.
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """The session settings that a query copies when it starts, put back afterwards.
 
     No row is too late for these jobs, so their state never expires and must not live on the heap.
+    It goes to RocksDB unless the session chose a store itself.
     """
-    chosen = spark.conf.get(_STATE_STORE_SETTING, None)
-    spark.conf.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
+    wanted = {_STATE_STORE_SETTING: spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB}
+    if partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE_SETTING)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -109,7 +109,9 @@ def tag_postings(
     return append_to(tagged, TAGGED_POSTINGS, root, interval)
 
 
-def flag_duplicates(postings: DataFrame, root: str, interval: str | None = None) -> StreamingQuery:
+def flag_duplicates(
+    postings: DataFrame, root: str, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep a table of the postings that arrived more than once, however far apart.
 
     The state store remembers every different posting; only those seen again reach the table.
@@ -120,4 +122,5 @@ def flag_duplicates(postings: DataFrame, root: str, interval: str | None = None)
         F.max("loaded_at").alias("last_loaded_at"),
     )
     alerts = IncrementalTable(DUPLICATE_ALERTS, partial(newest, keys=list(POSTING_COLUMNS)))
-    return merge_into(copies.where(F.col("delivery_count") > 1), alerts, root, interval)
+    repeated = copies.where("delivery_count > 1")
+    return merge_into(repeated, alerts, root, interval, state_partitions=state_partitions)

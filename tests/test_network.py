@@ -8,9 +8,11 @@ from datetime import date, timedelta
 
 import pytest
 
-from martflow.plans import network
+from martflow.plans.network import trail
+from martflow.queries import network
 from martflow.sources.tables import POSTINGS
-from tests.support import assert_same_rows, frame_of, rows_of
+from tests import odd_tables
+from tests.support import assert_same_rows, fetch, frame_of
 
 SCHEMA = "account_db bigint, account_cr bigint, date_op date"
 
@@ -40,29 +42,29 @@ def tangled_postings() -> list[tuple]:
 
 
 @pytest.fixture(params=["sample", "tangled without broadcasts"])
-def postings(request, spark):
+def data_dir(request, tmp_path) -> str:
     if request.param == "sample":
-        stored = POSTINGS.read(spark, request.getfixturevalue("small_dir"))
-        return stored.select("account_db", "account_cr", "date_op")
+        return request.getfixturevalue("small_dir")
     request.getfixturevalue("no_broadcast")
-    return frame_of(spark, tangled_postings(), SCHEMA)
+    return odd_tables.write(tmp_path, {POSTINGS.name: tangled_postings()})
 
 
-def transfers(postings) -> list[tuple]:
-    return [row for row in rows_of(postings) if None not in row[:2] and row[0] != row[1]]
+def transfers(data_dir: str) -> list[tuple]:
+    statement = "SELECT account_db, account_cr, date_op FROM bank_operation"
+    return [row for row in fetch(data_dir, statement) if None not in row[:2] and row[0] != row[1]]
 
 
-def test_groups_are_the_connected_components(postings):
+def test_groups_are_the_connected_components(spark, data_dir):
     groups: dict[int, set[int]] = {}
-    for payer, payee, _ in transfers(postings):
+    for payer, payee, _ in transfers(data_dir):
         merged = groups.get(payer, {payer}) | groups.get(payee, {payee})
         groups.update(dict.fromkeys(merged, merged))
     expected = [(account, min(group), len(group)) for account, group in groups.items()]
-    assert_same_rows(network.linked_groups(postings), expected)
+    assert_same_rows(network.payment_network_groups(spark, data_dir), expected)
 
 
-def test_influence_is_twenty_plain_iterations(postings):
-    edges = [row[:2] for row in transfers(postings)]
+def test_influence_is_twenty_plain_iterations(spark, data_dir):
+    edges = [row[:2] for row in transfers(data_dir)]
     accounts = {account for edge in edges for account in edge}
     paid = Counter(payer for payer, _ in edges)
     scores = dict.fromkeys(accounts, 1 / len(accounts))
@@ -72,12 +74,12 @@ def test_influence_is_twenty_plain_iterations(postings):
         for payer, payee in edges:
             received[payee] += scores[payer] / paid[payer]
         scores = {account: 0.15 / len(accounts) + 0.85 * got for account, got in received.items()}
-    assert_same_rows(network.influence(postings), scores.items())
+    assert_same_rows(network.account_influence_rank(spark, data_dir), scores.items())
 
 
-def test_the_trail_visits_every_reachable_account_and_date(postings):
+def test_the_trail_visits_every_reachable_account_and_date(spark, data_dir):
     steps = defaultdict(list)
-    for payer, payee, when in transfers(postings):
+    for payer, payee, when in transfers(data_dir):
         if when:
             steps[payer].append((payee, when))
     source = min(steps, key=lambda payer: (-len(steps[payer]), payer))
@@ -96,20 +98,20 @@ def test_the_trail_visits_every_reachable_account_and_date(postings):
     del arrivals[source]
 
     expected = [(end, source, min(ways), min(ways.values())) for end, ways in arrivals.items()]
-    assert_same_rows(network.trail(postings), expected)
+    assert_same_rows(network.money_trail(spark, data_dir), expected)
 
 
 def test_a_longer_trail_that_arrives_earlier_leads_further(spark):
     steps = [(1, 4, 9), (1, 2, 1), (2, 3, 1), (3, 4, 2), (4, 5, 3), (5, 6, 2), (5, 1, 4)]
     postings = frame_of(spark, [(payer, payee, day(n)) for payer, payee, n in steps], SCHEMA)
     assert_same_rows(
-        network.trail(postings, source_id=1),
+        trail(postings, source_id=1),
         [(2, 1, day(1), 1), (3, 1, day(1), 2), (4, 1, day(2), 1), (5, 1, day(3), 4)],
     )
 
 
-def test_rings_are_all_cycles_of_three(postings):
-    counts = Counter(row[:2] for row in transfers(postings))
+def test_rings_are_all_cycles_of_three(spark, data_dir):
+    counts = Counter(row[:2] for row in transfers(data_dir))
     expected = [
         (a, b, c, counts[a, b], counts[b, c], counts[c, a])
         for a, b in counts
@@ -117,4 +119,4 @@ def test_rings_are_all_cycles_of_three(postings):
         if payer == b and (c, a) in counts and a < min(b, c)
     ]
     assert expected
-    assert_same_rows(network.rings(postings), expected)
+    assert_same_rows(network.round_trip_payments(spark, data_dir), expected)
