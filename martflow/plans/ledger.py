@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from martflow.operators.lookup import lookup, lookup_roles
 from martflow.periods import Period
 from martflow.plans.conversion import priced_postings
-from martflow.runtime.workspace import materialize, settle
+from martflow.runtime.workspace import materialize
 from martflow.sources.tables import ACCOUNTS, CLIENTS, POSTINGS, RATES
 
 SIDE_NAME = "if(is_debit, 'debit', 'credit') AS side"
@@ -62,10 +62,9 @@ class Ledger:
         return self if period is None else self.where(period.holds("date_op"))
 
     def prepared(self) -> Ledger:
-        """With rates and owners computed once, for jobs that go through many slices of postings."""
-        return replace(
-            self, rates=settle(self.rates, "rates"), owners=materialize(self.owners, "owners")
-        )
+        """With a snapshot of rates and owners, for jobs that take many slices of postings."""
+        rates, owners = materialize(self.rates, "rates"), materialize(self.owners, "owners")
+        return replace(self, rates=rates, owners=owners)
 
     def priced(self) -> DataFrame:
         """The postings that have a value in roubles, as ``amount_rub``."""

@@ -9,9 +9,8 @@ postings only once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martflow.functions.expressions import named, text_literal
 from martflow.functions.money import cents, sum_where
@@ -76,26 +75,29 @@ def side_sums(ledger: Ledger) -> DataFrame:
     return sides(ledger.priced()).groupBy("account_id", *named(cutoff_dt="date_op")).agg(*sums)
 
 
-def rounded(sums: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Account days from unrounded sums, in the column order of the payments mart."""
-    amounts = (f"{cents(name)} AS {name}" for name in measures)
-    return sums.selectExpr("account_id", "client_id", *amounts, "cutoff_dt")
+def rounded(sums: DataFrame) -> DataFrame:
+    """Unrounded sums with each of their measures rounded to cents."""
+    measures = (name for name in sums.columns if name in PAYMENT_MEASURES)
+    return sums.withColumns({name: F.expr(cents(name)) for name in measures})
 
 
 def account_days(ledger: Ledger) -> DataFrame:
     """What each account paid and received on each day, in roubles and cents."""
-    return rounded(turnover_sums(ledger), TURNOVER_MEASURES)
+    return rounded(turnover_sums(ledger))
 
 
 def payments_mart(
     ledger: Ledger, params: DataFrame, rules: MartRules = COUNTERPARTY_RULES
 ) -> DataFrame:
     """``corporate_payments``: the seven measures per account and day."""
-    return rounded(payment_sums(ledger, params, rules), PAYMENT_MEASURES)
+    return rounded(payment_sums(ledger, params, rules)).selectExpr(*PAYMENTS_MART.columns)
 
 
 def account_mart(days: DataFrame, owners: DataFrame) -> DataFrame:
-    """``corporate_account``: each account day's turnover, with the account's details."""
+    """``corporate_account``: each account day's turnover, with the account's details.
+
+    It looks up the owners itself, so it also takes rounded ``side_sums``.
+    """
     totals = days.selectExpr("account_id", f"{cents(TURNOVER)} AS total_amt", "cutoff_dt")
     return join_unskewed(totals, owners, "account_id").selectExpr(*ACCOUNT_MART.columns)
 

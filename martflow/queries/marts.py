@@ -83,7 +83,8 @@ CORPORATE_ACCOUNT_SQL = f"WITH {_PERIOD_LEDGER} {_ACCOUNT_MART_ROWS}"
 def corporate_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each active account's details and daily rouble turnover."""
     ledger = _period_ledger(spark, data_dir)
-    return _stored(ACCOUNT_MART, marts.account_mart(marts.account_days(ledger), ledger.owners))
+    days = marts.rounded(marts.side_sums(ledger))
+    return _stored(ACCOUNT_MART, marts.account_mart(days, ledger.owners))
 
 
 CORPORATE_INFO_SQL = f"""

@@ -15,7 +15,7 @@ from martflow.plans import marts
 from martflow.plans.conversion import convert_asof
 from martflow.plans.ledger import Ledger
 from martflow.plans.rules import COUNTERPARTY_RULES, FOOD_LIST, VEHICLE_LIST, MartRules
-from martflow.runtime.workspace import settle
+from martflow.runtime.workspace import materialize
 from martflow.sources.tables import PAYMENTS_MART, POSTING_COLUMNS, Table
 from martflow.streaming.outputs import append_to, merge_into
 
@@ -63,7 +63,7 @@ def maintain_payments_mart(
     Args:
         ledger: A ledger whose postings are a stream.
     """
-    ledger, params = ledger.prepared(), settle(params, "params")
+    ledger, params = ledger.prepared(), materialize(params, "params")
     mart = IncrementalTable(PAYMENTS_MART, partial(add_up, measures=marts.PAYMENT_MEASURES))
 
     def summarize(batch: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ def tag_postings(
     postings: DataFrame, rates: DataFrame, params: DataFrame, root: str, interval: str | None = None
 ) -> StreamingQuery:
     """Store every posting with its value in roubles, if it has one, and its categories."""
-    converted = convert_asof(postings, settle(rates, "rates"), "left")
+    converted = convert_asof(postings, materialize(rates, "rates"), "left")
     masks = distinct_masks(params, VEHICLE_LIST, FOOD_LIST)
     tagged = with_matched_lists(converted, "op_comment", masks, "lists").withColumns(
         {
