@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,9 @@ from martflow.sources import parquet
 from martflow.sources.delimited import ACCOUNT_CSV, ZONE_CSV
 from martflow.sources.inference import read_inferred
 
+# Other tables join these two by id, so a few broken lines must not turn the ids into text.
+_BROKEN_SHARE = 0.05
+
 
 def convert_csv(
     spark: SparkSession,
@@ -17,24 +20,28 @@ def convert_csv(
     output_path: str,
     separator: str,
     text_columns: Collection[str] = (),
-    new_names: Mapping[str, str] | None = None,
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """Replace an unpartitioned Parquet table by the rows of CSV files, and return it.
 
     Names come from the header and types from the values; see ``read_inferred``.
     """
-    rows = read_inferred(spark, input_path, separator, text_columns)
-    rows = rows.withColumnsRenamed(dict(new_names or {}))
-    parquet.write_plain(rows, output_path)
-    return spark.read.schema(rows.schema).parquet(output_path)
+    rows = read_inferred(spark, input_path, separator, text_columns, tolerance)
+    return _stored(rows, output_path)
 
 
 def convert_accounts(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """``convert_csv`` for account files. Account numbers stay text, however short they are."""
-    return convert_csv(spark, input_path, output_path, ACCOUNT_CSV.separator, ["account_num"])
+    rows = read_inferred(spark, input_path, ACCOUNT_CSV.separator, ["account_num"], _BROKEN_SHARE)
+    return _stored(rows, output_path)
 
 
 def convert_zones(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """``convert_csv`` for the zone lookup, with the column names that the trip reports expect."""
-    new_names = {"zone": "zone_name"}
-    return convert_csv(spark, input_path, output_path, ZONE_CSV.separator, new_names=new_names)
+    rows = read_inferred(spark, input_path, ZONE_CSV.separator, tolerance=_BROKEN_SHARE)
+    return _stored(rows.withColumnRenamed("zone", "zone_name"), output_path)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    parquet.write_plain(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

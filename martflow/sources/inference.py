@@ -72,19 +72,22 @@ def infer_schemas(
 
 
 def read_inferred(
-    spark: SparkSession, path: str, separator: str, text_columns: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    separator: str,
+    text_columns: Collection[str] = (),
+    tolerance: float = 0.0,
 ) -> DataFrame:
     """Read CSV files with names from their header, in snake case, and types from their values.
 
-    A column takes the type that fits at least half of its values; the others become null.
-
     Args:
         text_columns: Columns, by their snake-case name, that hold codes and must stay text.
+        tolerance: The share of a column's values that may miss its type, and then become null.
     """
     text = spark.read.options(**csv_options(separator)).csv(path)
     text = text.toDF(*map(snake_case, text.columns))
-    found = text.agg(*named(**{name: _sql_type(f"`{name}`") for name in text.columns})).first()
-    types = found.asDict() | {name: "string" for name in text_columns}
+    verdicts = {name: _sql_type(f"`{name}`", 1 - tolerance) for name in text.columns}
+    types = text.agg(*named(**verdicts)).first().asDict() | dict.fromkeys(text_columns, "string")
     values = {name: parse_field(f"`{name}`", types[name]) for name in text.columns}
     return text.select(*named(**values))
 
@@ -95,6 +98,6 @@ def snake_case(name: str) -> str:
     return re.sub(r"\W+", "_", spaced.strip()).lower()
 
 
-def _sql_type(field: str) -> str:
+def _sql_type(field: str, share: float) -> str:
     scale = rf"least(max(length(regexp_extract({field}, r'[.,](\d+)\z'))), {_MAX_SCALE})"
-    return f"replace({inferred_type(field, share=0.5)}, 'decimal', 'decimal(38,' || {scale} || ')')"
+    return f"replace({inferred_type(field, share)}, 'decimal', 'decimal(38,' || {scale} || ')')"

@@ -78,7 +78,8 @@ def test_lines_keep_their_numbers_and_order_across_splits(spark, tmp_path):
         assert {row.account_num for row in last} == {f"2.csv {n}" for n in (197, 198, 199)}
 
 
-def test_types_are_inferred_from_most_values(spark, tmp_path, out):
+def test_a_type_must_fit_all_values_or_all_but_a_tolerated_share(spark, tmp_path, out):
+    # A made-up file whose last line is deliberately corrupted.
     write_lines(
         tmp_path / "in.csv",
         "PULocationID;AccountNum;Total Amount;DateOpen;Code;Unused",
@@ -86,7 +87,10 @@ def test_types_are_inferred_from_most_values(spark, tmp_path, out):
         "2;40702810000000000002;3;2020-01-02;008;",
         "n/a;40702810000000000003;0.125;н/д;009;",
     )
-    table = convert.convert_csv(spark, str(tmp_path / "in.csv"), out, ";", ["code"])
+    strict = convert.convert_csv(spark, str(tmp_path / "in.csv"), out, ";")
+    assert rows_of(strict.select("pu_location_id", "date_open"))[2] == ("n/a", "н/д")
+
+    table = convert.convert_csv(spark, str(tmp_path / "in.csv"), out, ";", ["code"], tolerance=0.5)
     assert dict(table.dtypes) == {
         "pu_location_id": "bigint",
         "account_num": "string",
