@@ -92,7 +92,8 @@ def merge_delivery(ledger: Ledger, root: str, delivery: int) -> None:
         delivery: Identifies these postings; later deliveries have higher numbers.
     """
     totals = IncrementalTable(ACCOUNT_DAY_TOTALS, _totals_with_deliveries)
-    totals.apply(ledger.postings.sparkSession, root, marts.turnover_sums(ledger), delivery)
+    changes = marts.turnover_sums(ledger.narrowed())
+    totals.apply(changes.sparkSession, root, changes, delivery)
 
 
 def totals_after(spark: SparkSession, root: str, delivery: int) -> DataFrame:

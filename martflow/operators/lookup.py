@@ -15,6 +15,7 @@ SALT = "_salt"
 
 # Below this size even all facts together are no burden for one task.
 MIN_SALTED_BYTES = TINY_BYTES
+MAX_BROADCAST_KEYS = 1_000_000
 
 _SAMPLE_BYTES = 2 * MIB
 _MIN_SAMPLE_FRACTION = 1e-4
@@ -151,6 +152,20 @@ def lookup_roles(
     return joined
 
 
+def narrow_to(dimension: DataFrame, wanted_keys: DataFrame) -> DataFrame:
+    """A large dimension without rows that a much smaller set of facts cannot join.
+
+    A later ``lookup`` then shuffles only those rows. If the keys are too many to broadcast, or
+    there is nothing to gain, the dimension is returned whole.
+    """
+    if fits_broadcast(dimension) or input_bytes(wanted_keys) >= input_bytes(dimension):
+        return dimension
+    keys = wanted_keys.distinct()
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return dimension
+    return dimension.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def join_unskewed(
     summary: DataFrame, dimension: DataFrame, key: str, how: str = "inner"
 ) -> DataFrame:

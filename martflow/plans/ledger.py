@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from martflow.operators.lookup import lookup, lookup_roles
+from martflow.operators.lookup import lookup, lookup_roles, narrow_to
 from martflow.periods import Period
 from martflow.plans.conversion import priced_postings
 from martflow.runtime.workspace import materialize
@@ -66,6 +66,11 @@ class Ledger:
         rates, owners = materialize(self.rates, "rates"), materialize(self.owners, "owners")
         return replace(self, rates=rates, owners=owners)
 
+    def narrowed(self) -> Ledger:
+        """With fewer owners where that is cheap, so a small batch does not shuffle them all."""
+        posted_to = sides(self.postings).select("account_id")
+        return replace(self, owners=narrow_to(self.owners, posted_to))
+
     def priced(self) -> DataFrame:
         """The postings that have a value in roubles, as ``amount_rub``."""
         return priced_postings(self.postings, self.rates, self.latest_rate)

@@ -67,7 +67,7 @@ def maintain_payments_mart(
     mart = IncrementalTable(PAYMENTS_MART, partial(add_up, measures=marts.PAYMENT_MEASURES))
 
     def summarize(batch: DataFrame) -> DataFrame:
-        return marts.payment_sums(ledger.with_postings(batch), params, rules)
+        return marts.payment_sums(ledger.with_postings(batch).narrowed(), params, rules)
 
     return merge_into(ledger.postings, mart, root, interval, summarize)
 
@@ -85,7 +85,7 @@ def maintain_client_turnover(
     ledger = ledger.prepared()
 
     def summarize(batch: DataFrame) -> DataFrame:
-        return marts.turnover_sums(ledger.with_postings(batch))
+        return marts.turnover_sums(ledger.with_postings(batch).narrowed())
 
     def combine(changes: DataFrame) -> DataFrame:
         return marts.client_days(add_up(changes, marts.TURNOVER_MEASURES))

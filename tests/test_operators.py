@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martflow.operators import quantiles, ranking
 from martflow.operators.asof import join_asof
-from martflow.operators.lookup import lookup
+from martflow.operators.lookup import lookup, narrow_to
 from martflow.plans import trip_reports
 from martflow.runtime import sizing, workspace
 from tests.support import assert_same_rows, frame_of, physical_plan, rows_of, settings
@@ -58,6 +58,13 @@ def test_a_dimension_is_broadcast_only_within_the_threshold(spark):
     assert not sizing.fits_broadcast(spark.createDataFrame([(1,)], "unknown_size int"))
 
 
+@pytest.mark.parametrize(("limit", "rows_left"), [(3, 2), (2, 5_000)])
+def test_only_few_keys_narrow_a_dimension(spark, no_broadcast, monkeypatch, limit, rows_left):
+    monkeypatch.setattr("martflow.operators.lookup.MAX_BROADCAST_KEYS", limit)
+    wanted = frame_of(spark, [(1,), (1,), (2,), (None,)], "id bigint")
+    assert narrow_to(spark.range(5_000), wanted).count() == rows_left
+
+
 def test_the_asof_join_needs_no_broadcast(spark, nothing_is_small):
     entries = [("a", 10, "old"), ("a", 20, "new")]
     series = frame_of(spark, entries, "name string, since int, entry string")
