@@ -9,7 +9,7 @@ postings only once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martflow.functions.expressions import named, text_literal
@@ -28,6 +28,14 @@ PAYMENT_MEASURES = tuple(name for name in PAYMENTS_MART.columns if name not in A
 # What an account paid plus what it received on a day, each already rounded.
 TURNOVER = "payment_amt + enrollement_amt"
 
+# The measures that depend on the posting alone, with the sides that each sums.
+_POSTING_MEASURES = {
+    "payment_amt": "is_debit",
+    "enrollement_amt": "NOT is_debit",
+    "cars_amt": "is_debit AND not_vehicle",
+    "food_amt": "NOT is_debit AND is_food",
+}
+
 
 def payment_sums(
     ledger: Ledger, params: DataFrame, rules: MartRules = COUNTERPARTY_RULES
@@ -37,27 +45,12 @@ def payment_sums(
     Comments and account details are boiled down to flags before any join, and all measures come
     from one aggregate whose map side absorbs the busiest accounts.
     """
-    entries = distinct_fragments if rules.as_fragments else distinct_masks
-    masks = entries(params, rules.vehicle_list, rules.food_list)
-    priced = ledger.with_postings(spread(ledger.postings)).priced()
-    matched = with_matched_lists(priced, "op_comment", masks, "lists", rules.as_fragments)
-    may_count = "op_comment IS NOT NULL" if rules.cars_need_comment else "true"
-    vehicles, food = text_literal(rules.vehicle_list), text_literal(rules.food_list)
-    flags = named(
-        not_vehicle=f"{may_count} AND NOT array_contains(lists, {vehicles})",
-        is_food=f"array_contains(lists, {food})",
-    )
-    traits = named(
-        is_tax=f"startswith(account_num, {text_literal(rules.tax_section)})",
-        is_clearing=f"startswith(account_num, {text_literal(rules.clearing_section)})",
-        is_individual=f"client_type IN ({', '.join(map(text_literal, rules.individual_types))})",
-    )
+    postings, traits = _flagged_postings(ledger, params, rules), _traits(ledger.owners, rules)
+    if rules.section_party == rules.individual_party == "own":
+        return _own_account_sums(postings, traits, rules)
     sums = {name: sum_where(condition) for name, condition in _measures(rules).items()}
-    return (
-        legs(matched.select("*", *flags), ledger.owners.select("account_id", "client_id", *traits))
-        .groupBy("account_id", "own.client_id", *named(cutoff_dt="date_op"))
-        .agg(*named(**sums))
-    )
+    days = legs(postings, traits).groupBy("account_id", "own.client_id", _day())
+    return days.agg(*named(**sums))
 
 
 def turnover_sums(ledger: Ledger) -> DataFrame:
@@ -72,7 +65,7 @@ def turnover_sums(ledger: Ledger) -> DataFrame:
 def side_sums(ledger: Ledger) -> DataFrame:
     """As ``turnover_sums``, for every account id that was posted to, null and unknown ones too."""
     sums = named(payment_amt=sum_where("is_debit"), enrollement_amt=sum_where("NOT is_debit"))
-    return sides(ledger.priced()).groupBy("account_id", *named(cutoff_dt="date_op")).agg(*sums)
+    return sides(ledger.priced()).groupBy("account_id", _day()).agg(*sums)
 
 
 def rounded(sums: DataFrame) -> DataFrame:
@@ -112,15 +105,53 @@ def client_mart(days: DataFrame, clients: DataFrame) -> DataFrame:
     return join_unskewed(client_days(days), clients, "client_id").selectExpr(*CLIENT_MART.columns)
 
 
+def _day() -> Column:
+    return F.expr("date_op AS cutoff_dt")
+
+
+def _flagged_postings(ledger: Ledger, params: DataFrame, rules: MartRules) -> DataFrame:
+    """The priced postings, with ``not_vehicle`` and ``is_food``."""
+    entries = distinct_fragments if rules.as_fragments else distinct_masks
+    masks = entries(params, rules.vehicle_list, rules.food_list)
+    priced = ledger.with_postings(spread(ledger.postings)).priced()
+    matched = with_matched_lists(priced, "op_comment", masks, "lists", rules.as_fragments)
+    may_count = "op_comment IS NOT NULL" if rules.cars_need_comment else "true"
+    vehicles, food = text_literal(rules.vehicle_list), text_literal(rules.food_list)
+    flags = named(
+        not_vehicle=f"{may_count} AND NOT array_contains(lists, {vehicles})",
+        is_food=f"array_contains(lists, {food})",
+    )
+    return matched.select("*", *flags)
+
+
+def _traits(owners: DataFrame, rules: MartRules) -> DataFrame:
+    """What the measures ask about an account."""
+    traits = named(
+        is_tax=f"startswith(account_num, {text_literal(rules.tax_section)})",
+        is_clearing=f"startswith(account_num, {text_literal(rules.clearing_section)})",
+        is_individual=f"client_type IN ({', '.join(map(text_literal, rules.individual_types))})",
+    )
+    return owners.select("account_id", "client_id", *traits)
+
+
 def _measures(rules: MartRules) -> dict[str, str]:
     """For each measure, the legs that it sums."""
     individual_side = "is_debit" if rules.individual_side == "debit" else "NOT is_debit"
-    return {
-        "payment_amt": "is_debit",
-        "enrollement_amt": "NOT is_debit",
+    return _POSTING_MEASURES | {
         "tax_amt": f"is_debit AND {rules.section_party}.is_tax",
         "clear_amt": f"NOT is_debit AND {rules.section_party}.is_clearing",
-        "cars_amt": "is_debit AND not_vehicle",
-        "food_amt": "NOT is_debit AND is_food",
         "fl_amt": f"{individual_side} AND {rules.individual_party}.is_individual",
     }
+
+
+def _own_account_sums(postings: DataFrame, traits: DataFrame, rules: MartRules) -> DataFrame:
+    """Where no rule asks about a counterparty, only the sums need to meet the accounts."""
+    sums = {name: sum_where(condition) for name, condition in _POSTING_MEASURES.items()}
+    days = sides(postings).groupBy("account_id", _day()).agg(*named(**sums))
+    individual_side = "payment_amt" if rules.individual_side == "debit" else "enrollement_amt"
+    whole_sides = named(
+        tax_amt="if(is_tax, payment_amt, NULL)",
+        clear_amt="if(is_clearing, enrollement_amt, NULL)",
+        fl_amt=f"if(is_individual, {individual_side}, NULL)",
+    )
+    return join_unskewed(days, traits, "account_id").select(*ACCOUNT_DAY, *sums, *whole_sides)
