@@ -41,13 +41,13 @@ def per_text(
 ) -> Column:
     """A column that ``function`` computes from slices of non-null texts and of other columns."""
 
-    def evaluate(batches):
+    def evaluate(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
-            arrays = batch if others else (batch,)
+            arrays = batch if isinstance(batch, tuple) else (batch,)
             for part in slices(arrays[0], slice_bytes):
                 yield function(*(array[part] for array in arrays))
 
-    return F.arrow_udf(evaluate, result_type, F.ArrowUDFType.SCALAR_ITER)(text, *others)
+    return F.arrow_udf(evaluate, result_type)(text, *others)
 
 
 def map_texts(
@@ -55,7 +55,7 @@ def map_texts(
 ) -> DataFrame:
     """The rows that ``function`` makes from slices of rows with a non-null ``text``."""
 
-    def evaluate(batches):
+    def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
                 yield function(batch[part])

@@ -66,8 +66,8 @@ class QualityRules:
     min_words: int = 20
     max_repeat_percent: int = 30
     window_words: int = 8
-    max_char_distance: float = 0.22
-    max_word_distance: float = 0.27
+    max_char_distance: float = 0.25
+    max_word_distance: float = 0.2
     char_guard: int = 100
     word_guard: int = 50
 
