@@ -56,7 +56,7 @@ _INTENDED_HARM, _OTHER_HARM = 1.5, 0.5
 
 @dataclass(frozen=True)
 class Lexicon:
-    """How sure it is, from 0 to 1, that a word is an insult, or any word that starts with a stem."""
+    """How sure it is, from 0 to 1, that a word is an insult, or a stem with any ending."""
 
     words: Mapping[str, float] = field(default_factory=lambda: dict.fromkeys(INSULTS, 1.0))
     stems: Mapping[str, float] = field(default_factory=dict)
@@ -74,7 +74,7 @@ class Lexicon:
         role = _ROLES.get(token, "word")
         readings = (("word", 1.0), (role, 1.0)) if role == "harm" else ((role, 1.0),)
         weight = self.words.get(token, 0)
-        for length in range(MIN_STEM, min(len(token), MAX_STEM) + 1):
+        for length in range(MIN_STEM, min(len(token), MAX_STEM + 1)):
             weight = max(weight, self.stems.get(token[:length], 0))
         return (*readings, ("insult", weight)) if weight else readings
 

@@ -7,25 +7,29 @@ from pyspark.sql import functions as F
 
 from martflow.operators.lookup import HotKeys, lookup
 
+_CALLERS = "row_"
+
 
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
-    """The caller's columns as one struct called ``row``, beside an operator's working columns."""
-    named = (column.alias(name) for name, column in working.items())
-    return rows.select(F.struct("*").alias("row"), *named)
+    """The caller's columns, with ``row_`` before each name, and an operator's working columns."""
+    names = (_CALLERS + name for name in rows.columns)
+    return rows.select("*", *working.values()).toDF(*names, *working)
 
 
-def unwrap(wrapped: DataFrame, results: Column) -> DataFrame:
+def unwrap(wrapped: DataFrame, results: Column | None = None) -> DataFrame:
     """The caller's columns again, with the fields of the struct ``results`` added or replaced."""
-    # Behind a generator, a later filter cannot make Spark compute the results a second time.
-    both = wrapped.select("row", F.explode(F.array(results)).alias("results"))
-    added = {name: F.col("results")[name] for name in both.schema["results"].dataType.names}
-    columns = [
-        added.pop(name.lower()).alias(name.lower())
-        if name.lower() in added
-        else F.col("row")[name].alias(name)
-        for name in both.schema["row"].dataType.names
-    ]
-    return both.select(*columns, *(column.alias(name) for name, column in added.items()))
+    columns = {
+        name.removeprefix(_CALLERS): F.col(f"`{name.replace('`', '``')}`")
+        for name in wrapped.columns
+        if name.startswith(_CALLERS)
+    }
+    if results is not None:
+        # Behind a generator, a later filter cannot make Spark compute the results a second time.
+        wrapped = wrapped.withColumn("results", F.explode(F.array(results)))
+        added = wrapped.schema["results"].dataType.names
+        columns = {key.lower() if key.lower() in added else key: columns[key] for key in columns}
+        columns |= {name: F.col("results")[name] for name in added}
+    return wrapped.select(*columns.values()).toDF(*columns)
 
 
 def attach(wrapped: DataFrame, facts: DataFrame, *keys: str) -> DataFrame:

@@ -191,9 +191,9 @@ def dedup_lines(
 def _rewritten(docs: DataFrame, dropped: DataFrame, with_counts: bool) -> DataFrame:
     rows = wrap(docs, doc_id=doc_id(), text_hash=F.xxhash64("text"))
     rows = attach(rows, dropped, "doc_id", "text_hash")
-    rows = rows.selectExpr("*", "split(coalesce(row.text, ''), '\\n') AS lines")
+    rows = rows.selectExpr("*", "explode(array(split(coalesce(row_text, ''), '\\n'))) AS lines")
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), n -> lines[n])"
-    results = named(text=f"if(dropped IS NULL, row.text, array_join({kept}, '\\n'))")
+    results = named(text=f"if(dropped IS NULL, row_text, array_join({kept}, '\\n'))")
     if with_counts:
         results += named(n_lines="bigint(size(lines))", n_dropped="nvl(array_size(dropped), 0L)")
     return unwrap(rows, F.struct(*results))

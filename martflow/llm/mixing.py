@@ -42,14 +42,14 @@ class MixPlan:
 
     def weigh(self, docs: DataFrame, budget: float) -> DataFrame:
         """Add ``source_size``, ``target``, ``copies`` and ``taken``, which is copies times size."""
-        taken = "copies * greatest(bigint(row.size), 0) AS taken"
+        taken = "copies * greatest(bigint(row_size), 0) AS taken"
         results = F.struct("source_size", "target", "copies", F.expr(taken))
         return unwrap(self._with_copies(docs, budget), results)
 
     def take(self, docs: DataFrame, budget: float) -> DataFrame:
         """The mix itself: each row as often as it is taken."""
         repeats = "explode(array_repeat(0, int(copies)))"
-        return self._with_copies(docs, budget).selectExpr("row", repeats).select("row.*")
+        return unwrap(self._with_copies(docs, budget).selectExpr("*", repeats))
 
     def _with_copies(self, docs: DataFrame, budget: float) -> DataFrame:
         if budget not in self.budgets:

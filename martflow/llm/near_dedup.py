@@ -20,15 +20,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from martflow.functions.expressions import named
 from martflow.llm import darts
 from martflow.llm.batches import map_texts, slices
-from martflow.llm.frames import doc_id, doc_text, wrap
+from martflow.llm.frames import doc_id, doc_text, unwrap, wrap
 from martflow.llm.shingles import WeightedSet, shingle_sets, similar_groups, units
 from martflow.operators.graph import connected_components
-from martflow.operators.lookup import lookup, narrow_to
+from martflow.operators.lookup import MAX_BROADCAST_KEYS, lookup, narrow_to
 from martflow.runtime.workspace import materialize
 
 _LINKS = "leader long, src long, dst long"
@@ -96,21 +97,26 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
     If several rows have that id and the same text, one stays. Rows without an id all stay.
     """
-    firsts = near_duplicate_classes(docs, likeness).where("NOT is_duplicate").groupBy("doc_id")
-    kept = materialize(firsts.agg(*named(repeated="count(doc_id) > 1")), "kept")
+    verdicts = near_duplicate_classes(docs, likeness).groupBy("doc_id", "is_duplicate").count()
+    surplus = verdicts.where("doc_id IS NOT NULL AND (is_duplicate OR count > 1)").drop("count")
+    surplus = materialize(surplus, "surplus")
+    n_ids, n_repeated = surplus.selectExpr("count(*)", "count_if(NOT is_duplicate)").first()
 
-    def rows_of(ids: DataFrame) -> DataFrame:
-        rows = lookup(wrap(docs, doc_id=doc_id()), ids, "doc_id", "left_semi", null_is_key=True)
-        return rows.select("row.*")
+    def rows_by(ids: DataFrame, how: str) -> DataFrame:
+        rows = wrap(docs, doc_id=doc_id())
+        if n_ids <= MAX_BROADCAST_KEYS:
+            return unwrap(rows.join(F.broadcast(ids), "doc_id", how))
+        return unwrap(lookup(rows, ids, "doc_id", how))
 
-    single, repeated = rows_of(kept.where("NOT repeated")), kept.where("repeated")
-    if repeated.isEmpty():
-        return single
-    return single.union(rows_of(repeated).dropDuplicates(["doc_id", "text"]))
+    kept = rows_by(surplus, "left_anti")
+    if not n_repeated:
+        return kept
+    repeated = rows_by(surplus.where("NOT is_duplicate"), "left_semi")
+    return kept.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _neighbourhoods(originals: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each ``doc_id`` under each ``leader`` of its buckets, and its ``load``, a share of a block."""
+    """Each ``doc_id`` under each ``leader`` of its buckets, with its ``load`` in blocks."""
     entries = originals.selectExpr("doc_id", "weight", "explode(bands) AS bucket")
     buckets = materialize(entries.groupBy("bucket").count().where("count > 1"), "buckets")
     shared = materialize(

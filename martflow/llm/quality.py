@@ -159,7 +159,7 @@ def check_quality(
 
 
 def _with_classes(rows: DataFrame) -> DataFrame:
-    """Add ``classes``, the counts of ``CHARACTER_CLASSES``. Only one pattern sees the whole text."""
+    """Add ``classes``, the counts of ``CHARACTER_CLASSES``. Only one pattern reads all text."""
 
     def without(text: str, characters: str) -> str:
         return f"regexp_replace({text}, {text_literal(f'[{characters}]+')}, '')"

@@ -158,7 +158,8 @@ windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 6)) AS start,
         unnest([array_to_string(words[n:n + 7], ' ') FOR n IN range(1, len(words) - 6)]) AS phrase
     FROM texts),
-repeated AS (SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
+repeated AS (
+    SELECT doc_id, start FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
 covered AS (
     SELECT doc_id, count(DISTINCT start + step) AS n FROM repeated, range(8) steps(step) GROUP BY 1)
 SELECT doc_id, len(words) AS n_words,

@@ -59,7 +59,7 @@ def dedup_substrings(
         )
     )
     rows = attach(wrap(docs, doc_id=doc_id()), owned, "doc_id")
-    rows = rows.withColumn("text", rows["row.text"])
+    rows = rows.withColumn("text", rows["row_text"])
     results = per_text(
         partial(_rewrite, chunker, min_span_bytes),
         _RESULT,

@@ -77,7 +77,7 @@ def merged_length(symbols: list, ranks: Mapping[tuple[str, str], int]) -> int:
 
 
 class TokenCounter:
-    """Counts by ``merged_length``, over the pieces that a tokenizer's own rules split a text into."""
+    """Counts by ``merged_length``, in the pieces that a tokenizer's rules split a text into."""
 
     def __init__(self, description: dict) -> None:
         _check_supported(description)

@@ -30,19 +30,20 @@ class ToxicityModel:
     """
 
     lexicon: Lexicon = field(default_factory=Lexicon)
-    coefficients: tuple[float, float, float] = (-4.0, 1.5, 2.0)
+    coefficients: tuple[float, ...] = (-4.5, 0.5, 1.5, 2.0)
 
 
-def evidence(strongest: np.ndarray, density: np.ndarray) -> np.ndarray:
-    """For each document: 1, the weight of its worst clause, and the root of its abuse density."""
-    return np.column_stack([np.ones(len(strongest)), strongest, np.sqrt(density)])
+def evidence(n_clauses: np.ndarray, strongest: np.ndarray, density: np.ndarray) -> np.ndarray:
+    """For each document: a constant, and how repeated, how strong and how dense its abuse is."""
+    repeated = 2 * n_clauses / (n_clauses + 1)
+    return np.column_stack([np.ones(len(strongest)), repeated, strongest, np.sqrt(density)])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
-    """Add a ``score`` from 0 to 1, which depends on nothing but the whole ``text``, and its grounds.
+    """Add a ``score`` from 0 to 1, which depends only on the whole ``text``, and its grounds.
 
-    These are ``n_clauses``, the clauses that the grammar matches; ``worst_clause``, the first of the
-    heaviest, in lower case; its weight, ``strongest``; and ``density``, the weight of all per
+    These are ``n_clauses``, the clauses that the grammar matches; ``worst_clause``, the first of
+    the heaviest, in lower case; its weight, ``strongest``; and ``density``, the weight of all per
     ``PASSAGE_WORDS``. A text without a match, as a null or empty one, has the model's base score
     and a null clause. Each row is scored by itself, without a shuffle, so ids and repeated rows do
     not matter.
@@ -56,7 +57,7 @@ def drop_toxic(
 ) -> DataFrame:
     """The rows that score below the threshold, with their columns as they were."""
     scored = score_toxicity(wrap(docs, text=docs["text"]), model)
-    return scored.where(scored["score"] < threshold).select("row.*")
+    return unwrap(scored.where(scored["score"] < threshold))
 
 
 def _score(model: ToxicityModel, grammar: Transducer, texts: pa.Array) -> pa.Array:
@@ -79,7 +80,7 @@ def _score(model: ToxicityModel, grammar: Transducer, texts: pa.Array) -> pa.Arr
             strongest[owner], worst[owner] = weight, clause.strip()
     density[suspects] /= np.maximum(count_words(texts.take(suspects)) / PASSAGE_WORDS, 1)
 
-    scores = (1 + np.tanh(evidence(strongest, density) @ model.coefficients / 2)) / 2
+    scores = (1 + np.tanh(evidence(n_clauses, strongest, density) @ model.coefficients / 2)) / 2
     return pa.StructArray.from_arrays(
         [scores, n_clauses, strongest, density, pa.array(worst, pa.string())],
         ["score", "n_clauses", "strongest", "density", "worst_clause"],

@@ -1,4 +1,4 @@
-"""Adapting the toxicity grammar to a corpus: its insults and its scale, from labelled documents."""
+"""Learning the insults and the scale of the toxicity grammar from labelled documents."""
 
 from __future__ import annotations
 
@@ -46,21 +46,19 @@ def fit_toxicity(
         return ToxicityModel()
     lexicon = _learn_lexicon(spread(examples), max_candidates)
     findings = score_toxicity(examples, ToxicityModel(lexicon))
-    rows = sorted(findings.select("strongest", "density", "toxic").collect())
-    strongest, density, toxic = np.array(rows, np.float64).T
-    return ToxicityModel(lexicon, _calibrate(evidence(strongest, density), toxic))
+    rows = sorted(findings.select("n_clauses", "strongest", "density", "toxic").collect())
+    *grounds, toxic = np.array(rows, np.float64).T
+    return ToxicityModel(lexicon, _calibrate(evidence(*grounds), toxic))
 
 
 def _learn_lexicon(examples: DataFrame, max_candidates: int) -> Lexicon:
     """The starter insults, weighted by how well they go with the labels, and new ones."""
-    uses = examples.selectExpr(
-        "toxic",
-        "xxhash64(text) AS example",
-        r"explode(array(split(lower(text), '\\P{L}+'))) AS words",
-    ).selectExpr(
-        "toxic", "example", f"least({PASSAGE_WORDS} / size(words), 1) AS density", "words"
+    described = named(
+        example="xxhash64(text)",
+        words=r"split(lower(text), r'\P{L}+')",
+        density=f"least({PASSAGE_WORDS} / size(words), 1)",
     )
-    uses = uses.withColumn("word", F.explode("words")).drop("words")
+    uses = examples.select("toxic", *described).withColumn("word", F.explode("words"))
     tallies = named(
         toxic_uses="count_if(toxic)",
         clean_uses="count_if(NOT toxic)",
@@ -90,16 +88,17 @@ def _learn_lexicon(examples: DataFrame, max_candidates: int) -> Lexicon:
 
     words, stems = dict.fromkeys(INSULTS, 1.0), {}
     for row in _explaining(candidates, sorted(sightings)):
-        precision = (row.toxic_uses + (row.entry in INSULTS)) / (row.toxic_uses + row.clean_uses + 1)
+        # One more use is imagined: a toxic one for a starter word, and else a clean one.
+        weight = (row.toxic_uses + (row.entry in INSULTS)) / (row.toxic_uses + row.clean_uses + 1)
         entries = stems if row.entry.endswith(_ANY_ENDING) else words
-        entries[row.entry.removesuffix(_ANY_ENDING)] = precision
+        entries[row.entry.removesuffix(_ANY_ENDING)] = weight
     return Lexicon(words, stems)
 
 
 def _with_entries(rows: DataFrame) -> DataFrame:
     """A row for each lexicon ``entry`` that would match ``word``: itself and its stems."""
     stems = (
-        f"if(length(word) >= {length}, left(word, {length}) || '{_ANY_ENDING}', NULL)"
+        f"if(length(word) > {length}, left(word, {length}) || '{_ANY_ENDING}', NULL)"
         for length in range(MIN_STEM, MAX_STEM + 1)
     )
     entries = rows.selectExpr("*", f"explode(array(word, {', '.join(stems)})) AS entry")
