@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martflow.llm import queries
 from martflow.llm.batches import word_count
-from martflow.llm.frames import doc_text, wrap
+from martflow.llm.frames import doc_text, unwrap, wrap
 from martflow.llm.line_dedup import dedup_lines
 from martflow.llm.near_dedup import drop_near_duplicates
 from martflow.llm.packing import pack_sequences
@@ -45,7 +45,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights. A document that is taken twice has two rows."""
     sized = wrap(docs, doc_id=docs["doc_id"], source=docs["source"], size=word_count(doc_text()))
-    return queries.usual_mix(sized).take(sized, queries.MIX_BUDGET).select("row.*")
+    return unwrap(queries.usual_mix(sized).take(sized, queries.MIX_BUDGET))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
