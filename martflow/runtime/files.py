@@ -41,6 +41,34 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another, unused path on the same file system."""
+    (system, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    system.mkdirs(new.getParent())
+    if not system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """Some file at or below a path that readers do not skip, found without listing all."""
+    system, location = resolve(spark, path)
+
+    def search(folder) -> str | None:
+        for status in system.listStatus(folder):
+            entry = status.getPath()
+            if not entry.getName().startswith(("_", ".")):
+                if found := entry.toString() if status.isFile() else search(entry):
+                    return found
+        return None
+
+    return search(location) if system.exists(location) else None
+
+
+def arrival_options(files_per_batch: int) -> dict[str, int | str]:
+    """Options for watching a folder. By default Spark would skip files that look a week old."""
+    return {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "365000d"}
+
+
 def find(spark: SparkSession, root: str, pattern: str) -> list[str]:
     """The paths below ``root`` that match a glob pattern, sorted and relative to ``root``."""
     system, location = resolve(spark, join(root, pattern))

@@ -1,14 +1,18 @@
 """Intermediate results, kept in the folder that the cluster shares.
 
 Nothing that a later stage needs lives only on an executor, so jobs survive the loss of any of them.
-Each Spark application makes one folder of its own below ``spark.checkpoint.dir``. That folder, and
-nothing else, is removed when the application ends.
+Each Spark application makes one folder of its own below ``spark.checkpoint.dir``. What it stored,
+and nothing else, is removed at the end of the enclosing ``scope``, or else of the application.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +22,7 @@ from martflow.runtime import files
 SETTLED_ROWS = 100_000
 
 _application_folders: dict[tuple[str, str], str] = {}
+_made_in_scope: ContextVar[list | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,7 +33,9 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="martflow-"))
+    folder = Path(tempfile.mkdtemp(prefix="martflow-")).as_uri()
+    _remove_at_exit(spark, folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -37,19 +44,32 @@ def new_path(spark: SparkSession, label: str) -> str:
     owner = (spark.sparkContext.applicationId, shared_root(spark))
     if owner not in _application_folders:
         folder = files.join(owner[1], f"martflow-{uuid.uuid4().hex}")
-        system, location = files.resolve(spark, folder)
-        system.mkdirs(location)
-        system.deleteOnExit(location)
+        files.make_folder(spark, folder)
+        _remove_at_exit(spark, folder)
         _application_folders[owner] = folder
     return files.join(_application_folders[owner], f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def scope() -> Iterator[None]:
+    """Free the scratch tables and checkpoints that this thread makes within the block."""
+    made: list = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for system, location in made:
+            system.delete(location, True)
+
+
 class ScratchTable:
     """A frame computed once and stored, for loops that should free each step after the next."""
 
     def __init__(self, frame: DataFrame, label: str) -> None:
         self._spark = frame.sparkSession
         self._path = new_path(self._spark, label)
+        _remove_with_scope(self._spark, self._path)
         frame.write.parquet(self._path)
         self.rows = self._spark.read.schema(frame.schema).parquet(self._path)
 
@@ -99,4 +119,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     root = shared_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    written = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    _remove_with_scope(spark, written)
+    _remove_at_exit(spark, written)
+    return stored
+
+
+def _remove_with_scope(spark: SparkSession, own_path: str) -> None:
+    if (made := _made_in_scope.get()) is not None:
+        made.append(files.resolve(spark, own_path))
+
+
+def _remove_at_exit(spark: SparkSession, own_path: str) -> None:
+    system, location = files.resolve(spark, own_path)
+    system.deleteOnExit(location)
