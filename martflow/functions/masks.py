@@ -13,7 +13,7 @@ first 256 code points. On Cyrillic text that is several times faster than chaine
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import groupby
 from operator import itemgetter
 from os.path import commonprefix
@@ -38,27 +38,32 @@ _Steps = tuple[str, ...]
 
 def matches_any_mask(text: str, masks: Iterable[str]) -> str:
     """Whether the whole text matches at least one mask; false for null text or no masks."""
+    steps = {mask: _mask_steps(mask) for mask in masks}
 
-    def matches(mask: str) -> str:
-        longest_literal = text_literal(max(re.split("[%_]", mask), key=len))
-        pattern = like_pattern(text_literal(mask))
-        return f"contains({text}, {longest_literal}) AND {text} LIKE {pattern}"
+    def matches(some: Sequence[str]) -> str:
+        longest_literals = (max(re.split("[%_]", mask), key=len) for mask in some)
+        in_full = _finds(text, _alternation([steps[mask] for mask in some]))
+        return f"{contains_any_fragment(text, longest_literals)} AND {in_full}"
 
-    return _search(text, {mask: _mask_steps(mask) for mask in masks}, matches)
+    return _search(text, steps, matches)
 
 
 def contains_any_fragment(text: str, fragments: Iterable[str]) -> str:
     """Whether the text holds at least one fragment; false for null text or no fragments."""
+    steps = {fragment: _literal_steps(fragment) for fragment in fragments}
 
-    def contains(fragment: str) -> str:
-        return f"contains({text}, {text_literal(fragment)})"
+    def contains(some: Sequence[str]) -> str:
+        if len(some) == 1:
+            return f"contains({text}, {text_literal(some[0])})"
+        return _finds(text, _alternation([steps[fragment] for fragment in some]))
 
-    return _search(text, {fragment: _literal_steps(fragment) for fragment in fragments}, contains)
+    return _search(text, steps, contains)
 
 
-def like_pattern(mask: str) -> str:
-    """A mask as a ``LIKE`` pattern, in which a lone backslash would be an escape."""
-    return rf"replace({mask}, '\\', '\\\\')"
+def mask_pattern(mask: str) -> str:
+    """SQL that turns a column of masks into regular expressions whose gaps never backtrack."""
+    escaped = rf"replace(regexp_replace({mask}, r'[\p{{Punct}}&&[^%_]]', r'\\$0'), '_', '.')"
+    return rf"(r'(?s)\A' || regexp_replace({escaped} || r'\z', '%+([^%]*)', '(?>.*?$1)'))"
 
 
 def character_runs(text: str, length: int, only: Iterable[str] | None = None) -> str:
@@ -105,14 +110,13 @@ def _mask_steps(mask: str) -> _Steps:
         return (r"\A", *_piece_steps(mask), r"\z")
     head, *inner, tail = (_piece_steps(piece) for piece in mask.split("%"))
     pieces = [piece for piece in inner if piece]
-    if head:
-        pieces.insert(0, (r"\A", *head))
     if tail:
         pieces.append((*tail, r"\z"))
-    if not pieces:
-        return ()
-    # The first place where a piece fits is always the best one, so the gaps never backtrack.
-    return (*pieces[0], *(f"(?>.*?{''.join(piece)})" for piece in pieces[1:]))
+    if not head and len(pieces) <= 1:
+        return pieces[0] if pieces else ()
+    # The first place where a piece fits is always the best one. So no gap backtracks, and no later
+    # start is tried either: the time is linear in the length of the text.
+    return (r"\A", *head, *(f"(?>.*?{''.join(piece)})" for piece in pieces))
 
 
 def _alternation(choices: list[_Steps]) -> str:
@@ -134,15 +138,17 @@ def _lookahead(choices: list[_Steps]) -> str:
     return f"(?=[{']['.join(classes)}])"
 
 
-def _search(text: str, entries: Mapping[str, _Steps], test_alone: Callable[[str], str]) -> str:
+def _finds(text: str, pattern: str) -> str:
+    return f"decode(binary({text}), 'ISO-8859-1') RLIKE r'(?s){pattern}'"
+
+
+def _search(text: str, entries: Mapping[str, _Steps], test: Callable[[Sequence[str]], str]) -> str:
+    """Find most entries behind the look-ahead, and leave the others to ``test``."""
     screened = [steps for steps in entries.values() if _opens_with_literal(steps)]
     others = sorted(entry for entry, steps in entries.items() if not _opens_with_literal(steps))
-    octets = f"decode(binary({text}), 'ISO-8859-1')"
-    tests = []
-    if screened:
-        tests.append(f"{octets} RLIKE r'(?s){_lookahead(screened)}{_alternation(screened)}'")
+    tests = [_finds(text, _lookahead(screened) + _alternation(screened))] if screened else []
     if len(others) <= _TESTED_ALONE:
-        tests.extend(map(test_alone, others))
+        tests.extend(test([entry]) for entry in others)
     else:
-        tests.append(f"{octets} RLIKE r'(?s){_alternation([entries[one] for one in others])}'")
+        tests.append(test(others))
     return f"coalesce({' OR '.join(tests)}, false)" if tests else "false"

@@ -11,8 +11,8 @@ from martflow.functions.expressions import text_literal
 from martflow.functions.masks import (
     character_runs,
     contains_any_fragment,
-    like_pattern,
     mask_fragment,
+    mask_pattern,
     matches_any_mask,
 )
 from martflow.operators.lookup import lookup
@@ -45,7 +45,7 @@ def with_matched_lists(
     """Add an array column ``name``: the lists in which at least one mask matches the row's text.
 
     It is empty for null text, and no row is ever multiplied. Lists of a usual size are compiled
-    into a projection, which needs no shuffle and also works on a stream.
+    into a projection, which needs no shuffle; longer ones are joined.
 
     Args:
         masks: The result of ``distinct_masks``, or of ``distinct_fragments``.
@@ -53,8 +53,6 @@ def with_matched_lists(
     """
     entries = masks.limit(COMPILED_MASKS + 1).collect()
     if len(entries) > COMPILED_MASKS:
-        if rows.isStreaming:
-            raise ValueError(f"match more than {COMPILED_MASKS} masks batch by batch")
         pairs = join_masks(rows.select(text).distinct(), text, masks, as_fragments)
         matched = pairs.groupBy(text).agg(F.collect_set("param_name").alias(name))
         return lookup(rows, matched, text).withColumn(name, F.coalesce(name, F.expr(_NO_LIST)))
@@ -87,7 +85,7 @@ def join_masks(
         f"left(_literal, {_ANCHOR_LENGTH}) AS _anchor",
     )
     probes = rows.selectExpr("*", f"explode({_possible_anchors(text, anchored)}) AS _anchor")
-    in_full = f"_literal_suffices OR {text} LIKE {like_pattern('param_value')}"
+    in_full = f"_literal_suffices OR {text} RLIKE {mask_pattern('param_value')}"
     fits = f"if(contains({text}, _literal), {in_full}, false)"
     pairs = lookup(probes, anchored, "_anchor", "inner", where=fits, side_table=True)
     return pairs.select(*rows.columns, *masks.columns)

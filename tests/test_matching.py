@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from martflow.operators import matching
+from martflow.plans.marts_sql import run_statement
 from martflow.plans.mask_reports import pattern_coverage
 from martflow.sources.tables import PARAMS, POSTINGS
 from tests.support import assert_same_rows, frame_of, physical_plan
@@ -74,6 +76,38 @@ def test_each_text_is_joined_to_exactly_its_masks(spark, seed):
     assert_same_rows(pairs, expected)
 
 
+def matched_in_sql(spark, texts, masks):
+    frame_of(spark, masks, PARAMS.schema).createOrReplaceTempView(PARAMS.name)
+    patterns = run_statement(spark, "mask_list").collect()
+    hits = (F.when(F.col("text").rlike(pattern), name) for name, pattern in patterns)
+    rows = frame_of(spark, [(text,) for text in texts], "text string")
+    return rows.withColumn("lists", F.array_compact(F.array(*hits)))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_the_sql_patterns_match_like_regular_expressions(spark, seed):
+    texts, masks = random_case(seed)
+    for text, lists in matched_in_sql(spark, texts, masks).collect():
+        assert set(lists) == {name for name, mask in masks if matches(text, mask, False)}, text
+
+
+@pytest.mark.parametrize("form", ["compiled", "joined", "sql"])
+def test_masks_with_many_gaps_take_no_longer_on_long_texts(spark, monkeypatch, form):
+    if form == "joined":
+        monkeypatch.setattr(matching, "COMPILED_MASKS", 0)
+    match = matched_in_sql if form == "sql" else matched_lists
+    masks = [("short", "%а%а%а%я%"), ("long", "%ааа%ааа%ааа%я"), ("blank", "%а_%_а%_%я")]
+
+    def seconds(length: int) -> float:
+        started = time.monotonic()
+        found = match(spark, ["а" * length, "а" * length + "я"], masks).collect()
+        assert sorted(len(lists) for _, lists in found) == [0, 3]
+        return time.monotonic() - started
+
+    short = seconds(20)
+    assert min(seconds(20_000) for _ in range(2)) < short + 1
+
+
 def test_the_largest_compiled_list_needs_no_join(spark):
     words = ["".join(letters) for letters in product("абвгдежзи", repeat=4)]
     masks = [("big", f"%слово {word}%") for word in words[: matching.COMPILED_MASKS]]
