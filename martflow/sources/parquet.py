@@ -1,16 +1,21 @@
-"""Parquet writers, one for each file layout."""
+"""Parquet writers, one for each file layout, and checks of what is stored."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from martflow.periods import is_any_of
 from martflow.runtime import files
 from martflow.runtime.sizing import TASK_BYTES, input_bytes
 
+# The folder inside a table that shows it to be kept from numbered deliveries.
+HISTORY = "_history"
+# The column that tells ``overwrite_pieces`` which rows of a partition share a file.
+PIECE = "_piece"
+
 
 def write_plain(rows: DataFrame, path: str) -> None:
     """Replace an unpartitioned table."""
@@ -44,14 +49,19 @@ def overwrite_partitions(rows: DataFrame, path: str, *keys: str) -> None:
     _overwrite(_cluster(rows, *keys), "dynamic").partitionBy(*keys).parquet(path)
 
 
+def overwrite_pieces(rows: DataFrame, path: str, key: str, rows_per_file: int) -> None:
+    """As ``overwrite_partitions``, for pieces of ``rows_per_file`` and one rest in a partition."""
+    writer = _overwrite(rows.repartition(key, PIECE).drop(PIECE), "dynamic")
+    writer.option("maxRecordsPerFile", rows_per_file).partitionBy(key).parquet(path)
+
+
 def replace_dates(rows: DataFrame, path: str, key: str, dates: Sequence[date]) -> None:
     """Make the partitions of the given dates hold exactly their share of ``rows``.
 
     Unlike a plain dynamic overwrite, this also empties a date for which there are no rows.
     """
     spark = rows.sparkSession
-    if files.find(spark, path, "{*.parquet,_spark_metadata}"):
-        raise ValueError(f"{path} is unpartitioned or belongs to a stream; replace all of it")
+    require_layout(spark, path, key)
     their_files = f"{key}={{{','.join(map(str, dates))}}}/*.parquet"
     before = set(files.find(spark, path, their_files))
     wanted = rows.where(is_any_of(key, dates))
@@ -64,6 +74,44 @@ def replace_dates(rows: DataFrame, path: str, key: str, dates: Sequence[date]) -
         write_plain(rows.drop(key).limit(0), files.join(path, folder))
 
 
+def require_layout(spark: SparkSession, path: str, key: str | None) -> None:
+    """Refuse a table that a write to some of its partitions would spoil."""
+    if files.find(spark, path, f"{{_spark_metadata,{HISTORY}}}"):
+        raise ValueError(f"{path} belongs to a stream; replace all of it")
+    sample = files.first_data_file(spark, path)
+    if sample and _partition_keys(spark, path, sample) != ([key] if key else []):
+        raise ValueError(f"{path} is unpartitioned or has other partitions; replace all of it")
+
+
+def stored_columns(spark: SparkSession, path: str) -> list[str] | None:
+    """The columns of one of a table's files, and its partition keys; None if it has no files.
+
+    Unlike Spark's own inference this runs no job.
+    """
+    sample = files.first_data_file(spark, path)
+    if sample is None:
+        return None
+    hadoop = spark._jvm.org.apache.parquet.hadoop
+    location, settings = files.resolve(spark, sample)[1], spark._jsc.hadoopConfiguration()
+    reader = hadoop.ParquetFileReader.open(hadoop.util.HadoopInputFile.fromPath(location, settings))
+    try:
+        fields = reader.getFileMetaData().getSchema().getFields()
+        names = [fields.get(n).getName() for n in range(fields.size())]
+    finally:
+        reader.close()
+    return names + _partition_keys(spark, path, sample)
+
+
+def partition_folder(key: str, value: str | None) -> str:
+    """The name of the folder of a date or number, or of the nulls."""
+    return f"{key}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
+def _partition_keys(spark: SparkSession, path: str, data_file: str) -> list[str]:
+    folders = data_file.removeprefix(files.qualified(spark, path)).split("/")[:-1]
+    return [folder.partition("=")[0] for folder in folders if "=" in folder]
+
+
 def _overwrite(rows: DataFrame, partition_mode: str = "static") -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", partition_mode)
 

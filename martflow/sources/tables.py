@@ -5,10 +5,12 @@ A table called ``name`` lies at ``<root>/name.parquet``, as one file or as a fol
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from martflow.functions.money import MONEY
 from martflow.runtime import files
@@ -17,11 +19,18 @@ from martflow.sources import parquet
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table with a declared schema."""
+    """A Parquet table with a declared schema.
+
+    Attributes:
+        bank_names: What the bank's own systems call the columns, in order. Files may use either.
+        optional: The columns that files may lack, and that are then null.
+    """
 
     name: str
     columns: Mapping[str, str]
     partition_key: str | None = None
+    bank_names: Sequence[str] = ()
+    optional: Sequence[str] = ()
 
     @property
     def schema(self) -> str:
@@ -33,8 +42,33 @@ class Table:
         return files.join(root, f"{self.name}.parquet")
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
-        """Read the table. The declared schema saves a job and makes an empty table readable."""
-        return spark.read.schema(self.schema).parquet(self.path(root)).selectExpr(*self.columns)
+        """Read the table below a root folder, as ``load`` does."""
+        return self.load(spark, spark.read, self.path(root))
+
+    def load(
+        self, spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str
+    ) -> DataFrame:
+        """The rows of the files at a path, with the declared columns. There may be no files yet.
+
+        The order of the stored columns and the case of their names do not matter. A missing column
+        is an error, because it would read as null and make every result silently empty.
+        """
+        names = parquet.stored_columns(spark, path) or self.columns
+        stored = {name.lower(): name for name in names}
+        sources = {}
+        for name, bank_name in zip_longest(self.columns, self.bank_names, fillvalue=""):
+            sources[name] = stored.get(name) or stored.get(bank_name.lower())
+            if sources[name] is None and name not in self.optional:
+                wanted = f"{name} or {bank_name}" if bank_name else name
+                raise ValueError(f"the table {self.name} at {path} has no column {wanted}")
+        if all(source in (name, None) for name, source in sources.items()):
+            return reader.schema(self.schema).parquet(path).selectExpr(*self.columns)
+        rows = reader.schema(spark.read.parquet(path).schema).parquet(path)
+        values = (
+            f"CAST({sources[name] or 'NULL'} AS {sql_type}) AS {name}"
+            for name, sql_type in self.columns.items()
+        )
+        return rows.selectExpr(*values)
 
     def write(self, rows: DataFrame, root: str) -> None:
         """Replace the whole table."""
@@ -54,12 +88,14 @@ CLIENTS = Table(
         "register_date": "date",
     },
     partition_key="register_date",
+    bank_names=("ClientId", "ClientName", "Type", "Form", "RegisterDate"),
 )
 
 ACCOUNTS = Table(
     "bank_account",
     {"account_id": "bigint", "account_num": "string", "client_id": "bigint", "date_open": "date"},
     partition_key="date_open",
+    bank_names=("AccountId", "AccountNum", "ClientId", "DateOpen"),
 )
 
 # What the bank says about a posting: who pays, who is paid, when, how much, in what and why.
@@ -74,16 +110,25 @@ POSTING_COLUMNS = {
 
 # ``loaded_at`` is the time of delivery. It reads as null from stores that do not record it.
 POSTINGS = Table(
-    "bank_operation", {**POSTING_COLUMNS, "loaded_at": "timestamp_ntz"}, partition_key="date_op"
+    "bank_operation",
+    {**POSTING_COLUMNS, "loaded_at": "timestamp_ntz"},
+    partition_key="date_op",
+    bank_names=("AccountDB", "AccountCR", "DateOp", "Amount", "Currency", "Comment"),
+    optional=("loaded_at",),
 )
 
 RATES = Table(
     "fx_rate",
     {"currency": "string", "rate": "decimal(12,6)", "rate_date": "date"},
     partition_key="rate_date",
+    bank_names=("Currency", "Rate", "RateDate"),
 )
 
-PARAMS = Table("calc_params", {"param_name": "string", "param_value": "string"})
+PARAMS = Table(
+    "calc_params",
+    {"param_name": "string", "param_value": "string"},
+    bank_names=("ParamName", "Value"),
+)
 
 PAYMENTS_MART = Table(
     "corporate_payments",
