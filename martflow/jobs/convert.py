@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.sources import parquet
 from martflow.sources.delimited import ACCOUNT_CSV, ZONE_CSV
 from martflow.sources.inference import read_inferred
+from martflow.sources.tables import ACCOUNTS, ZONES
 
-# Other tables join these two by id, so a few broken lines must not turn the ids into text.
-_BROKEN_SHARE = 0.05
+# The columns that other jobs read from these two tables. No delivery may change their types.
+_ACCOUNT_TYPES = ACCOUNTS.columns
+_ZONE_TYPES = {name.removesuffix("_name"): kind for name, kind in ZONES.columns.items()}
 
 
 def convert_csv(
@@ -19,26 +21,26 @@ def convert_csv(
     input_path: str,
     output_path: str,
     separator: str,
-    text_columns: Collection[str] = (),
+    fixed_types: Mapping[str, str] | None = None,
     tolerance: float = 0.0,
 ) -> DataFrame:
     """Replace an unpartitioned Parquet table by the rows of CSV files, and return it.
 
     Names come from the header and types from the values; see ``read_inferred``.
     """
-    rows = read_inferred(spark, input_path, separator, text_columns, tolerance)
+    rows = read_inferred(spark, input_path, separator, fixed_types, tolerance)
     return _stored(rows, output_path)
 
 
 def convert_accounts(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """``convert_csv`` for account files. Account numbers stay text, however short they are."""
-    rows = read_inferred(spark, input_path, ACCOUNT_CSV.separator, ["account_num"], _BROKEN_SHARE)
+    rows = read_inferred(spark, input_path, ACCOUNT_CSV.separator, _ACCOUNT_TYPES)
     return _stored(rows, output_path)
 
 
 def convert_zones(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
     """``convert_csv`` for the zone lookup, with the column names that the trip reports expect."""
-    rows = read_inferred(spark, input_path, ZONE_CSV.separator, tolerance=_BROKEN_SHARE)
+    rows = read_inferred(spark, input_path, ZONE_CSV.separator, _ZONE_TYPES)
     return _stored(rows.withColumnRenamed("zone", "zone_name"), output_path)
 
 

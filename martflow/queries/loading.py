@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
-from itertools import chain, repeat
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.functions.expressions import named
-from martflow.functions.fields import parse_field
 from martflow.jobs import bank_ingest, convert, trips
 from martflow.periods import MART_PERIOD
 from martflow.plans.ledger_reports import currency_day_totals
@@ -61,20 +58,8 @@ def _converted(
     layout: CsvLayout,
     job: Callable[[SparkSession, str, str], DataFrame],
 ) -> DataFrame:
-    """Run a schema-less conversion; present its table under fixed names and types, by position."""
     folder = layout.folder(unpack_datasets(spark, data_dir, layout))
-    declared = layout.read(spark, folder)
-    if not declared.inputFiles():
-        return declared
-    table = job(spark, folder, new_path(spark, layout.dataset))
-    # One stray fraction makes a whole id column decimal; its whole numbers must still be read.
-    texts = (
-        rf"regexp_replace(string(`{name}`), r'\.0+\z', '')" if kind != "string" else f"`{name}`"
-        for name, kind in table.dtypes
-    )
-    found = chain(texts, repeat("string(NULL)"))
-    values = {name: parse_field(next(found), kind) for name, kind in layout.columns.items()}
-    return table.select(*named(**values))
+    return job(spark, folder, new_path(spark, layout.dataset))
 
 
 BANK_LOAD_SUMMARY_SQL = "\nUNION ALL".join(

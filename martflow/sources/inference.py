@@ -6,16 +6,20 @@ zeros, and leaves ``12,5`` as text. The rules here are the other way round.
 
 from __future__ import annotations
 
+import logging
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.expressions import named, text_literal
 from martflow.functions.fields import looks_like, parse_field, split_fields, unquote
+from martflow.runtime import files
 from martflow.runtime.sizing import spread
-from martflow.sources.delimited import csv_options
+from martflow.sources.delimited import blank_records, csv_options
+
+log = logging.getLogger(__name__)
 
 _INTEGER = r"-?\d{1,18}"
 _DECIMAL = _INTEGER + r"(?:[.,]\d+)?"
@@ -75,21 +79,34 @@ def read_inferred(
     spark: SparkSession,
     path: str,
     separator: str,
-    text_columns: Collection[str] = (),
+    fixed_types: Mapping[str, str] | None = None,
     tolerance: float = 0.0,
 ) -> DataFrame:
     """Read CSV files with names from their header, in snake case, and types from their values.
 
     Args:
-        text_columns: Columns, by their snake-case name, that hold codes and must stay text.
+        fixed_types: Columns, by their snake-case name, that must have a type whatever their values
+            suggest, such as ``string`` for codes. Where the values suggest another, that is logged,
+            and those that cannot be read become null. Without any file, these are the columns.
         tolerance: The share of a column's values that may miss its type, and then become null.
     """
+    fixed_types = dict(fixed_types or {})
+    if fixed_types and files.exists(spark, path) and not files.first_data_file(spark, path):
+        nulls = {name: f"CAST(NULL AS {kind})" for name, kind in fixed_types.items()}
+        return spark.range(0).select(*named(**nulls))
     text = spark.read.options(**csv_options(separator)).csv(path)
-    text = text.toDF(*map(snake_case, text.columns))
-    verdicts = {name: _sql_type(f"`{name}`", 1 - tolerance) for name in text.columns}
-    types = text.agg(*named(**verdicts)).first().asDict() | dict.fromkeys(text_columns, "string")
-    values = {name: parse_field(f"`{name}`", types[name]) for name in text.columns}
-    return text.select(*named(**values))
+    names = [snake_case(name) for name in text.columns]
+    if missing := [name for name in fixed_types if name not in names]:
+        raise ValueError(f"the header of {path} has no column {', '.join(missing)}")
+    text = text.toDF(*names).union(blank_records(spark, path, names))
+
+    verdicts = {name: _sql_type(f"`{name}`", 1 - tolerance) for name in names}
+    inferred = text.agg(*named(**verdicts)).first().asDict()
+    for name, kind in fixed_types.items():
+        if kind not in (inferred[name], "string"):
+            log.warning("%s looks like %s but is read as %s", name, inferred[name], kind)
+    types = inferred | fixed_types
+    return text.select(*named(**{name: parse_field(f"`{name}`", types[name]) for name in names}))
 
 
 def snake_case(name: str) -> str:
@@ -99,5 +116,7 @@ def snake_case(name: str) -> str:
 
 
 def _sql_type(field: str, share: float) -> str:
-    scale = rf"least(max(length(regexp_extract({field}, r'[.,](\d+)\z'))), {_MAX_SCALE})"
-    return f"replace({inferred_type(field, share)}, 'decimal', 'decimal(38,' || {scale} || ')')"
+    """SQL for a column's full type. Numbers with more places than a decimal holds stay text."""
+    scale = rf"max(length(regexp_extract({field}, r'[.,](\d+)\z')))"
+    decimal = f"if({scale} <= {_MAX_SCALE}, 'decimal(38,' || {scale} || ')', 'string')"
+    return f"replace({inferred_type(field, share)}, 'decimal', {decimal})"
