@@ -15,15 +15,24 @@ import pytest
 
 from martflow.functions.expressions import text_literal
 from martflow.functions.fields import parse_field
-from martflow.jobs import build, convert, export
+from martflow.jobs import bank_ingest, build, convert, export
 from martflow.operators.ranking import last_per_key
 from martflow.runtime import workspace
-from martflow.sources import archive
+from martflow.sources import archive, tables
 from martflow.sources.delimited import ACCOUNT_CSV, POSITION, POSTING_CSV, read_line_table
 from martflow.sources.jdbc import Database
 from martflow.sources.mask_files import read_mask_files
 from martflow.sources.tables import BANK_LINES, MARTS
-from tests.support import assert_same_rows, frame_of, rows_of, settings, write_lines
+from tests import small_bank
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    frame_of,
+    rows_of,
+    settings,
+    stopping,
+    write_lines,
+)
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 1}
 
@@ -90,7 +99,7 @@ def test_a_type_must_fit_all_values_or_all_but_a_tolerated_share(spark, tmp_path
     strict = convert.convert_csv(spark, str(tmp_path / "in.csv"), out, ";")
     assert rows_of(strict.select("pu_location_id", "date_open"))[2] == ("n/a", "н/д")
 
-    table = convert.convert_csv(spark, str(tmp_path / "in.csv"), out, ";", ["code"], tolerance=0.5)
+    table = convert.convert_csv(spark, str(tmp_path / "in.csv"), out, ";", {"code": "string"}, 0.5)
     assert dict(table.dtypes) == {
         "pu_location_id": "bigint",
         "account_num": "string",
@@ -105,6 +114,70 @@ def test_a_type_must_fit_all_values_or_all_but_a_tolerated_share(spark, tmp_path
     ]
 
 
+@pytest.mark.parametrize("broken", [0, 6, 50])
+def test_stored_accounts_have_the_same_types_however_many_lines_are_broken(
+    spark, tmp_path, out, broken
+):
+    # Deliberately corrupted lines, made up for the test.
+    lines = ["7;0012;8;2020-01-02"] * (98 - broken) + ["x;1;y;z"] * broken + ["12,5;;;", " \t"]
+    write_lines(tmp_path / "in.csv", ACCOUNT_CSV.header, *lines)
+    convert.convert_accounts(spark, str(tmp_path / "in.csv"), out)
+    stored = pq.read_table(out)
+    assert list(map(str, stored.schema.types)) == ["int64", "string", "int64", "date32[day]"]
+    expected = [(7, "0012", 8, date(2020, 1, 2))] * (98 - broken) + [(None,) * 4] * 2
+    expected += [(None, "1", None, None)] * broken
+    assert_same_rows([tuple(row.values()) for row in stored.to_pylist()], expected)
+
+
+def test_zone_names_stay_text_even_if_most_are_numbers(spark, tmp_path, out):
+    names = ["007", *map(str, range(38)), "Airport"]
+    lines = (f"{number},1,{name},2" for number, name in enumerate(names))
+    write_lines(tmp_path / "in.csv", "LocationID,Borough,Zone,ServiceZone", *lines)
+    convert.convert_zones(spark, str(tmp_path / "in.csv"), out)
+    assert pq.read_table(out)["zone_name"].to_pylist() == names
+
+
+def test_a_number_with_too_many_places_stays_text(spark, tmp_path, out):
+    write_lines(tmp_path / "in.csv", "Share", f"0.{'3' * 21}")
+    table = convert.convert_csv(spark, str(tmp_path / "in.csv"), out, ";")
+    assert rows_of(table) == [(f"0.{'3' * 21}",)]
+
+
+def test_a_line_of_white_space_is_a_row(spark, tmp_path, out):
+    delivery = small_bank.write_delivery(tmp_path / "delivery")
+    write_lines(Path(delivery, "rate", "more.csv"), "header", " \t", "")
+    bank_ingest.ingest_bank(spark, delivery, out)
+    assert_same_rows(tables.RATES.read(spark, out), [*small_bank.RATES, (" \t", None, None)])
+
+
+def test_lines_are_unpacked_unchanged_whatever_their_file_is_called(spark):
+    texts = [ACCOUNT_CSV.header, "  ", "", '1;"a"']
+    lines = [("я" * 100, number, "account", text) for number, text in enumerate(texts, start=1)]
+    folder = archive.unpack_lines(frame_of(spark, lines, BANK_LINES.schema), ACCOUNT_CSV)
+    (path,) = Path(urlparse(folder).path).rglob("*.txt")
+    assert path.read_text().splitlines() == texts
+
+
+def test_tables_may_have_the_banks_column_names_but_not_lack_any(spark, bank, out):
+    def store(table: tables.Table, *without: str) -> None:
+        names = [name.replace("Id", "ID") for name in table.bank_names]
+        rows = table.read(spark, bank).drop("loaded_at").toDF(*names).select(names[::-1])
+        dates = [name for name in names if name in ("DateOp", "RegisterDate")]
+        rows.drop(*without).write.parquet(table.path(out), "overwrite", dates)
+
+    for table in (tables.CLIENTS, tables.ACCOUNTS, tables.POSTINGS, tables.RATES, tables.PARAMS):
+        store(table)
+    build.build_marts(spark, out)
+    small_bank.assert_marts(spark, out)
+
+    store(tables.POSTINGS, "AccountCR")
+    before = data_files(out)
+    for job in (build.build_marts, build.build_marts_sql):
+        with pytest.raises(ValueError, match="bank_operation .* AccountCR"):
+            job(spark, out)
+    assert data_files(out) == before
+
+
 def test_mask_files_give_the_same_entries_in_either_charset(spark, tmp_path):
     text = " %ёлка №1% ,,\r\n% а\\м %\t,%ёлка №1%"
     (tmp_path / "list1.txt").write_bytes(text.encode("utf-8-sig"))
@@ -125,6 +198,13 @@ def test_the_export_is_in_order_across_its_files(spark, small_dir, out):
     assert len(parts) > 1 and numbers == list(range(1, count + 1))
 
 
+def test_the_export_leaves_nothing_in_the_shared_folder(spark, bank, out):
+    shared = Path(urlparse(workspace.shared_root(spark)).path)
+    before = set(shared.glob("*/part-*"))
+    export.export_turnover(spark, bank, out)
+    assert set(shared.glob("*/part-*")) == before
+
+
 @pytest.fixture
 def database_settings(spark) -> dict[str, str]:
     """An in-memory Derby database inside Spark's JVM. The credentials are made up."""
@@ -156,6 +236,14 @@ def test_a_table_with_doubled_rows_is_written_again(spark, monkeypatch, database
         database.replace_tables(spark, {"numbers": spark.range(3)})
 
 
+def test_a_failed_fill_leaves_the_old_tables(spark, database_settings):
+    database = Database(*database_settings.values())
+    database.replace_tables(spark, {"a": spark.range(2), "b": spark.range(3)})
+    with stopping(Database, "_write", lambda _, rows, name, mode: name[0] + mode == "bappend"):
+        database.replace_tables(spark, {"a": spark.range(7), "b": spark.range(8)})
+    assert [database.count_rows(spark, name) for name in "ab"] == [2, 3]
+
+
 def test_text_columns_take_the_configured_type(spark, database_settings):
     database = Database(*database_settings.values(), text_type="VARCHAR(2000)")
     database.replace_tables(spark, {"names": spark.range(1).selectExpr("id", "'имя' AS name")})
