@@ -1,75 +1,105 @@
 """Stored tables that are kept up to date from numbered deliveries.
 
-Merging a delivery straight into a Parquet table is unsafe: after a failure nobody can tell which
-partitions already hold it. So each delivery's changes are kept under its number, and the partitions
-that it touches are worked out again from their changes. Both steps only overwrite, which makes
-repeating a delivery harmless at any point, and their cost depends on the touched days alone.
+A table's rounded rows cannot be added to, so each has one unrounded *snapshot* inside its folder. A
+delivery is merged with the snapshot of the partitions that it touches, and a journal then replaces
+those partitions in both. Its cost thus depends on these partitions alone, however many deliveries
+came before, and repeating it is harmless at any point.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.expressions import named
-from martflow.functions.money import MONEY, cents
+from martflow.functions.money import MONEY
 from martflow.plans import marts
 from martflow.plans.ledger import Ledger
-from martflow.runtime import files
+from martflow.runtime import files, workspace
+from martflow.runtime.journal import Journal
+from martflow.runtime.parallel import run_together
 from martflow.sources import parquet
 from martflow.sources.tables import Table
 
-DELIVERY = "delivery"
-
 
 @dataclass(frozen=True)
 class IncrementalTable:
-    """A partitioned table, and how its rows follow from the changes of all deliveries.
+    """A partitioned table, and how deliveries change it.
 
     Attributes:
-        combine: Turns all changes of some partitions, with their ``DELIVERY``, into table rows.
+        merge: Turns snapshot rows and changes, which have the same columns, into new snapshot rows.
+            All carry the numbers of their ``first_delivery`` and ``last_delivery``.
+        present: Turns snapshot rows into table rows.
     """
 
     table: Table
-    combine: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+    present: Callable[[DataFrame], DataFrame] = lambda snapshot: snapshot
+
+    def open(self, spark: SparkSession, root: str) -> None:
+        """Create the table. One that another job filled is refused, as its days would be lost."""
+        path = self.table.path(root)
+        if files.exists(spark, self._snapshot(root)):
+            return
+        if files.first_data_file(spark, path):
+            raise ValueError(f"{path} was not built from deliveries; merge into another folder")
+        files.make_folder(spark, self._snapshot(root))
 
     def apply(self, spark: SparkSession, root: str, changes: DataFrame, delivery: int) -> None:
-        """Merge one delivery's changes into the table below ``root``."""
-        key = self.table.partition_key
-        history = files.join(root, f"{self.table.name}.changes")
-        numbered = changes.withColumn(DELIVERY, F.lit(delivery).cast("bigint"))
-        parquet.overwrite_partitions(numbered, history, key, DELIVERY)
-        files.make_folder(spark, self.table.path(root))
-
-        written = files.find(spark, history, f"{key}=*/{DELIVERY}={delivery}")
-        touched = [files.join(history, folder.partition("/")[0]) for folder in written]
+        """Merge a delivery's changes into the table below ``root``, unless they were before."""
+        self.open(spark, root)
+        folder = files.join(self.table.path(root), parquet.HISTORY)
+        journal = Journal(spark, folder, lambda _, staging: self._publish(spark, root, staging))
+        numbers = named(first_delivery=f"{delivery}L", last_delivery=f"{delivery}L")
+        with workspace.scope():
+            # Even a repeated batch is computed, because only then does a stream save its state.
+            numbered = workspace.materialize(changes.select("*", *numbers), "changes")
+            journal.apply(str(delivery), partial(self._stage, root, numbered))
+
+    def _stage(self, root: str, changes: DataFrame, staging: str) -> None:
+        spark, key, snapshot = changes.sparkSession, self.table.partition_key, self._snapshot(root)
+        values = changes.selectExpr(f"string({key})").distinct().collect()
+        folders = (files.join(snapshot, parquet.partition_folder(key, one)) for (one,) in values)
+        touched = [folder for folder in folders if files.exists(spark, folder)]
         if touched:
-            all_changes = spark.read.load(touched, "parquet", numbered.schema, basePath=history)
-            rows = self.combine(all_changes).selectExpr(*self.table.columns)
-            parquet.overwrite_partitions(rows, self.table.path(root), key)
-
-
-def add_up(changes: DataFrame, measures: Sequence[str], **others: str) -> DataFrame:
-    """Account days from the unrounded sums of several deliveries, rounded once at the end."""
-    totals = {name: cents(f"sum({name})") for name in measures}
-    return changes.groupBy(*marts.ACCOUNT_DAY).agg(*named(**totals, **others))
+            earlier = spark.read.load(touched, "parquet", changes.schema, basePath=snapshot)
+            changes = changes.unionByName(earlier)
+        parquet.write_plain(self.merge(changes), staging)
+
+    def _publish(self, spark: SparkSession, root: str, staging: str) -> None:
+        merged, key = spark.read.parquet(staging), self.table.partition_key
+        rows = self.present(merged).selectExpr(*self.table.columns)
+        run_together(
+            spark,
+            partial(parquet.overwrite_partitions, merged, self._snapshot(root), key),
+            partial(parquet.overwrite_partitions, rows, self.table.path(root), key),
+        )
+
+    def _snapshot(self, root: str) -> str:
+        return files.join(self.table.path(root), parquet.HISTORY, "snapshot")
+
+
+def add_up(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The unrounded sums of each account day."""
+    totals = named(
+        **{name: f"sum({name})" for name in measures},
+        first_delivery="min(first_delivery)",
+        last_delivery="max(last_delivery)",
+    )
+    return rows.groupBy(*marts.ACCOUNT_DAY).agg(*totals)
 
 
-def newest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For changes that replace one another, each key's row from the latest delivery."""
-    values = F.struct(*(name for name in changes.columns if name not in keys))
-    latest = changes.groupBy(*keys).agg(F.max_by(values, DELIVERY).alias("latest"))
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    latest = rows.groupBy(*keys).agg(F.max_by(values, "last_delivery").alias("latest"))
     return latest.select(*keys, "latest.*")
 
 
-def _totals_with_deliveries(changes: DataFrame) -> DataFrame:
-    span = {"first_delivery": f"min({DELIVERY})", "last_delivery": f"max({DELIVERY})"}
-    return add_up(changes, marts.TURNOVER_MEASURES, **span)
-
-
 ACCOUNT_DAY_TOTALS = Table(
     "account_day_totals",
     {
@@ -91,7 +121,8 @@ def merge_delivery(ledger: Ledger, root: str, delivery: int) -> None:
     Args:
         delivery: Identifies these postings; later deliveries have higher numbers.
     """
-    totals = IncrementalTable(ACCOUNT_DAY_TOTALS, _totals_with_deliveries)
+    merge = partial(add_up, measures=marts.TURNOVER_MEASURES)
+    totals = IncrementalTable(ACCOUNT_DAY_TOTALS, merge, marts.rounded)
     changes = marts.turnover_sums(ledger.narrowed())
     totals.apply(changes.sparkSession, root, changes, delivery)
 

@@ -15,6 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from martflow.jobs.incremental import IncrementalTable
 from martflow.runtime import files
+from martflow.sources import parquet
+from martflow.sources.appends import append_once
 from martflow.sources.tables import Table
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -22,13 +24,26 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def append_to(
-    rows: DataFrame, table: Table, root: str, interval: str | None = None
+    rows: DataFrame,
+    table: Table,
+    root: str,
+    interval: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Append a stream to a table. Spark readers see only the files of finished batches."""
-    writer = rows.select(*table.columns).writeStream.format("parquet")
-    if table.partition_key:
-        writer = writer.partitionBy(table.partition_key)
-    return _start(writer.option("path", table.path(root)), table, root, interval)
+    """Append a stream to a table, which batch jobs may have filled and may go on to change.
+
+    Args:
+        prepare: Turns a batch into the rows to add.
+    """
+    spark = rows.sparkSession
+
+    def append(batch: DataFrame, number: int) -> None:
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        append_once(prepare(batch).select(*table.columns), table, root, f"{query_id}-{number}")
+
+    parquet.require_layout(spark, table.path(root), table.partition_key)
+    files.make_folder(spark, table.path(root))
+    return _start(rows.writeStream.foreachBatch(append), table, root, interval)
 
 
 def merge_into(
@@ -52,7 +67,7 @@ def merge_into(
     def merge(batch: DataFrame, number: int) -> None:
         target.apply(spark, root, summarize(batch), number)
 
-    files.make_folder(spark, target.table.path(root))
+    target.open(spark, root)
     with _state_settings(spark, state_partitions):
         writer = rows.writeStream.outputMode("update").foreachBatch(merge)
         return _start(writer, target.table, root, interval)

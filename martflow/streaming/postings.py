@@ -58,13 +58,15 @@ def maintain_payments_mart(
     """Keep ``corporate_payments`` equal to a full build from the postings that have arrived.
 
     Each batch goes through the same plan as a full build. Its sums are kept unrounded, so a late
-    posting corrects its day to the cent.
+    posting corrects its day to the cent. A mart from a batch build has no such sums and is refused;
+    to start from history, ``replay`` the stored postings into a new folder.
 
     Args:
         ledger: A ledger whose postings are a stream.
     """
     ledger, params = ledger.prepared(), materialize(params, "params")
-    mart = IncrementalTable(PAYMENTS_MART, partial(add_up, measures=marts.PAYMENT_MEASURES))
+    merge = partial(add_up, measures=marts.PAYMENT_MEASURES)
+    mart = IncrementalTable(PAYMENTS_MART, merge, marts.rounded)
 
     def summarize(batch: DataFrame) -> DataFrame:
         return marts.payment_sums(ledger.with_postings(batch).narrowed(), params, rules)
@@ -77,7 +79,7 @@ def maintain_client_turnover(
 ) -> StreamingQuery:
     """Keep each client's daily turnover current.
 
-    Turnover is rounded per account, so the changes are kept per account and not per client.
+    Turnover is rounded per account, so the sums are kept per account and not per client.
 
     Args:
         ledger: A ledger whose postings are a stream.
@@ -87,10 +89,11 @@ def maintain_client_turnover(
     def summarize(batch: DataFrame) -> DataFrame:
         return marts.turnover_sums(ledger.with_postings(batch).narrowed())
 
-    def combine(changes: DataFrame) -> DataFrame:
-        return marts.client_days(add_up(changes, marts.TURNOVER_MEASURES))
+    def present(sums: DataFrame) -> DataFrame:
+        return marts.client_days(marts.rounded(sums))
 
-    turnover = IncrementalTable(CLIENT_TURNOVER, combine)
+    merge = partial(add_up, measures=marts.TURNOVER_MEASURES)
+    turnover = IncrementalTable(CLIENT_TURNOVER, merge, present)
     return merge_into(ledger.postings, turnover, root, interval, summarize)
 
 
@@ -98,15 +101,19 @@ def tag_postings(
     postings: DataFrame, rates: DataFrame, params: DataFrame, root: str, interval: str | None = None
 ) -> StreamingQuery:
     """Store every posting with its value in roubles, if it has one, and its categories."""
-    converted = convert_asof(postings, materialize(rates, "rates"), "left")
-    masks = distinct_masks(params, VEHICLE_LIST, FOOD_LIST)
-    tagged = with_matched_lists(converted, "op_comment", masks, "lists").withColumns(
-        {
-            "is_vehicle": F.array_contains("lists", VEHICLE_LIST),
-            "is_food": F.array_contains("lists", FOOD_LIST),
-        }
-    )
-    return append_to(tagged, TAGGED_POSTINGS, root, interval)
+    rates = materialize(rates, "rates")
+    masks = materialize(distinct_masks(params, VEHICLE_LIST, FOOD_LIST), "masks")
+
+    def tag(batch: DataFrame) -> DataFrame:
+        converted = convert_asof(batch, rates, "left")
+        return with_matched_lists(converted, "op_comment", masks, "lists").withColumns(
+            {
+                "is_vehicle": F.array_contains("lists", VEHICLE_LIST),
+                "is_food": F.array_contains("lists", FOOD_LIST),
+            }
+        )
+
+    return append_to(postings, TAGGED_POSTINGS, root, interval, tag)
 
 
 def flag_duplicates(

@@ -10,6 +10,7 @@ import pytest
 from martflow.jobs import backfill, bank_ingest, build, incremental, trips
 from martflow.periods import MART_PERIOD, Period
 from martflow.plans.ledger import Ledger
+from martflow.plans.marts import rounded
 from martflow.sources import parquet
 from martflow.sources.delimited import CLIENT_CSV, TRIP_CSV
 from martflow.sources.tables import CLIENT_MART, CLIENTS, MARTS, MONTHLY_TRIPS, POSTINGS, TRIPS
@@ -105,6 +106,25 @@ def test_a_delivery_counts_once_however_often_it_is_merged(spark, bank, out):
     assert untouched < data_files(out)
 
 
+def test_a_late_delivery_reads_no_more_than_an_early_one(spark, out):
+    files_read = []
+
+    def merge(rows):
+        files_read.append(len(rows.inputFiles()))
+        return incremental.add_up(rows, ["payment_amt", "enrollement_amt"])
+
+    totals = incremental.IncrementalTable(incremental.ACCOUNT_DAY_TOTALS, merge, rounded)
+    changes = spark.sql(
+        "SELECT 10L account_id, 1L client_id, DATE '2020-11-01' cutoff_dt,"
+        " 0.005::decimal(38,8) payment_amt, 0::decimal(38,8) enrollement_amt"
+    )
+    for delivery in range(1, 51):
+        totals.apply(spark, out, changes, delivery)
+    assert files_read[49] <= files_read[4] and len(data_files(out)) <= 4
+    expected = (10, 1, Decimal("0.25"), 0, 1, 50, november(1))
+    assert_same_rows(incremental.ACCOUNT_DAY_TOTALS.read(spark, out), [expected])
+
+
 def test_clients_merge_in_place_even_after_the_table_was_lost(spark, tmp_path, out):
     stored = frame_of(spark, small_bank.CLIENTS, CLIENTS.schema)
     CLIENTS.write(stored, out)
