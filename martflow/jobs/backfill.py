@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from martflow.jobs.build import rebuild_days
-from martflow.periods import Period
+from martflow.periods import Period, is_any_of
 from martflow.plans.ledger import Ledger
 from martflow.plans.rules import COUNTERPARTY_RULES, MartRules
 from martflow.runtime import files
@@ -38,7 +38,7 @@ def backfill_marts(
     progress = _progress_folder(output_root)
     run_folder = files.join(progress, f"run={len(files.find(spark, progress, 'run=*')) + 1}")
     files.make_folder(spark, run_folder)
-    ledger = Ledger.read(spark, input_root).prepared()
+    ledger = Ledger.read(spark, input_root).where(is_any_of("date_op", pending)).prepared()
     params = PARAMS.read(spark, input_root)
     for day in pending:
         rebuild_days(ledger, params, output_root, [day], rules)

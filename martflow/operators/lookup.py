@@ -34,6 +34,21 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self._rows = rows
         self._keys = list(keys)
+        self._columns = 1
+        self._origin: HotKeys | None = None
+
+    @classmethod
+    def among(cls, rows: DataFrame, columns: Sequence[str]) -> HotKeys:
+        """The values that are hot in any of several columns, from one sample; see ``on``."""
+        found = cls(rows.selectExpr(f"explode(array({', '.join(columns)})) AS key"), ["key"])
+        found._columns = len(columns)
+        return found
+
+    def on(self, column: str) -> HotKeys:
+        """The same hot keys, without a new sample, for a join on another column."""
+        view = HotKeys(self._rows.select(*self._keys).toDF(column), [column])
+        view._origin = self
+        return view
 
     def exist(self) -> bool:
         """Whether any key needs to be split."""
@@ -70,10 +85,12 @@ class HotKeys:
     @cached_property
     def salt_counts(self) -> dict[int, int]:
         """For the ``xxhash64`` of each hot key, how many ways it is split: a power of four."""
+        if self._origin is not None:
+            return self._origin.salt_counts
         size = input_bytes(self._rows)
         if size < MIN_SALTED_BYTES:
             return {}
-        slots = 2 * shuffle_partitions(self._rows.sparkSession)
+        slots = 2 * self._columns * shuffle_partitions(self._rows.sparkSession)
         fraction = _SAMPLE_BYTES / max(size, _SAMPLE_BYTES)
         counts = (
             self._rows.select(*self._keys)
@@ -138,17 +155,20 @@ def lookup_roles(
     roles: Mapping[str, str],
     how: str = "left",
     side_table: bool = False,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join one dimension in several roles, such as ``{"payer": "account_db", ...}``.
 
     Each role becomes a struct of the dimension's other columns, which is null without a match.
+    ``hot_keys`` are those ``among`` all the roles' columns.
     """
     details = ", ".join(name for name in dimension.columns if name != key)
+    hot_keys = hot_keys or HotKeys.among(facts, list(roles.values()))
     joined = facts
     for role, column in roles.items():
         in_role = dimension.selectExpr(f"{key} AS {column}", f"struct({details}) AS {role}")
-        hot_keys = HotKeys(facts, [column])
-        joined = lookup(joined, in_role, column, how, side_table=side_table, hot_keys=hot_keys)
+        hot = hot_keys.on(column)
+        joined = lookup(joined, in_role, column, how, side_table=side_table, hot_keys=hot)
     return joined
 
 

@@ -11,13 +11,15 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from martflow.operators.lookup import lookup, lookup_roles, narrow_to
+from martflow.operators.lookup import HotKeys, lookup, lookup_roles, narrow_to
 from martflow.periods import Period
 from martflow.plans.conversion import priced_postings
+from martflow.runtime.sizing import fits_broadcast
 from martflow.runtime.workspace import materialize
 from martflow.sources.tables import ACCOUNTS, CLIENTS, POSTINGS, RATES
 
 SIDE_NAME = "if(is_debit, 'debit', 'credit') AS side"
+_ACCOUNTS = ("account_db", "account_cr")
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,7 @@ class Ledger:
     Attributes:
         owners: The result of ``account_owners``.
         latest_rate: Value postings at each currency's newest rate instead of their own day's.
+        busy_accounts: The accounts to salt in joins, if they are known from all the postings.
     """
 
     postings: DataFrame
@@ -34,6 +37,7 @@ class Ledger:
     owners: DataFrame
     clients: DataFrame
     latest_rate: bool = False
+    busy_accounts: HotKeys | None = None
 
     @classmethod
     def of(
@@ -62,9 +66,16 @@ class Ledger:
         return self if period is None else self.where(period.holds("date_op"))
 
     def prepared(self) -> Ledger:
-        """With a snapshot of rates and owners, for jobs that take many slices of postings."""
+        """For jobs that take many slices: with stored rates and owners, and one sample for all."""
         rates, owners = materialize(self.rates, "rates"), materialize(self.owners, "owners")
-        return replace(self, rates=rates, owners=owners)
+        busy = None if self.postings.isStreaming else HotKeys.among(self.postings, _ACCOUNTS)
+        return replace(self, rates=rates, owners=owners, busy_accounts=busy)
+
+    def with_owners_joined(self) -> Ledger:
+        """For jobs that use the owners twice: with their join stored, unless it is a broadcast."""
+        if fits_broadcast(self.owners):
+            return self
+        return replace(self, owners=materialize(self.owners, "owners"))
 
     def narrowed(self) -> Ledger:
         """With fewer owners where that is cheap, so a small batch does not shuffle them all."""
@@ -82,10 +93,12 @@ def account_owners(accounts: DataFrame, clients: DataFrame) -> DataFrame:
     return lookup(own_columns, clients.select(*CLIENTS.columns), "client_id", "inner")
 
 
-def with_parties(postings: DataFrame, accounts: DataFrame, how: str = "left") -> DataFrame:
+def with_parties(
+    postings: DataFrame, accounts: DataFrame, how: str = "left", busy: HotKeys | None = None
+) -> DataFrame:
     """Add ``payer`` and ``payee``: structs of what ``accounts`` holds about the two accounts."""
-    roles = {"payer": "account_db", "payee": "account_cr"}
-    return lookup_roles(postings, accounts, "account_id", roles, how)
+    roles = dict(zip(["payer", "payee"], _ACCOUNTS))
+    return lookup_roles(postings, accounts, "account_id", roles, how, hot_keys=busy)
 
 
 def sides(postings: DataFrame) -> DataFrame:
@@ -94,14 +107,14 @@ def sides(postings: DataFrame) -> DataFrame:
     return both.selectExpr("*", "if(is_debit, account_db, account_cr) AS account_id")
 
 
-def legs(postings: DataFrame, owners: DataFrame) -> DataFrame:
+def legs(postings: DataFrame, owners: DataFrame, busy: HotKeys | None = None) -> DataFrame:
     """One row per side that counts, knowing both its own account and the opposite one.
 
     To the columns of ``sides`` it adds ``other_account_id``, and the structs ``own`` and ``other``
     with the columns of ``owners``. ``other`` is null unless the opposite side counts too. Accounts
     are joined before a posting is split, on half as many rows.
     """
-    split = sides(with_parties(postings, owners)).selectExpr(
+    split = sides(with_parties(postings, owners, busy=busy)).selectExpr(
         "* EXCEPT (payer, payee)",
         "if(is_debit, account_cr, account_db) AS other_account_id",
         "if(is_debit, payer, payee) AS own",

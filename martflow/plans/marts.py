@@ -49,8 +49,8 @@ def payment_sums(
     if rules.section_party == rules.individual_party == "own":
         return _own_account_sums(postings, traits, rules)
     sums = {name: sum_where(condition) for name, condition in _measures(rules).items()}
-    days = legs(postings, traits).groupBy("account_id", "own.client_id", _day())
-    return days.agg(*named(**sums))
+    counting = legs(postings, traits, ledger.busy_accounts)
+    return counting.groupBy("account_id", "own.client_id", _day()).agg(*named(**sums))
 
 
 def turnover_sums(ledger: Ledger) -> DataFrame:

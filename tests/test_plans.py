@@ -7,14 +7,15 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from martflow.jobs import build
-from martflow.periods import MART_PERIOD, TRIP_MONTHS
+from martflow.jobs import backfill, build
+from martflow.periods import MART_PERIOD, TRIP_MONTHS, Period
 from martflow.plans import marts, marts_sql
 from martflow.plans.ledger import Ledger
 from martflow.plans.trip_reports import in_months
 from martflow.queries import ledger, loading, masks, trips
+from martflow.sources.delimited import TRIP_CSV
 from martflow.sources.tables import PARAMS, POSTINGS, TRIPS
-from tests.support import physical_plan, settings
+from tests.support import physical_plan, settings, write_lines
 
 
 @pytest.fixture(autouse=True)
@@ -101,6 +102,27 @@ def test_rebuilding_a_day_reads_only_that_day(spark, bank, out, no_broadcast, mo
         assert re.search(r"PartitionFilters: \[[^\]]*= 2020-11-01", scan)
 
 
+def test_builds_and_backfills_sample_the_postings_once(spark, bank, out, no_broadcast, monkeypatch):
+    frame_type, sampled = type(spark.range(0)), []
+    sample = frame_type.sample
+
+    def recording(rows, *arguments, **options):
+        sampled.extend(name for name in rows.inputFiles() if POSTINGS.name in name)
+        return sample(rows, *arguments, **options)
+
+    monkeypatch.setattr(frame_type, "sample", recording)
+    build.build_marts(spark, bank, out)
+    assert len(sampled) == 1
+    backfill.backfill_marts(spark, bank, out, Period(*MART_PERIOD.days()[:2]))
+    assert len(sampled) == 2
+
+
+def test_trip_files_are_scanned_once(spark, tmp_path):
+    write_lines(tmp_path / "trips.csv", "header", "1,2021-03-01 00:00:00")
+    plan = physical_plan(in_months(TRIP_CSV.read(spark, str(tmp_path)), TRIP_MONTHS))
+    assert plan.count("FileScan") == 1
+
+
 def test_the_month_filter_reaches_the_trip_scan(spark, small_dir):
     plan = physical_plan(in_months(TRIPS.read(spark, small_dir), TRIP_MONTHS))
     assert "LessThan(tpep_pickup_datetime,2021-08-01T00:00)" in plan
