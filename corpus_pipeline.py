@@ -20,8 +20,7 @@ from martflow.llm.line_dedup import dedup_lines
 from martflow.llm.near_dedup import drop_near_duplicates
 from martflow.llm.packing import pack_sequences
 from martflow.llm.toxicity import drop_toxic
-from martflow.runtime import files
-from martflow.runtime.workspace import new_path
+from martflow.runtime import files, workspace
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,14 +68,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     are complete there already are not run again, so a stopped run resumes. By default the output
     goes to a new folder in the shared workspace, which lasts for the session.
     """
-    output_dir = output_dir or new_path(spark, "corpus")
+    output_dir = output_dir or workspace.new_path(spark, "corpus")
     docs = queries.read_table(spark, sf_dir, "documents")
     resuming = True
     for name, stage in STAGES:
         path = files.join(output_dir, f"{name}.parquet")
         resuming = resuming and files.exists(spark, files.join(path, "_SUCCESS"))
         if not resuming:
-            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
+            with workspace.scope():
+                stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
 
