@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from martflow.functions.expressions import named
 from martflow.functions.masks import QUOTED_NAME, fold_spelling
 from martflow.operators.lookup import HotKeys, lookup
+from martflow.plans.conversion import convert_asof
 from martflow.plans.ledger import Ledger
 from martflow.plans.rules import INDIVIDUAL_TYPES
 from martflow.runtime.sizing import spread
@@ -22,6 +23,11 @@ _DEGREES_OF_FREEDOM = 8
 
 _PURPOSE = rf"regexp_replace({fold_spelling('op_comment')}, r'{QUOTED_NAME}|\PL', '')"
 
+_GAPS = """concat_ws(',',
+    if(client_id IS NULL, 'payer', NULL), if(date_op IS NULL, 'date', NULL),
+    if(amount IS NULL, 'amount', NULL), if(rate IS NULL, 'rate', NULL)
+)"""
+
 # Each step may use the earlier ones. An amount is taken out of the sums that it is judged by.
 _SURPRISES = {
     "weight": f"amounts - 1 + {_PRIOR_POSTINGS}",
@@ -33,9 +39,11 @@ _SURPRISES = {
     "amount_surprise": f"round(tail * {_DEGREES_OF_FREEDOM + 1} / 2, 4)",
     "payee_surprise": "round(greatest(ln(postings / payees / same_payee), 0), 4)",
     "purpose_surprise": "round(greatest(ln(postings / purposes / same_purpose), 0), 4)",
-    "score": "round(amount_surprise + payee_surprise + purpose_surprise, 4)",
-    "reason": """CASE greatest(amount_surprise, payee_surprise, purpose_surprise)
-        WHEN amount_surprise THEN 'amount' WHEN payee_surprise THEN 'payee' ELSE 'purpose'
+    "record_surprise": "round(if(gaps = '', 0, ln(all_postings / same_gaps)), 4)",
+    "score": "round(amount_surprise + payee_surprise + purpose_surprise + record_surprise, 4)",
+    "reason": """CASE greatest(amount_surprise, payee_surprise, purpose_surprise, record_surprise)
+        WHEN amount_surprise THEN 'amount' WHEN payee_surprise THEN 'payee'
+        WHEN purpose_surprise THEN 'purpose' ELSE 'record'
     END""",
 }
 _SHOWN = (
@@ -43,22 +51,26 @@ _SHOWN = (
     "amount_surprise",
     "payee_surprise",
     "purpose_surprise",
+    "record_surprise",
+    "gaps",
     "score",
     "reason",
 )
 
 
 def anomaly_scores(ledger: Ledger) -> DataFrame:
-    """Score every priced posting whose payer is known, against that payer's habits.
+    """Score every posting, by as much as is known of it, against its paying account's habits.
 
-    Each of three surprises is a log likelihood ratio, and 0 for the entirely expected:
+    Each of four surprises is a log likelihood ratio, and 0 for the entirely expected:
 
     * ``amount_surprise``: of the log amount, under a Student distribution fitted to the account's
       other postings. With little history it leans on the peers: individuals, or all other clients.
-      A missing amount is a fault for the audits to report, and scores 0 here.
+      It is 0 for a posting that has no value in roubles.
     * ``payee_surprise``: how much rarer this payee is than the account's average payee. So a new
       payee is no surprise from an account that pays someone new every time.
     * ``purpose_surprise``: likewise of the comment, apart from numbers, quoted names and spelling.
+    * ``record_surprise``: how rare postings with the same ``gaps`` are, which lists what is unknown
+      of payer, date, amount and rate.
 
     ``score`` is their sum, and ``reason`` names the largest. ``usual_amount_rub`` is the size that
     the account's postings typically have.
@@ -68,12 +80,13 @@ def anomaly_scores(ledger: Ledger) -> DataFrame:
         F.col("account_id").alias("account_db"), "client_id", is_individual.alias("peer_group")
     )
     hot_payers = HotKeys(ledger.postings, ["account_db"])
-    priced = ledger.with_postings(spread(ledger.postings)).priced()
-    described = lookup(priced, payers, "account_db", "inner", hot_keys=hot_payers).select(
+    priced = convert_asof(spread(ledger.postings), ledger.rates, "left")
+    described = lookup(priced, payers, "account_db", hot_keys=hot_payers).select(
         *POSTING_COLUMNS,
         "client_id",
         "amount_rub",
-        "peer_group",
+        F.expr("coalesce(peer_group, false) AS peer_group"),
+        F.expr(f"{_GAPS} AS gaps"),
         F.expr("log1p(abs(double(amount) * double(rate))) AS size"),
         F.expr(f"xxhash64({_PURPOSE}) AS purpose"),
     )
@@ -106,4 +119,7 @@ def _with_profiles(postings: DataFrame) -> DataFrame:
     known = postings
     for keys, profile in profiles.items():
         known = lookup(known, profile, keys, null_is_key=True, hot_keys=HotKeys(postings, keys))
+    gaps = postings.groupBy("gaps").agg(*named(same_gaps="count(*)"))
+    gaps = settle(gaps.withColumn("all_postings", F.lit(postings.count())), "gaps")
+    known = lookup(known, gaps, "gaps", side_table=True)
     return lookup(known, settle(peers, "peers"), "peer_group", side_table=True)

@@ -17,6 +17,9 @@ from martflow.runtime.workspace import materialize
 CATEGORIES = ("other", "vehicle", "food")
 
 _HASHED_FEATURES = 1 << 13
+# The fit goes on until its loss or gradient settles this closely. Never getting there is an error.
+_TOLERANCE = 1e-3
+_MAX_STEPS = 1_000
 
 
 def labelled_comments(postings: DataFrame, params: DataFrame) -> DataFrame:
@@ -49,8 +52,12 @@ def classify_comments(examples: DataFrame, comments: DataFrame) -> DataFrame:
 
     category_size = F.lit([sizes.get(n, 1) for n in range(len(CATEGORIES))])[F.col("label")]
     weighted = spread(wordings).withColumn("weight", F.col("count") / category_size)
-    learner = LogisticRegression(weightCol="weight", maxIter=8, regParam=1e-4, family="multinomial")
+    learner = LogisticRegression(
+        weightCol="weight", maxIter=_MAX_STEPS, tol=_TOLERANCE, regParam=1e-4, family="multinomial"
+    )
     model = learner.fit(_text_features(weighted))
+    if model.summary.totalIterations >= _MAX_STEPS:
+        raise RuntimeError(f"the comment model did not converge in {_MAX_STEPS} steps")
     scored = model.transform(_text_features(spread(comments).select("*", _wording())))
     predicted = F.lit(list(CATEGORIES))[F.col("prediction").cast("int")]
     return scored.select(*comments.columns, predicted.alias("predicted_label"))

@@ -2,89 +2,130 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from martflow.functions.expressions import named, text_literal
-from martflow.functions.masks import QUOTED_NAME
+from martflow.functions.masks import fold_spelling
 from martflow.operators.lookup import HotKeys, lookup
-from martflow.operators.matching import distinct_masks
-from martflow.plans.mask_reports import MART_LISTS, with_missed_lists
+from martflow.operators.matching import distinct_masks, with_matched_lists
+from martflow.plans.mask_reports import MART_LISTS
 from martflow.runtime.sizing import spread
 from martflow.runtime.workspace import materialize, settle
 
-# Names in quotes say nothing about the goods, and short words would catch too much.
-_WORDS = rf"regexp_extract_all(regexp_replace(op_comment, '{QUOTED_NAME}', ' '), r'\pL{{4,}}', 0)"
+# A word may hold combining marks and digits, and be an abbreviation such as т/с or мин.вод.
+_WORD = r"[\pL\pM\pN]++(?:[-./\\][\pL\pM\pN]++)*+"
+# The words of a comment, each with all that stands between it and the one before.
+_STRETCHES = rf"regexp_extract_all(op_comment, r'\G[^\pL\pM\pN]*+{_WORD}', 0)"
+_LEADING_GAP = r"r'\A[^\pL\pM\pN]+'"
 
 _EACH_LIST = "explode(shares) AS (param_name, share)"
-
-_EVIDENCE = """CASE
-    WHEN near_miss_share >= 0.9 THEN 'spelling'
-    WHEN payee_share > usual + greatest(usual, 4 * deviation / sqrt(payee_count)) THEN 'payees'
-END"""
+# The negated logarithm of the chance that random payees have such a mean share: Chernoff's bound,
+# scaled by how much less the shares vary than if each were 0 or 1.
+_SURPRISE = """payee_count * try_divide(usual * (1 - usual), variance) * (
+    coalesce(payee_share * ln(try_divide(payee_share, usual)), 0)
+    + coalesce((1 - payee_share) * ln(try_divide(1 - payee_share, 1 - usual)), 0)
+)"""
 
 
 def new_masks(
-    postings: DataFrame, params: DataFrame, lists: Sequence[str] = MART_LISTS, min_payees: int = 3
+    postings: DataFrame, params: DataFrame, lists: Sequence[str] = MART_LISTS
 ) -> DataFrame:
-    """Words from uncaught comments, as rows for the parameter table, each with its ``evidence``.
+    """Words and phrases from uncaught comments, as parameter rows, each with its ``evidence``.
 
-    ``spelling``: nearly all uncaught postings with the word escape the list only through letter
-    case or look-alike letters (``near_miss_share``).
+    ``spelling``: a mask of the list would match the word itself, but for letter case or look-alike
+    letters.
 
-    ``payees``: the word is written to payees who live off the list's goods. ``payee_share`` is the
-    mean share of those payees' postings that the list catches. It must be at least twice that of
-    the average payee, and four standard errors above it. Each payee counts once, however busy.
+    ``payees``: the text is written to payees who live off the list's goods. ``payee_share`` is the
+    mean share of those payees' postings that the list catches. It must be twice that of the average
+    payee, and higher than chance would make it for any of the words tried. Each payee counts once,
+    however busy. Such words are proposed together where they stand together, so that no half of a
+    phrase becomes a mask.
 
-    ``posting_count`` is the number of uncaught postings that hold the word.
+    Every word of every uncaught comment is tried. ``posting_count`` and ``payee_count`` say how
+    many of those postings, and of their payees, a proposal rests on.
     """
-    texts = materialize(_uncaught_words(postings, params, lists), "words")
-    shares = named(shares=_per_list("avg", "lists", lists))
-    payees = materialize(texts.groupBy("payee").agg(*shares), "payees")
-    average_payee = (
-        payees.selectExpr(_EACH_LIST)
-        .groupBy("param_name")
-        .agg(*named(usual="avg(share)", deviation="stddev_pop(share)"))
-    )
-    words = _word_measures(texts, payees, lists).where(f"payee_count >= {min_payees}")
-    judged = lookup(words, settle(average_payee, "usual"), "param_name", side_table=True).select(
-        "param_name",
-        *named(param_value="'%' || word || '%'", evidence=_EVIDENCE),
-        "posting_count",
-        "payee_count",
-        "payee_share",
-        "near_miss_share",
+    masks = distinct_masks(params, *lists)
+    paid = spread(postings.selectExpr("account_cr AS payee", "op_comment"), "payee", "op_comment")
+    texts = paid.where("op_comment IS NOT NULL").groupBy("payee", "op_comment").count()
+    texts = with_matched_lists(texts, "op_comment", masks, "lists")
+    texts = materialize(texts.selectExpr("*", "monotonically_increasing_id() AS text_id"), "texts")
+    payees = materialize(texts.groupBy("payee").agg(*named(shares=_caught_shares(lists))), "payees")
+    words = _words(texts.where("size(lists) = 0"))
+
+    busy = HotKeys(texts, ["payee"])
+    moments = named(usual="avg(share)", variance="var_pop(share)")
+    usual = settle(payees.selectExpr(_EACH_LIST).groupBy("param_name").agg(*moments), "usual")
+    word_measures = materialize(_measures(words, payees, usual, busy), "words")
+    telling = f"payee_share > 2 * usual AND {_SURPRISE} > {math.log1p(word_measures.count())}"
+    phrases = _phrases(words, word_measures.where(telling).select("term"))
+    by_payees = _measures(phrases, payees, usual, busy).where(telling)
+
+    proposals = _misspelt(word_measures, masks).selectExpr("*", "'spelling' AS evidence")
+    return (
+        proposals.unionByName(by_payees.selectExpr("*", "'payees' AS evidence"))
+        .groupBy("param_name", *named(param_value="'%' || term || '%'"))
+        .agg(*named(best="max((evidence, posting_count, payee_count, payee_share))"))
+        .select("param_name", "param_value", "best.*")
     )
-    return judged.where("evidence IS NOT NULL")
 
 
-def _uncaught_words(postings: DataFrame, params: DataFrame, lists: Sequence[str]) -> DataFrame:
-    """Per posting: its payee, the lists that it matches or just misses, and its words if none."""
-    paid = spread(postings.selectExpr("account_cr AS payee", "op_comment").dropna())
-    words = named(words=f"if(size(lists) = 0, array_distinct({_WORDS}), NULL)")
-    matched = with_missed_lists(paid, distinct_masks(params, *lists))
-    return matched.select("payee", "lists", "missed_lists", *words)
+def _words(texts: DataFrame) -> DataFrame:
+    """Each word of each comment as a ``term``, and whether it came earlier in that comment."""
+    return (
+        texts.selectExpr("*", f"explode(array({_STRETCHES})) AS stretches")
+        .selectExpr("*", f"explode(array(regexp_extract_all(op_comment, r'{_WORD}', 0))) AS terms")
+        .selectExpr("*", "posexplode(terms) AS (place, term)")
+        .selectExpr(
+            "* EXCEPT (op_comment, lists, stretches, terms)",
+            "stretches[place] AS stretch",
+            "array_position(terms, term) <= place AS repeated",
+        )
+    )
 
 
-def _word_measures(texts: DataFrame, payees: DataFrame, lists: Sequence[str]) -> DataFrame:
-    uses = (
-        texts.selectExpr("*", "explode(words) AS word")
-        .groupBy("payee", "word")
-        .agg(*named(uses="count(*)", near_misses=_per_list("sum", "missed_lists", lists)))
-    )
+def _measures(uses: DataFrame, payees: DataFrame, usual: DataFrame, busy: HotKeys) -> DataFrame:
+    """For each ``term`` and list: its support, its payees' mean share, and the ``usual`` one."""
+    by_payee = uses.groupBy("payee", "term").agg(*named(uses="sum(if(repeated, 0, count))"))
     measures = named(
-        posting_count="sum(uses)",
-        payee_count="count(*)",
-        payee_share="round(avg(share), 4)",
-        near_miss_share="round(sum(near_misses[param_name]) / sum(uses), 4)",
+        posting_count="sum(uses)", payee_count="count(payee)", payee_share="round(avg(share), 4)"
     )
-    with_shares = lookup(uses, payees, "payee", hot_keys=HotKeys(texts, ["payee"]))
-    return with_shares.selectExpr("*", _EACH_LIST).groupBy("param_name", "word").agg(*measures)
+    with_shares = lookup(by_payee, payees, "payee", null_is_key=True, hot_keys=busy)
+    terms = with_shares.selectExpr("*", _EACH_LIST).groupBy("param_name", "term").agg(*measures)
+    return lookup(terms, usual, "param_name", side_table=True)
+
+
+def _phrases(words: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The longest runs of wanted words within a comment, as they were written."""
+    run = "place - row_number() OVER (PARTITION BY text_id ORDER BY place) AS run"
+    written = "array_join(sort_array(collect_list((place, stretch))).stretch, '')"
+    again = "row_number() OVER (PARTITION BY text_id, term ORDER BY run) > 1 AS repeated"
+    return (
+        lookup(words, wanted, "term", "left_semi")
+        .selectExpr("*", run)
+        .groupBy("text_id", "payee", "count", "run")
+        .agg(*named(term=f"regexp_replace({written}, {_LEADING_GAP}, '')"))
+        .selectExpr("*", again)
+    )
+
 
+def _misspelt(terms: DataFrame, masks: DataFrame) -> DataFrame:
+    """The terms that their list matches only once both are folded. Masks may ask for spaces."""
+    folded_masks = masks.selectExpr("param_name", f"{fold_spelling('param_value')} AS param_value")
+    texts = terms.select("*", *named(plain="' ' || term || ' '", folded=fold_spelling("plain")))
+    texts = with_matched_lists(texts, "plain", masks, "lists")
+    texts = with_matched_lists(texts, "folded", folded_masks, "folded_lists")
+    missed = texts.where("array_contains(array_except(folded_lists, lists), param_name)")
+    return missed.select(*terms.columns)
 
-def _per_list(aggregate: str, column: str, lists: Sequence[str]) -> str:
-    """SQL for a map from each list to an aggregate of whether an array column holds that list."""
-    names = map(text_literal, lists)
-    entries = (f"{name}, {aggregate}(int(array_contains({column}, {name})))" for name in names)
+
+def _caught_shares(lists: Sequence[str]) -> str:
+    """SQL for the share of a payee's postings that each list catches; null without a payee."""
+    total = "sum(if(payee IS NULL, NULL, count))"
+    entries = (
+        f"{name}, sum(if(array_contains(lists, {name}), count, 0)) / {total}"
+        for name in map(text_literal, lists)
+    )
     return f"map({', '.join(entries)})"

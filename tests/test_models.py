@@ -14,7 +14,7 @@ from martflow.periods import TRIP_MONTHS
 from martflow.plans.ledger import Ledger
 from martflow.queries import models
 from martflow.queries import sql_parts as sql
-from martflow.sources.tables import PARAMS
+from martflow.sources.tables import PARAMS, POSTINGS
 from tests import small_bank
 from tests.small_bank import posting
 from tests.support import assert_same_rows, fetch, frame_of
@@ -102,17 +102,35 @@ def test_comments_get_only_labels_that_were_taught(spark, labels):
 
 def test_masks_are_suggested_by_payee_and_by_spelling(spark):
     # Made-up purposes. The second spelling of milk has Latin letters in it on purpose.
-    dairy = ["оплата за молоко"] * 6 + ["оплата за ряженку «Бурёнка»"]
-    office = ["оплата за бумагу"] * 6 + ["оплата за мoлoкo"]
+    dairy = ["оплата за молоко"] * 20 + ["оплата за ряженку", "за «п/ф»", "за топлёное масло"]
+    office = ["оплата за бумагу"] * 6 + ["оплата за мoлoкo оптом"]
     paid = [(payee, text) for payee in range(60) for text in (dairy if payee < 12 else office)]
-    postings = frame_of(spark, [*paid, (None, "x"), (1, None)], "account_cr int, op_comment string")
+    paid += [(None, "МОЛОКОЗАВОДСКОИ\u0306 сбор"), (None, "x"), (1, None)]
+    postings = frame_of(spark, paid, "account_cr int, op_comment string")
     params = frame_of(spark, [("list1", "%фургон%"), ("list2", "%молок%")], PARAMS.schema)
     assert_same_rows(
-        suggestions.new_masks(postings, params).drop("payee_share", "near_miss_share"),
-        [("list2", "%ряженку%", "payees", 12, 12), ("list2", "%мoлoкo%", "spelling", 48, 48)],
+        suggestions.new_masks(postings, params).drop("payee_share"),
+        [
+            ("list2", "%ряженку%", "payees", 12, 12),
+            ("list2", "%п/ф%", "payees", 12, 12),
+            ("list2", "%топлёное масло%", "payees", 12, 12),
+            ("list2", "%мoлoкo%", "spelling", 48, 48),
+            ("list2", "%МОЛОКОЗАВОДСКОИ\u0306%", "spelling", 1, 0),
+        ],
     )
 
 
+def test_masks_that_are_held_out_are_proposed_again(spark, medium_dir):
+    held_out = {"%сок%": "list2", "% лук%": "list2", "%квас%": "list2", "%т/с%": "list1"}
+    params = PARAMS.read(spark, medium_dir)
+    others = params.where(~params.param_value.isin(*held_out))
+    proposals = suggestions.new_masks(POSTINGS.read(spark, medium_dir), others).collect()
+    for mask, list_name in held_out.items():
+        opening = mask.replace(" ", "").removesuffix("%")
+        assert {row[0] for row in proposals if row.param_value.startswith(opening)} == {list_name}
+    assert not {row.param_value for row in proposals} & {"%номер%", "%ДОСТАВКУ%", "%ОГУРТ%"}
+
+
 def test_clients_that_were_not_learned_from_are_scored(spark, data_dir, medium_dir):
     result = models.client_type_model(spark, data_dir)
     statement = """
@@ -161,19 +179,20 @@ def test_planted_anomalies_score_highest(spark, tmp_path):
     planted = {"amount": rent(5_000_000), "payee": rent(payee=30), "purpose": rent(comment="Яхта")}
     usual_elsewhere = [posting(30, 11, 1, 5_000_000, "RUB", "Яхта")] * 50
     always_new_payees = [posting(20, payee, 1, 500, "RUB", "Возврат") for payee in range(100, 400)]
-    unscored = [posting(99, 20, 1, 1), posting(10, 20, 1, 1, "CNY")]
+    incomplete = [posting(99, 20, 1, 500), posting(10, 20, 1, 1, "CNY")]
     rows = [*(rent() for _ in range(100)), *planted.values(), *usual_elsewhere, *always_new_payees]
-    ledger = Ledger.read(spark, small_bank.write(tmp_path, rows + unscored))
+    ledger = Ledger.read(spark, small_bank.write(tmp_path, rows + incomplete))
 
     scored = sorted(anomalies.anomaly_scores(ledger).collect(), key=lambda row: -row.score)
-    assert len(scored) == len(rows)
+    assert len(scored) == len(rows + incomplete)
+    assert {row.gaps for row in scored[:5] if row.reason == "record"} == {"payer", "rate"}
+    scored = [row for row in scored if not row.gaps]
     assert {row.reason: row[:6] for row in scored[:3]} == {k: v[:6] for k, v in planted.items()}
     assert scored[2].score > 2 * scored[3].score
 
 
-def test_every_counting_debit_gets_a_finite_score(spark, odd_dir, no_broadcast):
+def test_every_posting_gets_a_finite_score(spark, odd_dir, no_broadcast):
     scored = models.posting_anomaly_scores(spark, odd_dir).collect()
-    debits = f"""
-        WITH {sql.ledger(sql.DATED)} SELECT {sql.POSTING_FIELDS} FROM legs WHERE side = 'debit'"""
-    assert_same_rows([row[:6] for row in scored], fetch(odd_dir, debits))
+    postings = fetch(odd_dir, f"SELECT {sql.POSTING_FIELDS} FROM bank_operation")
+    assert_same_rows([row[:6] for row in scored], postings)
     assert all(0 <= row.score < math.inf for row in scored)
