@@ -8,6 +8,7 @@ shared workspace, so plans stay short and a lost executor costs one step at most
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -17,11 +18,21 @@ from pyspark.sql import functions as F
 
 from martflow.functions.expressions import named
 from martflow.operators.lookup import SALT, HotKeys, lookup, lookup_roles
-from martflow.runtime.sizing import fits_broadcast, shuffle_partitions
-from martflow.runtime.workspace import ScratchTable, StepTable, materialize
+from martflow.runtime.sizing import (
+    TASK_BYTES,
+    TINY_BYTES,
+    fits_broadcast,
+    input_bytes,
+    shuffle_partitions,
+)
+from martflow.runtime.workspace import ScratchTable, StepTable, materialize, new_path, settle
 
 _ENDS = {"tail": "src", "head": "dst"}
 
+# About how much of the input one folder of edges holds, until there are so many folders.
+BUCKET_BYTES = TASK_BYTES
+_MAX_BUCKETS = 16_384
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the lowest id in its ``component`` and that component's ``size``.
@@ -88,26 +99,51 @@ def earliest_arrivals(edges: DataFrame, source: int) -> DataFrame:
     """The nodes that ``source`` reaches along edges whose ``moment`` never decreases.
 
     Each has its ``earliest`` arrival and the fewest ``hops``, which may come from different paths.
-    The search is breadth-first. A node is visited again only when a longer path arrives earlier,
-    and each step stores just those improvements.
+    The search is breadth-first, and visits a node again only when a longer path arrives earlier.
+    Edges are stored in buckets by their source. A step reads the buckets of its frontier and the
+    one table of best arrivals, so it costs no more for coming late in a long chain.
     """
-    edges = materialize(edges.where(F.col("dst") != source), "edges")
+    spark, moment_type = edges.sparkSession, dict(edges.dtypes)["moment"]
+    buckets = min(max(math.ceil(input_bytes(edges) / BUCKET_BYTES), 1), _MAX_BUCKETS)
+    path = new_path(spark, "edges")
+    edges = edges.where(F.col("dst") != source).select("src", "dst", "moment")
+    edges = edges.withColumn("bucket", F.pmod(F.xxhash64("src"), F.lit(buckets)))
+    edges.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+    edges = spark.read.schema(edges.schema).parquet(path)
     hot_sources = HotKeys(edges, ["src"])
-    visits = StepTable(edges.sparkSession, "visits")
-
-    def first_arrivals(taken: DataFrame) -> DataFrame:
-        return taken.groupBy(*named(node="dst")).agg(*named(arrival="min(moment)"))
-
-    frontier = visits.add(first_arrivals(edges.where(F.col("src") == source)))
-    while not frontier.isEmpty():
-        reached = frontier.withColumnRenamed("node", "src")
+    stored: list[ScratchTable] = []
+
+    def improve(known: list[DataFrame], taken: DataFrame, hops: int) -> DataFrame:
+        unknown = f"CAST(NULL AS {moment_type}) AS earliest"
+        offers = taken.selectExpr("dst AS node", unknown, f"{hops} AS hops", "moment")
+        for rows in known:
+            offers = offers.unionByName(rows.drop("improved"), allowMissingColumns=True)
+        best = named(
+            earliest="least(min(earliest), min(moment))",
+            hops="min(hops)",
+            improved="min(earliest) IS NULL OR min(moment) < min(earliest)",
+        )
+        if input_bytes(offers) <= TINY_BYTES:
+            return settle(offers.coalesce(1).groupBy("node").agg(*best), "arrivals")
+        stored.append(ScratchTable(offers.groupBy("node").agg(*best), "arrivals"))
+        if len(stored) > 1:
+            stored.pop(0).drop()
+        return stored[0].rows
+
+    arrivals = improve([], edges.where(F.col("src") == source), 1)
+    for hops in count(2):
+        frontier = arrivals.where("improved").selectExpr("node AS src", "earliest")
+        wanted = frontier.selectExpr(f"pmod(xxhash64(src), {buckets})")
+        if input_bytes(wanted) > TINY_BYTES:
+            wanted = wanted.distinct()
+        numbers = {number for (number,) in wanted.collect()}
+        if not numbers:
+            return arrivals.drop("improved")
+        nearby = edges.where(f"bucket IN ({', '.join(map(str, numbers))})")
         onward = lookup(
-            edges, reached, "src", "left_semi", where="moment >= arrival", hot_keys=hot_sources
+            nearby, frontier, "src", "left_semi", where="moment >= earliest", hot_keys=hot_sources
         )
-        known = visits.rows.selectExpr("node AS known", "arrival AS known_since")
-        no_gain = F.expr("node = known AND arrival >= known_since")
-        frontier = visits.add(first_arrivals(onward).join(known, no_gain, "left_anti"))
-    return visits.rows.groupBy("node").agg(*named(earliest="min(arrival)", hops="min(step) + 1"))
+        arrivals = improve([arrivals], onward, hops)
 
 
 def directed_triangles(edges: DataFrame) -> DataFrame:

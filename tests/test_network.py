@@ -8,11 +8,12 @@ from datetime import date, timedelta
 
 import pytest
 
+from martflow.operators import graph
 from martflow.plans.network import trail
 from martflow.queries import network
 from martflow.sources.tables import POSTINGS
 from tests import odd_tables
-from tests.support import assert_same_rows, fetch, frame_of
+from tests.support import assert_same_rows, fetch, frame_of, physical_plan
 
 SCHEMA = "account_db bigint, account_cr bigint, date_op date"
 
@@ -46,6 +47,7 @@ def data_dir(request, tmp_path) -> str:
     if request.param == "sample":
         return request.getfixturevalue("small_dir")
     request.getfixturevalue("no_broadcast")
+    request.getfixturevalue("monkeypatch").setattr(graph, "TINY_BYTES", -1)
     return odd_tables.write(tmp_path, {POSTINGS.name: tangled_postings()})
 
 
@@ -110,6 +112,22 @@ def test_a_longer_trail_that_arrives_earlier_leads_further(spark):
     )
 
 
+def test_a_chain_of_200_hops_is_followed_one_bucket_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(graph, "BUCKET_BYTES", 500)
+    join, edges_read = graph.lookup, []
+
+    def recording(edges, *arguments, **options):
+        edges_read.append(edges)
+        return join(edges, *arguments, **options)
+
+    monkeypatch.setattr(graph, "lookup", recording)
+    postings = frame_of(spark, [(n, n + 1, day(n // 50)) for n in range(200)], SCHEMA)
+    expected = [(n + 1, 0, day(n // 50), n + 1) for n in range(200)]
+    assert_same_rows(trail(postings, source_id=0), expected)
+    assert edges_read[150].count() < 50
+    assert "PartitionFilters: [isnotnull(bucket" in physical_plan(edges_read[150])
+
+
 def test_rings_are_all_cycles_of_three(spark, data_dir):
     counts = Counter(row[:2] for row in transfers(data_dir))
     expected = [
