@@ -148,21 +148,27 @@ def merge_clients(extract: DataFrame, input_root: str, output_root: str | None =
     spark = extract.sparkSession
     output_root = output_root or input_root
     _finish_client_merge(spark, input_root)
+    merged = merge_by_key(CLIENTS.read(spark, input_root), extract, "client_id")
+    parquet.write_plain(merged, CLIENT_MERGE.path(output_root))
+    files.touch(spark, files.join(CLIENT_MERGE.path(output_root), "_COMPLETE"))
+    _finish_client_merge(spark, output_root)
+    return CLIENT_MERGE.read(spark, output_root)
+
+
+def merge_by_key(stored: DataFrame, extract: DataFrame, key: str) -> DataFrame:
+    """The stored rows, replaced or added to by an extract's last lines, with their ``outcome``."""
 
     def keyed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("client_id", F.struct(*CLIENTS.columns).alias(name))
+        return rows.select(key, F.struct(*stored.columns).alias(name))
 
     old, new = F.col("old"), F.col("new")
     outcome = F.when(old.isNull(), "inserted").when(old != new, "updated").otherwise("kept")
-    merged = (
-        keyed(CLIENTS.read(spark, input_root), "old")
-        .join(keyed(last_per_key(extract, "client_id", POSITION), "new"), "client_id", "full")
-        .select(F.coalesce(new, old).alias("client"), outcome.alias("outcome"))
+    return (
+        keyed(stored, "old")
+        .join(keyed(last_per_key(extract, key, POSITION), "new"), key, "full")
+        .select(F.coalesce(new, old).alias("merged"), outcome.alias("outcome"))
+        .select("merged.*", "outcome")
     )
-    parquet.write_plain(merged.select("client.*", "outcome"), CLIENT_MERGE.path(output_root))
-    files.touch(spark, files.join(CLIENT_MERGE.path(output_root), "_COMPLETE"))
-    _finish_client_merge(spark, output_root)
-    return CLIENT_MERGE.read(spark, output_root)
 
 
 def _finish_client_merge(spark: SparkSession, root: str) -> None:

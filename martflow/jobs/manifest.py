@@ -1,4 +1,4 @@
-"""Control totals of stored marts, to send along with their files."""
+"""Control totals of stored tables, to send along with their files."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martflow.functions.expressions import named
 from martflow.functions.money import WIDE_MONEY, cents
 from martflow.plans.marts import TURNOVER
-from martflow.sources.tables import MARTS, Table
+from martflow.sources.tables import MARTS, POSTINGS, Table
 
 
 def per_mart(spark: SparkSession, root: str) -> DataFrame:
@@ -44,6 +44,22 @@ def per_day(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, map(summary, MARTS))
 
 
+def posting_days(spark: SparkSession, root: str) -> DataFrame:
+    """For each date of the posting store: its files, rows, days of delivery, amounts and text."""
+    totals = named(
+        file_count="size(collect_set(_metadata.file_path))::bigint",
+        posting_count="count(*)",
+        delivery_count="size(collect_set(array(date(loaded_at))))::bigint",
+        amount_sum=cents("sum(amount)", WIDE_MONEY),
+        comment_length="coalesce(sum(length(op_comment)), 0)",
+    )
+    return POSTINGS.read(spark, root).groupBy("date_op").agg(*totals)
+
+
+def row_turnover(mart: Table) -> str:
+    """SQL for the turnover in one row of a mart."""
+    return "total_amt" if "total_amt" in mart.columns else TURNOVER
+
+
 def _total_turnover(mart: Table) -> str:
-    amount = "total_amt" if "total_amt" in mart.columns else TURNOVER
-    return cents(f"sum({amount})", WIDE_MONEY)
+    return cents(f"sum({row_turnover(mart)})", WIDE_MONEY)

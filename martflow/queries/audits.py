@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from martflow.periods import MART_PERIOD
-from martflow.plans import audits, marts
+from martflow.plans import audits, marts, reversals
 from martflow.plans.ledger import Ledger
 from martflow.queries import sql_parts as sql
 from martflow.runtime.workspace import materialize
@@ -106,6 +106,33 @@ def repeated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeats(POSTINGS.read(spark, data_dir))
 
 
+MATCHED_REVERSALS_SQL = f"""
+WITH RECURSIVE histories AS (
+    SELECT account_db, account_cr, -abs(amount) AS amount, currency, op_comment,
+           coalesce(list(date_op ORDER BY date_op) FILTER (amount > 0), []) AS payments,
+           list(date_op ORDER BY date_op) FILTER (amount < 0) AS reversals
+    FROM bank_operation
+    WHERE {sql.DATED} AND amount <> 0
+    GROUP BY 1, 2, 3, 4, 5
+),
+steps AS (
+    SELECT *, 0 AS step, 0 AS used, false AS found FROM histories
+    UNION ALL
+    SELECT * EXCLUDE (hit) REPLACE (step + 1 AS step, used + hit::INT AS used, hit AS found)
+    FROM (SELECT *, coalesce(payments[used + 1] <= reversals[step + 1], false) AS hit FROM steps)
+    WHERE step < len(reversals)
+)
+SELECT account_db, account_cr, reversals[step] AS date_op, amount, currency, op_comment,
+       if(found, payments[used], NULL) AS payment_date, (date_op - payment_date)::INT AS age_days
+FROM steps
+WHERE step > 0"""
+
+
+def match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reversal with the date of the one payment that it cancels, if it cancels any."""
+    return reversals.match_reversals(POSTINGS.read(spark, data_dir))
+
+
 OVERSIZED_TOTALS_SQL = f"""
 WITH {_PERIOD_LEDGER}
 SELECT account_id, date_op AS cutoff_dt, side, {sql.money("sum(roubles)")} AS amount_rub,

@@ -4,24 +4,37 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.jobs import bank_ingest, build, export, incremental, manifest
+from martflow.jobs import bank_ingest, build, compare, export, incremental, manifest, upkeep
 from martflow.periods import MART_PERIOD, is_any_of
 from martflow.plans import marts
 from martflow.plans.ledger import Ledger
 from martflow.plans.rules import OWN_ACCOUNT_RULES
 from martflow.queries import sql_parts as sql
+from martflow.runtime.parallel import run_together
 from martflow.runtime.workspace import new_path
 from martflow.sources import archive
-from martflow.sources.delimited import ACCOUNT_CSV, CLIENT_CSV, PARAMS_CSV, POSTING_CSV, RATE_CSV
+from martflow.sources.delimited import (
+    ACCOUNT_CSV,
+    CLIENT_CSV,
+    PARAMS_CSV,
+    POSTING_CSV,
+    RATE_CSV,
+    CsvLayout,
+)
 from martflow.sources.tables import (
     ACCOUNT_MART,
+    ACCOUNTS,
     CLIENT_MART,
+    CLIENTS,
     MASK_ARCHIVE,
     PARAMS,
     PAYMENTS_MART,
+    POSTINGS,
+    RATES,
     Table,
 )
 
@@ -208,6 +221,53 @@ def marts_file_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.per_day(spark, root)
 
 
+AGREEING_BUILDS_SQL = f"""{_MART_ROWS}
+SELECT unnest(['sql', 'frames']) AS form, mart, cutoff_dt, count(*) AS row_count,
+       {sql.money("sum(total_amt)", 28)} AS turnover, 0::BIGINT AS differing_rows
+FROM mart_rows
+GROUP BY mart, cutoff_dt"""
+
+
+def compare_mart_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts in SQL and with DataFrames, log both times, and compare them row by row."""
+    return compare.differences(spark, compare.build_both(spark, data_dir, new_path(spark, "marts")))
+
+
+def _merged_sql(table: Table, layout: CsvLayout, key: str) -> str:
+    return f"""
+new_{table.name} AS ({sql.last_records(layout, "bank_csv_lines", key)}),
+{table.name} AS (
+    FROM new_{table.name} UNION ALL FROM main.{table.name} ANTI JOIN new_{table.name} USING ({key})
+)"""
+
+
+ACCOUNT_DAYS_AFTER_DELIVERY_SQL = f"""
+WITH {_merged_sql(CLIENTS, CLIENT_CSV, "client_id")},
+{_merged_sql(ACCOUNTS, ACCOUNT_CSV, "account_id")},
+bank_operation AS (
+    SELECT {sql.POSTING_FIELDS} FROM main.bank_operation
+    UNION ALL SELECT {sql.POSTING_FIELDS} FROM ({sql.records(POSTING_CSV, "bank_csv_lines")})
+),
+{sql.ledger(sql.DATED)}
+SELECT account_id, cutoff_dt, client_id, client_name, total_amt
+FROM account_days JOIN bank_client USING (client_id)"""
+
+
+def apply_bank_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the tables and all days of their marts, then apply the archived delivery to them."""
+    root = new_path(spark, "bank")
+    tables = (CLIENTS, ACCOUNTS, POSTINGS, RATES, PARAMS)
+    run_together(
+        spark,
+        partial(build.build_marts, spark, data_dir, root, period=None),
+        *(partial(table.write, table.read(spark, data_dir), root) for table in tables),
+    )
+    delivery = archive.unpack_datasets(spark, data_dir, CLIENT_CSV, ACCOUNT_CSV, POSTING_CSV)
+    upkeep.apply_delivery(spark, root, delivery)
+    mart = ACCOUNT_MART.read(spark, root)
+    return mart.select("account_id", "cutoff_dt", "client_id", "client_name", "total_amt")
+
+
 REFRESHED_ACCOUNT_DAYS_SQL = f"""
 WITH {sql.ledger(sql.DATED)}
 SELECT account_id, cutoff_dt, client_id, total_amt,
