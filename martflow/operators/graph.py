@@ -34,18 +34,24 @@ BUCKET_BYTES = TASK_BYTES
 _MAX_BUCKETS = 16_384
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, point_at_hubs: bool = False) -> DataFrame:
     """Each ``node`` with the lowest id in its ``component`` and that component's ``size``.
 
     Direction is ignored. The graph is contracted until no edge is left: every node merges into the
     neighbour with the lowest hash. A fresh hash at each step shrinks even a long chain by a fixed
     factor, so the number of steps is logarithmic and the work falls from step to step. See
     Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
+
+    Args:
+        point_at_hubs: The edges mostly form stars around their ``dst``. The first step then merges
+            towards those, which ends a star at once. The result is the same.
     """
     merges = []
-    links = ScratchTable(_undirected(edges, "src", "dst"), "links")
+    first = edges.where("src != dst") if point_at_hubs else _undirected(edges, "src", "dst")
+    links = ScratchTable(first.select("src", "dst"), "links")
     for step in count():
-        merges.append(materialize(_leaders(links.rows, step), "leaders"))
+        leaders = _leaders(links.rows, step, towards_dst=point_at_hubs and step == 0)
+        merges.append(materialize(leaders, "leaders"))
         relabelled = lookup_roles(links.rows, merges[-1], "node", _ENDS, "inner")
         contracted = ScratchTable(_undirected(relabelled, "tail.leader", "head.leader"), "links")
         links.drop()
@@ -207,12 +213,11 @@ def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
     return edges.where(f"{one} != {other}").select(*ends).distinct()
 
 
-def _leaders(links: DataFrame, step: int) -> DataFrame:
-    """For each node, the one with the lowest hash among itself and its neighbours."""
-    offers = links.selectExpr(
-        f"if(xxhash64({step}, src) < xxhash64({step}, dst), src, dst) AS offer",
-        "explode(array(src, dst)) AS node",
-    )
+def _leaders(links: DataFrame, step: int, towards_dst: bool) -> DataFrame:
+    """Each edge offers one of its ends to both, and each node takes the offer of lowest hash."""
+    lower = f"if(xxhash64({step}, src) < xxhash64({step}, dst), src, dst)"
+    offer = "dst" if towards_dst else lower
+    offers = links.selectExpr(f"{offer} AS offer", "explode(array(src, dst)) AS node")
     return offers.groupBy("node").agg(*named(leader=f"min_by(offer, xxhash64({step}, offer))"))
 
 
