@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martflow.functions.expressions import named
 from martflow.functions.money import WIDE_MONEY, cents
 from martflow.plans.marts import TURNOVER
+from martflow.runtime.sizing import input_file_count
 from martflow.sources.tables import MARTS, POSTINGS, Table
 
 
@@ -19,7 +20,7 @@ def per_mart(spark: SparkSession, root: str) -> DataFrame:
         rows = mart.read(spark, root)
         totals = named(
             mart=f"'{mart.name}'",
-            file_count=f"{len(rows.inputFiles())}L",
+            file_count=f"{input_file_count(rows)}L",
             row_count="count(*)",
             day_count="count(DISTINCT cutoff_dt)",
             turnover=_total_turnover(mart),

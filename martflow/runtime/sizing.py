@@ -26,6 +26,11 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(str(leaves.apply(n).stats().sizeInBytes())) for n in range(leaves.size()))
 
 
+def input_file_count(frame: DataFrame) -> int:
+    """The number of files behind a frame, without copying their names out of Spark."""
+    return len(frame._jdf.inputFiles())
+
+
 def fits_broadcast(frame: DataFrame, side_table: bool = False) -> bool:
     """Whether a frame's input is within ``spark.sql.autoBroadcastJoinThreshold``.
 
