@@ -6,6 +6,7 @@ A delivery is a folder with one subfolder per dataset: ``client``, ``account``,
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,12 +58,17 @@ CLIENT_MERGE = Table("bank_client_merge", {**CLIENTS.columns, "outcome": "string
 
 
 def ingest_bank(
-    spark: SparkSession, input_folder: str, output_root: str, one_row_per_key: bool = False
+    spark: SparkSession,
+    input_folder: str,
+    output_root: str,
+    one_row_per_key: bool = False,
+    loaded_at: datetime | None = None,
 ) -> None:
     """Replace the four bank tables by a delivery, each partitioned by its date.
 
     Args:
         one_row_per_key: Of the lines with one client or account id, keep only the last.
+        loaded_at: See ``stamped``.
     """
 
     def load(layout: CsvLayout, table: Table, key: str | None) -> None:
@@ -71,11 +77,17 @@ def ingest_bank(
             rows = last_per_key(layout.read_with_position(spark, folder), key, POSITION)
         else:
             rows = layout.read(spark, folder)
-        table.write(rows, output_root)
+        table.write(stamped(rows, loaded_at) if table is POSTINGS else rows, output_root)
 
     run_together(spark, *(partial(load, *dataset) for dataset in BANK_DATASETS))
 
 
+def stamped(postings: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+    """Add the time that ``refresh_marts`` finds postings by: by default, the session's present."""
+    stamp = F.lit(loaded_at.isoformat()).cast("timestamp_ntz") if loaded_at else F.localtimestamp()
+    return postings.withColumn("loaded_at", stamp)
+
+
 def ingest_params(spark: SparkSession, path: str, output_root: str) -> None:
     """Replace the stored parameter table by the mask lists of a CSV file."""
     PARAMS.write(PARAMS_CSV.read(spark, path), output_root)
@@ -121,7 +133,7 @@ def validate_postings(lines: DataFrame, output_root: str) -> DataFrame:
     checked = ScratchTable(
         verdicts.withColumn("line_text", F.when(rejected, F.col("line_text"))), "checked"
     )
-    sound = checked.rows.where(~rejected).select(*POSTING_COLUMNS)
+    sound = stamped(checked.rows.where(~rejected).select(*POSTING_COLUMNS))
     faulty = checked.rows.where(rejected).select(*QUARANTINE.columns)
     run_together(
         spark,

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.jobs.bank_ingest import merge_by_key
+from martflow.jobs.bank_ingest import merge_by_key, stamped
 from martflow.jobs.build import rebuild_days
 from martflow.operators.lookup import join_unskewed, lookup
 from martflow.plans.ledger import Ledger, sides
@@ -36,14 +36,8 @@ _STALE_DAYS = Table("stale_days", {"date_op": "date"})
 def append_postings(
     spark: SparkSession, root: str, delivery: str, loaded_at: datetime | None = None
 ) -> bool:
-    """Add a delivery's postings to the store; false if they are there already.
-
-    Args:
-        loaded_at: The time that they are stamped with, and that ``refresh_marts`` finds them by. By
-            default it is the present time in the session's zone.
-    """
-    stamp = F.lit(loaded_at.isoformat()).cast("timestamp_ntz") if loaded_at else F.localtimestamp()
-    postings = POSTING_CSV.read(spark, POSTING_CSV.folder(delivery)).withColumn("loaded_at", stamp)
+    """Add a delivery's postings to the store, ``stamped``; false if they are there already."""
+    postings = stamped(POSTING_CSV.read(spark, POSTING_CSV.folder(delivery)), loaded_at)
     return appends.append_once(postings, POSTINGS, root, _identity(spark, delivery, [POSTING_CSV]))
 
 

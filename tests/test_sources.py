@@ -18,7 +18,7 @@ from martflow.functions.fields import parse_field
 from martflow.jobs import bank_ingest, build, convert, export
 from martflow.operators.ranking import last_per_key
 from martflow.runtime import workspace
-from martflow.sources import archive, tables
+from martflow.sources import archive, delimited, tables
 from martflow.sources.delimited import ACCOUNT_CSV, POSITION, POSTING_CSV, read_line_table
 from martflow.sources.jdbc import Database
 from martflow.sources.mask_files import read_mask_files
@@ -54,6 +54,23 @@ def test_fields_are_read_strictly(spark, sql_type):
     assert dict(parsed.collect()) == FIELDS[sql_type]
 
 
+def test_the_layouts_have_the_types_of_the_delivered_fields():
+    expected = [
+        (delimited.CLIENT_CSV, "bigint string string string date"),
+        (ACCOUNT_CSV, "bigint string bigint date"),
+        (POSTING_CSV, "bigint bigint date decimal(18,2) string string"),
+        (delimited.RATE_CSV, "string decimal(12,6) date"),
+        (delimited.PARAMS_CSV, "string string"),
+        (delimited.ZONE_CSV, "bigint string string string"),
+        (
+            delimited.TRIP_CSV,
+            "int timestamp_ntz timestamp_ntz int double int string int int int" + " double" * 8,
+        ),
+    ]
+    for layout, types in expected:
+        assert list(layout.columns.values()) == types.split()
+
+
 def test_any_text_survives_as_a_sql_literal(spark):
     texts = ["it's", "a\\", "\\%_\\n", "${java.home}", '"', "🐝\n"]
     assert rows_of(spark.range(1).selectExpr(*map(text_literal, texts))) == [tuple(texts)]
