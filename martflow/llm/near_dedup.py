@@ -81,10 +81,9 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     copied = originals.where("n > 1").selectExpr("digest", "doc_id AS dst")
     copies = lookup(sketches.selectExpr("digest", "doc_id AS src"), copied, "digest", "inner")
     near = _verified_links(_neighbourhoods(originals, likeness), texts, likeness)
-    components = connected_components(copies.select("src", "dst").union(near.select("src", "dst")))
-    return lookup(
-        docs.select(doc_id()), components.withColumnRenamed("node", "doc_id"), "doc_id"
-    ).selectExpr(
+    links = copies.select("src", "dst").union(near.select("src", "dst"))
+    components = connected_components(links, point_at_hubs=True).withColumnRenamed("node", "doc_id")
+    return lookup(docs.select(doc_id()), components, "doc_id").selectExpr(
         "doc_id",
         "coalesce(component, doc_id) AS class_id",
         "coalesce(size, 1) AS class_size",
@@ -116,7 +115,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 
 def _neighbourhoods(originals: DataFrame, likeness: Likeness) -> DataFrame:
-    """Each ``doc_id`` under each ``leader`` of its buckets, with its ``load`` in blocks."""
+    """Each ``doc_id`` under each ``leader`` of its buckets, with its ``load`` on a block."""
     entries = originals.selectExpr("doc_id", "weight", "explode(bands) AS bucket")
     buckets = materialize(entries.groupBy("bucket").count().where("count > 1"), "buckets")
     shared = materialize(
@@ -126,24 +125,25 @@ def _neighbourhoods(originals: DataFrame, likeness: Likeness) -> DataFrame:
         "entries",
     )
     leaders = shared.groupBy("bucket").agg(*named(leader="max((contacts, doc_id)).doc_id"))
-    load = f"greatest(weight / {likeness.block_shingles}, 1 / {likeness.block_docs}) AS load"
+    load = f"greatest(weight, {likeness.block_shingles // likeness.block_docs}) AS load"
     members = lookup(shared, leaders, "bucket", "inner").select("leader", "doc_id", "weight")
     return materialize(members.distinct().selectExpr("*", load), "members")
 
 
 def _verified_links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Links that connect the same documents as all similar pairs within neighbourhoods would."""
-    wanted = narrow_to(texts, members.select("doc_id")).distinct()
-    sizes = members.groupBy("leader").agg(*named(blocks="ceil(sum(load))"))
-    members = materialize(lookup(members, sizes, "leader").join(wanted, "doc_id"), "candidates")
+    sizes = members.groupBy("leader").agg(*named(blocks=_blocks_for("true", likeness)))
+    crowds = materialize(sizes.where("blocks > 1"), "crowds")
+    wanted = narrow_to(texts, members.select("doc_id"))
+    members = lookup(members, crowds, "leader").fillna({"blocks": 1})
+    members = materialize(members.join(wanted, "doc_id").distinct(), "candidates")
     # The leader is in every block, to tell who is linked to it.
     places = "if(doc_id = leader, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
     placed = members.selectExpr("leader", "doc_id", "text", f"explode({places}) AS block")
     links = materialize(_link_groups(placed, likeness), "links")
-    crowded = members.where("blocks > 1")
-    if crowded.isEmpty():
+    if crowds.isEmpty():
         return links
-    return links.union(_links_across_blocks(crowded, links, likeness))
+    return links.union(_links_across_blocks(members.where("blocks > 1"), links, likeness))
 
 
 def _links_across_blocks(members: DataFrame, links: DataFrame, likeness: Likeness) -> DataFrame:
@@ -163,7 +163,7 @@ def _links_across_blocks(members: DataFrame, links: DataFrame, likeness: Likenes
         "hopeful",
     )
     layouts = hopeful.groupBy("leader").agg(
-        *named(apart="ceil(sum(if(joined, 0, load)))", linked="ceil(sum(if(joined, load, 0)))")
+        *named(apart=_blocks_for("NOT joined", likeness), linked=_blocks_for("joined", likeness))
     )
     own_block = "if(joined, apart + pmod(xxhash64(doc_id), linked), pmod(xxhash64(doc_id), apart))"
     tiles = (
@@ -194,6 +194,10 @@ def _unshared_weights(members: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
+def _blocks_for(members: str, likeness: Likeness) -> str:
+    return f"ceil(sum(if({members}, load, 0)) / {likeness.block_shingles})"
+
+
 def _link_groups(placed: DataFrame, likeness: Likeness) -> DataFrame:
     blocks = placed.groupBy("leader", "block")
     return blocks.applyInArrow(lambda block: _link_block(likeness, block), _LINKS)
