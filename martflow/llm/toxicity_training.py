@@ -15,8 +15,8 @@ from martflow.runtime.workspace import materialize
 
 # A stem is written with this mark after it, to tell it from a whole word.
 _ANY_ENDING = "*"
-# A candidate needs so many uses in toxic documents, and those this share of all its uses.
-_MIN_USES, _MIN_PRECISION = 3, 0.8
+# A new entry needs so many uses in so many toxic documents, and those this share of all its uses.
+_MIN_USES, _MIN_EXAMPLES, _MIN_PRECISION = 3, 2, 0.8
 # One insult per passage leaves ``exp(-_EXPLANATION)`` of a toxic label unexplained.
 _EXPLANATION = 2.0
 # The labels that a new entry must explain, beyond the clean ones that it puts in doubt.
@@ -69,19 +69,20 @@ def _learn_lexicon(examples: DataFrame, max_candidates: int) -> Lexicon:
     sums = (F.round(F.sum(name), 6).alias(name) for name in by_word.columns[1:])
     starter = F.col("entry").isin(INSULTS)
     telling = f"toxic_uses >= greatest({_MIN_USES}, {_MIN_PRECISION} * (toxic_uses + clean_uses))"
+    # Of entries that match the same words, the most specific comes first and is preferred.
     candidates = (
         _with_entries(by_word)
         .groupBy("entry")
         .agg(*sums)
         .where(starter | F.expr(telling))
-        .orderBy(starter.desc(), F.desc("toxic_density"), F.desc(F.length("entry")), "entry")
+        .orderBy(starter.desc(), F.desc("toxic_density"), F.desc("entry"))
         .limit(len(INSULTS) + max_candidates)
         .collect()
     )
     sightings = (
         _with_entries(uses.where("toxic"))
         .where(f"entry IN ({', '.join(repr(row.entry) for row in candidates) or 'NULL'})")
-        .groupBy("entry", "example")
+        .groupBy("entry", "word", "example")
         .agg(F.sum("density"))
         .collect()
     )
@@ -108,26 +109,31 @@ def _with_entries(rows: DataFrame) -> DataFrame:
 def _explaining(candidates: list[Row], sightings: list[Row]) -> list[Row]:
     """The starter words, and then, greedily, the entries that explain most of the remaining labels.
 
-    Whatever else toxic documents happen to share gains nothing once their insults are known.
+    An entry gains only by the words that no chosen one matches yet. Whatever else toxic documents
+    happen to share gains nothing once their insults are known.
     """
     chosen = [number for number, row in enumerate(candidates) if row.entry in INSULTS]
-    if sightings:
-        numbers = {row.entry: number for number, row in enumerate(candidates)}
-        names, examples, densities = zip(*sightings)
-        entries = np.array([numbers[name] for name in names])
-        examples = np.unique(examples, return_inverse=True)[1]
-        left_open = np.exp(-_EXPLANATION * np.array(densities))
-        doubts = _EXPLANATION * np.array([row.clean_density for row in candidates])
-        while True:
-            unexplained = np.ones(examples.max() + 1)
-            used = np.isin(entries, chosen)
-            np.multiply.at(unexplained, examples[used], left_open[used])
-            explained = unexplained[examples] * (1 - left_open) * ~used
-            gains = np.bincount(entries, explained, len(candidates)) - doubts
-            if gains.max() < _MIN_GAIN:
-                break
-            chosen.append(int(gains.argmax()))
-    return [candidates[number] for number in chosen]
+    if not sightings:
+        return [candidates[number] for number in chosen]
+    numbers = {row.entry: number for number, row in enumerate(candidates)}
+    names, *identities, densities = zip(*sightings)
+    entries = np.array([numbers[name] for name in names])
+    words, examples = (np.unique(values, return_inverse=True)[1] for values in identities)
+    strengths, n_examples = _EXPLANATION * np.array(densities), examples.max() + 1
+    # A word's uses in an example are listed once for each entry that matches the word.
+    once = np.unique(words * n_examples + examples, return_index=True)[1]
+    pairs, pair_of = np.unique(entries * n_examples + examples, return_inverse=True)
+    pair_entries, pair_examples = np.divmod(pairs, n_examples)
+    doubts = _EXPLANATION * np.array([row.clean_density for row in candidates])
+    doubts[np.bincount(pair_entries, minlength=len(candidates)) < _MIN_EXAMPLES] = np.inf
+    while True:
+        matched = np.isin(words, words[np.isin(entries, chosen)])
+        unexplained = np.exp(-np.bincount(examples[once], (strengths * matched)[once]))
+        explained = -np.expm1(-np.bincount(pair_of, strengths * ~matched))
+        gains = np.bincount(pair_entries, unexplained[pair_examples] * explained, len(candidates))
+        if (gains - doubts).max() < _MIN_GAIN:
+            return [candidates[number] for number in chosen]
+        chosen.append(int((gains - doubts).argmax()))
 
 
 def _calibrate(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
