@@ -52,7 +52,8 @@ class LineIndex:
 
     An index is a value: ``insert`` and ``delete`` return a new one and leave the old one valid.
     Texts are never altered in place. ``apply`` derives the cleaned ones from the originals, so
-    deleting documents brings back exactly the lines that were dropped because of them.
+    deleting documents brings back exactly the lines that were dropped because of them. A change
+    reads the index, which is about a fifth of the size of the corpus, but no earlier text.
 
     Attributes:
         holders: Each key with each ``doc_id`` that has it. Documents can thus be deleted by id.
@@ -180,6 +181,8 @@ def dedup_lines(
     null or empty text is one empty line and stays as it is; one that loses all lines becomes empty.
     Rows with the same id count as one document. A row without an id counts as none, and loses
     boilerplate like any other.
+
+    Other columns pass through unless a result has their name. No rows give no rows.
     """
     lines = _keyed_lines(docs, rule)
     spark = docs.sparkSession

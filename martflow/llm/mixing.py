@@ -41,7 +41,11 @@ class MixPlan:
     seed: int
 
     def weigh(self, docs: DataFrame, budget: float) -> DataFrame:
-        """Add ``source_size``, ``target``, ``copies`` and ``taken``, which is copies times size."""
+        """Add ``source_size``, ``target``, ``copies`` and ``taken``, which is copies times size.
+
+        Other columns pass through unless a result has their name. A source that the plan has not
+        seen is not taken.
+        """
         taken = "copies * greatest(bigint(row_size), 0) AS taken"
         results = F.struct("source_size", "target", "copies", F.expr(taken))
         return unwrap(self._with_copies(docs, budget), results)
@@ -77,7 +81,8 @@ def plan_mix(
 
     A source's taken size is within half a document of its target. The same rows and seed give the
     same mix. A null source is a source, and a null or negative size is 0. Rows with the same id
-    are taken together, and so are rows without an id that have the same size.
+    are taken together, and so are rows without an id that have the same size. No rows give an
+    empty mix.
     """
     values = weights.values() if isinstance(weights, Mapping) else weights
     if not values or not budgets or min(*values, *budgets, max_epochs) < 0:

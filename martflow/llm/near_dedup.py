@@ -67,7 +67,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     and all its other documents are duplicates. Case and the kind of white space do not matter.
     Texts shorter than a shingle match only equal ones, and all texts without words, null included,
     form one class. Rows with the same id are one document. A row without an id is alone, with a
-    null class. No other column is read or returned.
+    null class. No other column is read or returned, and no rows give no rows.
     """
     texts = docs.select(doc_id(), doc_text()).where("doc_id IS NOT NULL")
     schema = "doc_id long, digest binary, weight long, bands array<long>"

@@ -64,7 +64,8 @@ def pack_sequences(
 
     Repeated rows are all packed, numbered by ``copy`` from 0, and in different sequences while
     there are shards enough. A null id is an id like any other. A document whose size is null or
-    not positive has no piece. No other column is returned.
+    not positive, as that of a null or empty text, has no piece. Pieces of equal size are placed in
+    the order of their ids. No other column is returned, and no rows give no rows.
     """
     costs = training_costs() if costs is None else dict(costs)
     if not costs or min(costs) < 1:

@@ -122,6 +122,8 @@ def check_quality(
     ``lang`` does no harm. If its own language has no reference, only the base rules apply. A null
     or empty text has zero counts and null distances, and fails the base rules. Each row is judged
     by itself, so ids and repeated rows do not matter.
+
+    Other columns pass through unless a result has their name. No rows give no rows.
     """
     rows = _with_classes(wrap(docs, text=doc_text(), lang=_language()))
     has_word = text_literal(f"[^{_SPACE}]")

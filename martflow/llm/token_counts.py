@@ -34,6 +34,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, folder: str | None = None
     Null and empty texts have 0. Each row is counted by itself, without a shuffle, so ids and
     repeated rows do not matter.
 
+    Other columns pass through unless a result has their name. No rows give no rows.
+
     Args:
         tokenizer_file: The JSON file of a byte-level BPE tokenizer. Only the machine that submits
             the job reads it.

@@ -47,6 +47,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     ``PASSAGE_WORDS``. A text without a match, as a null or empty one, has the model's base score
     and a null clause. Each row is scored by itself, without a shuffle, so ids and repeated rows do
     not matter.
+
+    Other columns pass through unless a result has their name. No rows give no rows.
     """
     results = per_text(partial(_score, model, clause_grammar()), _RESULT, "text")
     return unwrap(wrap(docs, text=doc_text()), results)

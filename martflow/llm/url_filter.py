@@ -43,6 +43,8 @@ def filter_urls(
     as host and path together, wins; then ``block``; then the longer host. A URL that no rule fits
     has a null rule and the ``default`` verdict. Repeated pages all stay.
 
+    Other columns pass through unless a result has their name. No rows give no rows.
+
     Args:
         rules: Any number of rows with ``host``, ``path`` and a ``verdict`` of ``allow`` or
             ``block``. Other verdicts, and null or empty hosts, are ignored. A null or empty path

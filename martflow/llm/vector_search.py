@@ -50,7 +50,7 @@ def top_k(
     Ties go to the smaller ``vec_id``; fewer than ``k`` vectors are all returned. Scores are
     doubles, or exact longs if both sides hold integers, which stop at the ends of that type. Rows
     with a null id, a null vector, or a null or non-finite component take no part. A shorter vector
-    is filled up with zeros. No other column is read.
+    is filled up with zeros. No other column is read, and if either side is empty so is the result.
     """
     if metric not in METRICS or k < 1:
         raise ValueError(f"k must be positive and the metric one of {sorted(METRICS)}")
