@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of a session, the documents that the stage before it kept, and the folder
-of the input tables. All but the last return documents with the columns that they were given.
+of the input tables. All but the last return documents with the columns that they were given,
+whatever those are called. Every stage reads whole texts, and gives no rows for no rows.
 
     spark-submit --conf spark.checkpoint.dir=... corpus_pipeline.py TABLES OUTPUT
 """
@@ -24,12 +25,19 @@ from martflow.runtime import files, workspace
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the grammar rejects, having learned from the folder's labels."""
+    """Drop the documents that the grammar rejects, having learned from the folder's labels.
+
+    Each row is judged by its text alone. Null and empty texts stay.
+    """
     return drop_toxic(docs, queries.learned_toxicity(spark, sf_dir), queries.TOXIC_FROM)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop boilerplate lines, and bring ``n_chars`` up to date. Every document stays."""
+    """Drop boilerplate lines except in the largest id, and bring ``n_chars`` up to date.
+
+    Every row stays, even if it becomes empty. A null text stays null, and has a null length.
+    Repeated rows count as one document, and rows without an id as none.
+    """
     cleaned = dedup_lines(docs, with_counts=False)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -37,18 +45,27 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
+    """Keep the document with the smallest id of each class of near duplicates.
+
+    Null and empty texts are one class. Of repeated rows one stays; rows without an id all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document that is taken twice has two rows."""
+    """Bring the sources to their weights. A document that is taken twice has two rows.
+
+    A null source is a source, null and empty texts have no words, and repeated rows go together.
+    """
     sized = wrap(docs, doc_id=docs["doc_id"], source=docs["source"], size=word_count(doc_text()))
     return unwrap(queries.usual_mix(sized).take(sized, queries.MIX_BUDGET))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the words of all rows out in sequences; see ``pack_sequences`` for the columns."""
+    """Lay the words of all rows out in sequences; see ``pack_sequences`` for the columns.
+
+    Repeated rows and null ids are packed, long texts are cut, and texts without words have no row.
+    """
     return pack_sequences(docs)
 
 
