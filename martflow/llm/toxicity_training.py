@@ -137,12 +137,23 @@ def _explaining(candidates: list[Row], sightings: list[Row]) -> list[Row]:
 
 
 def _calibrate(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression that stays near the default coefficients where the labels say little.
+    """Coefficients by which more abuse never lowers a score. Evidence that would is left out."""
+    prior = np.array(ToxicityModel().coefficients)
+    used = np.ones(len(prior), bool)
+    while True:
+        coefficients = np.zeros(len(prior))
+        coefficients[used] = _regress(features[:, used], toxic, prior[used])
+        if coefficients[1:].min() >= 0:
+            return tuple(coefficients.tolist())
+        used[1 + coefficients[1:].argmin()] = False
+
+
+def _regress(features: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Logistic regression that stays near the prior coefficients where the labels say little.
 
     Each step minimises a quadratic bound on the loss, so it cannot overshoot. See Jaakkola and
     Jordan, "Bayesian parameter estimation via variational methods" (2000).
     """
-    prior = np.array(ToxicityModel().coefficients)
     precision = np.eye(len(prior)) / _PRIOR_VARIANCE
     pull = features.T @ (toxic - 0.5) + precision @ prior
     coefficients, change = prior, np.inf
@@ -151,5 +162,4 @@ def _calibrate(features: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
         curvature = features.T * (np.tanh(margins / 2) / (2 * margins)) @ features
         updated = np.linalg.solve(curvature + precision, pull)
         coefficients, change = updated, np.abs(updated - coefficients).max()
-    # More abuse must never lower a score.
-    return (float(coefficients[0]), *np.maximum(coefficients[1:], 0).tolist())
+    return coefficients
