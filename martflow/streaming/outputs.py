@@ -67,6 +67,13 @@ def merge_into(
     def merge(batch: DataFrame, number: int) -> None:
         target.apply(spark, root, summarize(batch), number)
 
+    # Batches are known by their numbers, which only mean something with their own checkpoint.
+    path = target.table.path(root)
+    if files.exists(spark, _checkpoint(target.table, root)):
+        if not files.exists(spark, path):
+            raise ValueError(f"{path} is gone but its checkpoint is not; stream into a new folder")
+    elif files.first_data_file(spark, files.join(path, parquet.HISTORY)):
+        raise ValueError(f"{path} has lost its checkpoint; stream into a new folder")
     target.open(spark, root)
     with _state_settings(spark, state_partitions):
         writer = rows.writeStream.outputMode("update").foreachBatch(merge)
@@ -77,8 +84,11 @@ def _start(
     writer: DataStreamWriter, table: Table, root: str, interval: str | None
 ) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    checkpoint = files.join(root, f"{table.name}.checkpoint")
-    return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+    return writer.trigger(**trigger).option("checkpointLocation", _checkpoint(table, root)).start()
+
+
+def _checkpoint(table: Table, root: str) -> str:
+    return files.join(root, f"{table.name}.checkpoint")
 
 
 @contextmanager
