@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from martflow.functions.expressions import named
 from martflow.llm.batches import expand, map_texts, per_text
 from martflow.llm.chunking import Chunker, Chunks
-from martflow.llm.frames import attach, doc_id, doc_text, unwrap, wrap
+from martflow.llm.frames import doc_id, doc_text, unwrap, wrap
+from martflow.operators.lookup import lookup
 
 _RESULT = (
     "text string, n_chunks long, repeated_bytes long, removed_bytes long, "
@@ -58,7 +59,7 @@ def dedup_substrings(
             first_copies="collect_list(if(repeated, digest, NULL))",
         )
     )
-    rows = attach(wrap(docs, doc_id=doc_id()), owned, "doc_id")
+    rows = lookup(wrap(docs, doc_id=doc_id()), owned, "doc_id")
     rows = rows.withColumn("text", rows["row_text"])
     results = per_text(
         partial(_rewrite, chunker, min_span_bytes),
