@@ -40,7 +40,8 @@ def dedup_substrings(
     Texts are split into content-defined chunks. A chunk belongs to the smallest ``doc_id`` that has
     its digest, at its first place there. Any run of other chunks with at least ``min_span_bytes``
     goes. So a passage is sure to be found from ``min_span_bytes + chunker.edge_bytes`` on, about
-    50 words by default, while stock phrases and a chance collision of digests remove nothing.
+    50 words by default, unless it only repeats one short pattern. Stock phrases and a chance
+    collision of digests remove nothing.
 
     Digests are only ever aggregated, never joined on, so a passage that most documents share
     overloads no task.
@@ -49,6 +50,8 @@ def dedup_substrings(
     ``removed_bytes``; and ``repeated_bytes``, which also counts first copies. A null text stays
     null. Rows without an id take no part and stay whole. Rows with the same id are one document:
     each keeps what that id owns.
+
+    Other columns pass through unless a result has their name. No rows give no rows.
     """
     texts = docs.select(doc_id(), doc_text()).where("doc_id IS NOT NULL")
     chunks = map_texts(texts, partial(_count_chunks, chunker), "doc_id long, digest long, n long")
