@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from os.path import commonprefix
@@ -41,9 +42,9 @@ def matches_any_mask(text: str, masks: Iterable[str]) -> str:
     steps = {mask: _mask_steps(mask) for mask in masks}
 
     def matches(some: Sequence[str]) -> str:
-        longest_literals = (max(re.split("[%_]", mask), key=len) for mask in some)
+        longest_literals = {max(re.split("[%_]", mask), key=len) for mask in some}
         in_full = _finds(text, _alternation([steps[mask] for mask in some]))
-        return f"{contains_any_fragment(text, longest_literals)} AND {in_full}"
+        return f"{_contains_any(text, sorted(longest_literals))} AND {in_full}"
 
     return _search(text, steps, matches)
 
@@ -51,13 +52,7 @@ def matches_any_mask(text: str, masks: Iterable[str]) -> str:
 def contains_any_fragment(text: str, fragments: Iterable[str]) -> str:
     """Whether the text holds at least one fragment; false for null text or no fragments."""
     steps = {fragment: _literal_steps(fragment) for fragment in fragments}
-
-    def contains(some: Sequence[str]) -> str:
-        if len(some) == 1:
-            return f"contains({text}, {text_literal(some[0])})"
-        return _finds(text, _alternation([steps[fragment] for fragment in some]))
-
-    return _search(text, steps, contains)
+    return _search(text, steps, partial(_contains_any, text))
 
 
 def mask_pattern(mask: str) -> str:
@@ -142,13 +137,17 @@ def _finds(text: str, pattern: str) -> str:
     return f"decode(binary({text}), 'ISO-8859-1') RLIKE r'(?s){pattern}'"
 
 
+def _contains_any(text: str, literals: Sequence[str]) -> str:
+    if len(literals) > _TESTED_ALONE:
+        return _finds(text, _alternation([_literal_steps(literal) for literal in literals]))
+    return f"({' OR '.join(f'contains({text}, {text_literal(one)})' for one in literals)})"
+
+
 def _search(text: str, entries: Mapping[str, _Steps], test: Callable[[Sequence[str]], str]) -> str:
     """Find most entries behind the look-ahead, and leave the others to ``test``."""
     screened = [steps for steps in entries.values() if _opens_with_literal(steps)]
     others = sorted(entry for entry, steps in entries.items() if not _opens_with_literal(steps))
     tests = [_finds(text, _lookahead(screened) + _alternation(screened))] if screened else []
-    if len(others) <= _TESTED_ALONE:
-        tests.extend(test([entry]) for entry in others)
-    else:
+    if others:
         tests.append(test(others))
     return f"coalesce({' OR '.join(tests)}, false)" if tests else "false"
