@@ -6,15 +6,14 @@ cuts around it and no others. See Xia et al., "FastCDC" (USENIX ATC 2016) for th
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from martflow.llm.batches import scramble
+from martflow.llm.batches import expand, scramble
 
 # The hash is ``(hash << 2) + gear[byte]`` in 32 bits, so it forgets a byte after 16 more.
 HASH_WINDOW = 16
@@ -23,62 +22,83 @@ _HASH_BITS = 30
 
 
 class Chunks(NamedTuple):
-    """The chunks of one text. Chunk ``n`` is bytes ``cuts[n]`` up to ``cuts[n + 1]``."""
+    """The chunks of several texts, in order.
 
-    cuts: list[int]
-    digests: list[int]
+    Each has the number of its text, its bytes there from start up to stop, the number of words
+    that begin in it, and an unsigned 64-bit digest.
+    """
+
+    owners: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+    words: np.ndarray
+    digests: np.ndarray
 
 
 @dataclass(frozen=True)
 class Chunker:
     """Cuts before each word where the top ``mask_bits`` of the hash are zero.
 
-    Any ``max_bytes`` without such a place are cut where their hash is lowest, which depends on the
-    content just the same: before a word if there is one, else before a character. Only a stretch
-    that repeats one short pattern stays longer.
+    Any ``max_bytes`` or ``max_words`` without such a place are cut where their hash is lowest,
+    which depends on the content just the same: before a word if there is one, else before a
+    character. Words lie between ASCII white space.
     """
 
     mask_bits: int = 4
     max_bytes: int = 64
+    max_words: int = 10
 
     def __post_init__(self) -> None:
-        if self.max_bytes < 4 or self.max_bytes.bit_count() != 1:
-            raise ValueError("max_bytes must be a power of two, and at least 4")
+        if self.max_bytes < 4 or self.max_words < 1:
+            raise ValueError("a chunk must have room for a word and for a character of 4 bytes")
 
     @property
     def edge_bytes(self) -> int:
         """The most bytes, at both ends together, in which copies of a passage are cut unlike."""
         return HASH_WINDOW + 2 * self.max_bytes
 
-    def split(self, texts: Sequence[bytes]) -> Iterator[Chunks]:
-        """The chunks of each UTF-8 text, with unsigned 64-bit digests. Empty texts have none."""
-        padding = b" " * HASH_WINDOW
-        data = np.frombuffer(padding.join([b"", *texts, b""]), np.uint8)
+    @property
+    def edge_words(self) -> int:
+        """The same in words, of which the hash's window can hold one in every two bytes."""
+        return HASH_WINDOW // 2 + 2 * self.max_words - 1
+
+    def split(self, texts: Sequence[bytes]) -> Chunks:
+        """The chunks of UTF-8 texts. Empty texts have none."""
+        joined = (b" " * HASH_WINDOW).join([b"", *texts, b""])
         lengths = np.array([len(text) for text in texts], np.int64)
-        stops = np.cumsum(lengths + HASH_WINDOW)
-        starts = stops - lengths
+        ends = np.cumsum(lengths + HASH_WINDOW)
+        origins = ends - lengths
 
-        costs = _cut_costs(data)
+        costs = _cut_costs(np.frombuffer(joined, np.uint8))
+        begins_word = costs >> _HASH_BITS == 0
         # A text's ends are free cuts, so that no stretch looks beyond its own text.
-        costs[starts] = costs[stops] = 0
-        chosen = (costs >> (_HASH_BITS - self.mask_bits) == 0) | self._lowest_nearby(costs)
-        places = np.flatnonzero(chosen)
-        places = places[np.diff(costs[places], prepend=0) != 0]
-
-        firsts, lasts = np.searchsorted(places, starts, "right"), np.searchsorted(places, stops)
-        for text, start, first, last in zip(texts, starts, firsts, lasts):
-            cuts = [0, *(places[first:last] - start).tolist(), len(text)] if text else [0]
-            yield Chunks(cuts, [xxh3_64_intdigest(text[a:b]) for a, b in pairwise(cuts)])
-
-    def _lowest_nearby(self, costs: np.ndarray) -> np.ndarray:
-        """Whether each cost is the lowest of some ``max_bytes`` in a row."""
-        steps = [1 << power for power in range(self.max_bytes.bit_length() - 1)]
-        level = costs.copy()
-        for step in steps:
-            level[:-step] = np.minimum(level[:-step], level[step:])
-        for step in steps:
-            level[step:] = np.maximum(level[step:], level[:-step])
-        return level == costs
+        costs[origins] = costs[ends] = 0
+        cuts = self._cuts(costs)
+
+        firsts = np.searchsorted(cuts, origins)
+        owners, numbers = expand(np.searchsorted(cuts, ends) - firsts)
+        places = firsts[owners] + numbers
+        starts, stops = cuts[places], cuts[places + 1]
+        return Chunks(
+            owners,
+            starts - origins[owners],
+            stops - origins[owners],
+            words=np.add.reduceat(begins_word, cuts, dtype=np.int32)[places],
+            digests=digest_ranges(joined, starts, stops),
+        )
+
+    def _cuts(self, costs: np.ndarray) -> np.ndarray:
+        chosen = costs >> (_HASH_BITS - self.mask_bits) == 0
+        chosen |= _lowest_nearby(costs, self.max_bytes)
+        between_words = np.flatnonzero(costs >> _HASH_BITS == 0)
+        chosen[between_words] |= _lowest_nearby(costs[between_words], self.max_words)
+        return np.flatnonzero(chosen)
+
+
+def digest_ranges(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """An unsigned 64-bit digest of the bytes from each start up to its stop."""
+    ranges = (data[start:stop] for start, stop in zip(memoryview(starts), memoryview(stops)))
+    return np.fromiter(map(xxh3_64_intdigest, ranges), np.uint64, len(starts))
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -97,3 +117,16 @@ def _cut_costs(data: np.ndarray) -> np.ndarray:
     costs[1:] = gear_hashes(data[:-1]) >> (32 - _HASH_BITS) | 1
     costs[1:] |= penalties.astype(np.uint32) << _HASH_BITS
     return costs
+
+
+def _lowest_nearby(costs: np.ndarray, width: int) -> np.ndarray:
+    """Whether each cost is the lowest of some ``width`` in a row."""
+    steps: list[int] = []
+    while (covered := 1 + sum(steps)) < width:
+        steps.append(min(covered, width - covered))
+    level = costs.copy()
+    for step in steps:
+        level[:-step] = np.minimum(level[:-step], level[step:])
+    for step in steps:
+        level[step:] = np.maximum(level[step:], level[:-step])
+    return level == costs

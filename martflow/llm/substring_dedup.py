@@ -1,19 +1,24 @@
-"""Removing passages that occur more than once in a corpus, wherever they start."""
+"""Removing passages that occur more than once in a corpus, wherever they start.
+
+Texts are split into content-defined chunks, which are deduplicated by their digests. A chunk has
+only a few words, and a large corpus holds most such phrases somewhere. So chunks are compared in
+*spans*: they go only if enough of them in a row came earlier, in the same order.
+"""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby, pairwise
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from martflow.functions.expressions import named
-from martflow.llm.batches import expand, map_texts, per_text
-from martflow.llm.chunking import Chunker, Chunks
+from martflow.llm.batches import expand, map_texts, per_text, scramble
+from martflow.llm.chunking import Chunker, Chunks, digest_ranges
 from martflow.llm.frames import doc_id, doc_text, unwrap, wrap
 from martflow.operators.lookup import lookup
 
@@ -32,30 +37,57 @@ _ARROW_RESULT = pa.struct(
 )
 
 
-def dedup_substrings(
-    docs: DataFrame, min_span_bytes: int = 160, chunker: Chunker = Chunker()
-) -> DataFrame:
+@dataclass(frozen=True)
+class SpanRule:
+    """Chunks in a row make a span once they have ``min_words`` or ``min_bytes``.
+
+    A shorter repeat is never cut. One that is longer by the chunker's ``edge_words`` or
+    ``edge_bytes`` is always found: by default, from 51 words or 304 bytes on.
+    """
+
+    min_words: int = 24
+    min_bytes: int = 160
+    chunker: Chunker = Chunker()
+
+    def __post_init__(self) -> None:
+        if min(self.min_words, self.min_bytes) < 1:
+            raise ValueError("min_words and min_bytes must be positive")
+
+
+class _Spans(NamedTuple):
+    """Overlapping runs of ``chunks``, each from a first up to an end, with a digest of theirs."""
+
+    chunks: Chunks
+    firsts: np.ndarray
+    ends: np.ndarray
+    digests: np.ndarray
+
+    @property
+    def owners(self) -> np.ndarray:
+        return self.chunks.owners[self.firsts]
+
+
+def dedup_substrings(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Cut repeated passages out of each ``text``, leaving the first copy of everything.
 
-    Texts are split into content-defined chunks. A chunk belongs to the smallest ``doc_id`` that has
-    its digest, at its first place there. Any run of other chunks with at least ``min_span_bytes``
-    goes. So a passage is sure to be found from ``min_span_bytes + chunker.edge_bytes`` on, about
-    50 words by default, unless it only repeats one short pattern. Stock phrases and a chance
-    collision of digests remove nothing.
+    A span belongs to the smallest ``doc_id`` that has it, at its first place there, and its chunks
+    go everywhere else. A few words at each end of a passage may stay, and a pattern that comes
+    over and over is cut down to its first turns. Digests have 64 bits, so in 100 TB about one span
+    in ten million is mistaken for an earlier one.
 
     Digests are only ever aggregated, never joined on, so a passage that most documents share
     overloads no task.
 
     Adds ``n_chunks``; ``removed_spans``, as UTF-8 offsets into the old text with ``stop`` left out;
     ``removed_bytes``; and ``repeated_bytes``, which also counts first copies. A null text stays
-    null. Rows without an id take no part and stay whole. Rows with the same id are one document:
-    each keeps what that id owns.
+    null, and an empty one empty. Rows without an id take no part and stay whole. Rows with the same
+    id are one document: each keeps what that id owns.
 
     Other columns pass through unless a result has their name. No rows give no rows.
     """
     texts = docs.select(doc_id(), doc_text()).where("doc_id IS NOT NULL")
-    chunks = map_texts(texts, partial(_count_chunks, chunker), "doc_id long, digest long, n long")
-    owners = chunks.groupBy("digest").agg(*named(doc_id="min(doc_id)", repeated="sum(n) > 1"))
+    spans = map_texts(texts, partial(_count_spans, rule), "doc_id long, digest long, n long")
+    owners = spans.groupBy("digest").agg(*named(doc_id="min(doc_id)", repeated="sum(n) > 1"))
     owned = owners.groupBy("doc_id").agg(
         *named(
             only_copies="collect_list(if(repeated, NULL, digest))",
@@ -65,7 +97,7 @@ def dedup_substrings(
     rows = lookup(wrap(docs, doc_id=doc_id()), owned, "doc_id")
     rows = rows.withColumn("text", rows["row_text"])
     results = per_text(
-        partial(_rewrite, chunker, min_span_bytes),
+        partial(_rewrite, rule),
         _RESULT,
         doc_text(),
         rows["text"].isNotNull(),
@@ -76,21 +108,38 @@ def dedup_substrings(
     return unwrap(rows, results)
 
 
-def _count_chunks(chunker: Chunker, docs: pa.RecordBatch) -> pa.RecordBatch:
-    counts = [Counter(chunks.digests) for chunks in chunker.split(_as_bytes(docs["text"]))]
-    owners, _ = expand(np.array([len(count) for count in counts]))
-    return pa.record_batch(
-        {
-            "doc_id": docs["doc_id"].take(owners),
-            "digest": np.fromiter(chain.from_iterable(counts), np.uint64).view(np.int64),
-            "n": np.fromiter(chain.from_iterable(map(Counter.values, counts)), np.int64),
-        }
+def _spans(rule: SpanRule, texts: list[bytes]) -> _Spans:
+    """The shortest span from each chunk on, as far as its text has one."""
+    chunks = rule.chunker.split(texts)
+
+    def reaching(sizes: np.ndarray, least: int) -> np.ndarray:
+        totals = np.cumsum(sizes)
+        return np.searchsorted(totals, totals - sizes + least) + 1
+
+    ends = np.minimum(
+        reaching(chunks.words, rule.min_words),
+        reaching(chunks.stops - chunks.starts, rule.min_bytes),
     )
+    text_ends = np.cumsum(np.bincount(chunks.owners))[chunks.owners]
+    firsts = np.flatnonzero(ends <= text_ends)
+    # A text's last span is also taken on to its end, so that nothing is left of a whole copy.
+    lasts = firsts[np.diff(chunks.owners[firsts], append=-1) != 0]
+    lasts = lasts[ends[lasts] < text_ends[lasts]]
+    firsts, ends = np.append(firsts, lasts), np.append(ends[firsts], text_ends[lasts])
+    width = chunks.digests.itemsize
+    digests = digest_ranges(chunks.digests.tobytes(), width * firsts, width * ends)
+    return _Spans(chunks, firsts, ends, digests)
+
+
+def _count_spans(rule: SpanRule, docs: pa.RecordBatch) -> pa.RecordBatch:
+    spans = _spans(rule, _as_bytes(docs["text"]))
+    uses = _uses_at_first(_keys(spans.owners, spans.digests))
+    ids, digests = docs["doc_id"].take(spans.owners), spans.digests.view(np.int64)
+    return pa.record_batch({"doc_id": ids, "digest": digests, "n": uses}).filter(uses > 0)
 
 
 def _rewrite(
-    chunker: Chunker,
-    min_span_bytes: int,
+    rule: SpanRule,
     texts: pa.Array,
     has_text: pa.Array,
     has_id: pa.Array,
@@ -98,24 +147,25 @@ def _rewrite(
     first_copies: pa.Array,
 ) -> pa.Array:
     encoded = _as_bytes(texts)
+    spans = _spans(rule, encoded)
+    keys = _keys(spans.owners, spans.digests)
+    repeated = has_id.to_numpy(zero_copy_only=False)[spans.owners] & ~_listed(keys, only_copies)
+    original = _listed(keys, first_copies) & (_uses_at_first(keys) > 0)
+
     results = []
-    for text, chunks, is_text, takes_part, only, first in zip(
+    for text, is_text, n_chunks, shared, removed in zip(
         encoded,
-        chunker.split(encoded),
         has_text.to_pylist(),
-        has_id.to_pylist(),
-        _digest_sets(only_copies),
-        _digest_sets(first_copies),
+        np.bincount(spans.chunks.owners, minlength=len(encoded)).tolist(),
+        _covered(spans, repeated, len(encoded)),
+        _covered(spans, repeated & ~original, len(encoded)),
     ):
-        repeated = [takes_part and digest not in only for digest in chunks.digests]
-        shared = _long_runs(chunks, repeated, min_span_bytes)
-        removed = shared and _long_runs(chunks, _surplus(chunks, only, first), min_span_bytes)
         edges = [0, *chain.from_iterable(removed), len(text)]
         kept = b"".join(text[start:stop] for start, stop in zip(edges[::2], edges[1::2]))
         results.append(
             {
                 "text": kept if is_text else None,
-                "n_chunks": len(chunks.digests),
+                "n_chunks": n_chunks,
                 "repeated_bytes": sum(stop - start for start, stop in shared),
                 "removed_bytes": len(text) - len(kept),
                 "removed_spans": removed,
@@ -124,31 +174,40 @@ def _rewrite(
     return pa.array(results, _ARROW_RESULT)
 
 
-def _surplus(chunks: Chunks, only: set[int], first: set[int]) -> list[bool]:
-    """Whether each chunk has an earlier copy, in this document or another."""
-    unclaimed = only | first
-    marks = []
-    for digest in chunks.digests:
-        marks.append(digest not in unclaimed)
-        unclaimed.discard(digest)
-    return marks
+def _covered(spans: _Spans, marks: np.ndarray, n_texts: int) -> list[list[tuple[int, int]]]:
+    """For each text, the ranges of bytes that its marked spans cover together."""
+    owners, starts, stops, *_ = spans.chunks
+    opened, closed = (
+        np.bincount(places[marks], minlength=len(owners) + 1)[:-1]
+        for places in (spans.firsts, spans.ends)
+    )
+    inside = np.cumsum(opened - closed) > 0
+    changes = np.diff(np.where(inside, owners, -1), prepend=-1, append=-1) != 0
+    heads, tails = inside & changes[:-1], inside & changes[1:]
+    ranges: list[list[tuple[int, int]]] = [[] for _ in range(n_texts)]
+    for owner, start, stop in zip(owners[heads], starts[heads].tolist(), stops[tails].tolist()):
+        ranges[owner].append((start, stop))
+    return ranges
 
 
-def _long_runs(chunks: Chunks, marks: list[bool], min_bytes: int) -> list[tuple[int, int]]:
-    spans, position = [], 0
-    for marked, run in groupby(marks):
-        start = chunks.cuts[position]
-        position += len(list(run))
-        if marked and chunks.cuts[position] - start >= min_bytes:
-            spans.append((start, chunks.cuts[position]))
-    return spans
+def _keys(owners: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """One number for each pair of a text and a digest."""
+    return digests + scramble(owners.astype(np.uint64))
 
 
-def _as_bytes(texts: pa.Array) -> list[bytes]:
-    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+def _uses_at_first(keys: np.ndarray) -> np.ndarray:
+    """How often each key occurs, at its first place; 0 at its others."""
+    _, places, counts = np.unique(keys, return_index=True, return_counts=True)
+    uses = np.zeros(len(keys), np.int64)
+    uses[places] = counts
+    return uses
+
+
+def _listed(keys: np.ndarray, digest_lists: pa.Array) -> np.ndarray:
+    """Whether each key's digest is in the list of its text."""
+    owners, _ = expand(digest_lists.value_lengths().fill_null(0).to_numpy())
+    return np.isin(keys, _keys(owners, digest_lists.flatten().to_numpy().view(np.uint64)))
 
 
-def _digest_sets(lists: pa.Array) -> Iterator[set[int]]:
-    digests = lists.flatten().to_numpy().view(np.uint64).tolist()
-    ends = np.cumsum(lists.value_lengths().fill_null(0)).tolist()
-    return (set(digests[start:stop]) for start, stop in pairwise([0, *ends]))
+def _as_bytes(texts: pa.Array) -> list[bytes]:
+    return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()

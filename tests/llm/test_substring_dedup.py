@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import random
-from itertools import pairwise
+import string
 
 import numpy as np
 import pytest
 
 from martflow.llm import chunking
 from martflow.llm.chunking import Chunker
-from martflow.llm.substring_dedup import dedup_substrings
+from martflow.llm.substring_dedup import SpanRule, dedup_substrings
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, corpus, prose, with_clashes
 
 
-def chunks_of(*texts: str):
-    return list(Chunker().split([text.encode() for text in texts]))
+def chunks_of(*texts: str) -> list[list[tuple[bytes, int, int]]]:
+    """For each text, the bytes, number of words and digest of each chunk."""
+    encoded = [text.encode() for text in texts]
+    found = [[] for _ in texts]
+    for owner, start, stop, n_words, digest in zip(*Chunker().split(encoded)):
+        found[owner].append((encoded[owner][start:stop], n_words, digest))
+    return found
 
 
 def test_the_hash_is_the_one_that_rolls_byte_by_byte():
@@ -29,22 +34,35 @@ def test_the_hash_is_the_one_that_rolls_byte_by_byte():
 def test_an_insertion_changes_only_the_chunks_around_it():
     text = prose(1, 2_000)
     before, after = chunks_of(text, f"{text[:5_000]}inserted{text[5_000:]}")
-    assert len(before.digests) > 300 and len(set(before.digests) - set(after.digests)) <= 4
+    assert len(before) > 300 and len(set(before) - set(after)) <= 4
 
 
 def test_chunks_are_bounded_whole_characters_and_blind_to_other_texts():
     unspaced = "".join(map(chr, random.Random(2).choices(range(0x4E00, 0x9FFF), k=500)))
-    texts = [prose(2, 300), "", unspaced, "x", prose(3, 7)]
+    texts = [prose(2, 300), "", unspaced, "x", prose(3, 7), "z" * 300, "a b c " * 100]
     for text, chunks in zip(texts, chunks_of(*texts)):
         assert [chunks] == chunks_of(text)
-        pieces = [text.encode()[start:stop] for start, stop in pairwise(chunks.cuts)]
-        assert "".join(piece.decode() for piece in pieces) == text
-        assert all(0 < len(piece) <= Chunker.max_bytes for piece in pieces)
+        assert "".join(piece.decode() for piece, _, _ in chunks) == text
+        assert sum(n_words for _, n_words, _ in chunks) == len(text.split())
+        for piece, n_words, _ in chunks:
+            assert 0 < len(piece) <= Chunker.max_bytes and n_words <= Chunker.max_words
 
 
-def test_a_chunk_limit_must_be_a_power_of_two():
-    with pytest.raises(ValueError, match="power of two"):
-        Chunker(max_bytes=100)
+@pytest.mark.parametrize("width", [1, 2, 7, 10, 64, 100])
+def test_forced_cuts_lie_at_the_lowest_costs_of_each_window(width):
+    costs = np.append(np.random.default_rng(width).integers(1, 200, 500), 0)
+    expected = np.zeros(len(costs), bool)
+    for start in range(len(costs) - width + 1):
+        window = slice(start, start + width)
+        expected[window] |= costs[window] == costs[window].min()
+    assert (chunking._lowest_nearby(costs, width) == expected).all()
+
+
+def test_limits_that_hold_nothing_are_refused():
+    with pytest.raises(ValueError, match="room"):
+        Chunker(max_bytes=3)
+    with pytest.raises(ValueError, match="positive"):
+        SpanRule(min_words=0)
 
 
 def test_shifted_passages_stay_only_in_their_first_document(spark):
@@ -67,6 +85,30 @@ def test_shifted_passages_stay_only_in_their_first_document(spark):
             assert row.text.encode() == old and row.removed_spans == []
 
 
+def test_a_passage_of_51_words_is_found_however_short_or_monotonous(spark):
+    rule, rng, texts = SpanRule(), random.Random(3), {}
+    assert rule.min_words + rule.chunker.edge_words == 51
+    for n in range(0, 1_200, 2):
+        longest = rng.choice([1, 2, 3, 6, 30])
+        stock = [
+            "".join(rng.choices(string.ascii_letters, k=rng.randint(1, longest)))
+            for _ in range(rng.choice([1, 2, 5, 50]))
+        ]
+        passage = " ".join(rng.choices(stock, k=51))
+        for doc in (n, n + 1):
+            texts[doc] = f"{prose(('a', doc), doc % 13)} {passage} {prose(('b', doc), doc % 7)}"
+    for row in dedup_substrings(corpus(spark, texts.items())).collect():
+        assert row.repeated_bytes > 0 and (row.removed_bytes > 0 or row.doc_id % 2 == 0)
+
+
+def test_a_patchwork_of_phrases_from_earlier_documents_stays(spark):
+    text = prose("patchwork", 300)
+    parts = text.split()
+    phrases = [(n, " ".join(parts[n : n + 18])) for n in range(len(parts))]
+    result = dedup_substrings(corpus(spark, [*phrases, (1_000, text)]))
+    assert result.where("doc_id = 1000").first().text == text
+
+
 def test_odd_rows(spark):
     passage, long = prose("twice", 60), prose("long", 200_000)
     rows = [
@@ -83,5 +125,10 @@ def test_odd_rows(spark):
     texts = {row.doc_id: row.text for row in found}
     assert len(found) == len(rows) and long[:-200] in texts[30]
     assert len(texts.pop(30)) < len(long) + 200
-    assert texts == {**dict(enumerate(ODD_TEXTS)), 20: passage, 21: "", None: passage}
+    expected = {**dict(enumerate(ODD_TEXTS)), 20: passage, 21: "", None: passage}
+    for monotonous in map(ODD_TEXTS.index, ("漢字仮名" * 40, "a" * 5_000)):
+        left = texts.pop(monotonous)
+        assert set(left) == set(expected.pop(monotonous)) and len(left.encode()) <= 64
+    assert texts == expected
+    assert dedup_substrings(corpus(spark, [(1, ""), (2, None)])).where("n_chunks = 0").count() == 2
     assert dedup_substrings(corpus(spark, [])).collect() == []
