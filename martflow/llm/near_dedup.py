@@ -6,9 +6,9 @@
    once per leader, which is mostly once, instead of once per band or partner.
 3. A task compares a block of a neighbourhood exactly, and returns one link per document at most.
 4. A neighbourhood of several blocks is finished block against block. Left out are only comparisons
-   that cannot matter: between documents that are linked to the leader already, and with those
-   that share too little with the whole neighbourhood. Copies of one page and pages with a common
-   template therefore cost linear work; what remains is quadratic, but spread over many tasks.
+   that cannot matter: between documents that are linked to the leader already, and between those
+   that together have too many shingles that nobody else has. That settles copies of one page and
+   pages that fill one template; what remains is quadratic, but spread over many tasks.
 5. The classes are the connected components of the links.
 """
 
@@ -33,6 +33,8 @@ from martflow.operators.lookup import MAX_BROADCAST_KEYS, lookup, narrow_to
 from martflow.runtime.workspace import materialize
 
 _LINKS = "leader long, src long, dst long"
+# Added to a bound, so that rounding cannot rule out a pair right at the threshold.
+_ROUNDING = 1e-3
 
 
 @dataclass(frozen=True)
@@ -132,11 +134,13 @@ def _neighbourhoods(originals: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _verified_links(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     """Links that connect the same documents as all similar pairs within neighbourhoods would."""
-    sizes = members.groupBy("leader").agg(*named(blocks=_blocks_for("true", likeness)))
+    sizes = members.groupBy("leader").agg(*named(blocks=_blocks(likeness)))
     crowds = materialize(sizes.where("blocks > 1"), "crowds")
     wanted = narrow_to(texts, members.select("doc_id"))
     members = lookup(members, crowds, "leader").fillna({"blocks": 1})
-    members = materialize(members.join(wanted, "doc_id").distinct(), "candidates")
+    members = members.join(wanted, "doc_id").distinct()
+    # Shingles are counted by ``holder``, since one id may come with several texts.
+    members = materialize(members.withColumn("holder", F.xxhash64("doc_id", "text")), "candidates")
     # The leader is in every block, to tell who is linked to it.
     places = "if(doc_id = leader, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
     placed = members.selectExpr("leader", "doc_id", "text", f"explode({places}) AS block")
@@ -147,55 +151,77 @@ def _verified_links(members: DataFrame, texts: DataFrame, likeness: Likeness) ->
 
 
 def _links_across_blocks(members: DataFrame, links: DataFrame, likeness: Likeness) -> DataFrame:
-    """Compare the members that are still apart from their leader with all of its other members."""
-    keys = ["leader", "doc_id"]
-    joined = links.where("dst = leader").selectExpr("leader", "src AS doc_id", "true AS joined")
-    findings = (
-        _unshared_weights(members, likeness)
-        .unionByName(joined, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(*named(unshared="sum(unshared)", joined="max(joined)"))
-    )
-    hopeful = materialize(
-        members.join(findings, keys, "left")
-        .where(f"(weight - coalesce(unshared, 0)) / weight >= {likeness.threshold}D")
-        .selectExpr(*keys, "text", "load", "coalesce(joined, doc_id = leader) AS joined"),
-        "hopeful",
+    """Compare a crowd block against block, unless both blocks are ``joined`` or ``distant``."""
+    keys, kind = ["leader", "holder"], ["leader", "joined", "distant"]
+    contenders = materialize(_contenders(members, links, likeness), "contenders")
+    layouts = contenders.groupBy(*kind).agg(*named(blocks=_blocks(likeness)))
+    layouts = materialize(layouts, "layouts")
+    placed = lookup(contenders, layouts, kind, "inner").selectExpr(
+        *keys, "struct(joined, distant, pmod(holder, blocks) AS n) AS own"
     )
-    layouts = hopeful.groupBy("leader").agg(
-        *named(apart=_blocks_for("NOT joined", likeness), linked=_blocks_for("joined", likeness))
-    )
-    own_block = "if(joined, apart + pmod(xxhash64(doc_id), linked), pmod(xxhash64(doc_id), apart))"
+    may_link = "NOT (own.joined AND joined) AND NOT (own.distant AND distant)"
+    pair = "sort_array(array(own, struct(joined, distant, n))) AS block"
     tiles = (
-        lookup(hopeful, materialize(layouts.where("apart > 0"), "layouts"), "leader", "inner")
-        .selectExpr(
-            *keys,
-            "text",
-            f"{own_block} AS own",
-            "explode(sequence(0, apart + if(joined, 0, linked) - 1)) AS other",
-        )
-        .selectExpr(*keys, "text", "array(least(own, other), greatest(own, other)) AS block")
+        lookup(placed, layouts, "leader", "inner", where=may_link)
+        .join(members.select(*keys, "doc_id", "text"), keys)
+        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS n")
+        .selectExpr("leader", "doc_id", "text", pair)
     )
     return _link_groups(tiles, likeness)
 
 
+def _contenders(members: DataFrame, links: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that a further link could touch, and whether they are ``joined`` to the leader.
+
+    Two members have at most the shared weight of either in common, and their union has the whole
+    of one and the unshared weight of the other. So each has a *slack*: the most unshared weight
+    that a partner may bring. A member is ``distant`` if it brings more than that itself, and no two
+    such can be alike.
+    """
+    joined = links.where("dst = leader").selectExpr("leader", "src AS doc_id", "true AS joined")
+    measured = materialize(
+        members.drop("text")
+        .join(_unshared_weights(members, likeness), ["leader", "holder"], "left")
+        .join(joined.distinct(), ["leader", "doc_id"], "left")
+        .fillna({"unshared": 0})
+        .selectExpr(
+            "leader",
+            "holder",
+            "load",
+            "unshared",
+            "coalesce(joined, doc_id = leader) AS joined",
+            f"(weight - unshared) / {likeness.threshold}D - weight + {_ROUNDING}D AS slack",
+        ),
+        "measured",
+    )
+    bounds = measured.groupBy("leader").agg(
+        *named(least_unshared="min(unshared)", most_slack="max(if(joined, NULL, slack))")
+    )
+    return (
+        lookup(measured, bounds, "leader", "inner")
+        .where("slack >= least_unshared AND (unshared <= most_slack OR NOT joined)")
+        .selectExpr("leader", "holder", "load", "joined", "unshared > slack AS distant")
+    )
+
+
 def _unshared_weights(members: DataFrame, likeness: Likeness) -> DataFrame:
-    """How much of each member's weight no other member of its neighbourhood has, in portions."""
+    """How much of each member's weight no other member of its neighbourhood has, if any."""
     parts = (
-        members.selectExpr("*", "pmod(xxhash64(doc_id), blocks) AS block")
+        members.selectExpr("*", "pmod(holder, blocks) AS block")
         .groupBy("leader", "block")
         .applyInArrow(
             lambda block: _deal_units(likeness, block),
             "leader long, part long, units array<long>, holders array<long>",
         )
     )
-    return parts.groupBy("leader", "part").applyInArrow(
-        _count_unshared, "leader long, doc_id long, unshared long"
+    portions = parts.groupBy("leader", "part").applyInArrow(
+        _count_unshared, "leader long, holder long, unshared long"
     )
+    return portions.groupBy("leader", "holder").agg(*named(unshared="sum(unshared)"))
 
 
-def _blocks_for(members: str, likeness: Likeness) -> str:
-    return f"ceil(sum(if({members}, load, 0)) / {likeness.block_shingles})"
+def _blocks(likeness: Likeness) -> str:
+    return f"ceil(sum(load) / {likeness.block_shingles})"
 
 
 def _link_groups(placed: DataFrame, likeness: Likeness) -> DataFrame:
@@ -241,7 +267,7 @@ def _deal_units(likeness: Likeness, block: pa.Table) -> pa.Table:
             "leader": pa.repeat(block["leader"][0], len(parts)),
             "part": parts.view(np.int64),
             "units": pa.ListArray.from_arrays(offsets, hashes[order].view(np.int64)),
-            "holders": pa.ListArray.from_arrays(offsets, block["doc_id"].to_numpy()[owners[order]]),
+            "holders": pa.ListArray.from_arrays(offsets, block["holder"].to_numpy()[owners[order]]),
         }
     )
 
@@ -251,7 +277,7 @@ def _count_unshared(part: pa.Table) -> pa.Table:
     _, places, counts = np.unique(hashes.to_numpy(), return_index=True, return_counts=True)
     ids, unshared = np.unique(holders.to_numpy()[places[counts == 1]], return_counts=True)
     leaders = pa.repeat(part["leader"][0], len(ids))
-    return pa.table({"leader": leaders, "doc_id": ids, "unshared": unshared})
+    return pa.table({"leader": leaders, "holder": ids, "unshared": unshared})
 
 
 def _sets_of(block: pa.Table, likeness: Likeness) -> list[WeightedSet]:

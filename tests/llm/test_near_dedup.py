@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from martflow.llm import darts
+from martflow.llm import darts, near_dedup
 from martflow.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_classes
 from martflow.llm.shingles import WeightedSet, shingle_sets, similar_groups
 from tests.llm.corpus import (
@@ -95,6 +95,47 @@ def test_classes_are_those_of_all_pairs(spark, request, block_docs):
     assert_same_rows(near_duplicate_classes(docs, Likeness(block_docs=block_docs)), expected)
 
 
+def test_pages_that_are_mostly_template_are_not_all_compared(spark, monkeypatch):
+    template, compared = prose("template", 174), []
+    texts = {n: f"{template} {prose(n, 26 + n % 12)}" for n in range(600)}
+    texts |= {-n: f"{texts[n]} postscript" for n in range(1, 6)}
+    link_groups = near_dedup._link_groups
+
+    def counting(placed, likeness):
+        compared.append(placed.count())
+        return link_groups(placed, likeness)
+
+    monkeypatch.setattr(near_dedup, "_link_groups", counting)
+    result = near_duplicate_classes(corpus(spark, texts.items()), Likeness(block_docs=20))
+    duplicates = result.where("is_duplicate").select("doc_id", "class_id")
+    assert_same_rows(duplicates, [(n, -n) for n in range(1, 6)])
+    within_blocks, across_blocks = compared
+    # Each page meets the one block of twins, and not each of the thirty blocks of pages.
+    assert across_blocks < 2 * within_blocks
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_no_link_is_lost_among_pages_near_the_threshold(spark, seed):
+    rng, template = random.Random(seed), prose("template", 104)
+    own_words = [rng.randrange(4, 10), 12, 13, *(rng.randrange(14, 28) for _ in range(90))]
+    pages = [f"{template} {prose(n, count)}" for n, count in enumerate(own_words)]
+    pages += [f"{page} {prose(-n, rng.randrange(20, 36))}" for n, page in enumerate(pages[-12:])]
+    texts = dict(zip(rng.sample(range(1_000), len(pages)), pages))
+    result = near_duplicate_classes(corpus(spark, texts.items()), Likeness(block_docs=4))
+    assert dict(result.select("doc_id", "class_id").collect()) == brute_force_classes(texts)
+
+
+def test_a_second_text_of_an_id_does_not_cost_the_first_its_links(spark):
+    template = prose("template", 174)
+    pages = [(n, f"{template} {prose(n, 30)}") for n in range(1, 61)]
+    twins = [(-n, f"{text} postscript") for n, text in pages[:20]]
+    seconds = [(n, prose(("second", n), 300)) for n, _ in pages[:20]]
+    result = near_duplicate_classes(corpus(spark, pages + twins + seconds), Likeness(block_docs=4))
+    assert {row[:2] for row in result.where("is_duplicate").collect()} == {
+        (-n, n) for n, _ in twins
+    }
+
+
 def test_odd_rows(spark):
     text, long = prose("text", 50), prose("long", 100_000)
     rows = [
