@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import json
 import os
-import re
 import string
-from collections.abc import Mapping
 from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
@@ -16,38 +13,40 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from martflow.llm.batches import SLICE_BYTES, per_text, split_words
 from martflow.llm.frames import doc_text, unwrap, wrap
+from martflow.llm.vocabularies import GPT2_PATTERN, Ranks, Vocabulary, load_vocabulary
 
 # A task remembers the counts of the first words that it meets, which include all frequent ones.
 _REMEMBERED_WORDS = 300_000
 _REMEMBERED_CHARS = 32
 
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, folder: str | None = None) -> DataFrame:
-    """Add ``n_tokens``: as many as the ``tokenizers`` library would give each whole ``text``.
+def count_tokens(
+    docs: DataFrame, tokenizer_file: str, folder: str | None = None, pattern: str = GPT2_PATTERN
+) -> DataFrame:
+    """Add ``n_tokens``: as many as the file's own library would give each whole ``text``.
 
-    No begin or end token is added, and the string of a special token in a text counts as one.
-    Null and empty texts have 0. Each row is counted by itself, without a shuffle, so ids and
-    repeated rows do not matter.
+    No begin or end token is added. The string of a special token in a text counts as one under a
+    ``.json`` file, and is ordinary text under the others. Null and empty texts have 0. Each row is
+    counted by itself, without a shuffle, so ids and repeated rows do not matter.
 
     Other columns pass through unless a result has their name. No rows give no rows.
 
     Args:
-        tokenizer_file: The JSON file of a byte-level BPE tokenizer. Only the machine that submits
-            the job reads it.
+        tokenizer_file: A byte-pair vocabulary: ``.json`` of tokenizers, ``.model`` of SentencePiece
+            or ``.tiktoken``. Only the machine that submits the job reads it.
         folder: Where a relative file lies; by default ``$TOKENIZER_DIR``.
+        pattern: What splits texts into pieces, for a ``.tiktoken`` file.
     """
     path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), tokenizer_file)
-    counter = TokenCounter(json.loads(path.read_text(encoding="utf-8")))
+    counter = TokenCounter(load_vocabulary(path, pattern))
     n_tokens = per_text(counter.count, "long", "text", slice_bytes=4 * SLICE_BYTES)
     return unwrap(wrap(docs, text=doc_text()), F.struct(n_tokens.alias("n_tokens")))
 
 
-def merged_length(symbols: list, ranks: Mapping[tuple[str, str], int]) -> int:
+def merged_length(symbols: list, ranks: Ranks) -> int:
     """How many symbols are left when all possible merges are made. The list is used up.
 
     A heap yields the adjacent pair of lowest rank, the leftmost of equal ones, and a linked list
@@ -79,19 +78,10 @@ def merged_length(symbols: list, ranks: Mapping[tuple[str, str], int]) -> int:
 
 
 class TokenCounter:
-    """Counts by ``merged_length``, in the pieces that a tokenizer's rules split a text into."""
-
-    def __init__(self, description: dict) -> None:
-        _check_supported(description)
-        model = description["model"]
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
-        self._word_end = model.get("end_of_word_suffix") or ""
-        specials = [token["content"] for token in description["added_tokens"]]
-        specials.sort(key=len, reverse=True)
-        self._specials = re.compile("|".join(map(re.escape, specials)) or "(?!)")
-        no_model = {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
-        self._splitting_rules = json.dumps(description | no_model)
+    """Counts by ``merged_length``, in the pieces that a vocabulary splits a text into."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary = vocabulary
         self._word_counts: dict[str, int] = {}
         self._piece_counts: dict[str, int] = {}
 
@@ -110,17 +100,7 @@ class TokenCounter:
         """Whether white space only separates pieces, and a word of a-z is one piece as it is."""
         letters = string.ascii_lowercase
         spaced = "".join(letters + space for space in string.whitespace)
-        return self._pieces(spaced) == [letters] * len(string.whitespace)
-
-    @cached_property
-    def _splitter(self) -> tuple:
-        rules = Tokenizer.from_str(self._splitting_rules)
-        normalize = rules.normalizer.normalize_str if rules.normalizer is not None else str
-        return normalize, rules.pre_tokenizer.pre_tokenize_str
-
-    def _pieces(self, text: str) -> list[str]:
-        normalize, split = self._splitter
-        return [piece for piece, _ in split(normalize(text))]
+        return self._vocabulary.pieces(spaced) == [letters] * len(string.whitespace)
 
     def _count_word(self, word: str) -> int:
         plain = word.isascii() and word.isalpha() and word.islower()
@@ -128,34 +108,16 @@ class TokenCounter:
         return _remember(self._word_counts, word, count)
 
     def _count_text(self, text: str) -> int:
-        parts = self._specials.split(text)
-        pieces = (piece for part in parts for piece in self._pieces(part))
-        return len(parts) - 1 + sum(map(self._count_piece, pieces))
+        return sum(map(self._count_piece, self._vocabulary.pieces(text)))
 
     def _count_piece(self, piece: str) -> int:
         if piece in self._piece_counts:
             return self._piece_counts[piece]
-        symbols = list(piece)
-        symbols[-1] += self._word_end
-        return _remember(self._piece_counts, piece, merged_length(symbols, self._ranks))
+        count = merged_length(self._vocabulary.symbols(piece), self._vocabulary.ranks)
+        return _remember(self._piece_counts, piece, count)
 
 
 def _remember(counts: dict[str, int], word: str, count: int) -> int:
     if len(counts) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_CHARS:
         counts[word] = count
     return count
-
-
-def _check_supported(description: dict) -> None:
-    """Refuse a tokenizer whose count is not simply symbols less merges, plus special strings."""
-    model = description["model"]
-    options = ("dropout", "continuing_subword_prefix", "ignore_merges")
-    if model.get("type") != "BPE" or any(model.get(option) for option in options):
-        raise ValueError(f"only BPE models without any of {options} are supported")
-    byte_level = "ByteLevel" in json.dumps(description["pre_tokenizer"])
-    if not byte_level or not model["vocab"].keys() >= set(ByteLevel.alphabet()):
-        raise ValueError("the tokenizer must work on bytes and know all of them")
-    for token in description["added_tokens"]:
-        matching = (token[option] for option in ("normalized", "single_word", "lstrip", "rstrip"))
-        if any(matching) or not re.fullmatch(r"\S*[^a-z\s]\S*", token["content"]):
-            raise ValueError(f"{token['content']!r} is not a plain special token")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import json
 import os
 import random
@@ -9,27 +10,42 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import tiktoken
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from martflow.llm import token_counts
 from martflow.llm.token_counts import TokenCounter, count_tokens, merged_length
+from martflow.llm.vocabularies import GPT2_PATTERN, MergeList, load_vocabulary
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, corpus, prose, with_clashes
 from tests.support import assert_same_rows
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
+PIECE_BPE, RANKED_BPE = "piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"
 
 FRAGMENTS = [
     *"aeinrst AZ'.!?09\t\n\x0b\x1c\x85\u00a0\u2003\u200b\u0301\u0338ßİΣςǅ½٣漢🐝\ufeff<|>",
     *["'s", "'LL", "the", "ing", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "</w>"],
+    *["<s>", "</s>", "<unk>", "<0x41>", "▁", "     "],
 ]
 
 
-def description(name: str) -> dict:
-    return json.loads(Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"))
+def path_of(name: str) -> Path:
+    return Path(os.environ["TOKENIZER_DIR"], name)
 
 
 def library_counts(name: str, texts: list[str]) -> list[int]:
-    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], name)))
+    path = path_of(name)
+    if name == PIECE_BPE:
+        return list(map(len, SentencePieceProcessor(model_file=str(path)).encode(texts)))
+    if name == RANKED_BPE:
+        lines = map(bytes.split, path.read_bytes().splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        encoding = tiktoken.Encoding(
+            name, pat_str=GPT2_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
+        return [len(encoding.encode_ordinary(text)) for text in texts]
+    tokenizer = Tokenizer.from_file(str(path))
     return [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
 
 
@@ -40,23 +56,24 @@ def test_the_lowest_rank_merges_first_and_the_leftmost_of_equals():
     assert merged_length([], {}) == 0
 
 
-@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE, PIECE_BPE, RANKED_BPE])
 def test_random_texts_count_as_in_the_library(monkeypatch, name):
     monkeypatch.setattr(token_counts, "_REMEMBERED_WORDS", 500)
     rng = random.Random(1)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(30))) for _ in range(3_000)]
     texts += ["".join(map(chr, rng.choices(range(0xD800), k=20))) for _ in range(500)]
-    counted = TokenCounter(description(name)).count(pa.array(texts))
+    counted = TokenCounter(load_vocabulary(path_of(name))).count(pa.array(texts))
     assert counted.to_pylist() == library_counts(name, texts)
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("name", [WORD_BPE, PIECE_BPE, RANKED_BPE])
+def test_odd_rows(spark, name):
     texts = [*ODD_TEXTS, prose(1, 100_000), "unbroken" * 10_000]
     rows = [*enumerate(texts), (None, "no id"), (None, "no id")]
-    result = count_tokens(with_clashes(corpus(spark, rows)), WORD_BPE)
+    result = count_tokens(with_clashes(corpus(spark, rows)), name)
     found = result.collect()
     assert_passed_through(result, found, "n_tokens")
-    counts = library_counts(WORD_BPE, [text or "" for _, text in rows])
+    counts = library_counts(name, [text or "" for _, text in rows])
     expected = [(row[0], count) for row, count in zip(rows, counts)]
     assert_same_rows([(row.doc_id, row.n_tokens) for row in found], expected)
 
@@ -69,7 +86,9 @@ def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark):
 
 
 def test_a_tokenizer_that_counts_otherwise_is_refused():
-    changed = description(BYTE_BPE)
+    changed = json.loads(path_of(BYTE_BPE).read_text(encoding="utf-8"))
     changed["model"]["ignore_merges"] = True
     with pytest.raises(ValueError, match="ignore_merges"):
-        TokenCounter(changed)
+        MergeList(changed)
+    with pytest.raises(ValueError, match="is not a"):
+        load_vocabulary(Path("words.txt"))
