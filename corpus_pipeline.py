@@ -10,6 +10,7 @@ whatever those are called. Every stage reads whole texts, and gives no rows for
 from __future__ import annotations
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from martflow.llm.near_dedup import drop_near_duplicates
 from martflow.llm.packing import pack_sequences
 from martflow.llm.toxicity import drop_toxic
 from martflow.runtime import files, workspace
+from martflow.runtime.sizing import input_bytes
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,11 +84,13 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to ``<sf_dir>/documents.parquet``, and return the last one's table.
 
     Each stage is written to ``<output_dir>/<name>.parquet`` and read back for the next. Stages that
-    are complete there already are not run again, so a stopped run resumes. By default the output
-    goes to a new folder in the shared workspace, which lasts for the session.
+    are complete there already are not run again, so a stopped run resumes. A folder that was begun
+    from documents of another path or size is refused. By default the output goes to a new folder
+    in the shared workspace, which lasts for the session.
     """
     output_dir = output_dir or workspace.new_path(spark, "corpus")
     docs = queries.read_table(spark, sf_dir, "documents")
+    _claim(spark, output_dir, f"{files.qualified(spark, sf_dir)} {input_bytes(docs)}")
     resuming = True
     for name, stage in STAGES:
         path = files.join(output_dir, f"{name}.parquet")
@@ -98,6 +102,14 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     return docs
 
 
+def _claim(spark: SparkSession, output_dir: str, origin: str) -> None:
+    """Mark the folder as made from ``origin``, unless it bears the mark of another."""
+    marker = f"_origin-{hashlib.sha256(origin.encode()).hexdigest()[:16]}"
+    if set(files.find(spark, output_dir, "_origin-*")) - {marker}:
+        raise ValueError(f"{output_dir} holds stages of other documents; name a new folder")
+    files.touch(spark, files.join(output_dir, marker))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")

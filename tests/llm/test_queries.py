@@ -97,3 +97,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, out):
     finished = {name for name in data_files(out) if not name.startswith("packing")}
     assert Counter(corpus_pipeline.run(spark, str(tmp_path), out).collect()) == Counter(pieces)
     assert finished < data_files(out)
+
+    written = data_files(out)
+    pq.write_table(pa.Table.from_pylist(records[:30]), tmp_path / "documents.parquet")
+    with pytest.raises(ValueError, match="other documents"):
+        corpus_pipeline.run(spark, str(tmp_path), out)
+    assert data_files(out) == written
