@@ -1,7 +1,8 @@
 """Quality rules: simple counts, and how far a document's make-up is from that of any language.
 
 Everything is a built-in Spark expression. Fitting the references takes two aggregates over the
-corpus; judging documents takes no shuffle.
+corpus. Judging documents takes no shuffle while the references fit in the query plan, and joins
+beyond that. Either way each document meets every reference.
 """
 
 from __future__ import annotations
@@ -9,15 +10,19 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from martflow.functions.expressions import named, text_literal
-from martflow.llm.frames import doc_text, unwrap, wrap
+from martflow.llm.frames import attach, doc_text, unwrap, wrap
+from martflow.runtime.sizing import fits_broadcast, shuffle_partitions
 from martflow.runtime.workspace import materialize
 
+# The most references that are kept in the query plan instead of being joined.
+INLINED_REFERENCES = 200
+
 _LOWER = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _SPACE = r"\x20\x09-\x0D"
 # Classes of the characters that are neither lower-case or caseless letters nor white space.
@@ -31,26 +36,13 @@ _RARER_CLASSES = {
 CHARACTER_CLASSES = ("lower", "space", *_RARER_CLASSES, "other")
 
 _WORDS = f"array_remove(split(text, {text_literal(f'[{_SPACE}]')}), '')"
+_FOUND = "transform(r.words, w -> coalesce(try_element_at(tally, w), 0))"
 _REFERENCES = (
     "array<struct<lang: string, class_shares: array<double>, words: array<string>, "
     "word_shares: array<double>>>"
 )
 
 
-@dataclass(frozen=True)
-class LanguageReference:
-    """What prose in a language is made of.
-
-    ``class_shares`` goes with ``CHARACTER_CLASSES``. ``word_shares`` goes with the common
-    ``words``, and ends with the share of all other words.
-    """
-
-    lang: str
-    class_shares: Sequence[float]
-    words: Sequence[str]
-    word_shares: Sequence[float]
-
-
 @dataclass(frozen=True)
 class QualityRules:
     """The limits that a document must keep.
@@ -73,44 +65,49 @@ class QualityRules:
 
 
 def fit_references(
-    docs: DataFrame,
-    min_word_share: float = 0.003,
-    min_language_share: float = 0.001,
-    min_language_words: int = 2_000,
-) -> list[LanguageReference]:
-    """A reference for each ``lang``, from all its documents. A null language is the language "".
-
-    A language needs ``min_language_words`` and its share of the corpus's words, and a common word
-    is all letters and has its share of the language's. The two shares bound what is collected.
-    Class shares are averaged over documents as square roots, on which some junk has little effect.
+    docs: DataFrame, min_word_share: float = 0.003, min_language_words: int = 2_000
+) -> DataFrame:
+    """A stored table of what prose is made of in each ``lang``. A null language is the language "".
+
+    ``class_shares`` goes with ``CHARACTER_CLASSES``. ``word_shares`` goes with the common
+    ``words``, and ends with the share of all other words. A common word is all letters and has its
+    share of the language's.
+
+    A language needs ``min_language_words``, however large the others are. A label with no common
+    word and under half letters is no language, lest junk vouch for itself. If no language is left
+    but the corpus has enough words, one row with a null ``lang`` pools the characters of all.
     """
     texts = docs.select(doc_text(), _language())
     uses = texts.selectExpr("lang", f"explode({_WORDS}) AS word").groupBy("lang", "word").count()
     counts = materialize(uses, "words")
-    corpus_words = counts.agg(F.sum("count")).first()[0] or 0
-    enough = max(min_language_words, min_language_share * corpus_words)
-    sizes = counts.groupBy("lang").agg(*named(n="sum(count)")).where(F.col("n") >= enough)
-    totals = dict(sizes.collect())
-    if not totals:
-        return []
-
-    total = F.create_map(*(F.lit(part) for pair in totals.items() for part in pair))[F.col("lang")]
-    common = counts.where(F.col("count") >= min_word_share * total)
-    words = sorted(common.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z")).collect())
-    roots = (f"avg(sqrt(classes[{n}] / n_chars))" for n in range(len(CHARACTER_CLASSES)))
-    classed = _with_classes(texts.where(F.col("lang").isin(*totals) & (F.col("text") != "")))
-    references = []
-    for lang, *means in sorted(classed.groupBy("lang").agg(*map(F.expr, roots)).collect()):
-        own = {word: count / totals[lang] for language, word, count in words if language == lang}
-        norm = sum(mean**2 for mean in means)
-        class_shares = [round(mean**2 / norm, 9) for mean in means]
-        word_shares = [*own.values(), max(1 - sum(own.values()), 0.0)]
-        references.append(LanguageReference(lang, class_shares, list(own), word_shares))
+    sizes = counts.groupBy("lang").agg(*named(n="sum(count)"))
+    sizes = materialize(sizes.where(F.col("n") >= min_language_words), "languages")
+
+    frequent = counts.where(F.col("count") >= min_word_share * min_language_words)
+    common = (
+        attach(frequent.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z")), sizes, "lang")
+        .where(F.col("count") >= min_word_share * F.col("n"))
+        .groupBy("lang")
+        .agg(*named(common="sort_array(collect_list(struct(word, count / n AS share)))"))
+    )
+    languages = _class_shares(texts).join(sizes, "lang", "semi").join(common, "lang", "left")
+    letters = " + ".join(f"class_shares[{CHARACTER_CLASSES.index(c)}]" for c in ("lower", "upper"))
+    others = f"greatest(1 - {_sum('common.share', '0D')}, 0D)"
+    vocabulary = named(
+        words="coalesce(common.word, array())",
+        word_shares=f"coalesce(array_append(common.share, {others}), array(1D))",
+    )
+    prose = languages.where(f"common IS NOT NULL OR {letters} >= 0.5")
+    references = materialize(prose.select("lang", "class_shares", *vocabulary), "references")
+    if references.isEmpty() and (counts.agg(F.sum("count")).first()[0] or 0) >= min_language_words:
+        pooled = _class_shares(texts.withColumn("lang", F.lit(None).cast("string")))
+        no_vocabulary = named(words="cast(array() AS array<string>)", word_shares="array(1D)")
+        return materialize(pooled.select("*", *no_vocabulary), "references")
     return references
 
 
 def check_quality(
-    docs: DataFrame, references: Sequence[LanguageReference], rules: QualityRules = QualityRules()
+    docs: DataFrame, references: DataFrame, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """Measure each document with a ``text`` and a ``lang``, and say whether it is ``kept``.
 
@@ -119,28 +116,25 @@ def check_quality(
     with the ``char_distance`` and ``word_distance`` to its reference.
 
     A document is held against the nearest reference, the first by name in a tie, so a wrong
-    ``lang`` does no harm. If its own language has no reference, only the base rules apply. A null
-    or empty text has zero counts and null distances, and fails the base rules. Each row is judged
-    by itself, so ids and repeated rows do not matter.
+    ``lang`` does no harm. A reference without common words fits the words of any text, so it never
+    takes the place of a document's own. If its own language has no reference, its words cannot be
+    judged, but its characters must still fit some reference, and the nearest of those is named.
+
+    A null or empty text has zero counts and null distances, and fails the base rules. Each row is
+    judged by itself, so ids and repeated rows do not matter.
 
     Other columns pass through unless a result has their name. No rows give no rows.
     """
-    rows = _with_classes(wrap(docs, text=doc_text(), lang=_language()))
+    rows = wrap(docs, text=doc_text(), lang=_language())
+    head = references.take(INLINED_REFERENCES + 1)
+    if len(head) > INLINED_REFERENCES:
+        rows = _with_words(_with_joined_nearest(rows, references, rules))
+    else:
+        rows = _with_inlined_nearest(_with_words(rows), head, rules)
     has_word = text_literal(f"[^{_SPACE}]")
-    rows = _let(rows, words=_WORDS, lines=f"filter(split(text, '\\n'), l -> l RLIKE {has_word})")
-    rows = _with_nearest(_with_repeats(rows, rules.window_words), references)
+    rows = _let(rows, lines=f"filter(split(text, '\\n'), l -> l RLIKE {has_word})")
+    rows = _with_repeats(rows, rules.window_words)
 
-    def too_far(divergence: str, bins: str, n: str, guard: int, limit: float) -> str:
-        chance = f"({bins} - 1) / ({8 * math.log(2)} * greatest({n}, 1))"
-        return f"({n} >= {guard} AND nearest.{divergence} - {chance} > {limit**2})"
-
-    odd_characters = too_far(
-        "chars", "size(classes)", "n_chars", rules.char_guard, rules.max_char_distance
-    )
-    odd_words = too_far(
-        "words", "nearest.bins", "size(words)", rules.word_guard, rules.max_word_distance
-    )
-    known = f"lang IN ({_literals([reference.lang for reference in references])})"
     base_failed = (
         f"(size(words) < {rules.min_words}"
         f" OR 100 * n_repeat_words > {rules.max_repeat_percent} * bigint(size(words)))"
@@ -152,14 +146,29 @@ def check_quality(
         n_dup_lines="bigint(size(lines) - size(array_distinct(lines)))",
         n_repeat_words="n_repeat_words",
         base_failed=base_failed,
-        kept=f"NOT {base_failed} AND ({known} AND ({odd_characters} OR {odd_words})) IS NOT TRUE",
-        nearest_lang="nearest.lang",
-        char_distance="sqrt(nearest.chars)",
-        word_distance="sqrt(nearest.words)",
+        kept=f"NOT {base_failed} AND too_far IS NOT TRUE",
+        nearest_lang="nearest_lang",
+        char_distance="sqrt(char_divergence)",
+        word_distance="sqrt(word_divergence)",
     )
     return unwrap(rows, F.struct(*results))
 
 
+def _class_shares(texts: DataFrame) -> DataFrame:
+    """Each language's ``class_shares``, averaged as square roots, which some junk hardly moves."""
+    roots = (f"avg(sqrt(classes[{n}] / n_chars))" for n in range(len(CHARACTER_CLASSES)))
+    classed = _with_classes(texts.where(F.col("text") != ""))
+    means = classed.groupBy("lang").agg(*named(means=f"array({', '.join(roots)})"))
+    squared = _let(means, squares="transform(means, m -> m * m)")
+    shares = f"transform(squares, s -> round(s / {_sum('squares', '0D')}, 9))"
+    return squared.select("lang", *named(class_shares=shares))
+
+
+def _with_words(rows: DataFrame) -> DataFrame:
+    """Add ``classes``, ``words`` and ``n_words``."""
+    return _let(_with_classes(rows), words=_WORDS).withColumn("n_words", F.size("words"))
+
+
 def _with_classes(rows: DataFrame) -> DataFrame:
     """Add ``classes``, the counts of ``CHARACTER_CLASSES``. Only one pattern reads all text."""
 
@@ -190,27 +199,82 @@ def _with_repeats(rows: DataFrame, width: int) -> DataFrame:
     return _let(rows, n_repeat_words=f"bigint({_sum(new_words)})")
 
 
-def _with_nearest(rows: DataFrame, references: Sequence[LanguageReference]) -> DataFrame:
-    """Add ``nearest``: the ``lang`` whose divergences in ``chars`` and ``words`` add up least."""
+def _with_inlined_nearest(rows: DataFrame, references: list[Row], rules: QualityRules) -> DataFrame:
+    """Add the fields of each document's least ``_fit`` to any of the references."""
     vocabulary = sorted({word for reference in references for word in reference.words})
-    described = text_literal(json.dumps([asdict(reference) for reference in references]))
+    labels = sorted(reference.lang for reference in references if reference.lang is not None)
+    described = text_literal(json.dumps([reference.asDict() for reference in references]))
     languages = f"from_json({described}, '{_REFERENCES}')"
 
-    # Sorted, each common word is one run, and the ends of the runs give all counts in one pass.
-    rows = _let(rows, common=f"sort_array(filter(words, w -> w IN ({_literals(vocabulary)})))")
-    ends = "array_compact(transform(common, (w, n) -> if(w = get(common, n + 1), NULL, n + 1)))"
-    runs = "transform(ends, (e, n) -> (common[e - 1], e - coalesce(get(ends, n - 1), 0)))"
-    rows = _let(_let(rows, ends=ends), tally=f"map_from_entries({runs})")
-    found = "transform(r.words, w -> coalesce(try_element_at(tally, w), 0))"
-    rows = _let(rows, found=f"transform({languages}, r -> {found})")
+    rows = _with_runs(rows, f"filter(words, w -> w IN ({_literals(vocabulary)}))")
+    known = f"(lang IN ({_literals(labels)})) IS TRUE"
+    rows = _let(rows, tally="map_from_entries(runs)", known=known)
+    rows = _let(rows, found=f"transform({languages}, r -> {_FOUND})")
+    fits = f"zip_with({languages}, found, (r, counts) -> {_fit(rules)})"
+    return rows.selectExpr("*", f"inline_outer(if(n_words > 0, array(array_min({fits})), NULL))")
+
+
+def _with_joined_nearest(rows: DataFrame, references: DataFrame, rules: QualityRules) -> DataFrame:
+    """Add the same fields from a table of any size. Only histograms meet the references."""
+    rows = rows.withColumn("digest", F.expr("unhex(sha2(concat(sha2(text, 256), lang), 256))"))
+    measured = _with_words(rows.select("digest", "text", "lang")).where("n_words > 0")
+    vocabulary = materialize(references.selectExpr("explode(words) AS word").distinct(), "common")
+    tallies = (
+        _with_runs(measured, "words")
+        .selectExpr("digest", "inline(runs) AS (word, n)")
+        .join(vocabulary, "word", "semi")
+        .groupBy("digest")
+        .agg(*named(tally="map_from_entries(collect_set(struct(word, n)))"))
+    )
+    histograms = measured.select("digest", "lang", "classes", "n_chars", "n_words").distinct()
+    labels = references.selectExpr("lang", "true AS known")
+    histograms = attach(histograms, labels, "lang").fillna({"known": False})
+    histograms = materialize(histograms.join(tallies, "digest", "left"), "histograms")
+
+    strategy = "broadcast" if fits_broadcast(references) else "shuffle_replicate_nl"
+    languages = references.selectExpr("struct(*) AS r").hint(strategy)
+    dealt = histograms.repartition(shuffle_partitions(rows.sparkSession), "digest")
+    fits = _let(dealt.crossJoin(languages), counts=_FOUND).select("digest", *named(fit=_fit(rules)))
+    nearest = fits.groupBy("digest").agg(*named(fit="min(fit)")).select("digest", "fit.*")
+    return attach(rows, materialize(nearest, "nearest"), "digest")
+
+
+def _with_runs(rows: DataFrame, words: str) -> DataFrame:
+    """Add ``runs``: each of the given words once, with its count."""
+    # Sorted, each word is one run, and the ends of the runs give all counts in one pass.
+    rows = _let(rows, sorted=f"sort_array({words})")
+    ends = "array_compact(transform(sorted, (w, n) -> if(w = get(sorted, n + 1), NULL, n + 1)))"
+    runs = "transform(ends, (e, n) -> (sorted[e - 1], e - coalesce(get(ends, n - 1), 0)))"
+    return _let(rows, ends=ends).withColumn("runs", F.expr(runs))
+
 
+def _fit(rules: QualityRules) -> str:
+    """How a document fits the reference ``r``, whose words it has ``counts`` times.
+
+    Fits sort by the sum of their two divergences, the unsuited ones last.
+    """
+
+    def too_far(divergence: str, bins: str, n: str, guard: int, limit: float) -> str:
+        chance = f"(size({bins}) - 1) / ({8 * math.log(2)} * greatest({n}, 1))"
+        return f"({n} >= {guard} AND {divergence} - {chance} > {limit**2})"
+
+    odd_characters = too_far(
+        "d.chars", "classes", "n_chars", rules.char_guard, rules.max_char_distance
+    )
+    odd_words = too_far(
+        "d.words", "r.word_shares", "n_words", rules.word_guard, rules.max_word_distance
+    )
+    fit = (
+        f"struct(if(known, size(r.words) = 0 AND r.lang != lang, {odd_characters}) AS unsuited,"
+        " d.chars + d.words AS total, r.lang AS nearest_lang,"
+        " d.chars AS char_divergence, d.words AS word_divergence,"
+        f" {odd_characters} OR (known AND {odd_words}) AS too_far)"
+    )
     chars = _divergence("classes", "n_chars", "r.class_shares")
-    histogram = f"array_append(counts, size(words) - {_sum('counts')})"
-    words = _divergence(histogram, "size(words)", "r.word_shares")
-    fit = f"struct(r.lang AS lang, {chars} AS chars, {words} AS words, size(r.word_shares) AS bins)"
-    fits = f"if(size(words) > 0, zip_with({languages}, found, (r, counts) -> {fit}), NULL)"
-    nearest = "array_min(transform(fits, f -> struct(f.chars + f.words AS total, f AS fit))).fit"
-    return _let(_let(rows, fits=fits), nearest=nearest)
+    histogram = f"array_append(counts, n_words - {_sum('counts')})"
+    words = _divergence(histogram, "n_words", "r.word_shares")
+    # As the argument of a lambda, the divergences are computed once.
+    return f"transform(array(struct({chars} AS chars, {words} AS words)), d -> {fit})[0]"
 
 
 def _divergence(counts: str, total: str, shares: str) -> str:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 from collections import Counter
 
 import pytest
 
+from martflow.llm import quality
 from martflow.llm.quality import check_quality, fit_references
 from tests.llm.corpus import (
     COMMON_WORDS,
@@ -21,6 +23,10 @@ from tests.llm.corpus import (
 from tests.support import frame_of, physical_plan
 
 SCHEMA = "doc_id bigint, text string, lang string"
+# Junk that is made up for the tests.
+DIGITS = " ".join(str(n * 7_919) for n in range(60))
+SYMBOLS = " ".join(f"{n:08b}".translate(str.maketrans("01", "#*")) for n in range(60))
+WORD_SALAD = " ".join(word for word in words("junk", 150) if word not in COMMON_WORDS)
 
 
 def foreign(seed: int, count: int) -> str:
@@ -52,6 +58,7 @@ def base_counts(text: str | None) -> tuple:
 
 
 def test_each_large_language_gets_its_common_words(references):
+    references = sorted(references.collect())
     assert [reference.lang for reference in references] == ["", "xx"]
     assert set(references[1].words) >= set(COMMON_WORDS)
     for reference in references:
@@ -91,7 +98,7 @@ def test_junk_goes_and_prose_stays_under_any_label(spark, references):
     found = check_quality(frame_of(spark, rows, SCHEMA), references).collect()
     assert [row.kept for row in found] == [row.doc_id == 1 for row in found]
 
-    judged, reference = found[-2], references[0]
+    judged, reference = found[-2], min(references.collect())
     counts = [split(judged.text).count(word) for word in reference.words]
     shares = zip((n / 300 for n in [*counts, 300 - sum(counts)]), reference.word_shares)
     divergence = sum(x * math.log2(2 * x / sum(pair)) for pair in shares for x in pair if x) / 2
@@ -102,3 +109,48 @@ def test_without_references_only_the_base_rules_apply(spark):
     docs = frame_of(spark, [(1, prose(1, 30), "xx"), (2, "too short", None)], SCHEMA)
     judged = check_quality(docs, fit_references(docs)).select("kept", "nearest_lang")
     assert judged.collect() == [(True, None), (False, None)]
+
+
+def assert_keeps_only_id_one(spark, rows: list[tuple], references) -> None:
+    found = check_quality(frame_of(spark, rows, SCHEMA), references).collect()
+    assert len(found) == len(rows)
+    assert [row.kept for row in found] == [row.doc_id == 1 for row in found]
+
+
+def test_characters_are_judged_without_a_reference_of_their_own(spark, references):
+    rows = [(0, text, lang) for text in (DIGITS, SYMBOLS) for lang in ("rare", "unseen")]
+    assert_keeps_only_id_one(spark, [*rows, (1, prose(7, 200), "unseen")], references)
+
+
+def test_a_language_is_judged_however_small_its_share(spark):
+    many = spark.range(1_100).selectExpr("id", f"'{prose(0, 2_100)}' AS text", "string(id) AS lang")
+    tail = frame_of(spark, [(n, foreign(n, 210), "tail") for n in range(10)], SCHEMA)
+    references = fit_references(tail.union(many))
+    rows = [(0, text, lang) for text in (DIGITS, WORD_SALAD) for lang in ("tail", "1099")]
+    rows += [(1, foreign(99, 300), lang) for lang in ("tail", "7", None)]
+    assert_keeps_only_id_one(spark, rows, references)
+    assert references.count() == 1_101
+
+
+def test_labels_that_are_all_small_share_a_pooled_reference(spark):
+    rows = [(1, prose(n, 200), f"l{n}") for n in range(30)]
+    rows += [(0, DIGITS, "l0"), (0, SYMBOLS, None)]
+    assert_keeps_only_id_one(spark, rows, fit_references(frame_of(spark, rows, SCHEMA)))
+
+
+def test_a_label_full_of_junk_does_not_vouch_for_other_junk(spark):
+    # Made-up words, none of which is common.
+    salad = " ".join(map("".join, itertools.permutations("abcdefg", 5)))
+    rows = [(1, prose(n, 200), "xx") for n in range(40)] + [(0, DIGITS, "numbers")] * 40
+    references = fit_references(frame_of(spark, [*rows, (0, salad, "salad")], SCHEMA))
+    rows += [(0, DIGITS, "xx"), (0, DIGITS, None), (0, WORD_SALAD, "xx")]
+    assert_keeps_only_id_one(spark, rows, references)
+
+
+def test_joined_references_give_the_same_results(spark, references, monkeypatch):
+    texts = [*ODD_TEXTS, DIGITS, SYMBOLS, WORD_SALAD, prose(5, 300), foreign(5, 300)] * 2
+    labelled = itertools.product(texts, ["xx", "rare", None])
+    docs = with_clashes(frame_of(spark, [(n, *row) for n, row in enumerate(labelled)], SCHEMA))
+    inlined = check_quality(docs, references).orderBy("doc_id").collect()
+    monkeypatch.setattr(quality, "INLINED_REFERENCES", 1)
+    assert check_quality(docs, references).orderBy("doc_id").collect() == inlined
