@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from martflow.jobs.bank_ingest import merge_by_key, stamped
 from martflow.jobs.build import rebuild_days
 from martflow.operators.lookup import join_unskewed, lookup
+from martflow.periods import is_any_of
 from martflow.plans.ledger import Ledger, sides
 from martflow.plans.rules import COUNTERPARTY_RULES, MartRules
 from martflow.runtime import files, workspace
@@ -38,7 +39,9 @@ def append_postings(
 ) -> bool:
     """Add a delivery's postings to the store, ``stamped``; false if they are there already."""
     postings = stamped(POSTING_CSV.read(spark, POSTING_CSV.folder(delivery)), loaded_at)
-    return appends.append_once(postings, POSTINGS, root, _identity(spark, delivery, [POSTING_CSV]))
+    label = _identity(spark, delivery, [POSTING_CSV])
+    unshuffled = parquet.fills_few_folders(postings, POSTINGS.partition_key)
+    return appends.append_once(postings, POSTINGS, root, label, unshuffled)
 
 
 def apply_delivery(
@@ -73,11 +76,15 @@ def apply_delivery(
 
     def stage(staging: str) -> None:
         run_together(spark, *(partial(merge, staging, *dataset) for dataset in _KEYED))
-        days = _days_of_changed_owners(spark, root, staging)
+        new_days: list[date] = []
         if POSTING_CSV in delivered:
             append_postings(spark, root, delivery, loaded_at)
             postings = POSTING_CSV.read(spark, POSTING_CSV.folder(delivery))
-            days = days.union(postings.select("date_op"))
+            new_days = [day for (day,) in postings.select("date_op").dropna().distinct().collect()]
+        # Days with new postings are rebuilt anyway, so only the others are searched.
+        others = POSTINGS.read(spark, root).where(f"NOT {is_any_of('date_op', new_days)}")
+        listed = spark.range(1).select(F.explode(F.lit(new_days).cast("array<date>")))
+        days = _days_of_changed_owners(others, staging).union(listed)
         _STALE_DAYS.write(days.dropna().distinct(), staging)
 
     def replace(staging: str, table: Table) -> None:
@@ -117,13 +124,14 @@ def _changed(spark: SparkSession, staging: str, table: Table) -> DataFrame:
     return merged.where("outcome != 'kept'")
 
 
-def _days_of_changed_owners(spark: SparkSession, root: str, staging: str) -> DataFrame:
-    """The dates of the stored postings to accounts that are new or changed, or whose client is."""
+def _days_of_changed_owners(postings: DataFrame, staging: str) -> DataFrame:
+    """The dates of the postings to accounts that are new or changed, or whose client is."""
+    spark = postings.sparkSession
     clients = _changed(spark, staging, CLIENTS).select("client_id")
     of_clients = lookup(ACCOUNTS.read(spark, staging), clients, "client_id", "left_semi")
     accounts = _changed(spark, staging, ACCOUNTS).select("account_id")
     accounts = workspace.materialize(accounts.union(of_clients.select("account_id")), "changed")
     if accounts.isEmpty():
-        return POSTINGS.read(spark, root).select("date_op").limit(0)
-    active = sides(POSTINGS.read(spark, root)).select("account_id", "date_op").distinct()
+        return postings.select("date_op").limit(0)
+    active = sides(postings).select("account_id", "date_op").distinct()
     return join_unskewed(active, accounts, "account_id", "inner").select("date_op")

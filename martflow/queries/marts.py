@@ -260,9 +260,10 @@ def apply_bank_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(
         spark,
         partial(build.build_marts, spark, data_dir, root, period=None),
-        *(partial(table.write, table.read(spark, data_dir), root) for table in tables),
+        *(partial(table.copy, spark, data_dir, root) for table in tables),
     )
-    delivery = archive.unpack_datasets(spark, data_dir, CLIENT_CSV, ACCOUNT_CSV, POSTING_CSV)
+    layouts = (CLIENT_CSV, ACCOUNT_CSV, POSTING_CSV)
+    delivery = archive.unpack_datasets(spark, data_dir, *layouts, codec="gzip")
     upkeep.apply_delivery(spark, root, delivery)
     mart = ACCOUNT_MART.read(spark, root)
     return mart.select("account_id", "cutoff_dt", "client_id", "client_name", "total_amt")
