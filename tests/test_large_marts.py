@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 from decimal import Decimal, localcontext
 from pathlib import Path
 
@@ -13,21 +14,26 @@ from pyspark.sql import DataFrameWriter
 from martflow.functions.expressions import named
 from martflow.functions.money import split_amount, sum_parts_where
 from martflow.jobs import build, upkeep
+from martflow.operators import lookup
+from martflow.plans import marts
 from martflow.runtime import sizing
 from martflow.sources import parquet
 from martflow.sources.tables import (
     ACCOUNT_MART,
     ACCOUNTS,
+    CLIENT_MART,
     CLIENTS,
     MARTS,
     PARAMS,
+    PAYMENTS_MART,
     POSTINGS,
     RATES,
 )
 from tests import small_bank
-from tests.small_bank import november
+from tests.small_bank import november, posting
 from tests.support import (
     assert_same_rows,
+    data_files,
     frame_of,
     physical_plan,
     settings,
@@ -88,6 +94,34 @@ def test_changed_owners_are_sought_only_on_other_days(
     assert bool(skipped) == bool(posted_days)
 
 
+def test_a_refresh_shuffles_each_derived_mart_once(spark, tmp_path, out, plans, monkeypatch):
+    monkeypatch.setattr(lookup, "MIN_SALTED_BYTES", sizing.TINY_BYTES)
+    on_time = [row for row in small_bank.POSTINGS if row[0] != 30 and row[2] != november(5)]
+    build.build_marts(spark, small_bank.write(tmp_path / "before", on_time), out)
+    other_days = {name for name in data_files(out) if not re.search("2020-11-0[25]", name)}
+
+    late = [
+        posting(30, 11, 2, 1, "USD", "сельская продукция", loaded_day=10),
+        posting(10, 10, 5, 4, "RUB", "перевод", loaded_day=10),
+    ]
+    after = small_bank.write(tmp_path / "after", on_time + late)
+    build.refresh_marts(spark, after, out, datetime(2020, 11, 10))
+    small_bank.assert_marts(spark, out)
+    assert other_days < data_files(out)
+    assert not any(SHUFFLE_BY_DAY.search(plans[mart.name]) for mart in MARTS)
+    assert plans[CLIENT_MART.name].count("Exchange") == 2, "the days, and the clients"
+
+
+def test_busy_and_usual_clients_each_count_once(spark, bank, out, no_broadcast):
+    owners = [1] * 40 + [2, 2, 3, 404, None]
+    rows = [(n, client, 1, 2, 0, 0, 0, 0, 0, november(1)) for n, client in enumerate(owners)]
+    PAYMENTS_MART.write(frame_of(spark, rows, PAYMENTS_MART.schema), out)
+    days = PAYMENTS_MART.read(spark, out)
+    assert days.where(lookup.HotKeys(days, ["client_id"]).condition()).count() == 40
+    mart = marts.client_mart(days, CLIENTS.read(spark, bank), tasks=4)
+    assert_same_rows(mart.select("client_id", "total_amt"), [(1, 120), (2, 6), (3, 3)])
+
+
 def test_sums_of_split_amounts_are_exact(spark):
     largest = "9" * 22 + ".99999999"
     groups = [
